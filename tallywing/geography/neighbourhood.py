@@ -32,6 +32,7 @@ def hotspot_scores(ratios: DataFrame, areas: DataFrame) -> DataFrame:
             k.cast("int").alias("group_size"),
             F.try_divide(F.sum("ratio") - k * mean, spread).alias("z_score"),
         )
+        .where(F.col("ratio").isNotNull())
     )
 
 

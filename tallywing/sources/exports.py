@@ -4,8 +4,10 @@ Every field is read as text under a declared schema and typed afterwards. Infere
 pass over the data and let one odd value change a column's type.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -89,18 +91,19 @@ def unpack_exports(lines: DataFrame, folder: str) -> None:
     Each task writes its own parts, each under the header, so nothing is shuffled and a huge export
     is written in parallel.
     """
-    # The CSV sink is used for its header option only; quoting is off and no line holds a NUL.
-    verbatim = {
-        "sep": "\0",
-        "quote": "",
-        "escapeQuotes": False,
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    below_header = F.when(F.col("line_no") > 1, F.col("line_text")).alias(HEADER_LINE)
-    writer = lines.select("file_name", below_header).write.partitionBy("file_name")
-    writer.csv(folder, mode="overwrite", header=True, **verbatim)
+
+    def with_own_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            names = set(batch["file_name"].unique().to_pylist()) - begun
+            begun |= names
+            headers = [{"file_name": name, "line_no": 1, "line_text": HEADER_LINE} for name in names]
+            yield pa.RecordBatch.from_pylist(headers, batch.schema)
+            yield batch.filter(pc.greater(batch["line_no"], 1))
+
+    parts = lines.mapInArrow(with_own_headers, lines.schema)
+    in_order = parts.sortWithinPartitions("file_name", "line_no").drop("line_no")
+    in_order.write.mode("overwrite").partitionBy("file_name").text(folder)
 
 
 def unpacked_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
