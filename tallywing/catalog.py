@@ -19,16 +19,13 @@ from tallywing.geography.neighbourhood import zip_ratio_gap_fill, zip_ratio_hots
 from tallywing.geography.proximity import nearest_known_sighting, nearest_observations
 from tallywing.ingest.boundaries import shapefile_layer_scan
 from tallywing.ingest.exports import csv_ingest, csv_schema_inference
-from tallywing.ingest.incremental import prepare_new_files
 from tallywing.ingest.quality import (
     latest_observation_versions,
     normalize_counts,
     validate_observations,
 )
 from tallywing.jobs.classify import predict_category
-from tallywing.jobs.prepare import prepare_observations
 from tallywing.jobs.range_report import range_report
-from tallywing.jobs.runner import run_all_jobs
 from tallywing.jobs.share_layer import zip_species_ratio_layer
 from tallywing.jobs.species_counts import species_counts_in_range
 from tallywing.learning.communities import zip_community_clusters
@@ -98,15 +95,12 @@ QUERIES = {
     query.__name__: query
     for query in (
         predict_category,
-        prepare_observations,
         range_report,
-        run_all_jobs,
         zip_species_ratio_layer,
         species_counts_in_range,
         shapefile_layer_scan,
         csv_ingest,
         csv_schema_inference,
-        prepare_new_files,
         normalize_counts,
         validate_observations,
         latest_observation_versions,

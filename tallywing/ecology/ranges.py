@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.counts import is_species
-from tallywing.functions.geometry import is_valid_point, ring_area, ring_length
+from tallywing.functions.geometry import is_valid_point, shape_outline_length, shape_size
 from tallywing.operators.components import components_within
 from tallywing.operators.density_clusters import density_clusters
 from tallywing.operators.hulls import convex_hulls
@@ -53,11 +53,11 @@ def range_hulls(observations: DataFrame) -> DataFrame:
         .groupBy("common_name")
         .agg(F.sum("count").alias("point_count"), F.count("*").alias("occupied_cells"))
     )
-    area = ring_area(F.col("ring"))
+    area = shape_size("array(ring)")
     return occupancy.join(convex_hulls(points, "common_name"), "common_name").withColumns(
         {
             "hull_area": F.when(area < _NEGLIGIBLE_AREA, 0.0).otherwise(area),
-            "hull_perimeter": ring_length(F.col("ring")),
+            "hull_perimeter": shape_outline_length("array(ring)"),
         }
     )
 
@@ -101,7 +101,7 @@ def species_range_hulls(spark: SparkSession, data_dir: str, output: str | None =
     """Measure each species' range by its convex outline and its cells; write the outlines too."""
     hulls = stage(range_hulls(read_observations(spark, data_dir))).frame
     measures = hulls.drop("ring")
-    features = hulls.select(outline_feature(F.col("ring"), measures.columns).alias("feature"))
+    features = hulls.select(outline_feature("ring", measures.columns).alias("feature"))
     write_features(features, output_folder(spark, output, "range-outlines"))
     return measures
 

@@ -1,15 +1,39 @@
-"""Rings between their Arrow form and NumPy arrays of shape (vertices, 2), for use inside tasks."""
+"""Conversions between Arrow and NumPy, and small array tools, for use inside tasks."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
-def _offsets(lengths: list[int]) -> pa.Array:
-    return pa.array(np.cumsum([0, *lengths]), pa.int32())
+def in_chunks(batches: Iterable[pa.RecordBatch], count: int = 25) -> Iterator[list[pa.RecordBatch]]:
+    """Several batches at a time, for folds that carry along more rows than one batch brings."""
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if len(chunk) == count:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+def expand_ranges(first: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of every range ``first[i]`` up to ``beyond[i]``, as pairs of ``i`` and number."""
+    lengths = beyond - first
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, np.arange(len(owner)) + (beyond - np.cumsum(lengths))[owner]
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The places at which a run of equal keys begins."""
+    is_start = np.ones(len(keys[0]), bool)
+    is_start[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_start)
 
 
 def arrow_to_path(vertices: pa.StructArray) -> np.ndarray:
-    """The coordinates of an array of ``(x, y)``."""
+    """The coordinates of an array of ``(x, y)``, in the shape (vertices, 2)."""
     return np.column_stack([vertices.field(axis).to_numpy() for axis in "xy"])
 
 
@@ -18,6 +42,16 @@ def arrow_to_rings(shape: pa.ListScalar) -> list[np.ndarray] | None:
     return [arrow_to_path(ring.values) for ring in shape.values] if shape.is_valid else None
 
 
+def arrow_to_edges(shapes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All edges of a ``rings`` column: the row that each belongs to, its start and its end."""
+    rings = shapes.flatten()
+    points = arrow_to_path(rings.flatten())
+    ring_of = np.repeat(np.arange(len(rings)), rings.value_lengths())
+    row_of = np.repeat(np.arange(len(shapes)), shapes.value_lengths().fill_null(0))
+    starts = np.flatnonzero(ring_of[:-1] == ring_of[1:])
+    return row_of[ring_of[starts]], points[starts], points[starts + 1]
+
+
 def paths_to_arrow(paths: list[np.ndarray]) -> pa.ListArray:
     """A column with one array of ``(x, y)`` per path."""
     points = np.concatenate([np.empty((0, 2)), *paths])
@@ -32,3 +66,7 @@ def rings_to_arrow(shapes: list[list[np.ndarray] | None]) -> pa.ListArray:
         paths_to_arrow([ring for shape in shapes for ring in shape or ()]),
         mask=pa.array([shape is None for shape in shapes], pa.bool_()),
     )
+
+
+def _offsets(lengths: list[int]) -> pa.Array:
+    return pa.array(np.cumsum([0, *lengths]), pa.int32())

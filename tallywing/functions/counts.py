@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywing.functions.text import DECIMAL, matches
+from tallywing.functions.text import DECIMAL
 
 PRESENT_NOT_COUNTED = "X"
 
@@ -12,18 +12,17 @@ def bird_count(column: str = "observation_count") -> Column:
     """The number of birds that a count stands for, or null if it is unreadable.
 
     ``X`` is one bird and a missing count is none. A decimal loses its fraction and has to fit
-    32 bits.
+    32 bits. Nearly all counts are a few bare digits, which are read without a pattern match.
     """
-    text = F.col(column)
-    sign = F.regexp_extract(text, r"[+-]", 0)
-    whole_digits = F.regexp_extract(text, r"\A[\s+-]*([0-9]*)", 1)
-    truncated = F.concat(sign, F.lit("0"), whole_digits).try_cast("int")
-    return (
-        F.when(text.isNull(), 0)
-        .when(text == PRESENT_NOT_COUNTED, 1)
-        .when(matches(text, "[0-9]{1,9}"), text.try_cast("int"))
-        .when(matches(text, rf"\s*{DECIMAL}\s*"), truncated)
-    )
+    return F.expr(rf"""CASE
+        WHEN {column} IS NULL THEN 0
+        WHEN {column} = '{PRESENT_NOT_COUNTED}' THEN 1
+        WHEN octet_length({column}) BETWEEN 1 AND 9 AND trim(LEADING '0123456789' FROM {column}) = ''
+            THEN try_cast({column} AS INT)
+        WHEN {column} RLIKE r'\A\s*{DECIMAL}\s*\z'
+            THEN try_cast(regexp_extract({column}, '[+-]', 0) || '0'
+                          || regexp_extract({column}, r'\A[\s+-]*([0-9]*)', 1) AS INT)
+        END""")
 
 
 def birds() -> Column:
@@ -36,6 +35,16 @@ def is_species(species: str) -> Column:
     return F.col("common_name") == F.lit(species)
 
 
+def birds_of(species: str) -> Column:
+    """A row's birds if they are of this species, else none."""
+    return F.when(is_species(species), birds()).otherwise(0)
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum over the rows that meet the condition, 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

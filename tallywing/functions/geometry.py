@@ -3,10 +3,12 @@
 A shape is an array of rings, a ring an array of ``(x, y)`` vertices that ends on its first one.
 Outer rings run clockwise and holes counter-clockwise. ``x`` is longitude and ``y`` latitude;
 unless a name says otherwise, measures are taken in the plain x/y plane.
+
+Functions whose names end in ``_sql`` return SQL text, for use inside the lambdas of other SQL.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -30,90 +32,61 @@ def squared_norm(offsets: Iterable[Column]) -> Column:
     return reduce(add, (F.pow(offset, 2) for offset in offsets))
 
 
-def interval_gap(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
-    """The distance between two intervals, 0 if they meet."""
-    return F.greatest(low - other_high, other_low - high, F.lit(0.0))
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest number within the limits."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def shape_bounds(rings: Column) -> dict[str, Column]:
+def shape_bounds(rings: str) -> dict[str, Column]:
     """The bounding box of a shape, as ``min_x``, ``min_y``, ``max_x`` and ``max_y``."""
-    vertices = F.flatten(rings)
     return {
-        "min_x": F.array_min(vertices["x"]),
-        "min_y": F.array_min(vertices["y"]),
-        "max_x": F.array_max(vertices["x"]),
-        "max_y": F.array_max(vertices["y"]),
+        f"{end}_{axis}": F.expr(f"array_{end}(flatten({rings}).{axis})")
+        for end in ("min", "max")
+        for axis in "xy"
     }
 
 
-def ring_edges(ring: Column) -> Column:
+def ring_edges_sql(ring: str) -> str:
     """A ring's edges in order, as an array of ``(x1, y1, x2, y2)``."""
-    count = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.arrays_zip(
-        *(F.slice(ring[axis], end, count).alias(f"{axis}{end}") for end in (1, 2) for axis in "xy")
-    )
+    count = f"greatest(array_size({ring}) - 1, 0)"
+    ends = ", ".join(f"slice({ring}.{axis}, {end}, {count})" for end in (1, 2) for axis in "xy")
+    return f"CAST(arrays_zip({ends}) AS array<struct<x1:double,y1:double,x2:double,y2:double>>)"
 
 
-def _sum_over_edges(ring: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(ring_edges(ring), F.lit(0.0), lambda total, edge: total + term(edge))
+def _sum_over_edges_sql(ring: str, term: str) -> str:
+    return f"aggregate({ring_edges_sql(ring)}, 0D, (total, e) -> total + {term})"
 
 
-def ring_area(ring: Column) -> Column:
+def ring_area_sql(ring: str) -> str:
     """The area inside a ring: positive for an outer ring, negative for a hole."""
     # Heights are taken from the first vertex, which keeps the digits of very small rings.
-    base = F.get(ring, 0)["y"]
-    return _sum_over_edges(ring, lambda e: (e.x2 - e.x1) * ((e.y1 - base) + (e.y2 - base))) / 2
+    heights = f"(e.y1 - {ring}[0].y) + (e.y2 - {ring}[0].y)"
+    return _sum_over_edges_sql(ring, f"(e.x2 - e.x1) * ({heights}) / 2")
 
 
-def ring_length(ring: Column) -> Column:
-    """The length of a ring."""
-    return _sum_over_edges(ring, lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1))
+def ring_encloses_sql(ring: str, x: str, y: str) -> str:
+    """Whether a point that is not on the ring lies inside it."""
+    is_left = f"(e.x2 - e.x1) * ({y} - e.y1) > (e.y2 - e.y1) * ({x} - e.x1)"
+    meets_eastward_ray = f"(e.y1 > {y}) != (e.y2 > {y}) AND ({is_left}) = (e.y2 > e.y1)"
+    return f"{_sum_over_edges_sql(ring, f'int({meets_eastward_ray})')} % 2 = 1"
 
 
-def shape_size(rings: Column) -> Column:
+def shape_size(rings: str) -> Column:
     """The size of a shape in square degrees, without its holes."""
-    return F.aggregate(rings, F.lit(0.0), lambda total, ring: total + ring_area(ring))
+    return F.expr(f"aggregate({rings}, 0D, (size, one) -> size + {ring_area_sql('one')})")
 
 
-def shape_outline_length(rings: Column) -> Column:
+def shape_outline_length(rings: str) -> Column:
     """The length of all rings of a shape."""
-    return F.aggregate(rings, F.lit(0.0), lambda total, ring: total + ring_length(ring))
-
-
-def side_of_edge(edge: Column, x: Column, y: Column) -> Column:
-    """Positive if the point is left of the directed edge, negative if right, 0 on its line."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-
-
-def ring_encloses(ring: Column, x: Column, y: Column) -> Column:
-    """Whether a point that is not on the ring lies inside it."""
-
-    def meets_eastward_ray(edge: Column) -> Column:
-        spans = (edge.y1 > y) != (edge.y2 > y)
-        return spans & ((side_of_edge(edge, x, y) > 0) == (edge.y2 > edge.y1))
-
-    return F.size(F.filter(ring_edges(ring), meets_eastward_ray)) % 2 == 1
-
-
-def distance_to_edge(edge: Column, x: Column, y: Column) -> Column:
-    """The distance from a point to the nearest point anywhere along an edge."""
-    run, rise = edge.x2 - edge.x1, edge.y2 - edge.y1
-    east, north = x - edge.x1, y - edge.y1
-    along = F.try_divide(east * run + north * rise, squared_norm([run, rise]))
-    along = clamp(F.coalesce(along, F.lit(0.0)), 0.0, 1.0)
-    return F.sqrt(squared_norm([east - along * run, north - along * rise]))
+    of_one = _sum_over_edges_sql("one", "hypot(e.x2 - e.x1, e.y2 - e.y1)")
+    return F.expr(f"aggregate({rings}, 0D, (length, one) -> length + {of_one})")
 
 
-def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """The haversine distance between two places."""
-    north = F.pow(F.sin(F.radians(y2 - y1) / 2), 2)
-    east = F.pow(F.sin(F.radians(x2 - x1) / 2), 2)
-    return chord_to_km(2 * F.sqrt(north + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * east))
+def great_circle_km(x1: str, y1: str, x2: str, y2: str) -> Column:
+    """The haversine distance between the places in two pairs of columns."""
+    north, east = (f"pow(sin(radians({b} - {a}) / 2), 2)" for a, b in ((y1, y2), (x1, x2)))
+    haversine = f"{north} + cos(radians({y1})) * cos(radians({y2})) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least(1, {haversine})))")
 
 
 def chord_to_km(chord: Column) -> Column:
@@ -121,7 +94,7 @@ def chord_to_km(chord: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
 
 
-def unit_vector(x: Column, y: Column) -> list[Column]:
+def unit_vector(x: str = "x", y: str = "y") -> list[Column]:
     """A place on the unit sphere, where the date line and the poles need no special care."""
     longitude, latitude = F.radians(x), F.radians(y)
     return [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]

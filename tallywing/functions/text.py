@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regular expressions for the accepted spellings; there, \s is ASCII white space only.
-INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 NUMBER = DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
 ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -19,7 +18,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only ASCII white space."""
-    return text.isNull() | matches(text, r"\s*")
+    # Text that sorts after the space begins with something else, which spares the pattern match.
+    return text.isNull() | ((text < "!") & matches(text, r"\s*"))
 
 
 def strip(text: Column) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import distance_to_edge, is_valid_point
+from tallywing.functions.geometry import is_valid_point
 from tallywing.operators.nearest import nearest_candidates
-from tallywing.operators.ordering import with_z_order
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.operators.topology import layer_edges
+from tallywing.plans.concurrency import side_by_side
+from tallywing.plans.staging import Staged, stage
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import IDENTIFIER, read_table
 
@@ -16,25 +17,22 @@ _TIE_DEGREES = 1e-9
 
 def nearest_areas(sightings: DataFrame, areas: DataFrame) -> DataFrame:
     """Each valid point outside all areas, with the nearest area; near ties go to the first code."""
-    points = sightings.where(is_valid_point()).groupBy("x", "y").agg(F.count("*").alias("row_count"))
-    outside = PolygonIndex.build(areas).locate(points).where(F.size("zipcodes") == 0)
-    candidates = nearest_candidates(
-        outside.drop("zipcodes"),
-        key=["x", "y"],
-        position=["x", "y"],
-        items=with_z_order(layer_edges(areas, "zipcode"), "x1", "y1"),
-        corners=[["x1", "y1"], ["x2", "y2"]],
-        slack=2 * _TIE_DEGREES,
+
+    def unmatched_points() -> Staged:
+        outside = PolygonIndex.build(areas).join(sightings.where(is_valid_point()), "left_anti")
+        return stage(outside.groupBy("x", "y").agg(F.count("*").alias("row_count")))
+
+    points, edges = side_by_side(
+        areas.sparkSession, unmatched_points, lambda: stage(layer_edges(areas, "zipcode"))
     )
-    distance = distance_to_edge(F.col("item"), F.col("x"), F.col("y"))
+    ends = [["x1", "y1"], ["x2", "y2"]]
     is_tied = F.col("distance") <= F.col("distance_degrees") + _TIE_DEGREES
     return (
-        candidates.groupBy(*points.columns, "item.zipcode")
-        .agg(F.min(distance).alias("distance"))
+        nearest_candidates(points, ["x", "y"], edges, ends, slack=2 * _TIE_DEGREES)
         .withColumn("distance_degrees", F.min("distance").over(Window.partitionBy("x", "y")))
-        .groupBy(*points.columns)
+        .groupBy(*points.frame.columns)
         .agg(
-            F.min(F.when(is_tied, F.col("zipcode"))).alias("zipcode"),
+            F.min(F.when(is_tied, F.col("item.zipcode"))).alias("zipcode"),
             F.min("distance").alias("distance_degrees"),
         )
     )

@@ -14,32 +14,17 @@ def crosswalk(old: DataFrame, new: DataFrame, least_share: float = 0.001) -> Dat
 
     A code may come as several records, which add up; a record that is published twice counts once.
     """
-    old, new = (
-        layer.groupBy("zipcode", "rings").agg(F.min("area_id").alias("area_id"))
-        for layer in (old, new)
-    )
-
-    def codes(layer: DataFrame, id_column: str, edition: str) -> DataFrame:
-        return layer.groupBy(F.col("zipcode").alias(f"{edition}_zipcode")).agg(
-            F.sum(shape_size(F.col("rings"))).alias(f"{edition}_size"),
-            F.explode(F.collect_list("area_id")).alias(id_column),
-        )
-
-    shares = (
-        F.try_divide(F.sum("overlap"), F.max(f"{edition}_size")).alias(f"{edition}_share")
-        for edition in ("old", "new")
-    )
-    return (
-        overlap_sizes(old, new)
-        .join(codes(old, "first_id", "old"), "first_id")
-        .join(codes(new, "second_id", "new"), "second_id")
-        .groupBy("old_zipcode", "new_zipcode")
-        .agg(*shares)
-        .where(F.col("old_share") >= least_share)
-    )
+    layers = {"old": old.select("zipcode", "rings"), "new": new.select("zipcode", "rings").distinct()}
+    pairs = overlap_sizes(*layers.values(), "zipcode").toDF("old_zipcode", "new_zipcode", "overlap")
+    for edition, layer in layers.items():
+        code, size = f"{edition}_zipcode", F.sum(shape_size("rings")).alias("size")
+        pairs = pairs.join(layer.groupBy(F.col("zipcode").alias(code)).agg(size), code)
+        pairs = pairs.withColumn(f"{edition}_share", F.try_divide("overlap", "size")).drop("size")
+    shares = pairs.select("old_zipcode", "new_zipcode", "old_share", "new_share")
+    return shares.where(F.col("old_share") >= least_share)
 
 
 def zip_edition_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay the boundaries in use with the revised ones, giving the shares of each overlap."""
     revised = read_published_layer(spark, table_path(data_dir, "zip_archives"))
-    return crosswalk(read_current_layer(spark, data_dir), revised.frame)
+    return crosswalk(read_current_layer(spark, data_dir), revised)

@@ -9,7 +9,8 @@ from tallywing.parameters import DEFAULT_DATES, DEFAULT_SPECIES, DateRange
 from tallywing.plans.staging import stage
 from tallywing.reports.shares import zip_ratios
 from tallywing.sources.layers import read_current_layer
-from tallywing.sources.tables import read_observations, within_dates
+from tallywing.sources.stores import within_dates
+from tallywing.sources.tables import read_observations
 
 
 def hotspot_scores(ratios: DataFrame, areas: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from tallywing.functions.geometry import (
     chord_to_km,
     great_circle_km,
     is_valid_point,
-    squared_norm,
     unit_vector,
 )
 from tallywing.operators.nearest import nearest_candidates
-from tallywing.operators.ordering import top_per_group, with_z_order
+from tallywing.operators.ordering import top_per_group
 from tallywing.operators.range_index import RangeIndex
-from tallywing.plans.staging import stage
+from tallywing.plans.concurrency import side_by_side
+from tallywing.plans.staging import Staged, stage
 from tallywing.reports.saved_requests import read_requests, usable_requests
 from tallywing.sources.tables import read_observations, read_table
 
@@ -30,18 +30,18 @@ def distances_to_known(delivered: DataFrame, known: DataFrame, limit_km: float =
     """Each delivered name and point with its distance from the nearest known sighting of the name."""
     key, axes = ["common_name", "x", "y"], ["u", "v", "w"]
 
-    def places(sightings: DataFrame) -> DataFrame:
+    def places(sightings: DataFrame) -> Staged:
         usable = sightings.where(is_valid_point() & F.col("common_name").isNotNull())
-        counted = usable.groupBy(*key).agg(F.count("*").alias("row_count"))
-        return counted.withColumns(dict(zip(axes, unit_vector(F.col("x"), F.col("y")))))
+        return stage(usable.groupBy(*key).agg(F.count("*").alias("row_count")))
 
-    items = with_z_order(places(known)).select("common_name", "z_order", *axes)
-    candidates = nearest_candidates(places(delivered), key, axes, items, [axes], ["common_name"])
-    squared_chord = squared_norm(F.col(axis) - F.col("item")[axis] for axis in axes)
+    new, stored = side_by_side(known.sparkSession, lambda: places(delivered), lambda: places(known))
+    on_sphere = dict(zip(axes, unit_vector()))
+    new, stored = new.with_numbers(on_sphere), stored.with_numbers(on_sphere)
     distance = F.col("distance_km")
     return (
-        candidates.groupBy(*key, "row_count")
-        .agg(chord_to_km(F.sqrt(F.min(squared_chord))).alias("distance_km"))
+        nearest_candidates(new, axes, stored.select("common_name", *axes), [axes], "common_name")
+        .groupBy(*key, "row_count")
+        .agg(chord_to_km(F.min("distance")).alias("distance_km"))
         .withColumn("out_of_range", distance.isNull() | (distance > limit_km))
     )
 
@@ -50,8 +50,8 @@ def nearest_places(observations: DataFrame, requests: DataFrame, k: int = 10) ->
     """For each range report, the ``k`` places visited in its dates nearest its box's centre.
 
     The k-th nearest place of any sample is a radius that holds the true answer. So the search runs
-    over ever denser samples of places, each shrinking the radii for the next, and last over all
-    places. Wherever a centre lies, a step can expect a few hundred candidate places for it.
+    over ever denser samples of visits, each shrinking the radii for the next, and last over all
+    visits. Wherever a centre lies, a step can expect a few hundred candidate places for it.
     """
     visits = stage(placed_and_dated(observations).groupBy(*VISIT).count())
     centre = {f"centre_{n}": (F.col(f"{n}_min") + F.col(f"{n}_max")) / 2 for n in "xy"}
@@ -60,18 +60,18 @@ def nearest_places(observations: DataFrame, requests: DataFrame, k: int = 10) ->
         .withColumns(centre | {"radius_km": F.lit(_WHOLE_EARTH_KM)})
         .where(is_valid_point(*centre))
     )
+    boxes = _box_around_circle()
 
     def search(some_visits: DataFrame, circles: DataFrame) -> DataFrame:
-        pairs = RangeIndex.build(circles.withColumns(_box_around_circle())).join(some_visits)
-        distance = great_circle_km(*map(F.col, ("centre_x", "centre_y", "x", "y")))
-        measured = pairs.withColumn("exact_km", distance)
-        inside = measured.where(F.col("exact_km") <= F.col("radius_km"))
-        rounded = inside.withColumn("distance_km", F.floor(F.col("exact_km") * 1e6 + 0.5) / 1e6)
+        pairs = RangeIndex.build(circles.withColumns(boxes)).join(some_visits)
+        measured = pairs.withColumn("exact_km", great_circle_km("centre_x", "centre_y", "x", "y"))
+        inside = measured.where("exact_km <= radius_km")
+        rounded = inside.withColumn("distance_km", F.expr("floor(exact_km * 1e6 + 0.5) / 1e6"))
         return top_per_group(rounded, ["request_id"], ["distance_km", "x", "y"], k, "place_rank")
 
     steps = math.ceil(math.log(max(1.0, visits.row_count / _SMALLEST_SAMPLE), _THINNING))
     for step in range(steps, 0, -1):
-        sample = visits.frame.where(F.pmod(F.xxhash64("x", "y"), _THINNING**step) == 0)
+        sample = visits.frame.sample(float(_THINNING) ** -step, seed=step)
         last = search(sample, searches).where(F.col("place_rank") == k)
         bounds = last.select("request_id", (F.col("distance_km") + 1e-5).alias("bound")).distinct()
         bounded = searches.join(bounds, "request_id", "left")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.functions.text import CLOCK_TIME, INTEGER, ISO_DAY, NUMBER, matches, parse_iso_day
-from tallywing.jobs.result import JobResult, timed
+from tallywing.functions.text import CLOCK_TIME, ISO_DAY, NUMBER
+from tallywing.results import JobResult, timed
 from tallywing.sources.exports import (
     EXPORT_FIELDS,
     FIELD_OF_COLUMN,
@@ -60,28 +60,30 @@ def ingest_lines(lines: DataFrame, folder: str) -> JobResult:
     return JobResult(rows, seen.get["lines"], records.row_count, details)
 
 
-def _fitting_types(text: Column) -> Column:
-    """The mask of the types that a value fits; null for no value."""
+def _fitting_types(text: str) -> Column:
+    """The mask of the types that a value fits; null for no value.
 
-    def mask(*types: str) -> Column:
-        return F.lit(sum(_TYPE_BITS[name] for name in types))
+    Words and short whole numbers, which most values are, are told without a pattern match.
+    """
 
-    whole = F.when(matches(text, INTEGER), text.try_cast("decimal(38, 0)"))
-    numeric = (
-        F.when(whole.between(-(2**31), 2**31 - 1), mask("int", "bigint", "double"))
-        .when(whole.between(-(2**63), 2**63 - 1), mask("bigint", "double"))
-        .otherwise(mask("double"))
-    )
-    temporal = (
-        F.when(parse_iso_day(F.substring(text, 1, 10)).isNull(), mask())
-        .when(F.length(text) == 10, mask("date", "timestamp"))
-        .otherwise(mask("timestamp"))
-    )
-    return (
-        F.when(matches(text, NUMBER), numeric)
-        .when(matches(text, f"{ISO_DAY}(?: {CLOCK_TIME})?"), temporal)
-        .when(text.isNotNull(), mask())
-    )
+    def mask(*types: str) -> int:
+        return sum(_TYPE_BITS[name] for name in types)
+
+    whole = f"try_cast({text} AS DECIMAL(38, 0))"
+    return F.expr(rf"""CASE
+        WHEN {text} < '+' OR {text} >= ':' THEN {mask()}
+        WHEN octet_length({text}) <= 9 AND trim(LEADING '0123456789' FROM {text}) = ''
+            THEN {mask("int", "bigint", "double")}
+        WHEN {text} RLIKE r'\A{ISO_DAY}(?: {CLOCK_TIME})?\z' THEN CASE
+            WHEN try_cast({text} AS DATE) IS NULL THEN {mask()}
+            WHEN octet_length({text}) = 10 THEN {mask("date", "timestamp")}
+            ELSE {mask("timestamp")} END
+        WHEN NOT {text} RLIKE r'\A{NUMBER}\z' THEN {mask()}
+        WHEN contains({text}, '.') OR contains(lower({text}), 'e') THEN {mask("double")}
+        WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {mask("int", "bigint", "double")}
+        WHEN {whole} BETWEEN {-(2**63)} AND {2**63 - 1} THEN {mask("bigint", "double")}
+        WHEN {text} IS NOT NULL THEN {mask("double")}
+        END""")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "place")
         .agg(
             F.count("text").alias("value_count"),
-            F.bit_and(_fitting_types(F.col("text"))).alias("fits"),
+            F.bit_and(_fitting_types("text")).alias("fits"),
         )
         .select(
             "file_name",

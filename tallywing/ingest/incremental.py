@@ -1,99 +1,108 @@
 """Loading only new export files, with a ledger that accounts for every record.
 
-Each run writes one numbered load of the store and then the same number of the ledger. Committing
-the ledger is what puts the load in force, so after a stop the next run redoes just that load.
+The rows of a load and its lines of the ledger take effect together, as one version of the store.
+So after a stop the next run redoes just the unfinished load, and loses or doubles nothing.
 """
 
-import math
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.operators.polygon_index import PolygonIndex, one_row_per_area
-from tallywing.plans.staging import stage, staging_scope
-from tallywing.sources.exports import UNPACKED_PREFIX, read_exports, unpacked_exports
-from tallywing.sources.folders import SharedPath, output_folder
-from tallywing.sources.layers import read_current_layer
-from tallywing.sources.tables import STORE_COLUMNS, STORE_SCHEMA, small_table
-from tallywing.sources.versions import VersionedTable
+from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.results import JobResult, timed
+from tallywing.sources.exports import read_exports
+from tallywing.sources.folders import SharedPath, literal_pattern
+from tallywing.sources.layers import read_published_layer
+from tallywing.sources.stores import SIGHTINGS
+from tallywing.sources.tables import STORE_SCHEMA, small_table
+from tallywing.sources.versions import VersionedFolder
 
-_LEDGER_SCHEMA = (
-    "file_name string, record_count bigint, unmatched_records bigint, stored_rows bigint"
-)
+_LEDGER, _UNMATCHED = "ledger", "unmatched"
+_TALLIES = ("record_count", "unmatched_records", "stored_rows")
+_LEDGER_SCHEMA = "file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+_FILES_PER_LOAD = 10_000
 
 
 class IncrementalLoader:
-    """A store that grows by whole export files, and its ledger, below one folder."""
+    """A store that grows by whole export files. The analysis jobs can read its folder directly."""
 
     def __init__(self, spark: SparkSession, folder: str, index: PolygonIndex):
         self._spark = spark
         self._index = index
-        self._store = VersionedTable(spark, f"{folder}/store", STORE_SCHEMA)
-        self._ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._versions = VersionedFolder(spark, folder)
 
     def ledger(self) -> DataFrame:
         """One row per loaded file."""
-        return self._ledger.read_through()
+        return self._versions.read(_LEDGER, _LEDGER_SCHEMA)
 
     def store(self) -> DataFrame:
-        """The rows of all loads that the ledger confirms."""
-        return self._store.read_through(self._ledger.latest())
+        """Each loaded record, once per area that contains it."""
+        return self._versions.read(SIGHTINGS, STORE_SCHEMA)
 
-    def load(self, landing: str, most_files: int | None = None) -> int:
-        """Load the files of a folder that the ledger lacks, and return how many those were.
+    def unmatched(self) -> DataFrame:
+        """The loaded records that lie in no area."""
+        return self._versions.read(_UNMATCHED, STORE_SCHEMA).drop("zipcode")
 
-        ``most_files`` bounds the work that a stop can undo; the rest is left for the next run.
-        An export may be one CSV file or a folder of parts.
+    def pending(self, landing: str) -> list[str]:
+        """The exports in a folder that the ledger lacks; each is a CSV file or a folder of parts."""
+        offered = self._as_table(SharedPath(self._spark, landing).names())
+        return sorted(row.file_name for row in offered.join(self.ledger(), "file_name", "anti").collect())
+
+    def load(self, landing: str, most_files: int = _FILES_PER_LOAD) -> int:
+        """Load pending exports and return how many.
+
+        ``most_files`` bounds the work that a stop can undo; the rest is left for the next call.
         """
-        offered = [
-            {"entry": entry, "file_name": _export_name(entry)}
-            for entry in SharedPath(self._spark, landing).names()
-        ]
-        schema = "entry string, file_name string"
-        unseen = small_table(self._spark, offered, schema).join(self.ledger(), "file_name", "anti")
-        taken = [row.asDict() for row in sorted(unseen.collect())[:most_files]]
-        if not taken:
+        names = self.pending(landing)[:most_files]
+        if not names:
             return 0
-
-        records = read_exports(self._spark, [f"{landing}/{_literal(f['entry'])}" for f in taken])
-        records = records.withColumn("entry", self._entry_of_source(landing)).drop("source_file")
-        number = self._ledger.latest() + 1
-        with staging_scope():
-            located = stage(self._index.locate(records)).frame
-            self._store.publish(one_row_per_area(located).select(*STORE_COLUMNS), number)
-            tallies = located.groupBy("entry").agg(
-                F.count("*").alias("record_count"),
-                F.count_if(F.size("zipcodes") == 0).alias("unmatched_records"),
-                F.sum(F.size("zipcodes")).alias("stored_rows"),
-            )
-            entries = small_table(self._spark, taken, schema).join(tallies, "entry", "left")
-            self._ledger.publish(entries.drop("entry").fillna(0), number)
-        return len(taken)
-
-    def _entry_of_source(self, landing: str) -> Column:
+        records = read_exports(self._spark, [literal_pattern(f"{landing}/{n}") for n in names])
+        traced = records.withColumns(
+            {"file_name": self._export_of(landing), "record_id": F.monotonically_increasing_id()}
+        )
+        located = self._index.join(traced.drop("source_file"), "left")
+        table = F.when(F.col("zipcode").isNull(), _UNMATCHED).otherwise(SIGHTINGS)
+        with self._versions.revise() as revision:
+            tallies = _tally(revision.append_split(located, table))
+            lines = self._as_table(names).join(tallies, "file_name", "left").fillna(0)
+            revision.append(_LEDGER, lines.hint("rebalance"))
+        return len(names)
+
+    def _as_table(self, names: list[str]) -> DataFrame:
+        return small_table(self._spark, [{"file_name": name} for name in names], "file_name string")
+
+    def _export_of(self, landing: str) -> Column:
         """The entry of the landing folder that a record's ``source_file`` belongs to."""
         depth = len(re.split("/+", SharedPath(self._spark, landing).uri().rstrip("/")))
-        encoded = F.split("source_file", "/+")[depth]
+        encoded = F.split_part(
+            F.regexp_replace("source_file", ":/+", ":/"), F.lit("/"), F.lit(depth + 1)
+        )
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _export_name(entry: str) -> str:
-    unpacked = entry.startswith(UNPACKED_PREFIX)
-    return unquote(entry.removeprefix(UNPACKED_PREFIX)) if unpacked else entry
-
-
-def _literal(name: str) -> str:
-    """A file name with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
-
-
-def prepare_new_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the archived exports in two restartable runs, and return the ledger of all files."""
-    landing = unpacked_exports(spark, data_dir)
-    index = PolygonIndex.build(read_current_layer(spark, data_dir))
-    loader = IncrementalLoader(spark, output_folder(spark, output, "incremental-store"), index)
-    loader.load(landing, most_files=math.ceil(len(SharedPath(spark, landing).names()) / 2))
-    loader.load(landing)
-    return loader.ledger()
+def _tally(located: DataFrame) -> DataFrame:
+    """The ledger's figures per file. Bitmaps count a border record once, without shuffling rows."""
+    number = F.col("record_id") + 1
+    parts = located.groupBy("file_name", F.bitmap_bucket_number(number)).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("record_count"),
+        F.count_if(F.col("zipcode").isNull()).alias("unmatched_records"),
+        F.count("zipcode").alias("stored_rows"),
+    )
+    return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
+@timed
+def load_new_exports(spark: SparkSession, landing: str, layer: str, output: str) -> JobResult:
+    """Add the exports of a landing folder that are not in the store yet.
+
+    The result is the ledger, with the totals of all files that were ever loaded.
+    """
+    loader = IncrementalLoader(spark, output, PolygonIndex.build(read_published_layer(spark, layer)))
+    new_files = 0
+    while loaded := loader.load(landing):
+        new_files += loaded
+    ledger = loader.ledger()
+    records, unmatched, stored = (total or 0 for total in ledger.groupBy().sum(*_TALLIES).first())
+    details = {"new_files": new_files, "records_in_no_area": unmatched}
+    return JobResult(ledger, records, stored, details)

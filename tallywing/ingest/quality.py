@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.counts import bird_count
 from tallywing.functions.geometry import is_valid_point
 from tallywing.functions.text import is_blank, parse_iso_day
-from tallywing.jobs.result import JobResult, timed
+from tallywing.results import JobResult, timed
 from tallywing.sources.folders import output_folder
 from tallywing.sources.tables import (
     IDENTIFIER,

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.jobs.result import JobResult, timed
+from tallywing.results import JobResult, timed
 from tallywing.learning.classifier import Experiment
 from tallywing.learning.features import NAMES, attach_by_names, eligible, split_name
-from tallywing.sources.tables import IDENTIFIER, read_store, table_path
+from tallywing.sources.stores import read_store
+from tallywing.sources.tables import IDENTIFIER, table_path
 
 _EXAMPLES_SHOWN = 10
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.jobs.result import JobResult, timed
-from tallywing.operators.polygon_index import PolygonIndex, one_row_per_area
-from tallywing.sources.exports import read_exports, unpacked_exports
-from tallywing.sources.folders import output_folder
+from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.results import JobResult, timed
+from tallywing.sources.exports import read_exports
 from tallywing.sources.layers import read_published_layer
-from tallywing.sources.tables import SIGHTING_COLUMNS, table_path, write_table
+from tallywing.sources.tables import SIGHTING_COLUMNS, write_table
 
 
 @timed
@@ -19,19 +18,9 @@ def prepare_data(spark: SparkSession, exports: str, layer: str, output: str) ->
     written in a single pass, which also takes the counts.
     """
     records = read_exports(spark, exports).select(*SIGHTING_COLUMNS)
-    index = PolygonIndex.build(read_published_layer(spark, layer).frame)
-    seen = Observation()
-    located = index.locate(records).observe(
-        seen, F.count("*").alias("read"), F.count_if(F.size("zipcodes") == 0).alias("unmatched")
-    )
-    store = write_table(one_row_per_area(located), output)
-    details = {"records_in_no_area": seen.get["unmatched"]}
-    return JobResult(store.frame, seen.get["read"], store.row_count, details)
-
-
-def prepare_observations(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Build the store from the archived CSV exports and the published boundaries."""
-    exports, layer = unpacked_exports(spark, data_dir), table_path(data_dir, "zip_archives")
-    return prepare_data(spark, exports, layer, output_folder(spark, output, "store")).rows
+    index = PolygonIndex.build(read_published_layer(spark, layer))
+    read, lost, in_no_area = Observation(), Observation(), F.col("zipcode").isNull()
+    located = index.join(records.observe(read, F.count("*").alias("records")), "left")
+    located = located.observe(lost, F.count_if(in_no_area).alias("records_in_no_area"))
+    store = write_table(located.where(~in_no_area), output)
+    return JobResult(store.frame, read.get["records"], store.row_count, lost.get)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.jobs.result import JobResult, timed
+from tallywing.results import JobResult, timed
 from tallywing.parameters import DEFAULT_BOX, DEFAULT_DATES, Box, DateRange
 from tallywing.reports.summaries import extent_columns
 from tallywing.sources.csv_reports import write_csv_report
 from tallywing.sources.folders import output_folder
-from tallywing.sources.tables import IDENTIFIER, read_store, table_path, within_dates
+from tallywing.sources.stores import read_store, within_dates
+from tallywing.sources.tables import IDENTIFIER, table_path
 
 
 def sightings_within(observations: DataFrame, dates: DateRange, box: Box) -> DataFrame:

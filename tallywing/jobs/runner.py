@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywing.jobs.classify import classify_names
 from tallywing.jobs.prepare import prepare_data
 from tallywing.jobs.range_report import report_range
-from tallywing.jobs.result import JobResult
+from tallywing.results import JobResult
 from tallywing.jobs.share_layer import zipcode_ratio
 from tallywing.jobs.species_counts import time_analysis
 from tallywing.parameters import (
@@ -22,9 +22,8 @@ from tallywing.parameters import (
     Box,
     DateRange,
 )
-from tallywing.sources.exports import unpacked_exports
-from tallywing.sources.folders import SharedPath, output_folder
-from tallywing.sources.tables import small_table, table_path
+from tallywing.sources.folders import SharedPath
+from tallywing.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -126,18 +125,3 @@ def _read_progress(progress: SharedPath) -> list[dict[str, Any]]:
 
 def _write_progress(progress: SharedPath, finished: list[dict[str, Any]]) -> None:
     progress.write_text(json.dumps(finished, indent=2, default=str))
-
-
-def run_all_jobs(
-    spark: SparkSession,
-    data_dir: str,
-    species: str = DEFAULT_SPECIES,
-    dates: DateRange = DEFAULT_DATES,
-    box: Box = DEFAULT_BOX,
-    output: str | None = None,
-) -> DataFrame:
-    """Run the five core jobs on the archived exports, and list their row counts and times."""
-    folder = output_folder(spark, output, "all-jobs")
-    exports = unpacked_exports(spark, data_dir, f"{folder}/exports")
-    layer = table_path(data_dir, "zip_archives")
-    return run_chain(spark, exports, layer, folder, species, dates, box)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.jobs.result import JobResult, timed
+from tallywing.results import JobResult, timed
 from tallywing.parameters import DEFAULT_SPECIES
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
@@ -11,7 +11,8 @@ from tallywing.reports.shares import species_share
 from tallywing.sources.folders import output_folder
 from tallywing.sources.layers import read_published_layer
 from tallywing.sources.shapefile import read_shapefiles, write_shapefile
-from tallywing.sources.tables import read_store, table_path
+from tallywing.sources.stores import read_store
+from tallywing.sources.tables import table_path
 
 
 @timed
@@ -21,7 +22,7 @@ def zipcode_ratio(
     """Write the code, shape and share of every area of the layer that has a sighting."""
     observations = read_store(spark, store)
     shares = stage(species_share(observations, species), species_birds=F.sum("species_birds"))
-    areas = read_published_layer(spark, layer)
+    areas = stage(read_published_layer(spark, layer))
     mapped = lookup(areas.frame, shares, ["zipcode"]).select("zipcode", "rings", "ratio")
     write_shapefile(mapped, output, areas.byte_count)
     written = read_shapefiles(spark, output, {"zipcode": "string", "ratio": "double"})

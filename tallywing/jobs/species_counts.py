@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.counts import bird_count
-from tallywing.jobs.result import JobResult, timed
+from tallywing.results import JobResult, timed
 from tallywing.parameters import DEFAULT_DATES, DateRange
 from tallywing.plans.staging import stage
 from tallywing.sources.csv_reports import write_csv_report
 from tallywing.sources.folders import output_folder
-from tallywing.sources.tables import read_store, table_path, within_dates
+from tallywing.sources.stores import read_store, within_dates
+from tallywing.sources.tables import table_path
 
 
 def totals_by_name(observations: DataFrame, dates: DateRange) -> DataFrame:

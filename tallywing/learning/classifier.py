@@ -11,6 +11,7 @@ import math
 import time
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from typing import Any, NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.learning.features import NAMES, eligible, featurize, split_name
-from tallywing.plans.concurrency import run_concurrently
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
 
 _EXAMPLES_PER_TASK = 200_000
@@ -170,7 +171,8 @@ class Experiment:
             scored = self.examples.fit(setting, "fit").score(self.examples.of("validation"))
             return Confusion.of(scored).metrics()["accuracy"]
 
-        return dict(zip(SETTINGS, run_concurrently(self._spark, accuracy, SETTINGS)))
+        trials = (partial(accuracy, setting) for setting in SETTINGS)
+        return dict(zip(SETTINGS, side_by_side(self._spark, *trials)))
 
     def run(self) -> Outcome:
         """Refit the best setting on the fit and validation rows together, and test it."""

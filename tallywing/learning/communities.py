@@ -5,6 +5,7 @@ Hellinger distances, in which a few abundant species do not drown out all others
 """
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywing.ecology.composition import positive_birds
 from tallywing.operators.ordering import number_rows
-from tallywing.plans.concurrency import run_concurrently
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.sources.tables import read_observations
@@ -54,7 +55,7 @@ def _assign(entries: DataFrame, communities: int) -> DataFrame:
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return -used, model.summary.trainingCost, seed, model
 
-    *_, best = min(run_concurrently(entries.sparkSession, attempt, _SEEDS))
+    *_, best = min(side_by_side(entries.sparkSession, *(partial(attempt, n) for n in _SEEDS)))
     return best.transform(profiles).select("zipcode", F.col("prediction").alias("community"))
 
 

@@ -1,7 +1,7 @@
 """How good the category classifier is: by setting, by category, and on names it never saw."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tallywing.functions.counts import sum_where
 from tallywing.functions.text import strip
 from tallywing.learning.classifier import Examples, Experiment, Setting, best_setting
 from tallywing.learning.features import CATEGORIES, NAMES
-from tallywing.plans.concurrency import run_concurrently
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
 from tallywing.sources.tables import read_observations, small_table
 
@@ -77,7 +77,8 @@ def cross_validate_by_name(observations: DataFrame) -> DataFrame:
             *NAMES, "category", "row_count", F.col("part").alias("fold"), "predicted_category"
         )
 
-    return reduce(DataFrame.union, run_concurrently(observations.sparkSession, predict, FOLDS))
+    folds = side_by_side(observations.sparkSession, *(partial(predict, fold) for fold in FOLDS))
+    return reduce(DataFrame.union, folds)
 
 
 def accuracy_by_fold(predictions: DataFrame) -> DataFrame:

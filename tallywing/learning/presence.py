@@ -3,15 +3,19 @@
 The log-odds of presence are a sum of effects: of the month, of ever smaller grid squares, and of
 each region's season. Each effect is one Newton step on what the earlier ones left unexplained,
 shrunk toward zero where visits are few. So a well-visited square speaks for itself, and an unknown
-one borrows from its surroundings. Training needs only counts per smallest square and month.
+one borrows from its surroundings.
+
+Training needs only counts per smallest square and month. All effects but the month's lie within one
+region of 16 by 16 squares, so regions are fitted in parallel, each from at most 3,072 counts.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,70 +29,85 @@ from tallywing.sources.tables import read_observations
 FIRST_PREDICTED_DAY = date(2018, 1, 1)
 
 _SQUARES_PER_DEGREE = 8
-_WORLD = 360 * _SQUARES_PER_DEGREE + 1
-# The effects in the order of fitting: the side of a square in smallest squares, and its months.
-_EFFECTS = ((_WORLD, 1), (16, 12), (8, 12), (4, 12), (16, 3), (1, 12))
+_REGION_SIDE = 16
+# The slots of a region: squares eastward, squares northward, months from December.
+_SLOTS = (_REGION_SIDE, _REGION_SIDE, 12)
+# A region's effects in the order of fitting: the side of a square in smallest squares, its months.
+_EFFECTS = ((16, 12), (8, 12), (4, 12), (16, 3), (1, 12))
 _SHRINKAGE = 10.0
 
 
 @dataclass(frozen=True)
 class PresenceModel:
-    """The overall log-odds, and a table of adjustments for each effect."""
+    """The log-odds of each month, and for each visited ``region`` the ``effects`` of its slots."""
 
-    base: float
-    effects: list[Staged]
+    by_month: list[float]
+    regions: Staged
 
     @classmethod
     def fit(cls, visits: DataFrame) -> PresenceModel:
         """Learn from visits with ``x, y, observation_date, is_present``."""
-        counts = visits.withColumns(_smallest_units()).groupBy(*_smallest_units())
+
+        def per_month(column: str) -> Column:
+            terms = (f"coalesce(sum(if(slot % 12 = {n}, {column}, 0)), 0)" for n in range(12))
+            return F.expr(f"array({', '.join(terms)})")
+
+        slots = visits.withColumns(_region_and_slot()).groupBy("region", "slot")
         counts = stage(
-            counts.agg(F.count("*").alias("visits"), F.count_if("is_present").alias("present")),
-            visits=F.sum("visits"),
-            present=F.sum("present"),
+            slots.agg(F.count("*").alias("visits"), F.count_if("is_present").alias("present")),
+            visits=per_month("visits"),
+            present=per_month("present"),
         )
-        total, present = (counts.figures[name] or 0 for name in ("visits", "present"))
-        base = math.log((present + 1) / (total - present + 1))
-
-        fitted, effects = counts.frame.withColumn("log_odds", F.lit(base)), []
-        expected = F.col("visits") * _probability()
-        surplus, variance = F.col("present") - expected, expected * (1 - _probability())
-        for side, months in _EFFECTS:
-            step = (F.sum(surplus) / (F.sum(variance) + _SHRINKAGE)).alias("effect")
-            effects.append(stage(fitted.groupBy(_unit(side, months).alias("unit")).agg(step)))
-            fitted = _add_effect(fitted, _unit(side, months), effects[-1])
-        return cls(base, effects)
+        visited, present = (np.array(counts.figures[name]) for name in ("visits", "present"))
+        base = np.log((present.sum() + 1) / (visited.sum() - present.sum() + 1))
+        by_month = base + _newton_step(base, visited, present, np.arange(12))
+
+        def fit_region(region: pa.Table) -> pa.Table:
+            effects = _region_effects(region, by_month)
+            return pa.table({"region": region["region"][:1], "effects": [effects]})
+
+        by_region = counts.frame.groupBy("region")
+        fitted = by_region.applyInArrow(fit_region, "region bigint, effects array<double>")
+        return cls(by_month.tolist(), stage(fitted))
 
     def predict(self, visits: DataFrame) -> DataFrame:
         """Add the ``probability`` of presence to rows with ``x, y, observation_date``."""
-        scored = visits.withColumns(_smallest_units() | {"log_odds": F.lit(self.base)})
-        for (side, months), effect in zip(_EFFECTS, self.effects):
-            scored = _add_effect(scored, _unit(side, months), effect)
-        return scored.select(*visits.columns, _probability().alias("probability"))
+        placed = lookup(visits.withColumns(_region_and_slot()), self.regions, ["region"], "left")
+        of_month = F.get(F.lit(self.by_month), F.col("slot") % 12)
+        log_odds = of_month + F.coalesce(F.get("effects", "slot"), F.lit(0.0))
+        return placed.select(*visits.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def _smallest_units() -> dict[str, Column]:
+def _region_and_slot() -> dict[str, Column]:
+    east, north = (f"floor(({axis} + 180) * {_SQUARES_PER_DEGREE})" for axis in "xy")
+    square = f"{east} % {_REGION_SIDE} * {_REGION_SIDE} + {north} % {_REGION_SIDE}"
     return {
-        "square_x": F.floor((F.col("x") + 180) * _SQUARES_PER_DEGREE),
-        "square_y": F.floor((F.col("y") + 90) * _SQUARES_PER_DEGREE),
-        "months_since_december": F.month("observation_date") % 12,
+        "region": F.expr(f"shiftleft({east} DIV {_REGION_SIDE}, 16) + {north} DIV {_REGION_SIDE}"),
+        "slot": F.expr(f"int({square}) * 12 + month(observation_date) % 12"),
     }
 
 
-def _unit(side: int, months: int) -> Column:
-    """A number for the square and the part of the year that a row has in one effect."""
-    square = F.floor(F.col("square_x") / side) * _WORLD + F.floor(F.col("square_y") / side)
-    return square * 12 + F.floor(F.col("months_since_december") / months)
-
-
-def _add_effect(rows: DataFrame, unit: Column, effect: Staged) -> DataFrame:
-    joined = lookup(rows.withColumn("unit", unit), effect, ["unit"], "left")
-    adjusted = F.col("log_odds") + F.coalesce("effect", F.lit(0.0))
-    return joined.withColumn("log_odds", adjusted).drop("unit", "effect")
-
-
-def _probability() -> Column:
-    return 1 / (1 + F.exp(-F.col("log_odds")))
+def _region_effects(counts: pa.Table, by_month: np.ndarray) -> np.ndarray:
+    """The summed effects for every slot of a region, visited or not."""
+    east, north, month = np.indices(_SLOTS).reshape(3, -1)
+    visited, present = (
+        np.bincount(counts["slot"], counts[name], len(month)) for name in ("visits", "present")
+    )
+    effects = np.zeros(len(month))
+    for side, months in _EFFECTS:
+        unit = np.ravel_multi_index((east // side, north // side, month // months), _SLOTS)
+        effects += _newton_step(by_month[month] + effects, visited, present, unit)
+    return effects
+
+
+def _newton_step(
+    log_odds: np.ndarray, visited: np.ndarray, present: np.ndarray, unit: np.ndarray
+) -> np.ndarray:
+    """For each count, the shrunk correction of the log-odds that its whole unit shares."""
+    chance = 1 / (1 + np.exp(-log_odds))
+    surplus = np.bincount(unit, present - visited * chance)
+    variance = np.bincount(unit, visited * chance * (1 - chance))
+    return (surplus / (variance + _SHRINKAGE))[unit]
 
 
 def forecast_presence(observations: DataFrame, species: str, first_day: date) -> DataFrame:

@@ -1,9 +1,9 @@
 """The numbers behind a share map: colour classes with their legend, and a raster of values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.operators.trapezoids import side_at, trapezoids
 from tallywing.parameters import DEFAULT_SPECIES
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
@@ -35,18 +35,18 @@ def quantile_classes(observations: DataFrame) -> DataFrame:
 def rasterize(areas: DataFrame, pixels_per_degree: int = 64) -> DataFrame:
     """Each pixel whose centre lies in an area, with the first such ``zipcode``.
 
-    Every cell of the layer's index lists its own pixels, so only pixels near an area are tested.
+    Every trapezoid of an area lists its own pixels row by row, so no pixel has to be searched for.
     """
-    index = PolygonIndex.build(areas)
-    pixels = index.cells.frame
-    for axis in "xy":
-        cell, pixel = F.col(f"cell_{axis}"), F.col(f"pixel_{axis}")
-        first, beyond = (F.ceil((cell + n) / index.scale * pixels_per_degree - 0.5) for n in (0, 1))
-        numbers = F.when(first < beyond, F.sequence(first, beyond - 1)).cast("array<int>")
-        pixels = pixels.withColumn(f"pixel_{axis}", F.explode(numbers))
-        pixels = pixels.withColumn(axis, (pixel + 0.5) / pixels_per_degree)
-    first_code = F.explode(F.slice(F.sort_array("zipcodes"), 1, 1)).alias("zipcode")
-    return index.locate_in_cell(pixels).select("pixel_x", "pixel_y", first_code)
+
+    def with_pixels(pieces: DataFrame, axis: str, low: Column, high: Column) -> DataFrame:
+        tried = F.sequence(*(F.floor(end * pixels_per_degree).cast("int") for end in (low, high)))
+        centre = (F.col(f"pixel_{axis}") + 0.5) / pixels_per_degree
+        listed = pieces.withColumn(f"pixel_{axis}", F.explode(tried)).withColumn(axis, centre)
+        return listed.where(F.col(axis).between(low, high))
+
+    rows = with_pixels(trapezoids(areas, "zipcode"), "y", F.col("south"), F.col("north"))
+    pixels = with_pixels(rows.repartition("pixel_y"), "x", side_at("west", "y"), side_at("east", "y"))
+    return pixels.groupBy("pixel_x", "pixel_y").agg(F.min("zipcode").alias("zipcode"))
 
 
 def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:

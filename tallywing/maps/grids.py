@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.functions.counts import birds, is_species
+from tallywing.functions.counts import birds, is_species, sums
 from tallywing.functions.geometry import is_valid_point, mercator_x, mercator_y, squared_norm
 from tallywing.operators.ordering import top_per_group
 from tallywing.parameters import DEFAULT_SPECIES
@@ -16,10 +16,6 @@ from tallywing.sources.tables import IDENTIFIER, read_observations
 _ROOT_CELL_DEGREES = 256
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
-
-
 def tile_pyramid(observations: DataFrame, max_zoom: int = 14) -> DataFrame:
     """Rows, birds and distinct names per Web Mercator tile, from zoom 0 to ``max_zoom``.
 
@@ -34,9 +30,9 @@ def tile_pyramid(observations: DataFrame, max_zoom: int = 14) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.sum(birds()).alias("birds"))
         .transform(_with_ancestors, "zoom", max_zoom, list(positions))
         .groupBy("zoom", *positions, "common_name")
-        .agg(*_sums("row_count", "birds"))
+        .agg(*sums("row_count", "birds"))
         .groupBy("zoom", *positions)
-        .agg(*_sums("row_count", "birds"), F.count("common_name").alias("name_count"))
+        .agg(*sums("row_count", "birds"), F.count("common_name").alias("name_count"))
     )
 
 
@@ -100,7 +96,7 @@ def adaptive_grid(
         .agg(F.count("*").alias("row_count"), F.count_if(is_species(species)).alias("species_rows"))
         .transform(_with_ancestors, "cell_depth", max_depth, axes)
         .groupBy(*cell)
-        .agg(*_sums("row_count", "species_rows")),
+        .agg(*sums("row_count", "species_rows")),
         total=F.sum(F.when(depth == 0, F.col("row_count"))),
     )
     limit = max(min_rows, math.floor((cells.figures["total"] or 0) / parts))
@@ -115,13 +111,20 @@ def adaptive_grid(
 def thinned_points(
     observations: DataFrame, cells_per_degree: int = 8, per_cell: int = 20
 ) -> DataFrame:
-    """A uniform sample of the distinct sightings of each cell: those with the smallest hashes."""
+    """A uniform sample of the distinct sightings of each cell: those with the smallest hashes.
+
+    Only hashes small enough to have a chance are sorted. The limit lets through ten times the
+    sample size, plus a hundred, so the odds that it leaves a cell short are below 1e-40.
+    """
     sighting = [IDENTIFIER, "x", "y"]
     cell = {f"cell_{axis}": F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in "xy"}
-    sightings = observations.where(is_valid_point()).select(*sighting).distinct().withColumns(cell)
-    sizes = sightings.groupBy(*cell).agg(F.count("*").alias("cell_sightings"))
-    drawn = top_per_group(sightings, list(cell), [F.xxhash64(*sighting), *sighting], per_cell, "draw")
-    return drawn.join(sizes, list(cell)).select(*sighting, *cell, "cell_sightings")
+    rows = observations.where(is_valid_point()).select(*sighting)
+    sizes = rows.distinct().withColumns(cell).groupBy(*cell).agg(F.count("*").alias("cell_sightings"))
+    lot = F.xxhash64(*sighting) / 2.0**64 + 0.5
+    has_chance = lot * F.col("cell_sightings") <= 10 * per_cell + 100
+    entrants = lookup(rows.withColumns(cell), stage(sizes), list(cell)).where(has_chance).distinct()
+    drawn = top_per_group(entrants, list(cell), [lot, *sighting], per_cell, "draw")
+    return drawn.select(*sighting, *cell, "cell_sightings")
 
 
 def observation_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def district_layer(observations: DataFrame, areas: DataFrame, species: str) -> D
         .select(
             "zip_prefix",
             "area_count",
-            shape_size(F.col("rings")).alias("planar_area"),
-            shape_outline_length(F.col("rings")).alias("outline_length"),
+            shape_size("rings").alias("planar_area"),
+            shape_outline_length("rings").alias("outline_length"),
             "ratio",
             "rings",
         )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage
 
+_EDGES_PER_TASK = 2_000_000
+
 
 def components_within(edges: DataFrame, block: str) -> DataFrame:
     """Rows of ``block, node, component`` for edges ``a, b`` that never leave their block.
@@ -36,27 +38,29 @@ def components_within(edges: DataFrame, block: str) -> DataFrame:
     return edges.select(block, "a", "b").groupBy(block).applyInArrow(solve, schema)
 
 
-def connected_components(edges: DataFrame, blocks: Sequence[Callable[[Column], Column]]) -> Staged:
+def connected_components(
+    edges: Staged,
+    blocks: Sequence[Callable[[Column], Column]],
+    edges_per_task: int = _EDGES_PER_TASK,
+) -> Staged:
     """Rows of ``node, component`` for the ends of edges ``a, b``, whatever the length of chains.
 
-    ``blocks`` place a node in ever larger, nested blocks, the last of which no edge leaves. Each
-    step shrinks the components inside every block to single nodes, so a larger block sees only the
-    edges that cross the seams of the smaller ones.
+    ``blocks`` place a node in ever larger, nested blocks. Each step shrinks the components inside
+    every block to single nodes, so the next sees only the edges that cross the seams, until what is
+    left is little enough for one task.
     """
-    labels = None
-    for block_of in blocks:
-        inside = block_of(F.col("a")) == block_of(F.col("b"))
-        remaining = stage(edges, crossing=F.count_if(~inside))
-        crossing = remaining.frame.where(~inside)
-        loose_ends = crossing.select(F.explode(F.array("a", "b")).alias("a")).distinct()
-        local = remaining.frame.where(inside).unionByName(loose_ends.withColumn("b", F.col("a")))
-        solved = components_within(local.withColumn("block", block_of(F.col("a"))), "block")
-        step = stage(solved.drop("block"))
-        labels = step if labels is None else stage(relabel(labels.frame, "component", step))
-        if not remaining.figures["crossing"]:
-            return labels
-        edges = relabel(relabel(crossing, "a", step), "b", step).distinct()
-    raise ValueError("some edges leave even the largest block")
+    if edges.row_count <= edges_per_task or not blocks:
+        return stage(components_within(edges.frame.withColumn("block", F.lit(0)), "block").drop("block"))
+    block_of, *larger_blocks = blocks
+    inside = block_of(F.col("a")) == block_of(F.col("b"))
+    crossing = edges.frame.where(~inside)
+    loose_ends = crossing.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    local = edges.frame.where(inside).unionByName(loose_ends.withColumn("b", F.col("a")))
+    solved = components_within(local.withColumn("block", block_of(F.col("a"))), "block")
+    labels = stage(solved.drop("block"))
+    seams = stage(relabel(relabel(crossing, "a", labels), "b", labels).distinct())
+    joined_up = connected_components(seams, larger_blocks, edges_per_task)
+    return stage(relabel(labels.frame, "component", joined_up))
 
 
 def relabel(frame: DataFrame, column: str, labels: Staged) -> DataFrame:

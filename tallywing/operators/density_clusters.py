@@ -1,29 +1,27 @@
 """Exact density-based clustering (DBSCAN) of weighted points, without listing all near pairs.
 
-In a grid whose cells are well below the radius wide, all points of a cell are near each other (Gan
-and Tao, SIGMOD 2015). A heavy cell is thus core as a whole, and only the few points of light cells
-need their neighbours counted. Clusters are then found among cells rather than points: two cells are
-linked as soon as one near pair of their core points is known.
+In a grid whose cells have a diagonal just below the radius, all points of a cell are near each
+other (Gan and Tao, SIGMOD 2015). A heavy cell is thus core as a whole, and only the few points of
+light cells need their neighbours counted. Clusters are then found among cells rather than points:
+two cells are linked as soon as one near pair of their core points is known.
 """
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import interval_gap, squared_norm
 from tallywing.operators.components import connected_components, relabel
 from tallywing.operators.ordering import top_per_group
 from tallywing.plans.joins import lookup
-from tallywing.plans.staging import stage
+from tallywing.plans.staging import Staged, stage
 
-_CELLS_PER_RADIUS = 1.5
+_CELLS_PER_RADIUS = 1.415
 _OFFSETS = [(east, north) for east in range(-2, 3) for north in range(-2, 3)]
 # A cell is numbered column * _ROWS + row, both counted from beyond the south-west of the world.
 _ROWS = 2**30
-_BLOCK_SIDES = (2**9, 2**13, 2**17, 2**21, 2**25, _ROWS)
+_BLOCK_SIDES = (2**9, 2**13, 2**17, 2**21, 2**25)
 _WITNESSES = 64
 _SPLIT_BITS = 2
 
@@ -39,130 +37,123 @@ def density_clusters(points: DataFrame, radius: float, min_weight: int) -> DataF
     if 2 * origin >= _ROWS:
         raise ValueError(f"a radius of {radius} degrees is too small")
     square = _square(side)
-    cell = (square.column + origin) * _ROWS + square.row + origin
+    cell = (square.east + origin) * _ROWS + square.north + origin
     placed = stage(points.select("x", "y", "weight", cell.alias("cell"))).frame
 
-    fringe = stage(_fringe(placed, radius, min_weight))
-    core = stage(lookup(placed, fringe.select("x", "y"), ["x", "y"], "left_anti")).frame
-    names = stage(_cluster_names(core, _linked_cells(core, radius, side)))
-    members = lookup(core, names, ["cell"]).drop("cell").withColumn("is_core", F.lit(True))
+    fringe = _fringe(placed, radius, min_weight)
+    core = lookup(placed, fringe.select("x", "y"), ["x", "y"], "left_anti")
+    cells = stage(_summaries(core, side)).frame
+    blocks = [_block_of(cells_across) for cells_across in _BLOCK_SIDES]
+    labels = connected_components(_linked_cells(core, cells, radius), blocks)
 
-    reachable = members.select(F.struct("x", "y").alias("other"), "name")
+    def with_cluster(rows: DataFrame) -> DataFrame:
+        return relabel(rows.withColumn("cluster", F.col("cell")), "cluster", labels)
+
+    leasts = with_cluster(cells.select("cell", "least"))
+    names = stage(leasts.groupBy("cluster").agg(F.min("least").alias("name")))
+    members = lookup(with_cluster(core), names, ["cluster"]).withColumn("is_core", F.lit(True))
     others = (
-        fringe.frame.withColumn("other", F.explode("near"))
-        .join(reachable, "other", "left")
+        _near_pairs(members, fringe, radius)
+        .select("probe.*", "name")
+        .unionByName(fringe.frame, allowMissingColumns=True)
         .groupBy("x", "y", "weight")
         .agg(F.min("name").alias("name"), F.lit(False).alias("is_core"))
     )
-    name = [F.col("name")[axis].alias(f"cluster_{axis}") for axis in "xy"]
-    return members.unionByName(others).select("x", "y", "weight", "is_core", *name)
+    columns = ["x", "y", "weight", "is_core", "name.x AS cluster_x", "name.y AS cluster_y"]
+    return members.selectExpr(*columns).union(others.selectExpr(*columns))
 
 
 def _square(side: float) -> Column:
-    return _square_at(F.floor(F.col("x") / side), F.floor(F.col("y") / side))
+    return F.expr(f"named_struct('east', floor(x / {side}D), 'north', floor(y / {side}D))")
 
 
-def _square_at(column: Column, row: Column) -> Column:
-    return F.struct(column.alias("column"), row.alias("row"))
+def _within(east: str, north: str, radius: float) -> str:
+    return f"({east}) * ({east}) + ({north}) * ({north}) <= {radius**2}D"
 
 
-def _near(a: Column, b: Column, radius: float) -> Column:
-    return squared_norm([a.x - b.x, a.y - b.y]) <= radius**2
+def _block_of(cells_across: int) -> Callable[[Column], Column]:
+    return lambda cell: cell.bitwiseOR((cells_across - 1) * _ROWS + cells_across - 1)
 
 
-def _fringe(placed: DataFrame, radius: float, min_weight: int) -> DataFrame:
-    """The points that are not core, each with the list of all points ``near`` it.
+def _near_pairs(points: DataFrame, probes: Staged, radius: float) -> DataFrame:
+    """Each point with each ``probe`` near it. Probes come from light cells, so a point meets few."""
+    around = ", ".join(f"cell + {east * _ROWS + north}" for east, north in _OFFSETS)
+    spread = probes.frame.selectExpr("struct(*) AS probe", f"explode(array({around})) AS cell")
+    is_near = F.expr(_within("x - probe.x", "y - probe.y", radius))
+    partners = probes.repeated(spread, probes.row_count * len(_OFFSETS))
+    return lookup(points, partners, ["cell"]).where(is_near)
 
-    Any ``min_weight`` points are heavy enough, so that many settle whether a set is light.
-    """
-    some = top_per_group(placed, ["cell"], ["x", "y"], min_weight, "rank")
-    light = some.withColumn("total", F.sum("weight").over(Window.partitionBy("cell")))
-    around = F.array(*(F.col("cell") + (east * _ROWS + north) for east, north in _OFFSETS))
-    probes = light.where(F.col("total") < min_weight).select(
-        F.struct("x", "y", "weight").alias("probe"), F.explode(around).alias("cell")
-    )
-    pairs = lookup(placed, stage(probes), ["cell"]).where(
-        _near(F.col("probe"), F.struct("x", "y"), radius)
-    )
-    return (
-        top_per_group(pairs, ["probe"], ["x", "y"], min_weight, "rank")
-        .groupBy("probe")
-        .agg(F.sum("weight").alias("total"), F.collect_list(F.struct("x", "y")).alias("near"))
-        .where(F.col("total") < min_weight)
-        .select("probe.*", "near")
-    )
+
+def _fringe(placed: DataFrame, radius: float, min_weight: int) -> Staged:
+    """The points that are not core."""
+    total, is_light = F.sum("weight").alias("total"), F.col("total") < min_weight
+    heavy = stage(placed.groupBy("cell").agg(total).where(~is_light).drop("total"))
+    probes = stage(lookup(placed, heavy, ["cell"], "left_anti"))
+    counted = _near_pairs(placed, probes, radius).groupBy("probe").agg(total)
+    return stage(counted.where(is_light).select("probe.*"))
 
 
-def _linked_cells(core: DataFrame, radius: float, side: float) -> DataFrame:
+def _linked_cells(core: DataFrame, cells: DataFrame, radius: float) -> Staged:
     """Edges ``a, b`` between cells that have a near pair of core points.
 
     Bounding boxes rule a pair of squares out and a few witness points rule it in. The rare crowded
     pair that neither settles is asked again for smaller squares, until witnesses are all there is.
     """
-    links, unsettled = [], None
-    while True:
-        squares = stage(_summaries(core, side)).frame
-        pairs = _adjacent(squares) if unsettled is None else _refined(unsettled, squares)
-        judged = stage(_judge(pairs, radius), unsettled=F.count_if(~F.col("linked")))
-        links.append(judged.frame.where("linked").select("a", "b"))
-        if not judged.figures["unsettled"]:
-            return reduce(DataFrame.union, links).distinct()
-        unsettled = judged.frame.join(links[-1], ["a", "b"], "left_anti")
-        wanted = unsettled.select(F.explode(F.array("square_a", "square_b")).alias("square"))
-        core = core.withColumn("square", _square(side))
-        core = stage(lookup(core, stage(wanted.distinct()), ["square"], "left_semi")).frame
+    judged = first = _judge(_adjacent(cells), radius)
+    links, side = first.frame.where("linked"), radius / _CELLS_PER_RADIUS
+    while judged.figures["unsettled"]:
+        unsettled = judged.frame.where("NOT (linked OR complete)").join(links, ["a", "b"], "anti")
+        wanted = stage(unsettled.selectExpr("explode(array(square_a, square_b)) AS square"))
+        core = lookup(core.withColumn("square", _square(side)), wanted, ["square"], "left_semi")
         side /= 2**_SPLIT_BITS
+        judged = _judge(_refined(unsettled, stage(_summaries(core, side)).frame), radius)
+        links = links.union(judged.frame.where("linked"))
+    if judged is first:
+        return first.where(F.col("linked")).select("a", "b")
+    return stage(links.select("a", "b"))
 
 
 def _summaries(core: DataFrame, side: float) -> DataFrame:
+    """Each square's box, its least point, and witnesses, which are ``complete`` if it has no more."""
     points = core.withColumn("square", _square(side))
     boxes = points.groupBy("cell", "square").agg(
-        (F.count("*") <= _WITNESSES).alias("complete"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
-        *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
+        F.expr(f"count(*) <= {_WITNESSES} AS complete"),
+        F.expr("min(struct(x, y)) AS least"),
+        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"),
     )
     some = top_per_group(points, ["square"], [F.xxhash64("x", "y"), "x", "y"], _WITNESSES, "rank")
-    witnesses = some.groupBy("square").agg(F.collect_list(F.struct("x", "y")).alias("witnesses"))
+    witnesses = some.groupBy("square").agg(F.expr("collect_list(struct(x, y)) AS witnesses"))
     return boxes.join(witnesses, "square")
 
 
 def _adjacent(squares: DataFrame) -> DataFrame:
-    square = F.col("square")
-    ahead = [_square_at(square.column + e, square.row + n) for e, n in _OFFSETS if (e, n) > (0, 0)]
-    firsts = squares.select(F.struct("*").alias("first"), F.explode(F.array(*ahead)).alias("square"))
-    return firsts.join(squares.select(F.struct("*").alias("second"), "square"), "square")
+    ahead = ", ".join(
+        f"named_struct('east', square.east + {east}, 'north', square.north + {north})"
+        for east, north in _OFFSETS
+        if (east, north) > (0, 0)
+    )
+    firsts = squares.selectExpr("struct(*) AS one", f"explode(array({ahead})) AS square")
+    return firsts.join(squares.selectExpr("struct(*) AS other", "square"), "square")
 
 
 def _refined(unsettled: DataFrame, squares: DataFrame) -> DataFrame:
-    parent = _square_at(*(F.shiftright(f"square.{of}", _SPLIT_BITS) for of in ("column", "row")))
-    firsts = squares.select(F.struct("*").alias("first"), parent.alias("square_a"))
-    seconds = squares.select(F.struct("*").alias("second"), parent.alias("square_b"))
+    parent = ", ".join(f"'{axis}', square.{axis} >> {_SPLIT_BITS}" for axis in ("east", "north"))
+    firsts = squares.selectExpr("struct(*) AS one", f"named_struct({parent}) AS square_a")
+    seconds = squares.selectExpr("struct(*) AS other", f"named_struct({parent}) AS square_b")
     return unsettled.join(firsts, "square_a").join(seconds, "square_b")
 
 
-def _judge(pairs: DataFrame, radius: float) -> DataFrame:
-    """The pairs of squares that are ``linked`` or may still be."""
-    a, b = F.col("first"), F.col("second")
-    gaps = (interval_gap(a[f"min_{n}"], a[f"max_{n}"], b[f"min_{n}"], b[f"max_{n}"]) for n in "xy")
-    linked = F.exists(a.witnesses, lambda p: F.exists(b.witnesses, lambda q: _near(p, q, radius)))
-    judged = pairs.where(squared_norm(gaps) <= radius**2).withColumn("linked", linked)
-    return judged.where(F.col("linked") | ~(a.complete & b.complete)).select(
-        a.cell.alias("a"),
-        b.cell.alias("b"),
-        a.square.alias("square_a"),
-        b.square.alias("square_b"),
-        "linked",
+def _judge(pairs: DataFrame, radius: float) -> Staged:
+    """The pairs of squares that are ``linked`` or may be, and the number still ``unsettled``."""
+    gaps = (f"greatest(one.min_{n} - other.max_{n}, other.min_{n} - one.max_{n}, 0)" for n in "xy")
+    to_box = (f"greatest(p.{n} - other.max_{n}, other.min_{n} - p.{n}, 0)" for n in "xy")
+    has_partner = f"exists(other.witnesses, q -> {_within('p.x - q.x', 'p.y - q.y', radius)})"
+    judged = pairs.where(_within(*gaps, radius)).selectExpr(
+        "one.cell AS a",
+        "other.cell AS b",
+        "one.square AS square_a",
+        "other.square AS square_b",
+        "one.complete AND other.complete AS complete",
+        f"exists(one.witnesses, p -> {_within(*to_box, radius)} AND {has_partner}) AS linked",
     )
-
-
-def _cluster_names(core: DataFrame, links: DataFrame) -> DataFrame:
-    """Each core ``cell`` with the ``name`` of its cluster."""
-
-    def block_of(side: int) -> Callable[[Column], Column]:
-        return lambda cell: cell.bitwiseOR((side - 1) * _ROWS + side - 1)
-
-    labels = connected_components(links, [block_of(side) for side in _BLOCK_SIDES])
-    cells = core.groupBy("cell").agg(F.min(F.struct("x", "y")).alias("least"))
-    cells = relabel(cells.withColumn("cluster", F.col("cell")), "cluster", labels)
-    names = stage(cells.groupBy("cluster").agg(F.min("least").alias("name")))
-    return lookup(cells, names, ["cluster"]).select("cell", "name")
+    return stage(judged, unsettled=F.expr("count_if(NOT (linked OR complete))"))

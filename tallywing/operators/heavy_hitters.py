@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.functions.arrow import in_chunks
 from tallywing.plans.staging import stage
 
 
@@ -22,15 +23,15 @@ def heavy_hitters(rows: DataFrame, key: Sequence[str], support: float, error: fl
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, seen = [], 0
-        for batch in batches:
-            seen += batch.num_rows
-            merged = pa.Table.from_batches([*summary, batch]).group_by(key, use_threads=False)
+        for chunk in in_chunks(batches):
+            seen += sum(batch.num_rows for batch in chunk)
+            merged = pa.Table.from_batches([*summary, *chunk]).group_by(key, use_threads=False)
             merged = merged.aggregate([("kept", "sum")])
             kept = merged["kept_sum"].to_numpy()
             largest = np.argsort(-kept)[: counters + 1]
             cut = kept[largest[-1]] if len(largest) > counters else 0
             reduced = merged.select(key).take(largest).append_column("kept", [kept[largest] - cut])
-            summary = reduced.cast(batch.schema).combine_chunks().to_batches()
+            summary = reduced.cast(chunk[0].schema).combine_chunks().to_batches()
         for batch in summary:
             # The task's row count rides on its first counter.
             yield batch.append_column("seen", pa.array([seen] + [0] * (batch.num_rows - 1)))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallywing.functions.arrow import paths_to_arrow
+from tallywing.functions.arrow import in_chunks, paths_to_arrow, run_starts
 
 
 def convex_hulls(points: DataFrame, key: str) -> DataFrame:
@@ -18,8 +18,8 @@ def convex_hulls(points: DataFrame, key: str) -> DataFrame:
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corners = []
-        for batch in batches:
-            both = pa.concat_batches([*corners, batch])
+        for chunk in in_chunks(batches):
+            both = pa.concat_batches([*corners, *chunk])
             group = both[key].dictionary_encode().indices.to_numpy()
             upper, lower = _chains(group, both["x"].to_numpy(), both["y"].to_numpy())
             corners = [both.take(np.union1d(upper, lower))]
@@ -40,12 +40,11 @@ def convex_hulls(points: DataFrame, key: str) -> DataFrame:
 def _chains(group: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the upper and the lower hull of all groups at once, from west to east."""
     order = np.lexsort((y, x, group))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = np.diff(np.stack([group[order], x[order], y[order]])).any(axis=0)
+    distinct = order[run_starts(group[order], x[order], y[order])]
 
     def chain(turn: int) -> np.ndarray:
         # A point at which the chain does not bend outward is no corner; drop all such, and repeat.
-        kept = order[is_new]
+        kept = distinct
         while True:
             a, b, c = kept[:-2], kept[1:-1], kept[2:]
             bend = (x[b] - x[a]) * (y[c] - y[a]) - (y[b] - y[a]) * (x[c] - x[a])

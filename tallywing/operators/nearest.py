@@ -1,125 +1,186 @@
-"""Exact nearest-neighbour search between two large tables, at any distance.
+"""Exact nearest-neighbour join of two large tables, at any distance, in a single shuffle.
 
-The items are sorted along a space-filling curve and packed into leaves of 32, the leaves into
-nodes of 32, and so on, each level being a table. Queries walk down by one join per level. A node
-knows its bounding box and one point that really is in it: the nearest such point bounds the answer,
-and every node whose box lies beyond that bound is dropped. Nodes are cut by count rather than by
-space, so neither a crowded spot nor a query far from everything makes a large group.
+A bounded sample of the items cuts space into blocks of about equally many items, as Spark's own
+range partitioning cuts one axis. The sample also bounds each query's answer, since its nearest
+sampled item is a real one. A query goes to every block within that bound, usually just one, and a
+task searches one block. Blocks are cut by count, so a crowded spot or group makes no large one, and
+a block that draws many queries is copied and shares them out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallywing.functions.geometry import interval_gap, squared_norm
-from tallywing.operators.ordering import number_rows
-from tallywing.plans.joins import fits_broadcast, lookup
-from tallywing.plans.staging import Staged, stage
+from tallywing.functions.arrow import expand_ranges
+from tallywing.operators.kd_tree import KdTree, box_distances
+from tallywing.plans.staging import Staged
 
-_FANOUT_BITS = 5
+_BLOCK_ROWS = 65_536
+_SAMPLED_PER_BLOCK = 512
+_MOST_SAMPLED = 1_000_000
+# The group is one more axis, along which two groups lie twice this far apart.
+_OUT_OF_REACH = 1e9
 
 
 def nearest_candidates(
-    queries: DataFrame,
-    key: Sequence[str],
+    queries: Staged,
     position: Sequence[str],
-    items: DataFrame,
+    items: Staged,
     corners: Sequence[Sequence[str]],
-    group: Sequence[str] = (),
+    group: str | None = None,
     slack: float = 1e-12,
+    block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """Pair each query with a few items, among which are all within ``slack`` of its nearest.
 
-    A query is identified by ``key`` and lies at ``position``. An item has a ``z_order`` and is
-    spanned by ``corners``, each a list of coordinate columns: one for a point, two for a segment.
-    Only queries and items that agree in ``group`` meet. The result has the queries' columns and the
-    struct ``item``, which is null for a query whose group has no items.
+    Both sides must be free of repeats. A query lies at ``position``. An item is spanned by
+    ``corners``, each a list of coordinate columns: one for a point, two for a segment. Only rows
+    that agree in the non-null column ``group`` meet. The result has the queries' columns, the struct
+    ``item`` and its ``distance``; both are null where a block held no item of the query's group.
     """
-    place = [F.col(name) for name in position]
-    leaves = _leaves(items, corners, group)
-    *branches, root = _levels_above(leaves, group, len(place))
-
-    if group:
-        frontier = lookup(queries, root.select(*group, "children"), group, "left")
-    else:
-        frontier = queries.withColumn("children", root.frame.select("children").scalar())
-    for level in [*reversed(branches), leaves]:
-        frontier = _promising_children(frontier, key, place, slack).select(*queries.columns, "node")
-        contents = level.select(*group, "node", "children")
-        if not fits_broadcast(contents):
-            frontier = stage(frontier).frame
-        frontier = lookup(frontier, contents, [*group, "node"], "left")
-    return frontier.select(*queries.columns, F.explode_outer("children").alias("item"))
-
-
-def _leaves(items: DataFrame, corners: Sequence[Sequence[str]], group: Sequence[str]) -> Staged:
-    payload = [name for name in items.columns if name not in (*group, "z_order")]
-    numbered = number_rows(items, [*group, "z_order", *payload]).frame
-    extent = {}
-    for axis, names in enumerate(zip(*corners)):
-        values = F.array(*names)
-        extent |= {
-            f"low_{axis}": F.array_min(values),
-            f"high_{axis}": F.array_max(values),
-            f"at_{axis}": F.col(names[0]),
-        }
-    entries = numbered.withColumnRenamed("position", "node").withColumns(extent)
-    parent = F.shiftright("node", _FANOUT_BITS)
-    return _pack(entries, F.struct(*payload), parent, group, len(corners[0]))
-
-
-def _levels_above(leaves: Staged, group: Sequence[str], dimensions: int) -> list[Staged]:
-    """The levels from just above the leaves up to one root per group."""
-    widest = leaves.row_count
-    if group:
-        widest = leaves.frame.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    summary = F.struct(*(name for name in leaves.frame.columns if name not in (*group, "children")))
-    levels = [leaves]
-    while widest > 2 << _FANOUT_BITS:
-        parent = F.shiftright("node", _FANOUT_BITS)
-        levels.append(_pack(levels[-1].frame, summary, parent, group, dimensions))
-        widest = (widest >> _FANOUT_BITS) + 2
-    return [*levels[1:], _pack(levels[-1].frame, summary, F.lit(0), group, dimensions)]
-
-
-def _pack(
-    entries: DataFrame, child: Column, parent: Column, group: Sequence[str], dimensions: int
-) -> Staged:
-    """Gather entries under their parent nodes, with each parent's box and a point inside it."""
-    summary = []
-    for axis in range(dimensions):
-        summary += [
-            F.min(f"low_{axis}").alias(f"low_{axis}"),
-            F.max(f"high_{axis}").alias(f"high_{axis}"),
-            F.min_by(f"at_{axis}", "node").alias(f"at_{axis}"),
-        ]
-    packed = entries.groupBy(*group, parent.cast("bigint").alias("parent")).agg(
-        F.collect_list(child).alias("children"), *summary
-    )
-    return stage(packed.withColumnRenamed("parent", "node"))
-
-
-def _promising_children(
-    frontier: DataFrame, key: Sequence[str], place: list[Column], slack: float
-) -> DataFrame:
-    """One row per query and child ``node`` that may hold the query's nearest item."""
-
-    def squared_distance(child: Column) -> Column:
-        return squared_norm(child[f"at_{axis}"] - at for axis, at in enumerate(place))
-
-    gaps = (
-        interval_gap(F.col(f"low_{axis}"), F.col(f"high_{axis}"), at, at)
-        for axis, at in enumerate(place)
-    )
-    to_box = F.sqrt(squared_norm(gaps))
-    # Siblings prune each other first, so that only a few rows per query reach the window.
-    bound = F.sqrt(F.array_min(F.transform("children", squared_distance))) + slack
-    return (
-        frontier.drop("node")
-        .withColumn("bound", bound)
-        .select("*", F.inline_outer("children"))
-        .where(F.col("node").isNull() | (to_box <= F.col("bound")))
-        .withColumn("bound", F.min("bound").over(Window.partitionBy(*key)))
-        .where(F.col("node").isNull() | (to_box <= F.col("bound")))
-    )
+    of_group = (F.col(group) if group else F.lit(0)).alias("_group")
+    extra = [of_group, F.hash(of_group).alias("_group_hash")]
+    seekers = queries.frame.select("*", *extra, F.hash(*position).alias("_own_hash"))
+    targets = items.frame.select("*", *extra)
+    kept, payload = queries.frame.columns, [name for name in items.frame.columns if name != group]
+
+    def sample(frame: DataFrame, row_count: int) -> tuple[pa.Table, float]:
+        """Some rows, and how many of them stand for a full block."""
+        fraction = min(1.0, _SAMPLED_PER_BLOCK / block_rows, _MOST_SAMPLED / max(1, row_count))
+        drawn = frame.sample(fraction, seed=1) if row_count > block_rows else frame.limit(0)
+        return drawn.toArrow(), max(16.0, block_rows * fraction)
+
+    blocks = _Blocks(*sample(targets, items.row_count), corners[0])
+    some_queries, per_task = sample(seekers, queries.row_count)
+    load = np.bincount(blocks.of_queries(some_queries, position, slack)[1], minlength=blocks.count)
+    copies = np.ceil(load / per_task).astype(int).clip(1)
+    first_copy = copies.cumsum() - copies
+
+    def route_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, block = blocks.of_queries(batch, position, slack)
+            task = first_copy[block] + batch["_own_hash"].to_numpy()[row] % copies[block]
+            yield batch.select(kept).take(row).append_column("_task", task)
+
+    def route_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, block = blocks.of_items(batch, corners)
+            pair, task = expand_ranges(first_copy[block], first_copy[block] + copies[block])
+            plain = batch.drop_columns(["_group", "_group_hash"])
+            yield plain.take(row[pair]).append_column("_task", task)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        row, item, distance = _search_block(left, position, right, corners, group, slack)
+        found = right.select(payload).to_struct_array().take(item)
+        return left.select(kept).take(row).append_column("item", found).append_column("distance", distance)
+
+    seekers = seekers.mapInArrow(route_queries, f"{queries.frame.schema.toDDL()}, _task bigint")
+    targets = targets.mapInArrow(route_items, f"{items.frame.schema.toDDL()}, _task bigint")
+    schema = StructType(list(queries.frame.schema)).add("item", items.frame.select(payload).schema)
+    by_task = seekers.groupBy("_task").cogroup(targets.groupBy("_task"))
+    return by_task.applyInArrow(search, schema.add("distance", "double"))
+
+
+class _Blocks:
+    """Space halved again and again until no part holds more than so many sampled items.
+
+    Groups that the sample missed are small. They are dealt whole to spare blocks by their hash.
+    """
+
+    def __init__(self, sample: pa.Table, most: float, position: Sequence[str]):
+        self._groups = pc.unique(sample["_group"])
+        places = self._known_rows(sample, position)[1]
+        self._sampled = KdTree(places) if sample.num_rows else None
+        nodes, children = [(places, *np.full((len(places), 2), [-np.inf, np.inf]).T)], []
+        for inside, low, high in nodes:
+            if inside.shape[1] <= most or not (spread := np.ptp(inside, axis=1)).any():
+                children.append(0)
+                continue
+            along, on_axis = inside[spread.argmax()], np.arange(len(spread)) == spread.argmax()
+            below = (along < np.median(along)) | (along == along.min())
+            cut = (along[below].max() + along[~below].min()) / 2
+            children.append(len(nodes))
+            nodes.append((inside[:, below], low, np.where(on_axis, cut, high)))
+            nodes.append((inside[:, ~below], np.where(on_axis, cut, low), high))
+        self._first_child = np.array(children)
+        self._low, self._high = (np.stack([node[side] for node in nodes], axis=1) for side in (1, 2))
+        self._spare_count = len(nodes) // 8 + 1
+        self.count = len(nodes) + self._spare_count
+
+    def of_items(self, rows: pa.RecordBatch, corners: Sequence[Sequence[str]]) -> np.ndarray:
+        """Pairs of a row and a block that the item reaches into."""
+        (known, start), (_, end) = (self._known_rows(rows, corners[n]) for n in (0, -1))
+        box = np.minimum(start, end), np.maximum(start, end)
+        return self._within(rows, known, *box, np.zeros(len(known)))
+
+    def of_queries(self, rows: pa.RecordBatch, position: Sequence[str], slack: float) -> np.ndarray:
+        """Pairs of a row and a block that may hold the query's nearest item."""
+        known, places = self._known_rows(rows, position)
+        bound = np.zeros(len(known))
+        if self._sampled:
+            point, _, distance = self._sampled.nearest(places, _OUT_OF_REACH, slack)
+            bound[point] = distance + slack
+        return self._within(rows, known, places, places, bound)
+
+    def _known_rows(self, rows: pa.RecordBatch, position: Sequence[str]) -> tuple[np.ndarray, ...]:
+        places = _places(rows, position, pc.index_in(rows["_group"], self._groups))
+        known = np.flatnonzero(places[0] >= 0)
+        return known, places.take(known, axis=1)
+
+    def _within(
+        self,
+        rows: pa.RecordBatch,
+        known: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        reach: np.ndarray,
+    ) -> np.ndarray:
+        """The blocks within reach of the known rows' boxes, and the spare blocks of the others."""
+        others = np.delete(np.arange(rows.num_rows), known)
+        spare = self.count - 1 - rows["_group_hash"].to_numpy()[others] % self._spare_count
+        pairs, box, node = [(others, spare)], np.arange(len(known)), np.zeros_like(known)
+        while len(box):
+            child = self._first_child[node]
+            pairs.append((known[box[child == 0]], node[child == 0]))
+            box, node = box[child > 0].repeat(2), (child[child > 0, None] + [0, 1]).ravel()
+            ours = (side.take(box, axis=1) for side in (low, high))
+            theirs = (side.take(node, axis=1) for side in (self._low, self._high))
+            is_near = box_distances(*ours, *theirs) <= reach[box]
+            box, node = box[is_near], node[is_near]
+        return np.hstack(pairs)
+
+
+def _places(rows: pa.Table, position: Sequence[str], group_number: pa.Array) -> np.ndarray:
+    """Coordinates as (axes, rows), of which the first is the group's; it is negative for none."""
+    along_groups = group_number.fill_null(-1).to_numpy() * (2 * _OUT_OF_REACH)
+    return np.stack([along_groups, *(rows[axis].to_numpy() for axis in position)])
+
+
+def _search_block(
+    queries: pa.Table,
+    position: Sequence[str],
+    items: pa.Table,
+    corners: Sequence[Sequence[str]],
+    group: str | None,
+    slack: float,
+) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """The row, item and distance of the nearest pairs, and nulls for the queries without any."""
+
+    def places(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
+        if group is None:
+            return _places(rows, axes, pa.repeat(0, rows.num_rows))
+        return _places(rows, axes, pc.index_in(rows[group], pc.unique(items[group])))
+
+    row, *found = np.empty(0, int), np.empty(0, int), np.empty(0)
+    if queries.num_rows and items.num_rows:
+        tree = KdTree(*(places(items, corner) for corner in corners))
+        row, *found = tree.nearest(places(queries, position), _OUT_OF_REACH, slack)
+    alone = np.delete(np.arange(queries.num_rows), row)
+    is_null = np.arange(len(row) + len(alone)) >= len(row)
+    item, distance = (pa.array(np.pad(values, (0, len(alone))), mask=is_null) for values in found)
+    return np.concatenate([row, alone]), item, distance

@@ -1,106 +1,69 @@
 """The sizes of the overlaps between two polygon layers, without constructing the overlaps.
 
-A shape is the signed sum of the regions below its edges: plus under an edge that runs east, minus
-under one that runs west. Multiplying two such sums, the terms that involve only one edge cancel,
-and the overlap is minus half the signed area *between* each two edges that share some x. That sum
-is continuous in the vertices, so shared borders and touching corners need no special cases.
+Both layers are cut into trapezoids, which meet in an equi-join on a grid of about their own size.
+At any height, two intervals overlap by half the distances between their opposite ends less those
+between their like ends. Each of these distances changes linearly with the height, so the overlap of
+two trapezoids is a short formula in which shared borders and touching corners are no special case.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import shape_bounds
-from tallywing.operators.topology import layer_edges
+from tallywing.operators.trapezoids import TRAPEZOID_COLUMNS, side_at, trapezoid_reach, trapezoids
+from tallywing.plans.concurrency import side_by_side
+from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage
 
+_BOUNDS = {"x": ("min_x", "max_x"), "y": ("south", "north")}
+_TRAPEZOIDS_PER_CELL_SIDE = 3
 
-def overlap_sizes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """For layers of ``area_id, rings``: the ``overlap`` of each ``first_id`` and ``second_id``.
-
-    Pairs whose bounding boxes do not overlap are left out; other disjoint pairs give about 0.
-    """
-    a, b = _measured(first), _measured(second)
-    girth, vertices = (
-        sum(layer.figures[name] or 0 for layer in (a, b)) for name in ("girth", "vertices")
-    )
-    cell_side = girth / (a.row_count + b.row_count) if girth else 1.0
-    strip_width = girth / vertices if girth else 1.0
-    pairs = stage(_overlapping_boxes(a.frame, b.frame, cell_side)).frame
-
-    key = ["first_id", "second_id", "strip"]
-    e, f = F.col("first_edge"), F.col("second_edge")
-    facing = (
-        _edges_by_strip(a.frame, pairs, "first", strip_width)
-        .join(_edges_by_strip(b.frame, pairs, "second", strip_width).hint("merge"), key)
-        .withColumns({"west": F.greatest(e.west, f.west), "east": F.least(e.east, f.east)})
-        .where((F.col("west") < F.col("east")) & (_step("west", strip_width) == F.col("strip")))
-        .withColumns({f"{at}_gap": _height(e, at) - _height(f, at) for at in ("west", "east")})
-    )
-    between = (F.col("east") - F.col("west")) * _mean_distance(F.col("west_gap"), F.col("east_gap"))
-    overlap = -F.sum(e.direction * f.direction * between) / 2
-    return facing.groupBy("first_id", "second_id").agg(overlap.alias("overlap"))
-
-
-def _step(value: Column | str, side: float) -> Column:
-    return F.floor(F.try_divide(value, F.lit(side)))
-
-
-def _measured(layer: DataFrame) -> Staged:
-    shapes = layer.where(F.size("rings") > 0).select("area_id", "rings")
-    girth = F.col("max_x") - F.col("min_x") + F.col("max_y") - F.col("min_y")
-    return stage(
-        shapes.withColumns(shape_bounds(F.col("rings"))),
-        girth=F.sum(girth),
-        vertices=F.sum(F.size(F.flatten("rings"))),
-    )
 
+def overlap_sizes(first: DataFrame, second: DataFrame, key: str = "area_id") -> DataFrame:
+    """The ``overlap`` of each ``first_id`` and ``second_id``, which are values of the layers' key.
 
-def _overlapping_boxes(first: DataFrame, second: DataFrame, side: float) -> DataFrame:
-    """Grid join of the boxes; a pair is kept only in the cell where its overlap begins."""
-
-    def by_cell(layer: DataFrame, name: str) -> DataFrame:
-        boxes = layer.select(F.struct("area_id", "min_x", "min_y", "max_x", "max_y").alias(name))
-        for axis in "xy":
-            span = (_step(f"{name}.{end}_{axis}", side) for end in ("min", "max"))
-            boxes = boxes.withColumn(f"cell_{axis}", F.explode(F.sequence(*span)))
-        return boxes
-
-    pairs = by_cell(first, "first").join(by_cell(second, "second"), ["cell_x", "cell_y"])
-    for axis in "xy":
-        low = F.greatest(f"first.min_{axis}", f"second.min_{axis}")
-        high = F.least(f"first.max_{axis}", f"second.max_{axis}")
-        pairs = pairs.where((low < high) & (_step(low, side) == F.col(f"cell_{axis}")))
-        pairs = pairs.withColumns({f"from_{axis}": low, f"to_{axis}": high})
-    ids = [F.col(f"{name}.area_id").alias(f"{name}_id") for name in ("first", "second")]
-    return pairs.select(*ids, "from_x", "to_x")
-
-
-def _edges_by_strip(layer: DataFrame, pairs: DataFrame, name: str, width: float) -> DataFrame:
-    """A layer's edges, per pair, in each narrow upright strip that they cross within the pair."""
-    x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
-    edge = F.struct(
-        F.greatest(F.least(x1, x2), "from_x").alias("west"),
-        F.least(F.greatest(x1, x2), "to_x").alias("east"),
-        x1,
-        y1,
-        F.try_divide(y2 - y1, x2 - x1).alias("slope"),
-        F.signum(x2 - x1).alias("direction"),
-    )
-    shapes = layer.select(F.col("area_id").alias(f"{name}_id"), "rings")
-    edges = layer_edges(shapes, f"{name}_id").repartition(f"{name}_id", _step(x1, width))
-    strips = F.sequence(_step(edge.west, width), _step(edge.east, width))
-    return (
-        edges.join(pairs, f"{name}_id")
-        .where(edge.west < edge.east)
-        .select("first_id", "second_id", edge.alias(f"{name}_edge"), F.explode(strips).alias("strip"))
+    Rows of one key add up. Shapes that are apart are left out, or give about 0 if they are close.
+    """
+    a, b = side_by_side(first.sparkSession, lambda: _cut(first, key), lambda: _cut(second, key))
+    count = max(1, a.row_count + b.row_count)
+    totals = {axis: (a.figures[axis] or 0) + (b.figures[axis] or 0) for axis in _BOUNDS}
+    side = {axis: _TRAPEZOIDS_PER_CELL_SIDE * total / count or 1.0 for axis, total in totals.items()}
+
+    def by_cell(pieces: DataFrame) -> DataFrame:
+        for axis, bounds in _BOUNDS.items():
+            cells = F.sequence(*(F.floor(F.col(bound) / side[axis]) for bound in bounds))
+            pieces = pieces.withColumn(f"cell_{axis}", F.explode(cells))
+        return pieces
+
+    def named(pieces: DataFrame, name: str) -> DataFrame:
+        own = F.struct(*TRAPEZOID_COLUMNS, *_BOUNDS["x"]).alias(name)
+        return pieces.select("cell_x", "cell_y", F.col(key).alias(f"{name}_id"), own)
+
+    partners = stage(named(by_cell(b.frame), "second"))
+    pairs = lookup(named(by_cell(a.frame), "first"), partners, ["cell_x", "cell_y"])
+    for axis, (low, high) in _BOUNDS.items():
+        start, end = F.greatest(f"first.{low}", f"second.{low}"), F.least(f"first.{high}", f"second.{high}")
+        # A pair counts only in the cell in which the overlap of its boxes begins.
+        pairs = pairs.where((start < end) & (F.floor(start / side[axis]) == F.col(f"cell_{axis}")))
+        pairs = pairs.withColumns({low: start, high: end})
+
+    apart = _mean_distance("east", "west") + _mean_distance("west", "east")
+    width = (apart - _mean_distance("east", "east") - _mean_distance("west", "west")) / 2
+    overlap = F.sum(width * (F.col("north") - F.col("south"))).alias("overlap")
+    return pairs.groupBy("first_id", "second_id").agg(overlap)
+
+
+def _cut(layer: DataFrame, key: str) -> Staged:
+    """The trapezoids that have some size, with their summed extents along both axes."""
+    pieces = trapezoids(layer, key).where("south < north")
+    boxed = pieces.withColumns(dict(zip(_BOUNDS["x"], trapezoid_reach())))
+    return stage(boxed, **{axis: F.expr(f"sum({hi} - {lo})") for axis, (lo, hi) in _BOUNDS.items()})
+
+
+def _mean_distance(first_side: str, second_side: str) -> Column:
+    """The mean distance between a side of each trapezoid, over the heights that both have."""
+    start, end = (
+        side_at(f"first.{first_side}", height) - side_at(f"second.{second_side}", height)
+        for height in _BOUNDS["y"]
     )
-
-
-def _height(edge: Column, x: str) -> Column:
-    return edge.y1 + edge.slope * (F.col(x) - edge.x1)
-
-
-def _mean_distance(start: Column, end: Column) -> Column:
-    """The mean absolute value of a straight line between these two values."""
     total = F.abs(start) + F.abs(end)
-    return F.when(start * end < 0, F.try_divide(start**2 + end**2, total)).otherwise(total) / 2
+    return F.when(start * end < 0, (start * start + end * end) / total).otherwise(total) / 2

@@ -7,30 +7,24 @@ in each grid that is in use. A range lives in one grid only, so no pair is found
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import clamp
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage
 
-# Cell sides of the grids, in degrees and days. The last grid has two cells per axis at most.
-_GRIDS = (
-    {"degrees": 2.0**-11, "days": 512.0},
-    {"degrees": 2.0**-7, "days": 256.0},
-    {"degrees": 2.0**-3, "days": 128.0},
-    {"degrees": 2.0, "days": 128.0},
-    {"degrees": 256.0, "days": 32.0},
-    {"degrees": 256.0, "days": 2.0**22},
-)
+# Cell sides of the grids, from the finest. The last grid has two cells per axis at most.
+_SIDES = {
+    "degrees": (2.0**-11, 2.0**-7, 2.0**-3, 2.0, 256.0, 256.0),
+    "days": (512.0, 256.0, 128.0, 128.0, 32.0, 2.0**22),
+}
+_GRIDS = range(len(_SIDES["days"]))
 # Values beyond these limits share the outermost cells, which keeps a cell number within 20 bits.
-_LIMITS = {"degrees": 255.0, "days": 2.0**21}
+_LIMITS = {"degrees": 255, "days": 2**21}
 _AXIS_CELLS = 2**20
 _MOST_CELLS = 64
 
@@ -44,18 +38,15 @@ class Axis:
     high: str
     unit: str
 
-    def holds(self) -> Column:
-        """The exact test, for a point beside a range."""
-        return F.col(self.value).between(F.col(self.low), F.col(self.high))
+    def cell(self, column: str, grid: int | str) -> str:
+        """SQL for the number of the cell that a value of this axis falls in."""
+        number = f"unix_date({column})" if self.unit == "days" else column
+        sides, limit = ", ".join(f"{side}D" for side in _SIDES[self.unit]), _LIMITS[self.unit]
+        return f"floor(least(greatest({number}, -{limit}), {limit}) / array({sides})[{grid}])"
 
-    def cell(self, column: str, side: Column | float) -> Column:
-        """The number of the cell that a value of this axis falls in."""
-        number = F.unix_date(column) if self.unit == "days" else F.col(column)
-        return F.floor(clamp(number, -_LIMITS[self.unit], _LIMITS[self.unit]) / side)
-
-    def side(self) -> Column:
-        """The cell side in the row's ``_grid``."""
-        return F.get(F.lit([grid[self.unit] for grid in _GRIDS]), "_grid")
+    def span(self, grid: int | str) -> tuple[str, str]:
+        """SQL for the first and the last cell of a range."""
+        return self.cell(self.low, grid), self.cell(self.high, grid)
 
 
 DATES = (Axis("observation_date", "start_date", "end_date", "days"),)
@@ -73,32 +64,32 @@ class RangeIndex:
     def build(cls, ranges: DataFrame, axes: Sequence[Axis] = DATES + BOX) -> RangeIndex:
         """Index ranges along these axes. Those with a null or reversed bound hold nothing."""
 
-        def cell_count(grid: dict[str, float]) -> Column:
-            return math.prod(
-                axis.cell(axis.high, grid[axis.unit]) - axis.cell(axis.low, grid[axis.unit]) + 1
-                for axis in axes
-            )
+        def cell_count(grid: int) -> str:
+            spans = (axis.span(grid) for axis in axes)
+            return " * ".join(f"({last} - {first} + 1)" for first, last in spans)
 
-        ordered = reduce(and_, (F.col(axis.low) <= F.col(axis.high) for axis in axes))
-        fitting = (F.when(cell_count(grid) <= _MOST_CELLS, n) for n, grid in enumerate(_GRIDS))
-        filed = ranges.where(ordered).withColumn("_grid", F.coalesce(*fitting))
+        fitting = " ".join(f"WHEN {cell_count(grid)} <= {_MOST_CELLS} THEN {grid}" for grid in _GRIDS)
+        ordered = ranges.where(" AND ".join(f"{axis.low} <= {axis.high}" for axis in axes))
+        filed = ordered.selectExpr("*", f"CASE {fitting} END AS _grid")
         for axis in axes:
-            span = F.sequence(axis.cell(axis.low, axis.side()), axis.cell(axis.high, axis.side()))
-            filed = filed.withColumn(f"_cell_{axis.value}", F.explode(span))
-        key = _cell_key([F.col(f"_cell_{axis.value}") for axis in axes])
-        cells = filed.select(*ranges.columns, "_grid", key.alias("_cell"))
+            first, last = axis.span("_grid")
+            filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis.value}")
+        key = _cell_key("_grid", (f"_cell_{axis.value}" for axis in axes))
+        cells = filed.selectExpr(*ranges.columns, "_grid", f"{key} AS _cell")
         staged = stage(cells, grids=F.collect_set("_grid"))
         return cls(staged.select(*ranges.columns, "_cell"), axes)
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row for each point and range that holds it, with the columns of both."""
-        grids = F.lit(sorted(self.cells.figures["grids"]) or [0])
-        key = _cell_key([axis.cell(axis.value, axis.side()) for axis in self.axes])
-        probes = points.withColumn("_grid", F.explode(grids)).withColumn("_cell", key)
-        pairs = lookup(probes.drop("_grid"), self.cells, ["_cell"])
-        return pairs.where(reduce(and_, (axis.holds() for axis in self.axes))).drop("_cell")
-
-
-def _cell_key(cells: list[Column]) -> Column:
-    """The grid and a cell number for each axis, packed into one long."""
-    return reduce(lambda key, cell: key * _AXIS_CELLS + cell, cells, F.col("_grid").cast("bigint"))
+        keys = (
+            _cell_key(grid, (axis.cell(axis.value, grid) for axis in self.axes))
+            for grid in sorted(self.cells.figures["grids"]) or [0]
+        )
+        probes = points.selectExpr("*", f"explode(array({', '.join(keys)})) AS _cell")
+        holds = (f"{axis.value} >= {axis.low} AND {axis.value} <= {axis.high}" for axis in self.axes)
+        return lookup(probes, self.cells, ["_cell"]).where(" AND ".join(holds)).drop("_cell")
+
+
+def _cell_key(grid: int | str, cells: Iterable[str]) -> str:
+    """SQL that packs the grid and a cell number for each axis into one long."""
+    return reduce(lambda key, cell: f"({key}) * {_AXIS_CELLS}L + {cell}", cells, str(grid))

@@ -6,108 +6,104 @@ make the same choices without ever meeting in a task.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.arrow import arrow_to_path, paths_to_arrow
+from tallywing.functions.arrow import arrow_to_path, expand_ranges, paths_to_arrow, run_starts
+from tallywing.operators.topology import layer_edges
+from tallywing.plans.joins import lookup
+from tallywing.plans.staging import Staged, stage
 
-_RING = ("area_id", "ring_no")
-_PATH_TYPE = "array<struct<x:double,y:double>>"
+_RING = ["area_id", "ring_no"]
+_FEWEST_CORNERS = 3
 
 
 def simplify_layer(areas: DataFrame, tolerance: float) -> DataFrame:
     """Each ``area_id`` with thinned ``rings``, none farther than the tolerance from its original."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rings = [_thin_ring(*_unpack(ring), tolerance) for ring in batch["vertices"]]
-            yield batch.select(_RING).append_column("ring", paths_to_arrow(rings))
+            x, y = np.concatenate([_fill_up(*ring) for ring in _unpack(batch)]).T
+            yield pa.record_batch({"x": x, "y": y})
 
-    def pin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = np.concatenate([_three_anchors(*_unpack(ring)) for ring in batch["vertices"]])
-            yield pa.record_batch({"x": anchors[:, 0], "y": anchors[:, 1]})
+            thinned = _thin_rings(list(_unpack(batch)), tolerance)
+            yield batch.select(_RING).append_column("ring", paths_to_arrow(thinned))
 
-    vertices = _vertices(areas)
-    pinned = _marked_rings(vertices, _junctions(vertices)).mapInArrow(pin, "x double, y double")
-    thinned = _marked_rings(vertices, pinned.distinct()).mapInArrow(
-        thin, f"area_id string, ring_no int, ring {_PATH_TYPE}"
-    )
+    rings = areas.select("area_id", F.posexplode("rings").alias("ring_no", "ring"))
+    junctions = stage(_junctions(areas))
+    loose = _with_anchors(rings, junctions).where(F.col("anchor_count") < _FEWEST_CORNERS)
+    anchors = stage(junctions.frame.union(loose.mapInArrow(pin, "x double, y double")))
+    thinned = _with_anchors(rings, anchors).mapInArrow(thin, rings.schema)
     in_order = F.sort_array(F.collect_list(F.struct("ring_no", "ring")))
     return thinned.groupBy("area_id").agg(in_order["ring"].alias("rings"))
 
 
-def _vertices(areas: DataFrame) -> DataFrame:
-    """One row per vertex of each ring, without the closing one, with the vertex after it."""
-    rings = areas.select("area_id", F.posexplode("rings").alias("ring_no", "ring"))
-    length = F.size("ring") - 1
-    steps = F.arrays_zip(
-        F.slice("ring", 1, length).alias("here"), F.slice("ring", 2, length).alias("next")
-    )
-    walked = rings.select(*_RING, F.posexplode(steps).alias("vertex_no", "step"))
-    return walked.where(F.col("step.here") != F.col("step.next")).select(
-        *_RING, "vertex_no", "step.here.x", "step.here.y", "step.next"
-    )
-
-
-def _junctions(vertices: DataFrame) -> DataFrame:
+def _junctions(areas: DataFrame) -> DataFrame:
     """The vertices at which more than two distinct edges meet: there, a shared border ends."""
-    here, after = F.struct("x", "y"), F.col("next")
-    links = [F.struct(a.alias("at"), b.alias("to")) for a, b in ((here, after), (after, here))]
-    return (
-        vertices.select(F.inline(F.array(*links)))
-        .groupBy("at.x", "at.y")
-        .agg(F.size(F.collect_set("to")).alias("degree"))
-        .where(F.col("degree") > 2)
-        .select("x", "y")
-    )
+    both_ways = "stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x, y, to_x, to_y)"
+    links = layer_edges(areas).where("x1 != x2 OR y1 != y2").selectExpr(both_ways).distinct()
+    return links.groupBy("x", "y").count().where("count > 2").drop("count")
 
 
-def _marked_rings(vertices: DataFrame, anchors: DataFrame) -> DataFrame:
-    flags = anchors.withColumn("anchor", F.lit(True)).hint("merge")
-    marked = vertices.join(flags, ["x", "y"], "left").fillna({"anchor": False})
-    in_order = F.sort_array(F.collect_list(F.struct("vertex_no", "x", "y", "anchor")))
-    return marked.groupBy(*_RING).agg(in_order.alias("vertices"))
+def _with_anchors(rings: DataFrame, anchors: Staged) -> DataFrame:
+    """Add each ring's ``anchors`` as vertex numbers, and the ``anchor_count`` of distinct places."""
+    vertices = rings.select(*_RING, F.posexplode("ring")).select(*_RING, "pos", "col.*")
+    found = lookup(vertices, anchors, ["x", "y"], "left_semi").groupBy(*_RING).agg(
+        F.sort_array(F.collect_list("pos")).alias("anchors"),
+        F.size(F.collect_set(F.struct("x", "y"))).alias("anchor_count"),
+    )
+    return rings.join(found, _RING, "left").fillna({"anchor_count": 0})
 
 
-def _unpack(ring: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    return arrow_to_path(ring.values), ring.values.field("anchor").to_numpy(zero_copy_only=False)
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each ring's vertices and the numbers of its anchors, both without the closing vertex."""
+    for ring, anchors in zip(batch["ring"], batch["anchors"].to_pylist()):
+        points, numbers = arrow_to_path(ring.values)[:-1], np.array(anchors or [], int)
+        yield points, numbers[numbers < len(points)]
 
 
-def _three_anchors(points: np.ndarray, is_anchor: np.ndarray) -> np.ndarray:
-    """A ring's anchors, filled up to three with its most prominent vertices, lest it collapse."""
-    anchors, free = list(points[is_anchor]), np.unique(points[~is_anchor], axis=0)
-    while len(anchors) < 3 and len(free):
+def _fill_up(points: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A ring's anchors, with so many of its most prominent vertices that it cannot collapse."""
+    anchors = list(np.unique(points[numbers], axis=0))
+    free = np.unique(np.delete(points, numbers, axis=0), axis=0)
+    while len(anchors) < _FEWEST_CORNERS and len(free):
         choice = _distances(free, anchors[0], anchors[-1]).argmax() if anchors else 0
         anchors.append(free[choice])
         free = np.delete(free, choice, axis=0)
     return np.array(anchors)
 
 
-def _thin_ring(points: np.ndarray, is_anchor: np.ndarray, tolerance: float) -> np.ndarray:
-    keep, anchors = is_anchor.copy(), np.flatnonzero(is_anchor)
-    stretches = []
-    for start, end in pairwise([*anchors, anchors[0] + len(points)]):
-        stretch = np.arange(start, end + 1) % len(points)
-        forward = tuple(points[stretch[0]]) < tuple(points[stretch[-1]])
-        stretches.append(stretch if forward else stretch[::-1])
-    while stretches:
-        if len(stretch := stretches.pop()) > 2:
-            distances = _distances(points[stretch[1:-1]], points[stretch[0]], points[stretch[-1]])
-            if distances.max() > tolerance:
-                farthest = distances.argmax() + 1
-                keep[stretch[farthest]] = True
-                stretches += [stretch[: farthest + 1], stretch[farthest:]]
-    kept = points[keep]
-    return np.concatenate([kept, kept[:1]])
+def _thin_rings(rings: list[tuple[np.ndarray, np.ndarray]], tolerance: float) -> list[np.ndarray]:
+    """Lay the rings end to end, each from an anchor back to it, and split all stretches at once."""
+    walks = [np.arange(anchors[0], anchors[0] + len(ring) + 1) % len(ring) for ring, anchors in rings]
+    points = np.concatenate([ring[walk] for (ring, _), walk in zip(rings, walks)])
+    keep = np.concatenate([np.isin(walk, anchors) for (_, anchors), walk in zip(rings, walks)])
+
+    first, last = np.flatnonzero(keep)[:-1], np.flatnonzero(keep)[1:]
+    while len(first):
+        stretch, vertex = expand_ranges(first + 1, last)
+        (x1, y1), (x2, y2) = points[first].T, points[last].T
+        forward = (x1 < x2) | ((x1 == x2) & (y1 < y2))
+        start, end = np.where(forward, [first, last], [last, first])[:, stretch]
+        distance = _distances(points[vertex], points[start], points[end])
+        farthest = np.lexsort((abs(vertex - start), -distance, stretch))[run_starts(stretch)]
+        farthest = farthest[distance[farthest] > tolerance]
+        split, middle = stretch[farthest], vertex[farthest]
+        keep[middle] = True
+        first, last = np.concatenate([first[split], middle]), np.concatenate([middle, last[split]])
+
+    masks = np.split(keep, np.cumsum([len(walk) for walk in walks]))
+    kept = (np.unique(walk[mask]) for walk, mask in zip(walks, masks))
+    return [ring[np.append(numbers, numbers[0])] for (ring, _), numbers in zip(rings, kept)]
 
 
 def _distances(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The distance of each point from a segment."""
+    """The distance of each point from one segment, or from the segment beside it."""
     course, offsets = end - start, points - start
-    along = np.clip((offsets * course).sum(axis=1) / ((course**2).sum() or 1.0), 0, 1)
-    return np.hypot(*(offsets - np.outer(along, course)).T)
+    along = (offsets * course).sum(axis=-1) / np.maximum((course**2).sum(axis=-1), 1e-200)
+    return np.hypot(*(offsets - along.clip(0, 1)[:, None] * course).T)

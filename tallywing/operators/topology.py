@@ -6,13 +6,13 @@ Neighbouring areas are expected to have the same vertices along a shared border.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import ring_edges
+from tallywing.functions.geometry import ring_edges_sql
 
 
 def layer_edges(areas: DataFrame, *keep: str) -> DataFrame:
     """One row of ``x1, y1, x2, y2`` for each edge of each ring, beside the kept columns."""
     rings = areas.select(*keep, F.explode("rings").alias("ring"))
-    return rings.select(*keep, F.inline(ring_edges(F.col("ring"))))
+    return rings.selectExpr(*keep, f"inline({ring_edges_sql('ring')})")
 
 
 def neighbour_lists(areas: DataFrame) -> DataFrame:

@@ -1,20 +1,17 @@
-"""Submitting a few independent Spark jobs side by side."""
+"""Submitting a few independent Spark jobs side by side, so that small ones leave no cores idle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def run_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Call ``work`` on each item in a thread of its own, keeping the caller's job group and tags."""
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run each step in a thread of its own, keeping the caller's job group, tags and staging scope."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]

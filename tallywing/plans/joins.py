@@ -1,8 +1,10 @@
 """Equi-joins of a large, possibly skewed frame with a table whose size has been measured."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.plans.staging import Staged, stage
@@ -22,19 +24,38 @@ def fits_broadcast(table: Staged) -> bool:
     return table.byte_count <= int(limit)
 
 
-def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
     """Join ``rows`` with ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
+    Partners are equal in the columns ``on`` and meet the ``condition``, if there is one.
     A table within the broadcast limit goes to every executor and ``rows`` is not shuffled.
     A larger one is joined by a shuffle in which the hot keys of ``rows`` are split.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table.frame), list(on), how)
-    return salted_join(rows, table.frame, on, how)
+        return _join(rows, F.broadcast(table.frame), on, how, condition)
+    rows, partners = _salted(rows, table.frame, on)
+    return _join(rows, partners.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that spreads each hot key of ``rows`` and copies its partners to every piece.
+def _join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(other, list(on), how)
+    theirs = {name: f"_other_{name}" for name in on}
+    equal = (F.col(name) == F.col(theirs[name]) for name in on)
+    joined = rows.join(other.withColumnsRenamed(theirs), reduce(and_, [*equal, condition]), how)
+    return joined.drop(*theirs.values())
+
+
+def _salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that spreads each hot key of ``rows`` and copies its partners to every piece.
 
     The salt is the number of the input partition. Unlike a hash it separates identical rows, and
     unlike a random number it is the same when a lost task runs again.
@@ -49,9 +70,9 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
             for side in (rows, other)
         )
     pieces = F.coalesce("_pieces", F.lit(1))
-    rows = rows.withColumn("_salt", F.spark_partition_id() % pieces).drop("_pieces")
-    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
-    return rows.join(other.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.drop("_pieces"), other.drop("_pieces")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

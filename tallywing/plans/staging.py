@@ -6,22 +6,17 @@ branches share one computation, and measures the result for the decisions that f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    StringType,
-    StructType,
-    UserDefinedType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from tallywing.sources.folders import OwnFolder
 from tallywing.sources.tables import write_table
@@ -53,18 +48,39 @@ class Staged:
         """Some of the rows; the measures of the whole remain, as upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def with_numbers(self, columns: dict[str, Column]) -> Staged:
+        """The rows with further columns of numbers, which are computed whenever they are read."""
+        return self.repeated(self.frame.withColumns(columns), self.row_count)
+
+    def repeated(self, frame: DataFrame, most_rows: float) -> Staged:
+        """A frame of at most so many copies of these rows, with any further columns of numbers."""
+        row_count = math.ceil(most_rows)
+        sizes = {
+            field.name: row_count * (_fixed_bytes(field.dataType) or self._mean_bytes(field.name))
+            for field in frame.schema
+        }
+        return replace(self, frame=frame, row_count=row_count, column_bytes=sizes)
+
+    def _mean_bytes(self, column: str) -> int:
+        return math.ceil(self.column_bytes[column] / max(1, self.row_count))
+
 
 def stage(frame: DataFrame, **figures: Column) -> Staged:
     """Compute the frame once into a scratch table, evaluating ``figures`` over its rows."""
     folder = OwnFolder.scratch(frame.sparkSession)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
+    widths = {field.name: _fixed_bytes(field.dataType) for field in frame.schema}
     sizes = {
-        f"_bytes_{field.name}": F.sum(_value_bytes(F.col(field.name), field.dataType))
+        f"_bytes_{field.name}": _total_bytes(field)
         for field in frame.schema
+        if widths[field.name] is None
     }
     stored, row_count, measured = write_table(frame, str(folder), **sizes, **figures)
-    column_bytes = {name: measured.pop(f"_bytes_{name}") or 0 for name in frame.columns}
+    column_bytes = {
+        name: row_count * width if width else measured.pop(f"_bytes_{name}") or 0
+        for name, width in widths.items()
+    }
     return Staged(stored, row_count, column_bytes, measured)
 
 
@@ -86,23 +102,28 @@ def _fixed_bytes(kind: DataType) -> int | None:
     if isinstance(kind, StructType):
         sizes = [_fixed_bytes(field.dataType) for field in kind]
         return None if None in sizes else 2 * _WORD_BYTES + sum(sizes)
-    return None if isinstance(kind, (StringType, BinaryType, ArrayType)) else _WORD_BYTES
+    varies = isinstance(kind, (StringType, BinaryType, ArrayType, VectorUDT))
+    return None if varies else _WORD_BYTES
+
+
+def _total_bytes(field: StructField) -> Column:
+    """Aggregate: about the memory that a column takes. File sizes hide this behind compression."""
+    if isinstance(field.dataType, VectorUDT):
+        entries = F.array_size(F.unwrap_udt(field.name)["values"])
+        return F.sum((entries + 4) * (2 * _WORD_BYTES))
+    return F.expr(f"sum({_value_bytes(f'`{field.name}`', field.dataType)})")
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """About the memory that a value takes in a row. File sizes hide this behind compression."""
-    if isinstance(kind, UserDefinedType):
-        return _value_bytes(F.unwrap_udt(value), kind.sqlType())
+def _value_bytes(value: str, kind: DataType) -> str:
     if (fixed := _fixed_bytes(kind)) is not None:
-        return F.lit(fixed)
+        return str(fixed)
     if isinstance(kind, StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
     elif not isinstance(kind, ArrayType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif (each := _fixed_bytes(kind.elementType)) is not None:
-        content = F.array_size(value) * each
+        content = f"array_size({value}) * {each}"
     else:
-        content = F.aggregate(
-            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
-        )
-    return 2 * _WORD_BYTES + F.coalesce(content, F.lit(0))
+        each = _value_bytes("item", kind.elementType)
+        content = f"aggregate({value}, 0, (total, item) -> total + {each})"
+    return f"{2 * _WORD_BYTES} + coalesce({content}, 0)"

@@ -4,18 +4,18 @@ Every field is read as text under a declared schema and typed afterwards. Infere
 pass over the data and let one odd value change a column's type.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywing.functions.text import is_blank, parse_iso_day, parse_number
 from tallywing.parameters import ArgumentError
-from tallywing.sources.folders import OwnFolder, SharedPath
-from tallywing.sources.tables import SIGHTING_COLUMNS, read_table
+from tallywing.sources.folders import SharedPath, literal_pattern
+from tallywing.sources.tables import SIGHTING_COLUMNS
 
 # The header of an export file.
 EXPORT_FIELDS = (
@@ -39,7 +39,6 @@ KEPT_FIELDS = tuple(FIELD_OF_COLUMN[column] for column in SIGHTING_COLUMNS)
 
 # Set by the CSV parser, to the whole line, when the line has too few or too many fields.
 MISSHAPEN = "_misshapen"
-UNPACKED_PREFIX = "file_name="
 
 _PARSERS = {"x": parse_number, "y": parse_number, "observation_date": parse_iso_day}
 
@@ -62,17 +61,27 @@ def read_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Fields are found by their header names, so a delivery may order them differently or have more,
     as long as all its files agree. Blank lines and repeated headers are skipped.
     """
-    options = {"header": True, "recursiveFileLookup": True}
-    header = spark.read.csv(paths, **options).columns or EXPORT_FIELDS
+    paths = [paths] if isinstance(paths, str) else paths
+    header = _header_of(spark, paths)
     if missing := [field for field in KEPT_FIELDS if field.lower() not in map(str.lower, header)]:
         raise ArgumentError(f"the CSV header lacks {', '.join(missing)}")
-    lines = spark.read.schema(_text_schema(header)).csv(paths, enforceSchema=False, **options)
-    repeats_header = F.array(*KEPT_FIELDS) == F.array(*map(F.lit, KEPT_FIELDS))
+    lines = spark.read.schema(_text_schema(header)).csv(
+        paths, header=True, enforceSchema=False, recursiveFileLookup=True
+    )
+    repeats_header = reduce(and_, (F.col(field).eqNullSafe(field) for field in KEPT_FIELDS))
     return lines.where(~repeats_header).select(
         *typed_sighting(F.col), F.col("_metadata.file_path").alias("source_file")
     )
 
 
+def _header_of(spark: SparkSession, paths: list[str]) -> Sequence[str]:
+    """The field names in one of the files, which spares a second listing of them all."""
+    files = filter(None, (SharedPath(spark, path).first_data_file() for path in paths))
+    if (first := next(files, None)) is None:
+        return EXPORT_FIELDS
+    return spark.read.csv(literal_pattern(first), header=True).columns or EXPORT_FIELDS
+
+
 def is_record() -> Column:
     """Whether a row of the line archive holds a record rather than a header or nothing."""
     line = F.col("line_text")
@@ -83,32 +92,3 @@ def split_fields(line: Column) -> Column:
     """A line's text fields as a struct under their header names, plus ``MISSHAPEN``."""
     schema = _text_schema([*EXPORT_FIELDS, MISSHAPEN]).toDDL()
     return F.from_csv(line, schema, {"columnNameOfCorruptRecord": MISSHAPEN})
-
-
-def unpack_exports(lines: DataFrame, folder: str) -> None:
-    """Turn the line archive back into CSV files, one folder of parts for each export.
-
-    Each task writes its own parts, each under the header, so nothing is shuffled and a huge export
-    is written in parallel.
-    """
-
-    def with_own_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = set()
-        for batch in batches:
-            names = set(batch["file_name"].unique().to_pylist()) - begun
-            begun |= names
-            headers = [{"file_name": name, "line_no": 1, "line_text": HEADER_LINE} for name in names]
-            yield pa.RecordBatch.from_pylist(headers, batch.schema)
-            yield batch.filter(pc.greater(batch["line_no"], 1))
-
-    parts = lines.mapInArrow(with_own_headers, lines.schema)
-    in_order = parts.sortWithinPartitions("file_name", "line_no").drop("line_no")
-    in_order.write.mode("overwrite").partitionBy("file_name").text(folder)
-
-
-def unpacked_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """A folder with the data folder's exports as CSV files; one filled earlier is used again."""
-    folder = folder or str(OwnFolder.scratch(spark))
-    if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
-        unpack_exports(read_table(spark, data_dir, "export_lines"), folder)
-    return folder

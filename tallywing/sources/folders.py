@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tallywing.parameters import ArgumentError
 
 log = logging.getLogger(__name__)
 
+_HIDDEN = ("_", ".")
+
 
 class SharedPath:
     """A path that is resolved through Hadoop, as Spark's own readers and writers resolve it."""
@@ -42,7 +47,16 @@ class SharedPath:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def last_match(self) -> str | None:
+        """The last of the paths that match this one as a pattern."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def first_data_file(self) -> str | None:
+        """A visible file with some content, at or below a path that matches this one as a pattern."""
+        return _first_data_file(self._fs, self._fs.globStatus(self._path) or [])
 
     def byte_count(self) -> int:
         """The size of everything at or below the path."""
@@ -65,6 +79,24 @@ class SharedPath:
             stream.close()
 
 
+def _first_data_file(file_system: JavaObject, statuses: Iterable[JavaObject]) -> str | None:
+    for status in statuses:
+        path = status.getPath()
+        if path.getName().startswith(_HIDDEN):
+            continue
+        if status.isDirectory():
+            if found := _first_data_file(file_system, file_system.listStatus(path)):
+                return found
+        elif status.getLen():
+            return path.toString()
+    return None
+
+
+def literal_pattern(path: str) -> str:
+    """A path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class OwnFolder(SharedPath):
     """A folder that did not exist until this object made it, and that it may therefore remove."""
 

@@ -3,20 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import ring_area, ring_encloses
+from tallywing.functions.geometry import ring_area_sql, ring_encloses_sql
 
 
-def _positions(path: Column) -> Column:
-    return F.transform(path, lambda vertex: F.array(vertex.x, vertex.y))
+def _positions(ring: str) -> str:
+    """SQL for a ring's coordinates, in the opposite direction, as GeoJSON wants them."""
+    return f"transform(reverse({ring}), vertex -> array(vertex.x, vertex.y))"
 
 
-def _feature(kind: str, coordinates: Column, properties: list[str]) -> Column:
-    geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(*properties).alias("properties"),
-        geometry.alias("geometry"),
-    )
+def _feature(kind: str, coordinates: str, properties: list[str]) -> Column:
+    feature = F.expr(f"""named_struct(
+        'type', 'Feature',
+        'properties', struct({", ".join(properties)}),
+        'geometry', named_struct('type', '{kind}', 'coordinates', {coordinates}))""")
     return F.to_json(feature, {"ignoreNullFields": "false"})
 
 
@@ -24,47 +23,38 @@ def with_polygon_feature(layer: DataFrame, properties: list[str]) -> DataFrame:
     """Add ``polygon_count``, ``hole_count`` and a MultiPolygon ``feature`` made from ``rings``.
 
     A layer lists its rings loosely; GeoJSON wants each hole under its own outer ring, which is the
-    smallest one around it, and all rings turning the other way.
+    smallest one around it. Rings of a dissolved shape may touch at a vertex, so a hole is placed by
+    the middle of an edge.
     """
-    measured = F.transform(
-        "rings",
-        lambda ring, number: F.struct(
-            ring_area(ring).alias("area"), number.alias("number"), ring.alias("ring")
-        ),
-    )
-
-    def with_owner(hole: Column) -> Column:
-        # Rings of a dissolved shape may touch at a vertex, but not in the middle of an edge.
-        x, y = ((hole.ring[0][axis] + hole.ring[1][axis]) / 2 for axis in "xy")
-        around = F.filter("shells", lambda shell: ring_encloses(shell.ring, x, y))
-        return hole.withField("owner", F.array_min(around)["number"])
-
-    def polygon(shell: Column) -> Column:
-        holes = F.filter("holes", lambda hole: hole.owner == shell.number)["ring"]
-        return F.transform(F.concat(F.array(shell.ring), holes), lambda r: _positions(F.reverse(r)))
-
-    holes = F.filter("measured", lambda ring: ring.area <= 0)
+    measured = f"""transform(rings, (ring, number) -> named_struct(
+        'area', {ring_area_sql("ring")}, 'number', number, 'ring', ring,
+        'x', (ring[0].x + ring[1].x) / 2, 'y', (ring[0].y + ring[1].y) / 2))"""
+    around = f"filter(shells, shell -> {ring_encloses_sql('shell.ring', 'hole.x', 'hole.y')})"
+    holes = f"""transform(filter(measured, one -> one.area <= 0),
+        hole -> named_struct('owner', array_min({around}).number, 'ring', hole.ring))"""
+    polygons = f"""transform(shells, shell -> transform(
+        array(shell.ring) || filter(holes, hole -> hole.owner = shell.number).ring,
+        ring -> {_positions("ring")}))"""
     return (
-        layer.withColumn("measured", measured)
-        .withColumn("shells", F.filter("measured", lambda ring: ring.area > 0))
-        .withColumn("holes", F.transform(holes, with_owner))
+        layer.withColumn("measured", F.expr(measured))
+        .withColumn("shells", F.expr("filter(measured, one -> one.area > 0)"))
+        .withColumn("holes", F.expr(holes))
         .select(
             *layer.columns,
             F.array_size("shells").alias("polygon_count"),
             F.array_size("holes").alias("hole_count"),
-            _feature("MultiPolygon", F.transform("shells", polygon), properties).alias("feature"),
+            _feature("MultiPolygon", polygons, properties).alias("feature"),
         )
     )
 
 
-def outline_feature(ring: Column, properties: list[str]) -> Column:
+def outline_feature(ring: str, properties: list[str]) -> Column:
     """A feature for one clockwise ring, which may have shrunk to a line or a point."""
-    positions = _positions(F.reverse(ring))
-    corners = F.size(ring) - 1
+    positions, corners = _positions(ring), F.size(ring) - 1
     return (
-        F.when(corners == 1, _feature("Point", positions[0], properties))
-        .when(corners == 2, _feature("LineString", F.slice(positions, 1, 2), properties))
-        .otherwise(_feature("Polygon", F.array(positions), properties))
+        F.when(corners == 1, _feature("Point", f"{positions}[0]", properties))
+        .when(corners == 2, _feature("LineString", f"slice({positions}, 1, 2)", properties))
+        .otherwise(_feature("Polygon", f"array({positions})", properties))
     )
 
 

@@ -6,7 +6,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.plans.staging import Staged, stage
 from tallywing.sources.shapefile import scan_archives
 from tallywing.sources.tables import SCHEMAS, read_table
 
@@ -31,8 +30,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_published_layer(spark: SparkSession, path: str) -> Staged:
-    """The layer in zipped shapefiles, decoded once for all the steps that use it."""
+def read_published_layer(spark: SparkSession, path: str) -> DataFrame:
+    """The layer in zipped shapefiles, decoded by the tasks that read it."""
     records = scan_archives(read_archives(spark, path), {"zcta5ce10": "string"})
     area_id = F.concat_ws("#", "archive_name", "record_no").alias("area_id")
-    return stage(records.select(area_id, F.col("zcta5ce10").alias("zipcode"), "rings"))
+    return records.select(area_id, F.col("zcta5ce10").alias("zipcode"), "rings")

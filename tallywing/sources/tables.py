@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, the sightings store, and measured Parquet writes."""
+"""The Parquet tables of a data folder, and Parquet writes that measure what they write."""
 
 from __future__ import annotations
 
@@ -11,11 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywing.functions.geometry import RINGS_TYPE
-from tallywing.functions.text import parse_iso_day
-from tallywing.parameters import DateRange
 
 IDENTIFIER = "global_unique_identifier"
-YEAR_FOLDER = "observation_year"
 SIGHTING_COLUMNS = (
     "x",
     "y",
@@ -68,34 +65,6 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sightings store, whichever tool wrote it.
-
-    Column names may be in any case, counts may be numbers, and dates may be text or timestamps.
-    A store that already has the declared types is read as it is, so filters reach the scan.
-    """
-    found = spark.read.parquet(path)
-    found = found.toDF(*(name.lower() for name in found.columns))
-    day = F.col("observation_date")
-    dates_are_text = dict(found.dtypes).get("observation_date") == "string"
-    typed = found.withColumns(
-        {
-            "x": F.col("x").try_cast("double"),
-            "y": F.col("y").try_cast("double"),
-            "observation_count": F.col("observation_count").cast("string"),
-            "observation_date": parse_iso_day(day) if dates_are_text else day.cast("date"),
-        }
-    )
-    return typed.select(*STORE_COLUMNS, *{YEAR_FOLDER}.intersection(found.columns))
-
-
-def within_dates(store: DataFrame, dates: DateRange) -> DataFrame:
-    """The rows dated within the range; a store laid out by year skips the other years' folders."""
-    if YEAR_FOLDER in store.columns:
-        store = store.where(F.col(YEAR_FOLDER).between(dates.start.year, dates.end.year))
-    return store.where(dates.contains())
-
-
 def small_table(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
     """A handful of figures as a DataFrame; keys that the schema does not name are left out."""
     declared = StructType.fromDDL(schema)

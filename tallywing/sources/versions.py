@@ -1,72 +1,126 @@
-"""Tables that change over time, kept as numbered Parquet folders.
+"""Parquet tables that change together, in numbered versions below one folder.
 
-A version counts only once its marker file exists, and the marker is written last. A job that
-stops midway therefore leaves the earlier version in force, and its rerun writes the same number
-again. One job at a time may write to a table.
+Data files are never altered. A version lists the paths that make up each table, and it counts only
+once its marker exists, which is written last. A job that stops midway therefore leaves the earlier
+version in force, and its rerun writes the same number again. One job at a time may write.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywing.sources.folders import OwnFolder, SharedPath
+from tallywing.sources.tables import Written, write_table
 
 _PREFIX = "version-"
+_CONTENTS = "_contents.json"
 _MARKER = "_COMMITTED"
-# Superseded snapshots stay for this many versions, for the readers that are still on them.
+# So many superseded snapshots stay, for the readers that are still on them.
 _SNAPSHOTS_KEPT = 10
 
 
-class VersionedTable:
-    """The numbered versions below one folder: successive snapshots, or the steps of a log."""
+class VersionedFolder:
+    """The versions below one folder. Where no version is named, the latest is meant."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root)
         self._own_snapshots: list[OwnFolder] = []
 
-    def path(self, version: int) -> str:
-        """The folder of a version, which is a plain Parquet table."""
-        return f"{self._folder}/{_PREFIX}{version:08d}"
-
-    def is_committed(self, version: int) -> bool:
-        """Whether the version was written to its end."""
-        return SharedPath(self._spark, f"{self.path(version)}/{_MARKER}").exists()
-
     def latest(self) -> int:
         """The number of the newest committed version, or -1 if there is none."""
-        return next(filter(self.is_committed, reversed(self._present())), -1)
-
-    def commit(self, version: int) -> None:
-        """Put a fully written version in force."""
-        SharedPath(self._spark, f"{self.path(version)}/{_MARKER}").write_text("")
-
-    def publish(self, frame: DataFrame, version: int) -> None:
-        """Write a version, replacing an unfinished attempt at it, and commit it."""
-        frame.write.mode("overwrite").parquet(self.path(version))
-        self.commit(version)
-
-    def replace(self, frame: DataFrame, version: int) -> None:
-        """Publish a full snapshot, and let go of old snapshots that this very object has made."""
-        if not SharedPath(self._spark, self.path(version)).exists():
-            self._own_snapshots.append(OwnFolder(self._spark, self.path(version)))
-        self.publish(frame, version)
+        markers = SharedPath(self.spark, f"{self.root}/{_PREFIX}*/{_MARKER}").last_match()
+        return int(markers.split("/")[-2].removeprefix(_PREFIX)) if markers else -1
+
+    def contents(self, version: int | None = None) -> dict[str, list[str]]:
+        """The folders and files of each table, relative to the root; none before version 0."""
+        version = self.latest() if version is None else version
+        return json.loads(self._path(version, _CONTENTS).read_text()) if version >= 0 else {}
+
+    def read(self, table: str, schema: StructType | str, version: int | None = None) -> DataFrame:
+        """The rows of a table, which has none until it is first written."""
+        return self.read_paths(self.contents(version).get(table, []), schema)
+
+    def read_paths(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows of some folders or files below the root."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
+
+    def files(self, table: str) -> list[str]:
+        """The single data files of a table, relative to the root."""
+        files = []
+        for path in self.contents().get(table, []):
+            if path.endswith(".parquet"):
+                files.append(path)
+            else:
+                names = SharedPath(self.spark, f"{self.root}/{path}").names()
+                files += (f"{path}/{name}" for name in names)
+        return files
+
+    @contextmanager
+    def revise(self) -> Iterator[Revision]:
+        """Write the next version, which takes effect if and when the block ends without error."""
+        version = self.latest() + 1
+        revision = Revision(self, version)
+        yield revision
+        self._path(version, _CONTENTS).write_text(json.dumps(revision.contents))
+        self._path(version, _MARKER).write_text("")
+        self._own_snapshots += revision.own_snapshots
         while len(self._own_snapshots) > _SNAPSHOTS_KEPT:
             self._own_snapshots.pop(0).discard()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of one version, by default the latest; none before the first."""
-        version = self.latest() if version is None else version
-        return self._read([version] if version >= 0 else [])
+    def _path(self, version: int, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{_folder_name(version)}/{name}")
 
-    def read_through(self, version: int | None = None) -> DataFrame:
-        """The rows of all versions up to and including this one, by default the latest."""
-        last = self.latest() if version is None else version
-        return self._read([number for number in self._present() if number <= last])
 
-    def _present(self) -> list[int]:
-        names = SharedPath(self._spark, self._folder).names()
-        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+class Revision:
+    """A version in the making. Tables that it does not write stay as they were."""
 
-    def _read(self, versions: list[int]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self.path, versions))
+    def __init__(self, folder: VersionedFolder, number: int):
+        self._folder = folder
+        self._name = _folder_name(number)
+        self.number = number
+        self.contents = folder.contents(number - 1)
+        self.own_snapshots: list[OwnFolder] = []
+
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
+        """The rows that a table has so far."""
+        return self._folder.read_paths(self.contents.get(table, []), schema)
+
+    def append(self, table: str, rows: DataFrame) -> Written:
+        """Add rows to a table."""
+        return self.replace(table, rows, keep=self.contents.get(table, []))
+
+    def append_split(self, rows: DataFrame, table: Column) -> DataFrame:
+        """Add each row to the table that it names, in one pass; return all rows as written."""
+        path = self._absolute("split")
+        rows.withColumn("table", table).write.parquet(path, "overwrite", partitionBy="table")
+        for name in SharedPath(self._folder.spark, path).names():
+            paths = self.contents.setdefault(name.removeprefix("table="), [])
+            paths.append(f"{self._name}/split/{name}")
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
+
+    def replace(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
+        """Let a table consist of these rows and the kept ones among its paths."""
+        self.contents[table] = [*keep, f"{self._name}/{table}"]
+        return write_table(rows, self._absolute(table))
+
+    def snapshot(self, table: str, rows: DataFrame) -> Written:
+        """Replace a table that every version writes in full.
+
+        A long-running job removes such snapshots of its own once they are long superseded.
+        """
+        if not SharedPath(self._folder.spark, self._absolute(table)).exists():
+            self.own_snapshots.append(OwnFolder(self._folder.spark, self._absolute(table)))
+        return self.replace(table, rows)
+
+    def _absolute(self, table: str) -> str:
+        return f"{self._folder.root}/{self._name}/{table}"
+
+
+def _folder_name(version: int) -> str:
+    return f"{_PREFIX}{version:010d}"

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage, staging_scope
 from tallywing.sources.tables import IDENTIFIER, SCHEMAS, SIGHTING_COLUMNS
-from tallywing.sources.versions import VersionedTable
+from tallywing.sources.versions import VersionedFolder
 
 _RECENCY = ("last_edited_date", "change_id")
+_TOTALS, _LOG = "totals", "changes"
+_LOG_SCHEMA = SCHEMAS["observation_changes"]
+# A log of so many parts is rewritten as one, without the changes that were superseded.
+_MOST_LOG_PARTS = 32
 
 
 def is_upsert() -> Column:
@@ -30,11 +34,12 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 class CorrectedTotals:
-    """Saved sums per key over a store that is never rewritten, plus a log of applied changes.
+    """The current sightings, and saved sums per key over them, under a flow of changes.
 
-    Applying changes subtracts the rows that they replace and adds the rows that they bring. The log
-    also remembers withdrawals, so a change that is repeated, or older than one already applied, has
-    no effect. Committing the totals is what puts a step of the log in force.
+    The current sightings are the store, which is never rewritten, overlaid by a saved log of the
+    applied changes. Applying changes subtracts the rows that they replace from the sums and adds the
+    rows that they bring. The log also remembers withdrawals, so a change that is repeated, or older
+    than one already applied, has no effect. Log and sums take effect together, as one version.
 
     ``to_rows`` turns upserts into stored rows, keeping their other columns.
     """
@@ -47,56 +52,60 @@ class CorrectedTotals:
         measures: dict[str, Column],
         to_rows: Callable[[DataFrame], DataFrame] = lambda upserts: upserts,
     ):
+        self.versions = VersionedFolder(store.sparkSession, folder)
         self._store = store
         self._key = key
         self._measures = {"row_count": F.lit(1).cast("bigint")} | measures
         self._to_rows = to_rows
         initial = self._add_up(self._contributions(store, F.lit(1)))
-        spark = store.sparkSession
-        self._log = VersionedTable(spark, f"{folder}/changes", SCHEMAS["observation_changes"])
-        self.totals = VersionedTable(spark, f"{folder}/totals", initial.schema)
-        if self.totals.latest() < 0:
-            self.totals.publish(initial, 0)
+        self._schema = initial.schema
+        if self.versions.latest() < 0:
+            with self.versions.revise() as revision:
+                revision.snapshot(_TOTALS, initial)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Bring the totals up to date; keys that the changes do not touch are carried over."""
-        version = self.totals.latest()
-        with staging_scope():
-            effective = self._effective(changes, version)
-            if not effective.row_count:
-                return
-            first_changed = effective.where(F.col("earlier").isNull()).select(IDENTIFIER)
-            withdrawn = lookup(self._store, first_changed, [IDENTIFIER], "left_semi")
-            applied = effective.frame.drop("earlier")
-            signed = applied.withColumn("sign", F.lit(1)).unionByName(
-                effective.frame.select("earlier.*", F.lit(-1).alias("sign"))
-            )
-            terms = (
-                self.totals.read(version)
-                .union(self._contributions(withdrawn, F.lit(-1)))
-                .union(self._contributions(self._to_rows(signed.where(is_upsert())), F.col("sign")))
-            )
-            self._log.publish(applied, version + 1)
-            self.totals.replace(self._add_up(terms), version + 1)
+    def totals(self, version: int | None = None) -> DataFrame:
+        """The ``row_count`` and the sums of each key that has rows; version 0 is the bare store."""
+        return self.versions.read(_TOTALS, self._schema, version)
 
     def current_sightings(self) -> DataFrame:
-        """The store as the applied changes leave it: unchanged rows, and the log's live versions."""
-        winners = stage(winning_changes(self._log.read_through(self.totals.latest())))
+        """The store as the applied changes leave it."""
+        winners = stage(winning_changes(self.versions.read(_LOG, _LOG_SCHEMA)))
         unchanged = lookup(self._store, winners.select(IDENTIFIER), [IDENTIFIER], "left_anti")
         upserts = winners.frame.where(is_upsert()).select(*SIGHTING_COLUMNS)
         current = unchanged.unionByName(self._to_rows(upserts), allowMissingColumns=True)
         return current.select(*self._store.columns)
 
-    def _effective(self, changes: DataFrame, version: int) -> Staged:
-        """The winning changes that are news, each with the ``earlier`` one that it supersedes."""
-        incoming = stage(winning_changes(changes))
-        history = lookup(
-            self._log.read_through(version), incoming.select(IDENTIFIER), [IDENTIFIER], "left_semi"
+    def apply(self, changes: DataFrame) -> None:
+        """Bring both tables up to date; keys that the changes do not touch are carried over."""
+        log_parts = self.versions.contents().get(_LOG, [])
+        log = self.versions.read_paths(log_parts, _LOG_SCHEMA)
+        with staging_scope():
+            news = stage(winning_changes(changes))
+            signed, first_changed = news.frame.withColumn("sign", F.lit(1)), news
+            if log_parts:
+                news = _newer_than(news, log)
+                undone = news.frame.select("earlier.*", F.lit(-1).alias("sign"))
+                signed = news.frame.drop("earlier").withColumn("sign", F.lit(1)).unionByName(undone)
+                first_changed = news.where(F.col("earlier").isNull())
+            if not news.row_count:
+                return
+            applied = news.frame.drop("earlier")
+            with self.versions.revise() as revision:
+                revision.snapshot(_TOTALS, self._corrected(first_changed, signed))
+                if len(log_parts) < _MOST_LOG_PARTS:
+                    revision.append(_LOG, applied)
+                else:
+                    revision.replace(_LOG, winning_changes(log.unionByName(applied)))
+
+    def _corrected(self, first_changed: Staged, signed: DataFrame) -> DataFrame:
+        """The totals without the stored rows of some sightings, plus or minus some changes."""
+        withdrawn = lookup(self._store, first_changed.select(IDENTIFIER), [IDENTIFIER], "left_semi")
+        versions = self._to_rows(signed.where(is_upsert()))
+        return self._add_up(
+            self.totals()
+            .union(self._contributions(withdrawn, F.lit(-1)))
+            .union(self._contributions(versions, F.col("sign")))
         )
-        earlier = winning_changes(history).select(IDENTIFIER, F.struct("*").alias("earlier"))
-        is_newer = F.struct(*_RECENCY) > F.struct(*(f"earlier.{name}" for name in _RECENCY))
-        paired = incoming.frame.join(earlier, IDENTIFIER, "left")
-        return stage(paired.where(F.col("earlier").isNull() | is_newer))
 
     def _contributions(self, rows: DataFrame, sign: Column) -> DataFrame:
         signed = ((sign * measure).alias(name) for name, measure in self._measures.items())
@@ -105,3 +114,12 @@ class CorrectedTotals:
     def _add_up(self, terms: DataFrame) -> DataFrame:
         sums = terms.groupBy(self._key).agg(*(F.sum(name).alias(name) for name in self._measures))
         return sums.where(F.col("row_count") > 0)
+
+
+def _newer_than(incoming: Staged, log: DataFrame) -> Staged:
+    """The changes that beat all in the log, each with the ``earlier`` one that it supersedes."""
+    history = lookup(log, incoming.select(IDENTIFIER), [IDENTIFIER], "left_semi")
+    earlier = winning_changes(history).select(IDENTIFIER, F.struct("*").alias("earlier"))
+    is_newer = F.struct(*_RECENCY) > F.struct(*(f"earlier.{name}" for name in _RECENCY))
+    paired = incoming.frame.join(earlier, IDENTIFIER, "left")
+    return stage(paired.where(F.col("earlier").isNull() | is_newer))

@@ -7,7 +7,8 @@ from tallywing.functions.geometry import is_valid_point
 from tallywing.operators.ordering import with_z_order
 from tallywing.plans.staging import stage
 from tallywing.sources.folders import output_folder
-from tallywing.sources.tables import YEAR_FOLDER, read_observations
+from tallywing.sources.stores import YEAR_FOLDER
+from tallywing.sources.tables import read_observations
 
 _ROWS_PER_FILE = 20_000_000
 

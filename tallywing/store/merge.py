@@ -1,21 +1,21 @@
 """Merging corrections into the store by rewriting only the files that they touch.
 
-Data files are never altered. A version of the store is a list of files, and a merge commits its
-new list last, so readers see the old store or the new one and nothing in between.
+A merge is one version of the store, so readers see the old sightings or the new ones and nothing in
+between. The first merge into a folder also makes the copy, so no row is written twice.
 """
 
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.jobs.result import JobResult, timed
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.plans.joins import lookup
-from tallywing.plans.staging import stage, staging_scope
-from tallywing.sources.folders import SharedPath, output_folder
+from tallywing.plans.staging import Staged, stage, staging_scope
+from tallywing.results import JobResult, timed
+from tallywing.sources.folders import output_folder
 from tallywing.sources.layers import read_current_layer
+from tallywing.sources.stores import SIGHTINGS
 from tallywing.sources.tables import (
     IDENTIFIER,
     SIGHTING_COLUMNS,
@@ -23,87 +23,69 @@ from tallywing.sources.tables import (
     STORE_SCHEMA,
     read_observations,
     read_table,
-    write_table,
 )
-from tallywing.sources.versions import VersionedTable
+from tallywing.sources.versions import VersionedFolder
 from tallywing.store.changes import is_upsert, winning_changes
 
 
-class MergeableStore:
-    """A store of sightings below one folder, to which changes can be applied atomically."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._versions = VersionedTable(spark, folder, STORE_SCHEMA)
-
-    def create_if_absent(self, observations: DataFrame) -> None:
-        """Start the store as a copy of these sightings, unless it has been started already."""
-        if self._versions.latest() < 0:
-            self._publish(observations, carried_over=[])
-
-    def read(self) -> DataFrame:
-        """The sightings of the newest committed version."""
-        return self._read(self._files())
-
-    @timed
-    def merge(self, changes: DataFrame, index: PolygonIndex) -> JobResult:
-        """Replace all rows of each changed sighting by its winning change, located anew.
-
-        The result counts the winning changes as rows in and the rows written as rows out.
-        """
-        files = self._files()
-        with staging_scope():
-            winners = stage(winning_changes(changes), upserts=F.count_if(is_upsert()))
-            stored = self._read(files).select(IDENTIFIER, "_metadata.file_name")
-            hits = stage(
-                lookup(stored, winners.select(IDENTIFIER, "change_kind"), [IDENTIFIER]).distinct(),
-                files=F.collect_set("file_name"),
-            )
-            known = hits.frame.groupBy("change_kind").agg(F.count_distinct(IDENTIFIER)).collect()
-            hit_files = set(hits.figures["files"])
-            touched = [file for file in files if posixpath.basename(file) in hit_files]
-
-            kept = lookup(self._read(touched), winners.select(IDENTIFIER), [IDENTIFIER], "left_anti")
-            added = index.join(winners.frame.where(is_upsert()).select(*SIGHTING_COLUMNS))
-            written = self._publish(kept.unionByName(added), sorted(set(files) - set(touched)))
-
-        replaced, deleted = (dict(known).get(kind, 0) for kind in ("upsert", "delete"))
-        details = {
-            "inserted": winners.figures["upserts"] - replaced,
-            "replaced": replaced,
-            "deleted": deleted,
-            "files_rewritten": len(touched),
-        }
-        return JobResult(self.read(), winners.row_count, written, details)
-
-    def _file_list(self, version: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self._versions.path(version)}/_files.json")
-
-    def _files(self) -> list[str]:
-        version = self._versions.latest()
-        return json.loads(self._file_list(version).read_text()) if version >= 0 else []
-
-    def _read(self, files: list[str]) -> DataFrame:
-        paths = (f"{self._folder}/{file}" for file in files)
-        return self._spark.read.schema(STORE_SCHEMA).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, carried_over: list[str]) -> int:
-        version = self._versions.latest() + 1
-        path = self._versions.path(version)
-        written = write_table(rows.select(*STORE_COLUMNS), path)
-        names = SharedPath(self._spark, path).names()
-        files = carried_over + [f"{posixpath.basename(path)}/{name}" for name in names]
-        self._file_list(version).write_text(json.dumps(files))
-        self._versions.commit(version)
-        return written.row_count
+@timed
+def merge_changes(
+    original: DataFrame, changes: DataFrame, index: PolygonIndex, folder: str
+) -> JobResult:
+    """Replace all rows of each changed sighting by its winning change, located anew.
+
+    The store in ``folder`` starts as a copy of ``original`` unless it exists already. The result
+    has the whole merged store, and counts the winning changes and the rows written.
+    """
+    versions = VersionedFolder(original.sparkSession, folder)
+    exists = versions.latest() >= 0
+    stored = versions.read(SIGHTINGS, STORE_SCHEMA) if exists else original
+    with staging_scope(), versions.revise() as revision:
+        winners = stage(winning_changes(changes), upserts=F.count_if(is_upsert()))
+        file_name = F.col("_metadata.file_name") if exists else F.lit(None).cast("string")
+        replaced, deleted, hit_names = _hits(stored.withColumn("file_name", file_name), winners)
+        files = set(versions.files(SIGHTINGS))
+        touched = {file for file in files if posixpath.basename(file) in hit_names}
+        rewritten = versions.read_paths(sorted(touched), STORE_SCHEMA) if exists else original
+
+        kept = lookup(rewritten, winners.select(IDENTIFIER), [IDENTIFIER], "left_anti")
+        added = index.join(winners.frame.where(is_upsert()).select(*SIGHTING_COLUMNS))
+        rows = kept.select(*STORE_COLUMNS).unionByName(added)
+        written = revision.replace(SIGHTINGS, rows, keep=sorted(files - touched))
+
+    details = {
+        "inserted": winners.figures["upserts"] - replaced,
+        "replaced": replaced,
+        "deleted": deleted,
+        "files_kept": len(files - touched),
+    }
+    merged = versions.read(SIGHTINGS, STORE_SCHEMA)
+    return JobResult(merged, winners.row_count, written.row_count, details)
+
+
+def _hits(stored: DataFrame, winners: Staged) -> tuple[int, int, set[str]]:
+    """How many stored sightings are replaced and how many deleted, and the names of their files."""
+    replaced, deleted, file_names = (
+        lookup(stored, winners.select(IDENTIFIER, "change_kind"), [IDENTIFIER])
+        .select(IDENTIFIER, "change_kind", "file_name")
+        .distinct()
+        .agg(
+            F.count_distinct(F.when(is_upsert(), F.col(IDENTIFIER))),
+            F.count_distinct(F.when(~is_upsert(), F.col(IDENTIFIER))),
+            F.collect_set("file_name"),
+        )
+        .first()
+    )
+    return replaced, deleted, set(file_names)
 
 
 def merge_observation_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge corrections, additions and withdrawals into a copy of the store, and return it."""
-    store = MergeableStore(spark, output_folder(spark, output, "merged-store"))
-    store.create_if_absent(read_observations(spark, data_dir))
-    index = PolygonIndex.build(read_current_layer(spark, data_dir))
-    return store.merge(read_table(spark, data_dir, "observation_changes"), index).rows
+    return merge_changes(
+        read_observations(spark, data_dir),
+        read_table(spark, data_dir, "observation_changes"),
+        PolygonIndex.build(read_current_layer(spark, data_dir)),
+        output_folder(spark, output, "merged-store"),
+    ).rows

@@ -14,16 +14,15 @@ def recode(observations: DataFrame, areas: DataFrame) -> DataFrame:
 
     A row on a border keeps its code if that still fits and otherwise takes the first that does.
     """
-    still_fits = F.array_contains("zipcodes", F.col("zipcode"))
-    new_code = F.when(still_fits, F.col("zipcode")).otherwise(F.array_min("zipcodes"))
-    located = PolygonIndex.build(areas).locate(observations)
-    recoded = located.withColumns({"zipcode": new_code, "old_zipcode": F.col("zipcode")})
-    return recoded.drop("zipcodes")
+    points = observations.withColumnRenamed("zipcode", "old_zipcode")
+    moves = ~F.col("zipcode").eqNullSafe(F.col("old_zipcode"))
+    recoded = PolygonIndex.build(areas).best_area(points, preference=moves)
+    return recoded.select(*observations.columns, "old_zipcode")
 
 
 def reassign_zip_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the store under the revised boundaries, and count the rows of each old and new code."""
-    areas = read_published_layer(spark, table_path(data_dir, "zip_archives")).frame
+    areas = read_published_layer(spark, table_path(data_dir, "zip_archives"))
     recoded = recode(read_observations(spark, data_dir), areas)
     written = write_table(recoded, output_folder(spark, output, "recoded-store")).frame
     moves = written.groupBy("old_zipcode", F.col("zipcode").alias("new_zipcode"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.functions.counts import birds, is_species, share
+from tallywing.functions.counts import birds, birds_of, share
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.parameters import DEFAULT_SPECIES
 from tallywing.sources.folders import claim_folder, output_folder
@@ -20,20 +20,20 @@ def refresh_shares(
     The result compares the totals with those before the last refresh that changed anything.
     """
     claim_folder(observations.sparkSession, folder, f"shares of {species}")
-    measures = {"birds": birds(), "own": F.when(is_species(species), birds()).otherwise(0)}
+    measures = {"birds": birds(), "own": birds_of(species)}
     saved = CorrectedTotals(
         observations, folder, "zipcode", measures, to_rows=PolygonIndex.build(areas).join
     )
     saved.apply(changes)
 
     def shares(version: int, moment: str) -> DataFrame:
-        return saved.totals.read(version).select(
+        return saved.totals(version).select(
             "zipcode",
             F.col("birds").alias(f"birds_{moment}"),
             share("own", "birds").alias(f"ratio_{moment}"),
         )
 
-    latest = saved.totals.latest()
+    latest = saved.versions.latest()
     compared = shares(max(0, latest - 1), "before").join(shares(latest, "after"), "zipcode", "full")
     return (
         compared.where(F.col("zipcode").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.counts import birds
 from tallywing.functions.text import parse_iso_day
 from tallywing.learning.classifier import CategoryModel, Examples, Setting
-from tallywing.learning.features import NAMES
+from tallywing.learning.features import NAMES, attach_by_names
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.sources.folders import SharedPath, output_folder
 from tallywing.sources.layers import read_current_layer
@@ -46,20 +46,27 @@ def score_arrivals(feed: Feed, training_rows: DataFrame, folder: str) -> DataFra
     """Append every arriving row with its predicted category.
 
     The model is trained and saved on the first run only, so a restart scores with the same one.
+    It scores each pair of names once per batch, however many rows bear them.
     """
     model_path = f"{folder}/model"
     saved = SharedPath(feed.spark, f"{model_path}/_SUCCESS")
     if not saved.exists():
         Examples(training_rows, F.lit("all")).fit(_SCORING_SETTING, "all").save(model_path)
         saved.write_text("")
+    model = CategoryModel.load(model_path)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return attach_by_names(batch, model.score(batch.select(*NAMES).distinct()))
+
     rows = feed.rows().select(IDENTIFIER, *NAMES, "category")
-    return feed.append(CategoryModel.load(model_path).score(rows), folder)
+    schema = f"{rows.schema.toDDL()}, predicted_category string, confidence double"
+    return feed.append_batches(rows, score, schema, folder)
 
 
 def apply_arriving_changes(feed: Feed, observations: DataFrame, folder: str) -> CorrectedTotals:
     """Apply each batch of changes; the result gives the current sightings and species totals."""
     corrected = CorrectedTotals(observations, folder, "common_name", {"birds": birds()})
-    feed.for_each_batch(feed.rows(), folder, corrected.apply)
+    feed.for_each_batch(feed.rows(), lambda changes, _: corrected.apply(changes), folder)
     return corrected
 
 
@@ -87,4 +94,4 @@ def stream_apply_changes(
     """Stream corrections and withdrawals onto the store, keeping each species' totals right."""
     feed = Feed.of_table(spark, data_dir, "observation_changes")
     folder = output_folder(spark, output, "streamed-changes")
-    return apply_arriving_changes(feed, read_observations(spark, data_dir), folder).totals.read()
+    return apply_arriving_changes(feed, read_observations(spark, data_dir), folder).totals()

@@ -1,10 +1,10 @@
 """Arriving Parquet files as a stream, and the restartable sinks that the streaming jobs share.
 
 Volunteers report sightings years late and every one has to count, so no job here uses a watermark.
-State is kept in RocksDB, off the heap, unless the session names another store.
+Where Spark keeps state, it does so in RocksDB, off the heap, unless the session names another store.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallywing.plans.staging import staging_scope
 from tallywing.sources.folders import SharedPath
 from tallywing.sources.tables import SCHEMAS, table_path
-from tallywing.sources.versions import VersionedTable
+from tallywing.sources.versions import Revision, VersionedFolder
 
+_TABLE, NOTICES = "table", "notices"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,44 +54,62 @@ class Feed:
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
 
-    def for_each_batch(self, rows: DataFrame, folder: str, step: Callable[[DataFrame], None]) -> None:
-        """Hand each batch to a step, which must tolerate being given a batch again after a stop."""
-        self._run(rows.writeStream.foreachBatch(lambda batch, _: step(batch)), folder)
+    def for_each_batch(
+        self, rows: DataFrame, step: Callable[[DataFrame, int], None], folder: str
+    ) -> None:
+        """Hand each batch and its number to a step, which may be given one again after a stop."""
+        self._run(rows.writeStream.foreachBatch(step), folder)
 
     def append(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add rows to a table exactly once, through the file sink's log, and return the table."""
         self._run(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
         return self.spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
+    def append_batches(
+        self, rows: DataFrame, extend: Callable[[DataFrame], DataFrame], schema: str, folder: str
+    ) -> DataFrame:
+        """Add to a table what a batch job makes of each batch, exactly once; return the table."""
+
+        def add(batch: DataFrame, revision: Revision) -> None:
+            revision.append(_TABLE, extend(batch))
+
+        return self._version_per_batch(rows, add, folder).read(_TABLE, schema)
+
     def keep_current(
         self,
-        aggregate: DataFrame,
-        key: Sequence[str],
+        tallies: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
         folder: str,
-        on_version: Callable[[VersionedTable, int], None] | None = None,
+        announce: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Keep a table equal to a streaming aggregate, and return the table.
+        """Keep a table equal to all streamed tallies combined, and return the table.
 
-        Each batch publishes the version of its own number, made of the previous version and the
-        updated keys, so a batch that runs again changes nothing. ``on_version`` is called after it.
+        ``announce`` makes notices of the table before and after a batch, to be appended with it.
         """
-        table = VersionedTable(self.spark, f"{folder}/table", aggregate.schema)
-        values = [column for column in aggregate.columns if column not in key]
-
-        def upsert(updates: DataFrame, batch_id: int) -> None:
-            if table.is_committed(batch_id):
-                # The state store commits only for a batch that is read to its end.
-                updates.write.format("noop").mode("overwrite").save()
-            else:
-                previous = table.read(batch_id - 1).withColumn("is_new", F.lit(False))
-                both = updates.withColumn("is_new", F.lit(True)).unionByName(previous)
-                newest = both.groupBy(*key).agg(*(F.max_by(v, "is_new").alias(v) for v in values))
-                table.replace(newest, batch_id)
-            if on_version:
-                on_version(table, batch_id)
-
-        self._run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), folder)
-        return table.read()
+        schema = combine(tallies).schema
+
+        def fold_in(batch: DataFrame, revision: Revision) -> None:
+            before = revision.read(_TABLE, schema)
+            after = revision.snapshot(_TABLE, combine(before.select(batch.columns).union(batch)))
+            if announce:
+                batch_id = F.lit(revision.number).cast("bigint").alias("batch_id")
+                revision.append(NOTICES, announce(before, after.frame).select("*", batch_id))
+
+        return self._version_per_batch(tallies, fold_in, folder).read(_TABLE, schema)
+
+    def _version_per_batch(
+        self, rows: DataFrame, step: Callable[[DataFrame, Revision], None], folder: str
+    ) -> VersionedFolder:
+        """Each batch writes the version of its own number, so one that comes again is recognised."""
+        versions = VersionedFolder(self.spark, folder)
+
+        def once(batch: DataFrame, batch_id: int) -> None:
+            if versions.latest() < batch_id:
+                with staging_scope(), versions.revise() as revision:
+                    step(batch, revision)
+
+        self.for_each_batch(rows, once, folder)
+        return versions
 
     def _run(self, writer: DataStreamWriter, folder: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,20 +1,23 @@
-"""Streams that keep an aggregate current. Their state grows with keys, not with sightings."""
+"""Streams that keep a table of tallies current.
+
+Each job turns an arriving row into a tally of one and says how tallies combine. The saved table is
+all the state there is, and it grows with its keys, not with the sightings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.functions.counts import birds
+from tallywing.functions.counts import birds, birds_of, share, sums
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.operators.range_index import RangeIndex
 from tallywing.parameters import DEFAULT_SPECIES
 from tallywing.reports.saved_requests import read_requests, usable_requests
-from tallywing.reports.shares import species_share
 from tallywing.sources.folders import claim_folder, output_folder
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import IDENTIFIER
-from tallywing.sources.versions import VersionedTable
+from tallywing.sources.versions import VersionedFolder
 from tallywing.streaming.arrivals import with_parsed_date
-from tallywing.streaming.feed import Feed
+from tallywing.streaming.feed import NOTICES, Feed
 
 LATE_AFTER_DAYS = 30
 
@@ -27,76 +30,81 @@ _NOTICE_SCHEMA = (
 
 def track_shares(feed: Feed, areas: DataFrame, species: str, folder: str) -> DataFrame:
     """Keep a table of the species' share in each area that arriving sightings fall in."""
+
+    def combine(tallies: DataFrame) -> DataFrame:
+        totals = tallies.groupBy("zipcode").agg(*sums("total_birds", "species_birds"))
+        return totals.withColumn("ratio", share("species_birds", "total_birds"))
+
     claim_folder(feed.spark, folder, f"shares of {species}")
-    shares = species_share(PolygonIndex.build(areas).join(feed.rows()), species)
-    return feed.keep_current(shares.drop("row_count"), ["zipcode"], folder)
+    single = PolygonIndex.build(areas).join(feed.rows()).select(
+        "zipcode", birds().alias("total_birds"), birds_of(species).alias("species_birds")
+    )
+    return feed.keep_current(single, combine, folder)
 
 
 def track_weekly_totals(feed: Feed, folder: str) -> DataFrame:
     """Keep a table of each name's rows, birds and late reports per week of the sighting."""
+
+    def combine(tallies: DataFrame) -> DataFrame:
+        weeks = tallies.groupBy("week_start", "common_name")
+        totals = weeks.agg(*sums("row_count", "birds", "late_rows"))
+        return totals.where(F.col("week_start").isNotNull())
+
     is_late = F.datediff(F.to_date("last_edited_date"), _DAY) > LATE_AFTER_DAYS
-    weekly = (
-        with_parsed_date(feed.rows())
-        .where(F.col(_DAY).isNotNull())
-        .groupBy(F.date_sub(_DAY, F.weekday(_DAY)).alias("week_start"), "common_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum(birds()).alias("birds"),
-            F.count_if(is_late).alias("late_rows"),
-        )
+    single = with_parsed_date(feed.rows()).select(
+        F.date_sub(_DAY, F.weekday(_DAY)).alias("week_start"),
+        "common_name",
+        F.lit(1).alias("row_count"),
+        birds().alias("birds"),
+        F.when(is_late, 1).otherwise(0).alias("late_rows"),
     )
-    return feed.keep_current(weekly, ["week_start", "common_name"], folder)
+    return feed.keep_current(single, combine, folder)
 
 
 def track_range_reports(feed: Feed, requests: DataFrame, folder: str) -> DataFrame:
     """Keep a table of how many arriving sightings each saved range report has matched, and when."""
-    index = RangeIndex.build(usable_requests(requests, "range-report"))
-    tallies = (
-        index.join(with_parsed_date(feed.rows()))
-        .groupBy("request_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(_DAY).alias("first_date"),
-            F.max(_DAY).alias("last_date"),
+
+    def combine(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("request_id").agg(
+            *sums("row_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
+
+    index = RangeIndex.build(usable_requests(requests, "range-report"))
+    single = index.join(with_parsed_date(feed.rows())).selectExpr(
+        "request_id", "1 AS row_count", f"{_DAY} AS first_date", f"{_DAY} AS last_date"
     )
-    return feed.keep_current(tallies, ["request_id"], folder)
+    return feed.keep_current(single, combine, folder)
 
 
 def track_first_sightings(feed: Feed, folder: str) -> DataFrame:
-    """Keep a table of each name's first and last day per code, and append notices of its changes."""
-    pair = ["zipcode", "common_name"]
-    earliest = F.min(F.struct(_DAY, IDENTIFIER))
-    firsts = (
-        feed.rows()
-        .dropna(subset=[*pair, _DAY])
-        .groupBy(*pair)
-        .agg(
-            earliest[_DAY].alias("first_date"),
-            earliest[IDENTIFIER].alias("first_identifier"),
-            F.max(_DAY).alias("last_date"),
+    """Keep a table of each name's first and last day per code, and a log of notices."""
+    pair, first = ["zipcode", "common_name"], F.struct("first_date", "first_identifier")
+
+    def combine(tallies: DataFrame) -> DataFrame:
+        spans = tallies.groupBy(*pair).agg(
+            F.min(first).alias("first"), F.max("last_date").alias("last_date")
         )
-    )
-    notices = first_sighting_notices(feed.spark, folder)
-
-    def announce(table: VersionedTable, batch_id: int) -> None:
-        if notices.is_committed(batch_id):
-            return
-        first = F.struct("first_date", "first_identifier")
-        before = table.read(batch_id - 1).select(*pair, first.alias("before"))
-        kind = F.when(F.col("before").isNull(), "new").otherwise("corrected")
-        changed = table.read(batch_id).join(before, pair, "left")
-        announced = changed.where(~first.eqNullSafe(F.col("before"))).withColumns(
-            {"notice": kind, "batch_id": F.lit(batch_id).cast("bigint")}
+        return spans.select(*pair, "first.*", "last_date")
+
+    def announce(before: DataFrame, after: DataFrame) -> DataFrame:
+        kind = F.when(F.col("former").isNull(), "new").otherwise("corrected")
+        return (
+            after.join(before.select(*pair, first.alias("former")), pair, "left")
+            .where(~first.eqNullSafe(F.col("former")))
+            .select(*pair, "first_date", "first_identifier", kind.alias("notice"))
         )
-        notices.publish(announced.drop("before", "last_date"), batch_id)
 
-    return feed.keep_current(firsts, pair, folder, on_version=announce)
+    single = feed.rows().dropna(subset=[*pair, _DAY]).selectExpr(
+        *pair, f"{_DAY} AS first_date", f"{IDENTIFIER} AS first_identifier", f"{_DAY} AS last_date"
+    )
+    return feed.keep_current(single, combine, folder, announce)
 
 
-def first_sighting_notices(spark: SparkSession, folder: str) -> VersionedTable:
-    """The log of notices, one version per batch; ``read_through()`` gives them all."""
-    return VersionedTable(spark, f"{folder}/notices", _NOTICE_SCHEMA)
+def first_sighting_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``new`` and ``corrected`` first sightings announced so far, with their batch numbers."""
+    return VersionedFolder(spark, folder).read(NOTICES, _NOTICE_SCHEMA)
 
 
 def stream_zip_species_ratio(
@@ -126,6 +134,6 @@ def stream_range_watch(spark: SparkSession, data_dir: str, output: str | None =
 def stream_first_sightings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Announce each species' first sighting in a ZIP code, and correct it when an older one comes."""
+    """Announce each species' first sighting in a ZIP code, and correct it if an older one comes."""
     feed = Feed.of_table(spark, data_dir, "observations")
     return track_first_sightings(feed, output_folder(spark, output, "streamed-first-sightings"))
