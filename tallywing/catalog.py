@@ -4,169 +4,103 @@ Those that write files or keep state also take ``output``, the folder for them.
 use a new folder below ``spark.checkpoint.dir`` and log its name.
 """
 
-from tallywing.ecology.composition import similar_zips, zip_diversity
-from tallywing.ecology.ranges import (
-    sighting_clusters,
-    species_range_change,
-    species_range_hulls,
-    species_range_patches,
-)
-from tallywing.ecology.seasons import species_monthly_centres, species_rolling_counts
-from tallywing.ecology.visits import species_cooccurrence, species_yearly_trend
-from tallywing.geography.assignment import nearest_zip_for_unmatched, spatial_join_zip
-from tallywing.geography.crosswalk import zip_edition_crosswalk
-from tallywing.geography.neighbourhood import zip_ratio_gap_fill, zip_ratio_hotspots
-from tallywing.geography.proximity import nearest_known_sighting, nearest_observations
-from tallywing.ingest.boundaries import shapefile_layer_scan
-from tallywing.ingest.exports import csv_ingest, csv_schema_inference
-from tallywing.ingest.quality import (
-    latest_observation_versions,
-    normalize_counts,
-    validate_observations,
-)
-from tallywing.jobs.classify import predict_category
-from tallywing.jobs.range_report import range_report
-from tallywing.jobs.share_layer import zip_species_ratio_layer
-from tallywing.jobs.species_counts import species_counts_in_range
-from tallywing.learning.communities import zip_community_clusters
-from tallywing.learning.evaluation import (
-    category_model_metrics,
-    category_model_search,
-    category_unseen_name_validation,
-)
-from tallywing.learning.features import (
-    category_label_index,
-    hashed_name_features,
-    name_tokens,
-    train_test_split,
-)
-from tallywing.learning.presence import species_presence_model
-from tallywing.maps.choropleth import choropleth_classes, choropleth_raster
-from tallywing.maps.grids import (
-    adaptive_density_grid,
-    map_point_sample,
-    observation_tile_counts,
-    species_density_surface,
-)
-from tallywing.maps.layers import (
-    simplify_zip_layer,
-    zip_prefix_ratio_layer,
-    zip_ratio_geojson_export,
-)
-from tallywing.maps.tiles import choropleth_image_tiles
-from tallywing.reports.estimates import (
-    approx_busiest_sites,
-    approx_count_quantiles,
-    approx_species_richness,
-    sampled_zip_ratio,
-)
-from tallywing.reports.saved_requests import (
-    batch_range_reports,
-    batch_species_counts,
-    batch_zip_ratios,
-    empty_report_diagnosis,
-    refused_requests,
-)
-from tallywing.reports.shares import (
-    all_species_zip_ratios,
-    zip_ratio_by_month,
-    zip_ratio_change,
-    zip_species_ratio,
-    zip_totals,
-)
-from tallywing.reports.summaries import extent_stats, zip_coverage, zip_time_rollup
-from tallywing.store.layout import rewrite_store_by_year
-from tallywing.store.merge import merge_observation_changes
-from tallywing.store.recode import reassign_zip_codes
-from tallywing.store.refresh import refresh_zip_species_ratio
-from tallywing.streaming.arrivals import (
-    stream_apply_changes,
-    stream_category_scoring,
-    stream_prepare_observations,
-)
-from tallywing.streaming.tallies import (
-    stream_first_sightings,
-    stream_range_watch,
-    stream_species_weekly_counts,
-    stream_zip_species_ratio,
-)
+from tallywing.ecology import composition, ranges, seasons, visits
+from tallywing.geography import assignment, crosswalk, neighbourhood, proximity
+from tallywing.ingest import boundaries, exports, names, quality
+from tallywing.jobs import classify, range_report, share_layer, species_counts
+from tallywing.learning import communities, evaluation, features, presence
+from tallywing.maps import choropleth, grids, layers, tiles
+from tallywing.reports import estimates, saved_requests, shares, summaries
+from tallywing.store import layout, merge, recode, refresh
+from tallywing.streaming import arrivals, tallies
 
 QUERIES = {
     query.__name__: query
     for query in (
-        predict_category,
-        range_report,
-        zip_species_ratio_layer,
-        species_counts_in_range,
-        shapefile_layer_scan,
-        csv_ingest,
-        csv_schema_inference,
-        normalize_counts,
-        validate_observations,
-        latest_observation_versions,
-        rewrite_store_by_year,
-        merge_observation_changes,
-        reassign_zip_codes,
-        refresh_zip_species_ratio,
-        approx_species_richness,
-        approx_count_quantiles,
-        approx_busiest_sites,
-        sampled_zip_ratio,
-        refused_requests,
-        batch_range_reports,
-        batch_species_counts,
-        batch_zip_ratios,
-        empty_report_diagnosis,
-        zip_species_ratio,
-        zip_totals,
-        all_species_zip_ratios,
-        zip_ratio_by_month,
-        zip_ratio_change,
-        extent_stats,
-        zip_time_rollup,
-        zip_coverage,
-        spatial_join_zip,
-        nearest_zip_for_unmatched,
-        zip_edition_crosswalk,
-        zip_ratio_hotspots,
-        zip_ratio_gap_fill,
-        nearest_known_sighting,
-        nearest_observations,
-        zip_diversity,
-        similar_zips,
-        species_range_change,
-        species_range_hulls,
-        species_range_patches,
-        sighting_clusters,
-        species_monthly_centres,
-        species_rolling_counts,
-        species_cooccurrence,
-        species_yearly_trend,
-        choropleth_classes,
-        choropleth_raster,
-        observation_tile_counts,
-        species_density_surface,
-        adaptive_density_grid,
-        map_point_sample,
-        zip_ratio_geojson_export,
-        zip_prefix_ratio_layer,
-        simplify_zip_layer,
-        choropleth_image_tiles,
-        zip_community_clusters,
-        category_model_search,
-        category_model_metrics,
-        category_unseen_name_validation,
-        name_tokens,
-        hashed_name_features,
-        category_label_index,
-        train_test_split,
-        species_presence_model,
-        stream_prepare_observations,
-        stream_category_scoring,
-        stream_apply_changes,
-        stream_zip_species_ratio,
-        stream_species_weekly_counts,
-        stream_range_watch,
-        stream_first_sightings,
+        # The core analyses
+        share_layer.zip_species_ratio_layer,
+        species_counts.species_counts_in_range,
+        range_report.range_report,
+        classify.predict_category,
+        # Deliveries and their quality
+        boundaries.shapefile_layer_scan,
+        exports.csv_ingest,
+        exports.csv_schema_inference,
+        names.name_variants,
+        quality.normalize_counts,
+        quality.validate_observations,
+        quality.latest_observation_versions,
+        # Upkeep of the store
+        layout.rewrite_store_by_year,
+        merge.merge_observation_changes,
+        recode.reassign_zip_codes,
+        refresh.refresh_zip_species_ratio,
+        # Reports
+        shares.zip_species_ratio,
+        shares.zip_totals,
+        shares.all_species_zip_ratios,
+        shares.zip_ratio_by_month,
+        shares.zip_ratio_change,
+        summaries.extent_stats,
+        summaries.zip_time_rollup,
+        summaries.zip_coverage,
+        saved_requests.refused_requests,
+        saved_requests.batch_range_reports,
+        saved_requests.batch_species_counts,
+        saved_requests.batch_zip_ratios,
+        saved_requests.empty_report_diagnosis,
+        estimates.approx_species_richness,
+        estimates.approx_count_quantiles,
+        estimates.approx_busiest_sites,
+        estimates.sampled_zip_ratio,
+        # Geography
+        assignment.spatial_join_zip,
+        assignment.nearest_zip_for_unmatched,
+        crosswalk.zip_edition_crosswalk,
+        neighbourhood.zip_ratio_hotspots,
+        neighbourhood.zip_ratio_gap_fill,
+        proximity.nearest_known_sighting,
+        proximity.nearest_observations,
+        # Ecology
+        composition.zip_diversity,
+        composition.similar_zips,
+        ranges.species_range_change,
+        ranges.species_range_hulls,
+        ranges.species_range_patches,
+        ranges.sighting_clusters,
+        seasons.species_monthly_centres,
+        seasons.species_rolling_counts,
+        seasons.species_season_dates,
+        visits.species_cooccurrence,
+        visits.species_yearly_trend,
+        # Maps
+        choropleth.choropleth_classes,
+        choropleth.choropleth_raster,
+        tiles.choropleth_image_tiles,
+        layers.zip_ratio_geojson_export,
+        layers.zip_prefix_ratio_layer,
+        layers.simplify_zip_layer,
+        grids.observation_tile_counts,
+        grids.species_density_surface,
+        grids.adaptive_density_grid,
+        grids.map_point_sample,
+        # Learning
+        features.name_tokens,
+        features.hashed_name_features,
+        features.category_label_index,
+        features.train_test_split,
+        evaluation.category_model_search,
+        evaluation.category_model_metrics,
+        evaluation.category_unseen_name_validation,
+        communities.zip_community_clusters,
+        presence.species_presence_model,
+        # Streams
+        arrivals.stream_prepare_observations,
+        arrivals.stream_category_scoring,
+        arrivals.stream_apply_changes,
+        tallies.stream_zip_species_ratio,
+        tallies.stream_species_weekly_counts,
+        tallies.stream_range_watch,
+        tallies.stream_first_sightings,
     )
 }

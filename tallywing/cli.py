@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in job.required + job.optional:
             command.add_argument(f"--{path}", required=path in job.required, help=_PATH_HELP[path])
 
-    chain = commands.add_parser("run-all", help="Run the five jobs in order, resuming after a stop.")
+    chain = commands.add_parser("run-all", help="Run the five core jobs, resuming after a stop.")
     chain.set_defaults(run=_run_chain)
     chain.add_argument("CSV_PATH")
     for path, text in _PATH_HELP.items():

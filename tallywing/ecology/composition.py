@@ -32,7 +32,7 @@ def diversity_by_zip(observations: DataFrame) -> DataFrame:
 
 
 def most_similar_zips(observations: DataFrame, k: int = 5) -> DataFrame:
-    """For each code, the ``k`` others whose birds per name have the greatest cosine with its own."""
+    """For each code, the ``k`` others whose birds per name are nearest its own by cosine."""
     profiles = positive_birds(observations).toDF("key", "feature", "value")
     neighbours = cosine_neighbours(profiles, k)
     return neighbours.toDF("zipcode", "similar_rank", "similar_zipcode", "similarity")

@@ -36,7 +36,11 @@ def rolling_totals(observations: DataFrame, days: int = 91) -> DataFrame:
         .groupBy("common_name", _DAY)
         .agg(F.sum(birds()).alias("day_birds"))
     )
-    trailing = Window.partitionBy("common_name").orderBy(F.unix_date(_DAY)).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("common_name").orderBy("day_number")
+    so_far, before_window = (
+        F.sum("day_birds").over(by_day.rangeBetween(Window.unboundedPreceding, last_day))
+        for last_day in (0, -days)
+    )
     # Each day's total is handed to the later days that it counts for, which needs no global sort.
     all_names = (
         daily.groupBy(_DAY)
@@ -47,12 +51,36 @@ def rolling_totals(observations: DataFrame, days: int = 91) -> DataFrame:
     )
     window_share = share("window_birds", "all_birds").alias("window_share")
     return (
-        daily.withColumn("window_birds", F.sum("day_birds").over(trailing))
+        daily.withColumn("day_number", F.unix_date(_DAY))
+        .withColumn("window_birds", so_far - F.coalesce(before_window, F.lit(0)))
         .join(all_names, _DAY)
         .select("common_name", _DAY, "day_birds", "window_birds", window_share)
     )
 
 
+def season_dates(observations: DataFrame) -> DataFrame:
+    """The days by which a tenth, half and nine tenths of a name's sightings of a year were made.
+
+    Unlike the first and the last sighting, these do not move with one stray bird or more observers.
+    """
+    keys = ["common_name", "observation_year"]
+    of_year = Window.partitionBy(*keys)
+    so_far, in_all = (F.sum("count").over(rows) for rows in (of_year.orderBy(_DAY), of_year))
+    reached = (
+        F.min(F.when(F.col("tenths") >= tenths, F.col(_DAY))).alias(name)
+        for name, tenths in (("early_date", 1), ("median_date", 5), ("late_date", 9))
+    )
+    return (
+        _named_and_dated(observations)
+        .groupBy("common_name", _DAY)
+        .count()
+        .withColumn("observation_year", F.year(_DAY))
+        .withColumn("tenths", F.floor(10 * so_far / in_all))
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("row_count"), *reached)
+    )
+
+
 def _named_and_dated(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("common_name").isNotNull() & F.col(_DAY).isNotNull())
 
@@ -65,3 +93,8 @@ def species_monthly_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each species' birds per day and over the 91 days that end on it."""
     return rolling_totals(read_observations(spark, data_dir))
+
+
+def species_season_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date each species' season in each year, to see whether it comes earlier than it used to."""
+    return season_dates(read_observations(spark, data_dir))

@@ -102,3 +102,11 @@ SELECT common_name, sum(present)::BIGINT AS present_visits, avg(present) AS repo
        CASE WHEN min(year) < max(year) THEN round(regr_slope(present, year), 10) END AS yearly_trend
 FROM presence GROUP BY common_name
 """
+
+SPECIES_SEASON_DATES = """
+SELECT common_name, observation_year, row_count, days[(row_count + 9) // 10] AS early_date,
+       days[(row_count + 1) // 2] AS median_date, days[(9 * row_count + 9) // 10] AS late_date
+FROM (SELECT common_name, year(observation_date)::INTEGER AS observation_year,
+             count(*) AS row_count, list(observation_date ORDER BY observation_date) AS days
+      FROM observations WHERE common_name IS NOT NULL AND observation_date IS NOT NULL GROUP BY ALL)
+"""

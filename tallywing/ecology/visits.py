@@ -25,13 +25,14 @@ def visit_lists(observations: DataFrame) -> DataFrame:
 
 def cooccurring_species(observations: DataFrame) -> DataFrame:
     """Every two full species seen on a common visit, with how far that exceeds chance."""
-    species = observations.where((F.col("category") == "species") & F.col("common_name").isNotNull())
+    species = observations.where("category = 'species' AND common_name IS NOT NULL")
     visits = stage(visit_lists(species).select(F.col("names").alias("items")))
     counts = stage(cooccurrence_counts(visits.frame.withColumn("weight", F.lit(1))))
     own = stage(counts.frame.where(F.col("a") == F.col("b")).withColumnRenamed("together", "own"))
     pairs = counts.frame.where(F.col("a") != F.col("b"))
     for side in "ab":
-        pairs = lookup(pairs, own.select(side, "own"), [side]).withColumnRenamed("own", f"{side}_own")
+        pairs = lookup(pairs, own.select(side, "own"), [side])
+        pairs = pairs.withColumnRenamed("own", f"{side}_own")
     expected = F.col("a_own").cast("double") * F.col("b_own")
     return pairs.select(
         F.col("a").alias("name_a"),
@@ -44,7 +45,7 @@ def cooccurring_species(observations: DataFrame) -> DataFrame:
 def reporting_trends(observations: DataFrame) -> DataFrame:
     """Each name's share of all visits, and the least-squares slope of its presence on the year.
 
-    The slope needs only the visits per year with and without the name, so absences are never listed.
+    The slope needs only the visits per year with and without the name, so no absence is listed.
     """
     # A null name is added to every visit; its tallies are those of all visits.
     name = F.explode(F.array_append("names", F.lit(None).cast("string"))).alias("common_name")

@@ -19,7 +19,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch], count: int = 25) -> Iterator[li
 
 
 def expand_ranges(first: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number of every range ``first[i]`` up to ``beyond[i]``, as pairs of ``i`` and number."""
+    """All numbers of all ranges ``first[i]`` up to ``beyond[i]``, as pairs of ``i`` and number."""
     lengths = beyond - first
     owner = np.repeat(np.arange(len(lengths)), lengths)
     return owner, np.arange(len(owner)) + (beyond - np.cumsum(lengths))[owner]

@@ -17,7 +17,8 @@ def bird_count(column: str = "observation_count") -> Column:
     return F.expr(rf"""CASE
         WHEN {column} IS NULL THEN 0
         WHEN {column} = '{PRESENT_NOT_COUNTED}' THEN 1
-        WHEN octet_length({column}) BETWEEN 1 AND 9 AND trim(LEADING '0123456789' FROM {column}) = ''
+        WHEN octet_length({column}) BETWEEN 1 AND 9
+            AND trim(LEADING '0123456789' FROM {column}) = ''
             THEN try_cast({column} AS INT)
         WHEN {column} RLIKE r'\A\s*{DECIMAL}\s*\z'
             THEN try_cast(regexp_extract({column}, '[+-]', 0) || '0'

@@ -43,11 +43,16 @@ def great_circle_km(x1: str, y1: str, x2: str, y2: str) -> str:
 
 
 def containing_areas(points: str) -> str:
-    """A relation of ``x, y, zipcode``, by casting a ray from each point across all edges."""
+    """A relation of ``x, y, zipcode``, by casting a ray from each point across an area's edges."""
     return f"""(
     SELECT x, y, zipcode
     FROM (SELECT DISTINCT x, y FROM {points} WHERE isfinite(x) AND isfinite(y))
-    JOIN {EDGES} ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
+    JOIN (SELECT *, min(x1) OVER area AS west, max(x1) OVER area AS east,
+                 unnest(generate_series(floor(64 * least(y1, y2))::BIGINT,
+                                        floor(64 * greatest(y1, y2))::BIGINT)) AS strip
+          FROM {EDGES} WINDOW area AS (PARTITION BY zipcode))
+        ON floor(64 * y) = strip AND x BETWEEN west AND east
+            AND y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY ALL
     HAVING count_if((y1 > y) <> (y2 > y) AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
         OR bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
@@ -99,4 +104,5 @@ SIGHTING = (
 WINNING_CHANGES = """(
     FROM observation_changes WHERE change_kind IN ('upsert', 'delete')
     QUALIFY row_number() OVER (
-        PARTITION BY global_unique_identifier ORDER BY last_edited_date DESC, change_id DESC) = 1)"""
+        PARTITION BY global_unique_identifier
+        ORDER BY last_edited_date DESC, change_id DESC) = 1)"""

@@ -14,7 +14,7 @@ def crosswalk(old: DataFrame, new: DataFrame, least_share: float = 0.001) -> Dat
 
     A code may come as several records, which add up; a record that is published twice counts once.
     """
-    layers = {"old": old.select("zipcode", "rings"), "new": new.select("zipcode", "rings").distinct()}
+    layers = {"old": old, "new": new.select("zipcode", "rings").distinct()}
     pairs = overlap_sizes(*layers.values(), "zipcode").toDF("old_zipcode", "new_zipcode", "overlap")
     for edition, layer in layers.items():
         code, size = f"{edition}_zipcode", F.sum(shape_size("rings")).alias("size")

@@ -14,7 +14,7 @@ from tallywing.sources.tables import read_observations
 
 
 def hotspot_scores(ratios: DataFrame, areas: DataFrame) -> DataFrame:
-    """The Getis-Ord Gi* score of each area with a ratio, over itself and its neighbours with one."""
+    """The Getis-Ord Gi* score of each area over itself and its neighbours; all need a ratio."""
     scored = stage(
         ratios.join(neighbour_lists(areas), "zipcode"),
         mean=F.avg("ratio"),

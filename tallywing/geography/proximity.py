@@ -27,7 +27,7 @@ _SMALLEST_SAMPLE = 2000
 
 
 def distances_to_known(delivered: DataFrame, known: DataFrame, limit_km: float = 50.0) -> DataFrame:
-    """Each delivered name and point with its distance from the nearest known sighting of the name."""
+    """Each delivered name and point with its distance from the name's nearest known sighting."""
     key, axes = ["common_name", "x", "y"], ["u", "v", "w"]
 
     def places(sightings: DataFrame) -> Staged:

@@ -1,9 +1,11 @@
 """Looking at CSV deliveries line by line: typing their records and profiling their columns."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.text import CLOCK_TIME, ISO_DAY, NUMBER
+from tallywing.plans.joins import lookup
+from tallywing.plans.staging import stage
 from tallywing.results import JobResult, timed
 from tallywing.sources.exports import (
     EXPORT_FIELDS,
@@ -20,8 +22,29 @@ from tallywing.sources.tables import read_table, write_table
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
 
+def numbered_lines(spark: SparkSession, exports: str) -> DataFrame:
+    """CSV files as rows of ``file_name, line_no, line_text``, the form of the line archive.
+
+    Every block of a file is numbered by the task that reads it; only the blocks' lengths meet.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = stage(
+        spark.read.text(exports, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        )
+    ).frame
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("length"), F.max("serial").alias("last"))
+    through = F.sum("length").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = stage(blocks.select(*block, (through - F.col("last")).alias("shift")))
+    shifted = lookup(lines, shifts, block)
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+
+
 def typed_records(lines: DataFrame) -> DataFrame:
-    """Every record with its kept fields typed, its first ``problem``, and its line if it has one."""
+    """Every record with its kept fields typed; a damaged one also has its problem and its line."""
     fields = F.col("fields")
 
     def was_lost(column: str) -> Column:
@@ -44,7 +67,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 @timed
 def ingest_lines(lines: DataFrame, folder: str) -> JobResult:
-    """Write all typed ``records``, and the ``damaged`` ones again beside them, parsing only once."""
+    """Write all typed ``records``, and the ``damaged`` ones again beside them, parsing once."""
     seen = Observation()
     measured = lines.observe(
         seen, F.count("*").alias("lines"), F.sum(F.octet_length("line_text") + 1).alias("bytes")
@@ -60,6 +83,11 @@ def ingest_lines(lines: DataFrame, folder: str) -> JobResult:
     return JobResult(rows, seen.get["lines"], records.row_count, details)
 
 
+def ingest_exports(spark: SparkSession, exports: str, output: str) -> JobResult:
+    """Convert CSV files to typed Parquet, and set their damaged lines aside for repair."""
+    return ingest_lines(numbered_lines(spark, exports), output)
+
+
 def _fitting_types(text: str) -> Column:
     """The mask of the types that a value fits; null for no value.
 

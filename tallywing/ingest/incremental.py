@@ -45,9 +45,10 @@ class IncrementalLoader:
         return self._versions.read(_UNMATCHED, STORE_SCHEMA).drop("zipcode")
 
     def pending(self, landing: str) -> list[str]:
-        """The exports in a folder that the ledger lacks; each is a CSV file or a folder of parts."""
+        """The exports in a folder that the ledger lacks, each a CSV file or a folder of parts."""
         offered = self._as_table(SharedPath(self._spark, landing).names())
-        return sorted(row.file_name for row in offered.join(self.ledger(), "file_name", "anti").collect())
+        unseen = offered.join(self.ledger(), "file_name", "left_anti")
+        return sorted(row.file_name for row in unseen.collect())
 
     def load(self, landing: str, most_files: int = _FILES_PER_LOAD) -> int:
         """Load pending exports and return how many.
@@ -98,7 +99,8 @@ def load_new_exports(spark: SparkSession, landing: str, layer: str, output: str)
 
     The result is the ledger, with the totals of all files that were ever loaded.
     """
-    loader = IncrementalLoader(spark, output, PolygonIndex.build(read_published_layer(spark, layer)))
+    index = PolygonIndex.build(read_published_layer(spark, layer))
+    loader = IncrementalLoader(spark, output, index)
     new_files = 0
     while loaded := loader.load(landing):
         new_files += loaded

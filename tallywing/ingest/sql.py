@@ -2,9 +2,9 @@
 
 from tallywing.functions.sql import (
     BIRD_COUNT,
+    BIRDS,
     NUMBER_PATTERN,
     VALID_POINT,
-    containing_areas,
     iso_day,
     number,
     trimmed,
@@ -57,16 +57,6 @@ SELECT file_name, column_name, count(text) AS value_count,
 FROM texts GROUP BY file_name, column_name
 """
 
-PREPARE_NEW_FILES = f"""
-WITH records AS ({CSV_INGEST})
-SELECT file_name, count(DISTINCT line_no) AS record_count,
-       count(line_no) FILTER (zipcode IS NULL) AS unmatched_records, count(zipcode) AS stored_rows
-FROM (SELECT DISTINCT file_name FROM export_lines)
-LEFT JOIN records USING (file_name)
-LEFT JOIN {containing_areas("records")} USING (x, y)
-GROUP BY file_name
-"""
-
 NORMALIZE_COUNTS = f"""
 SELECT global_unique_identifier, observation_count, {BIRD_COUNT} AS bird_count FROM observations
 """
@@ -90,3 +80,14 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY last_edited_date DESC, observation_count DESC, observation_date DESC,
              common_name DESC, scientific_name DESC, category DESC, x DESC, y DESC)
 """
+
+NAME_VARIANTS = rf"""
+SELECT common_name,
+       first(common_name) OVER (
+           PARTITION BY trim(regexp_replace(
+               lower(nfc_normalize(common_name)), '[ \t-\r\xa0]+', ' ', 'g'))
+           ORDER BY count(*) DESC, common_name) AS usual_name,
+       count(*) AS row_count, {BIRDS} AS birds
+FROM observations WHERE common_name IS NOT NULL GROUP BY common_name
+QUALIFY common_name <> usual_name
+"""

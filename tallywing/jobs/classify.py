@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.results import JobResult, timed
 from tallywing.learning.classifier import Experiment
 from tallywing.learning.features import NAMES, attach_by_names, eligible, split_name
+from tallywing.results import JobResult, timed
 from tallywing.sources.stores import read_store
 from tallywing.sources.tables import IDENTIFIER, table_path
 
@@ -33,7 +33,8 @@ def classify_names(spark: SparkSession, store: str, output: str | None = None) -
             "predicted_category", F.when(F.col("held_out"), F.col("predicted_category"))
         )
         shown = outcome.scored.select(*NAMES, "category", "predicted_category")
-        details = outcome.summary() | {"examples": [r.asDict() for r in shown.take(_EXAMPLES_SHOWN)]}
+        examples = [row.asDict() for row in shown.take(_EXAMPLES_SHOWN)]
+        details = outcome.summary() | {"examples": examples}
     else:
         rows = rows.withColumn("predicted_category", F.lit(None).cast("string"))
         details = {"not_trained": "the store has no rows to learn from"}

@@ -1,6 +1,6 @@
 """``prepare-data``: from CSV exports to the Parquet store of sightings with ZIP codes."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.operators.polygon_index import PolygonIndex

@@ -1,4 +1,4 @@
-"""Running the core jobs by name, singly or as a chain that can be resumed."""
+"""Running a job by name, and the five core jobs as a chain that can be resumed."""
 
 import json
 import logging
@@ -8,10 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywing.ingest.exports import ingest_exports
+from tallywing.ingest.incremental import load_new_exports
 from tallywing.jobs.classify import classify_names
 from tallywing.jobs.prepare import prepare_data
 from tallywing.jobs.range_report import report_range
-from tallywing.results import JobResult
 from tallywing.jobs.share_layer import zipcode_ratio
 from tallywing.jobs.species_counts import time_analysis
 from tallywing.parameters import (
@@ -22,6 +23,7 @@ from tallywing.parameters import (
     Box,
     DateRange,
 )
+from tallywing.results import JobResult
 from tallywing.sources.folders import SharedPath
 from tallywing.sources.tables import small_table
 
@@ -30,6 +32,7 @@ log = logging.getLogger(__name__)
 # For each parameter: the words that a user types for it, and how they are read.
 PARAMETERS: dict[str, tuple[tuple[str, ...], Callable[..., Any]]] = {
     "exports": (("CSV_PATH",), str),
+    "landing": (("CSV_FOLDER",), str),
     "store": (("STORE",), str),
     "species": (("SPECIES",), str),
     "dates": (("START", "END"), DateRange.parse),
@@ -51,13 +54,17 @@ class Job:
         return [word for name in self.positional for word in PARAMETERS[name][0]]
 
 
-JOBS = {
+CORE_JOBS = {
     "prepare-data": Job(prepare_data, ("exports",), ("layer", "output")),
     "zipcode-ratio": Job(zipcode_ratio, ("store", "species"), ("layer", "output")),
     "time-analysis": Job(time_analysis, ("store", "dates")),
     "range-report": Job(report_range, ("store", "dates", "box")),
     "predict-category": Job(classify_names, ("store",), (), ("output",)),
 }
+JOBS = CORE_JOBS | {
+    "load-new": Job(load_new_exports, ("landing",), ("layer", "output")),
+    "ingest-exports": Job(ingest_exports, ("exports",)),
+}
 
 
 def parse_job(name: str, arguments: Sequence[str], **paths: str | None) -> dict[str, Any]:
@@ -100,7 +107,7 @@ def run_chain(
     given = {"exports": exports, "layer": layer, "species": species, "dates": dates, "box": box}
     progress = SharedPath(spark, f"{output}/progress.json")
     finished = _read_progress(progress)
-    for place, (name, job) in enumerate(JOBS.items()):
+    for place, (name, job) in enumerate(CORE_JOBS.items()):
         available = given | {"store": f"{output}/prepare-data", "output": f"{output}/{name}"}
         parameters = {key: available[key] for key in job.positional + job.required}
         if place < len(finished) and finished[place]["parameters"] == repr(parameters):

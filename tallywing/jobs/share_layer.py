@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.results import JobResult, timed
 from tallywing.parameters import DEFAULT_SPECIES
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.reports.shares import species_share
+from tallywing.results import JobResult, timed
 from tallywing.sources.folders import output_folder
 from tallywing.sources.layers import read_published_layer
 from tallywing.sources.shapefile import read_shapefiles, write_shapefile
@@ -21,13 +22,17 @@ def zipcode_ratio(
 ) -> JobResult:
     """Write the code, shape and share of every area of the layer that has a sighting."""
     observations = read_store(spark, store)
-    shares = stage(species_share(observations, species), species_birds=F.sum("species_birds"))
-    areas = stage(read_published_layer(spark, layer))
+    shares, areas, stored_rows = side_by_side(
+        spark,
+        lambda: stage(species_share(observations, species), species_birds=F.sum("species_birds")),
+        lambda: stage(read_published_layer(spark, layer)),
+        observations.count,
+    )
     mapped = lookup(areas.frame, shares, ["zipcode"]).select("zipcode", "rings", "ratio")
-    write_shapefile(mapped, output, areas.byte_count)
+    records = write_shapefile(mapped, output, areas.byte_count)
     written = read_shapefiles(spark, output, {"zipcode": "string", "ratio": "double"})
     details = {"species": species, "species_birds": shares.figures["species_birds"] or 0}
-    return JobResult(written.select(*mapped.columns), observations.count(), mapped.count(), details)
+    return JobResult(written.select(*mapped.columns), stored_rows, records, details)
 
 
 def zip_species_ratio_layer(

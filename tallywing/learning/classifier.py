@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.learning.features import NAMES, eligible, featurize, split_name
+from tallywing.learning.features import CATEGORIES, NAMES, eligible, featurize, split_name
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
 
@@ -55,14 +55,14 @@ class CategoryModel:
         self.pipeline.write().overwrite().save(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` and its ``confidence`` to rows, or a stream, with both names."""
+        """Add ``predicted_category`` and its ``confidence`` to rows that have both names."""
         scored = self.pipeline.transform(rows if "features" in rows.columns else featurize(rows))
         confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
         return scored.select(*rows.columns, "predicted_category", confidence)
 
 
 class Examples:
-    """The distinct names and categories of each ``part`` of the eligible rows, with ``row_count``."""
+    """The distinct names and categories in each ``part`` of the eligible rows, with their rows."""
 
     def __init__(self, observations: DataFrame, part: Column):
         distinct = (
@@ -84,14 +84,14 @@ class Examples:
         return sum(size.rows for size in self._sizes if not parts or size.part in parts)
 
     def fit(self, setting: Setting, *parts: Any) -> CategoryModel:
-        """Train on these parts, with the result that training on their single rows would have."""
+        """Train on these parts, minimising the same penalised loss as on their single rows."""
         sizes = [size for size in self._sizes if size.part in parts]
         if not sizes:
             raise ValueError("there are no rows to learn from")
         rows_of = Counter()
         for size in sizes:
             rows_of[size.category] += size.rows
-        labels = sorted(rows_of, key=lambda category: (-rows_of[category], category))
+        labels = sorted(CATEGORIES, key=lambda category: (-rows_of[category], category))
         # The penalty applies to standardised features, and MLlib's variance treats a weight as one
         # precise row rather than many rows. This factor undoes the difference.
         rows, squares = rows_of.total(), sum(size.squares for size in sizes)
@@ -102,8 +102,12 @@ class Examples:
             regParam=setting.reg_param * correction,
             maxIter=setting.max_iter,
         )
-        label = F.array_position(F.lit(labels), F.col("category")) - 1.0
-        fitted = regression.fit(self.of(*parts).withColumn("label", label))
+        # All categories are declared even if some have no rows. A model of two classes would keep a
+        # summary that holds the session, and could then not be sent to tasks.
+        label = (F.array_position(F.lit(labels), F.col("category")) - 1.0).alias(
+            "label", metadata={"ml_attr": {"type": "nominal", "vals": labels}}
+        )
+        fitted = regression.fit(self.of(*parts).select("features", "row_count", label))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
         return CategoryModel(PipelineModel([fitted, naming]))
 

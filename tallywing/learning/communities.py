@@ -1,84 +1,101 @@
 """Kinds of bird community: k-means over the species shares of ZIP codes.
 
 A code's profile holds the square roots of its shares, so that distances between profiles are
-Hellinger distances, in which a few abundant species do not drown out all others.
+Hellinger distances, in which a few abundant species do not drown out all others. Profiles are
+sparse; only the list of names and the few centres are as wide as there are names.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywing.ecology.composition import positive_birds
-from tallywing.operators.ordering import number_rows
 from tallywing.plans.concurrency import side_by_side
-from tallywing.plans.joins import lookup
-from tallywing.plans.staging import stage
-from tallywing.sources.tables import read_observations
+from tallywing.plans.staging import Staged, stage
+from tallywing.sources.tables import read_observations, small_table
 
 COMMUNITIES = 8
+
+_SCHEMA = "zipcode string, birds bigint, community int, centre_distance double"
 _SEEDS = (1, 2, 3, 4)
 _BYTES_PER_TASK = 32 * 2**20
 
 
 def cluster_zips(observations: DataFrame, communities: int = COMMUNITIES) -> DataFrame:
     """Each code's ``community`` and its distance from that community's mean profile."""
-    entries = stage(
-        positive_birds(observations)
-        .withColumn("zip_birds", F.sum("birds").over(Window.partitionBy("zipcode")))
-        .withColumn("value", F.sqrt(F.col("birds") / F.col("zip_birds")))
-    )
-    if entries.row_count:
-        members = lookup(entries.frame, stage(_assign(entries.frame, communities)), ["zipcode"])
-    else:
-        members = entries.frame.withColumn("community", F.lit(0))
-    return _centre_distances(members)
-
-
-def _assign(entries: DataFrame, communities: int) -> DataFrame:
-    """``zipcode, community`` from the best of several k-means runs."""
-    names = number_rows(entries.select("common_name").distinct(), ["common_name"])
-    width = names.row_count
-    to_vector = F.udf(lambda values: SparseVector(width, values), VectorUDT(), useArrow=False)
-    values = F.map_from_entries(F.collect_list(F.struct("position", "value")))
-    numbered = lookup(entries, names, ["common_name"])
-    staged = stage(numbered.groupBy("zipcode").agg(to_vector(values).alias("features")))
+    entries = stage(positive_birds(observations), names=F.collect_set("common_name"))
+    if not entries.row_count:
+        return small_table(observations.sparkSession, [], _SCHEMA)
+    profiles = stage(_profiles(entries.frame, sorted(entries.figures["names"])))
+    return _with_centre_distance(_best_model(profiles, communities).transform(profiles.frame))
+
+
+def _profiles(entries: DataFrame, names: list[str]) -> DataFrame:
+    """Each ``zipcode`` with its ``birds`` and its ``features``, a sparse vector over the names."""
+
+    def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, own = batch["entries"], batch["entries"].flatten()
+            totals = batch["birds"].to_numpy()[lists.value_parent_indices()]
+            indices = pc.index_in(own.field("common_name"), pa.array(names))
+            values = np.sqrt(own.field("birds").to_numpy() / totals)
+            vector = {
+                "type": np.zeros(len(lists), np.int8),
+                "size": np.full(len(lists), len(names), np.int32),
+                "indices": pa.ListArray.from_arrays(lists.offsets, indices),
+                "values": pa.ListArray.from_arrays(lists.offsets, values),
+            }
+            features = pa.record_batch(vector).to_struct_array()
+            yield batch.drop_columns("entries").append_column("features", features)
+
+    by_name = F.sort_array(F.collect_list(F.struct("common_name", "birds"))).alias("entries")
+    codes = entries.groupBy("zipcode").agg(F.sum("birds").alias("birds"), by_name)
+    schema = StructType.fromDDL("zipcode string, birds bigint").add("features", VectorUDT())
+    return codes.mapInArrow(to_vectors, schema)
+
+
+def _best_model(profiles: Staged, communities: int) -> KMeansModel:
+    """The tightest of several k-means runs, among those that use the most communities."""
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
-    tasks = math.ceil(staged.byte_count / _BYTES_PER_TASK)
-    profiles = staged.frame.repartition(tasks, "zipcode").sortWithinPartitions("zipcode")
+    tasks = math.ceil(profiles.byte_count / _BYTES_PER_TASK)
+    laid_out = profiles.frame.repartition(tasks, "zipcode").sortWithinPartitions("zipcode")
 
     def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=communities, seed=seed, initSteps=4, maxIter=100, tol=0.0).fit(profiles)
+        k_means = KMeans(k=communities, seed=seed, initSteps=4, maxIter=100, tol=1e-9)
+        # The block solver fails when there are fewer distinct profiles than communities.
+        model = k_means.setSolver("row").setPredictionCol("community").fit(laid_out)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return -used, model.summary.trainingCost, seed, model
 
-    *_, best = min(side_by_side(entries.sparkSession, *(partial(attempt, n) for n in _SEEDS)))
-    return best.transform(profiles).select("zipcode", F.col("prediction").alias("community"))
-
-
-def _centre_distances(members: DataFrame) -> DataFrame:
-    """Sum squared differences over a code's own names, and add the mean's other names at once."""
-    sizes = members.groupBy("community").agg(F.count_distinct("zipcode").alias("codes"))
-    whole = Window.partitionBy("community")
-    means = (
-        members.groupBy("community", "common_name")
-        .agg(F.sum("value").alias("summed"))
-        .join(sizes, "community")
-        .withColumn("mean", F.col("summed") / F.col("codes"))
-        .withColumn("names", F.count("*").over(whole))
-        .withColumn("squares", F.sum(F.pow("mean", 2)).over(whole))
-    )
-    other_names = F.greatest(F.max("squares") - F.sum(F.pow("mean", 2)), F.lit(0.0))
-    missing = F.when(F.count("*") < F.max("names"), other_names).otherwise(0.0)
-    distance = F.sqrt(F.sum(F.pow(F.col("value") - F.col("mean"), 2)) + missing)
-    return (
-        members.join(means, ["community", "common_name"])
-        .groupBy("zipcode", F.col("zip_birds").alias("birds"), "community")
-        .agg(distance.alias("centre_distance"))
-    )
+    attempts = side_by_side(laid_out.sparkSession, *(partial(attempt, seed) for seed in _SEEDS))
+    return min(attempts)[-1]
+
+
+def _with_centre_distance(members: DataFrame) -> DataFrame:
+    centres = members.groupBy("community").agg(Summarizer.mean(F.col("features"))).collect()
+    means = {community: mean.toArray() for community, mean in centres}
+
+    def distance(community: pa.Scalar, profile: pa.StructScalar) -> float:
+        offset = means[community.as_py()].copy()
+        offset[profile["indices"].values] -= profile["values"].values
+        return np.linalg.norm(offset)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = list(map(distance, batch["community"], batch["features"]))
+            yield batch.drop_columns("features").append_column("centre_distance", distances)
+
+    return members.withColumn("features", F.unwrap_udt("features")).mapInArrow(measure, _SCHEMA)
 
 
 def zip_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

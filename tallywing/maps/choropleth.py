@@ -45,7 +45,8 @@ def rasterize(areas: DataFrame, pixels_per_degree: int = 64) -> DataFrame:
         return listed.where(F.col(axis).between(low, high))
 
     rows = with_pixels(trapezoids(areas, "zipcode"), "y", F.col("south"), F.col("north"))
-    pixels = with_pixels(rows.repartition("pixel_y"), "x", side_at("west", "y"), side_at("east", "y"))
+    west, east = side_at("west", "y"), side_at("east", "y")
+    pixels = with_pixels(rows.repartition("pixel_y"), "x", west, east)
     return pixels.groupBy("pixel_x", "pixel_y").agg(F.min("zipcode").alias("zipcode"))
 
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.counts import birds, is_species, sums
@@ -50,7 +50,7 @@ def density_surface(
 ) -> DataFrame:
     """A quartic kernel density of all sightings and of one species, at the nodes of a grid.
 
-    Each distinct point hands its weight to the few nodes within the bandwidth, so no join is needed.
+    Each distinct point hands its weight to the few nodes within the bandwidth, without any join.
     """
     spread = (
         observations.where(is_valid_point())
@@ -61,7 +61,7 @@ def density_surface(
         first = F.ceil((F.col(axis) - bandwidth) * nodes_per_degree).cast("int")
         last = F.floor((F.col(axis) + bandwidth) * nodes_per_degree).cast("int")
         spread = spread.withColumn(f"node_{axis}", F.explode(F.sequence(first, last)))
-    offsets = ((F.col(f"node_{axis}") / nodes_per_degree - F.col(axis)) / bandwidth for axis in "xy")
+    offsets = ((F.col(f"node_{n}") / nodes_per_degree - F.col(n)) / bandwidth for n in "xy")
     weights = (
         F.sum(F.col(rows) * F.pow("closeness", 2)).alias(f"{rows}_weight")
         for rows in ("all", "species")
@@ -119,7 +119,8 @@ def thinned_points(
     sighting = [IDENTIFIER, "x", "y"]
     cell = {f"cell_{axis}": F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in "xy"}
     rows = observations.where(is_valid_point()).select(*sighting)
-    sizes = rows.distinct().withColumns(cell).groupBy(*cell).agg(F.count("*").alias("cell_sightings"))
+    by_cell = rows.distinct().withColumns(cell).groupBy(*cell)
+    sizes = by_cell.agg(F.count("*").alias("cell_sightings"))
     lot = F.xxhash64(*sighting) / 2.0**64 + 0.5
     has_chance = lot * F.col("cell_sightings") <= 10 * per_cell + 100
     entrants = lookup(rows.withColumns(cell), stage(sizes), list(cell)).where(has_chance).distinct()
@@ -147,5 +148,5 @@ def adaptive_density_grid(
 
 
 def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw up to twenty sightings per grid cell, for a light point map that keeps sparse regions."""
+    """Draw up to twenty sightings per cell, for a light point map that keeps sparse regions."""
     return thinned_points(read_observations(spark, data_dir))

@@ -1,6 +1,13 @@
 """The results of the map queries under their default parameters, as DuckDB SQL."""
 
-from tallywing.functions.sql import BIRDS, EDGES, VALID_POINT, ZIP_RATIOS, containing_areas
+from tallywing.functions.sql import (
+    BIRDS,
+    EDGES,
+    MALLARD_SHARE,
+    VALID_POINT,
+    ZIP_RATIOS,
+    containing_areas,
+)
 from tallywing.reports.sql import ALL_SPECIES_ZIP_RATIOS
 
 CHOROPLETH_CLASSES = f"""
@@ -68,3 +75,20 @@ SELECT cell_depth, cell_x, cell_y, count(*) AS row_count,
 FROM (FROM cells QUALIFY cell_depth = min(cell_depth) OVER (PARTITION BY point_no))
 GROUP BY ALL
 """
+
+ZIP_PREFIX_RATIO_LAYER = f"""
+WITH edges AS (SELECT zipcode[:3] AS zip_prefix, * FROM {EDGES}),
+sizes AS (
+    SELECT zip_prefix, count(DISTINCT zipcode) AS area_count,
+           sum((x2 - x1) * (y1 + y2) / 2) AS planar_area
+    FROM edges GROUP BY zip_prefix
+), outlines AS (
+    SELECT zip_prefix, sum(sqrt(pow(x2 - x1, 2) + pow(y2 - y1, 2))) AS outline_length
+    FROM edges a ANTI JOIN edges b ON a.zip_prefix = b.zip_prefix
+        AND a.x1 = b.x2 AND a.y1 = b.y2 AND a.x2 = b.x1 AND a.y2 = b.y1
+    GROUP BY zip_prefix
+), shares AS (
+    SELECT zipcode[:3] AS zip_prefix, {MALLARD_SHARE} AS ratio FROM observations GROUP BY 1
+)
+FROM sizes JOIN outlines USING (zip_prefix) LEFT JOIN shares USING (zip_prefix)
+"""

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywing.functions.arrow import expand_ranges
 from tallywing.functions.geometry import clamp, mercator_x, mercator_y
 from tallywing.maps.choropleth import CLASS_COUNT
 from tallywing.operators.topology import layer_edges
@@ -22,7 +23,7 @@ from tallywing.parameters import DEFAULT_SPECIES
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.reports.shares import zip_ratios
-from tallywing.sources.binary_files import write_binary_files
+from tallywing.sources.binary_files import BinaryFile, write_binary_files
 from tallywing.sources.folders import SharedPath, output_folder
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import read_observations
@@ -52,7 +53,7 @@ def render_share_map(
     quantiles = [step / CLASS_COUNT for step in range(1, CLASS_COUNT + 1)]
     ratio = F.col("ratio")
     rated = stage(
-        areas.select("area_id", "zipcode").join(zip_ratios(observations, species), "zipcode", "left"),
+        areas.join(zip_ratios(observations, species), "zipcode", "left").select("area_id", "ratio"),
         limits=F.percentile_approx(F.when(ratio > 0, ratio), quantiles),
     )
     limits = rated.figures["limits"] or []
@@ -120,15 +121,14 @@ def _paint(key: tuple[pa.Scalar, ...], spans: pa.Table) -> pa.Table:
     zoom, tile_x, tile_y = (part.as_py() for part in key)
     side = TILE_PIXELS + 1
     first, beyond = (
-        np.clip(spans[end].to_numpy() - tile_x * TILE_PIXELS, 0, side) for end in ("first", "beyond")
+        (spans[end].to_numpy() - tile_x * TILE_PIXELS).clip(0, side) for end in ("first", "beyond")
     )
-    lengths = beyond - first
-    starts = (spans["row"].to_numpy() - tile_y * TILE_PIXELS) * side + first
-    covered = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    row_start = (spans["row"].to_numpy() - tile_y * TILE_PIXELS) * side
+    span, covered = expand_ranges(row_start + first, row_start + beyond)
 
     def canvas(values: np.ndarray) -> np.ndarray:
         pixels = np.zeros(side * side, np.int32)
-        pixels[covered] = np.repeat(values, lengths)
+        pixels[covered] = values[span]
         return pixels.reshape(side, side)
 
     area = canvas(spans["area_id"].combine_chunks().dictionary_encode().indices.to_numpy() + 1)
@@ -165,12 +165,12 @@ def _png(image: np.ndarray) -> bytes:
 
 
 def write_tiles(tiles: DataFrame, legend: list[dict], folder: str) -> None:
-    """Write ``zoom/x/y.png`` and ``legend.json`` in place of earlier output, ready for a web map."""
+    """Write ``zoom/x/y.png`` and ``legend.json`` for a web map, in place of earlier output."""
 
-    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryFile]:
         for batch in batches:
             for tile in batch.to_pylist():
-                yield "{zoom}/{tile_x}/{tile_y}.png".format(**tile), tile["png"]
+                yield BinaryFile("{zoom}/{tile_x}/{tile_y}.png".format(**tile), tile["png"])
 
     write_binary_files(tiles, files, folder)
     SharedPath(tiles.sparkSession, f"{folder}/legend.json").write_text(json.dumps(legend, indent=2))

@@ -50,7 +50,8 @@ def connected_components(
     left is little enough for one task.
     """
     if edges.row_count <= edges_per_task or not blocks:
-        return stage(components_within(edges.frame.withColumn("block", F.lit(0)), "block").drop("block"))
+        as_one_block = edges.frame.withColumn("block", F.lit(0))
+        return stage(components_within(as_one_block, "block").drop("block"))
     block_of, *larger_blocks = blocks
     inside = block_of(F.col("a")) == block_of(F.col("b"))
     crossing = edges.frame.where(~inside)

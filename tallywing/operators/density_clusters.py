@@ -76,7 +76,7 @@ def _block_of(cells_across: int) -> Callable[[Column], Column]:
 
 
 def _near_pairs(points: DataFrame, probes: Staged, radius: float) -> DataFrame:
-    """Each point with each ``probe`` near it. Probes come from light cells, so a point meets few."""
+    """Each point with each ``probe`` near it. Probes lie in light cells, so a point meets few."""
     around = ", ".join(f"cell + {east * _ROWS + north}" for east, north in _OFFSETS)
     spread = probes.frame.selectExpr("struct(*) AS probe", f"explode(array({around})) AS cell")
     is_near = F.expr(_within("x - probe.x", "y - probe.y", radius))
@@ -114,7 +114,7 @@ def _linked_cells(core: DataFrame, cells: DataFrame, radius: float) -> Staged:
 
 
 def _summaries(core: DataFrame, side: float) -> DataFrame:
-    """Each square's box, its least point, and witnesses, which are ``complete`` if it has no more."""
+    """Each square's box, least point and witnesses, which are ``complete`` if it has no more."""
     points = core.withColumn("square", _square(side))
     boxes = points.groupBy("cell", "square").agg(
         F.expr(f"count(*) <= {_WITNESSES} AS complete"),

@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 
-_LEAF_ITEMS = 8
+_LEAF_ITEMS = 16
 _POINTS_PER_STEP = 8192
 
 
@@ -37,12 +37,14 @@ class KdTree:
             members = members.reshape(-1, half)
         self._leaves = members
 
-        ends = np.stack([corner.take(members.T, axis=1) for corner in (start, end) if corner is not None])
+        corners = [start] if end is None else [start, end]
+        ends = np.stack([corner.take(members.T, axis=1) for corner in corners])
         low, high = ends.min(axis=(0, 2)), ends.max(axis=(0, 2))
         self._levels = []
         for height in range(depth):
             self._levels.insert(0, (low, high, start.take(members[:: 2**height, 0], axis=1)))
-            low, high = np.minimum(low[:, ::2], low[:, 1::2]), np.maximum(high[:, ::2], high[:, 1::2])
+            low = np.minimum(low[:, ::2], low[:, 1::2])
+            high = np.maximum(high[:, ::2], high[:, 1::2])
 
     def nearest(self, points: np.ndarray, reach: float, slack: float) -> tuple[np.ndarray, ...]:
         """The point, item and distance of all pairs within ``slack`` of the point's least distance.

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.functions.arrow import expand_ranges, run_starts
 from tallywing.operators.ordering import top_per_group
 from tallywing.plans.staging import stage
 
@@ -54,9 +55,8 @@ def _sparse_product(tails: pa.ListArray, weights: np.ndarray, leading_items: int
     leading = leading[np.argsort(item[leading])]
 
     rows = []
-    for places in np.split(leading, np.flatnonzero(np.diff(item[leading])) + 1):
-        spans = following[places]
-        partners = np.repeat(places - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
+    for places in np.split(leading, run_starts(item[leading])[1:]):
+        _, partners = expand_ranges(places, places + following[places])
         sums = np.bincount(item[partners], weights[owner[partners]])
         met = np.flatnonzero(sums)
         rows.append((np.full(len(met), item[places[0]]), met, sums[met].astype(np.int64)))

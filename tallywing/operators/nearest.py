@@ -40,7 +40,7 @@ def nearest_candidates(
 
     Both sides must be free of repeats. A query lies at ``position``. An item is spanned by
     ``corners``, each a list of coordinate columns: one for a point, two for a segment. Only rows
-    that agree in the non-null column ``group`` meet. The result has the queries' columns, the struct
+    equal in the non-null column ``group`` meet. The result has the queries' columns, the struct
     ``item`` and its ``distance``; both are null where a block held no item of the query's group.
     """
     of_group = (F.col(group) if group else F.lit(0)).alias("_group")
@@ -77,7 +77,8 @@ def nearest_candidates(
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         row, item, distance = _search_block(left, position, right, corners, group, slack)
         found = right.select(payload).to_struct_array().take(item)
-        return left.select(kept).take(row).append_column("item", found).append_column("distance", distance)
+        asked = left.select(kept).take(row)
+        return asked.append_column("item", found).append_column("distance", distance)
 
     seekers = seekers.mapInArrow(route_queries, f"{queries.frame.schema.toDDL()}, _task bigint")
     targets = targets.mapInArrow(route_items, f"{items.frame.schema.toDDL()}, _task bigint")
@@ -108,7 +109,8 @@ class _Blocks:
             nodes.append((inside[:, below], low, np.where(on_axis, cut, high)))
             nodes.append((inside[:, ~below], np.where(on_axis, cut, low), high))
         self._first_child = np.array(children)
-        self._low, self._high = (np.stack([node[side] for node in nodes], axis=1) for side in (1, 2))
+        self._low = np.stack([low for _, low, _ in nodes], axis=1)
+        self._high = np.stack([high for _, _, high in nodes], axis=1)
         self._spare_count = len(nodes) // 8 + 1
         self.count = len(nodes) + self._spare_count
 

@@ -1,15 +1,10 @@
 """Orders and ranks that do not funnel a table, or one large group, through a single task."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import clamp
-from tallywing.plans.staging import Staged, stage
-
 # Shifts and masks that move the bits of a 32-bit number to the even places of a 64-bit one.
 _SPREAD_STEPS = (
     (16, 0x0000FFFF0000FFFF),
@@ -18,36 +13,19 @@ _SPREAD_STEPS = (
     (2, 0x3333333333333333),
     (1, 0x5555555555555555),
 )
-_ROW_BITS = 33
-
 
-def with_z_order(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """Add ``z_order``, a number that keeps nearby points together, to about five centimetres."""
-    bits = {
-        name: F.floor((clamp(F.col(axis), -256.0, 255.0) + 256) * 2**21)
-        for name, axis in (("_bits_x", x), ("_bits_y", y))
-    }
-    spread = points.withColumns(bits)
-    for shift, mask in _SPREAD_STEPS:
-        spread = spread.withColumns(
-            {name: F.col(name).bitwiseOR(F.shiftleft(name, shift)).bitwiseAND(mask) for name in bits}
-        )
-    woven = F.col("_bits_x").bitwiseOR(F.shiftleft("_bits_y", 1))
-    return spread.withColumn("z_order", woven).drop(*bits)
 
+def with_z_order(points: DataFrame) -> DataFrame:
+    """Add ``z_order``, which keeps nearby points together by interleaving the bits of ``x, y``."""
 
-def number_rows(frame: DataFrame, order: Sequence[str]) -> Staged:
-    """Add ``position``, counting the rows from 0 in the given order, which must have no ties.
+    def for_both_axes(template: str) -> dict[str, Column]:
+        return {f"_{axis}": F.expr(template.format(axis=axis, bits=f"_{axis}")) for axis in "xy"}
 
-    Each range of the order is numbered by its own task; only the ranges' lengths are gathered.
-    """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    staged = stage(ranges.withColumn("position", F.monotonically_increasing_id()))
-    part = F.shiftright("position", _ROW_BITS).cast("int")
-    lengths = dict(staged.frame.groupBy(part).count().collect())
-    starts = accumulate((lengths.get(n, 0) for n in range(max(lengths, default=0))), initial=0)
-    position = F.get(F.lit(list(starts)), part) + F.col("position") % 2**_ROW_BITS
-    return replace(staged, frame=staged.frame.withColumn("position", position))
+    steps = "floor((least(greatest({axis}, -256), 255) + 256) * (1 << 21))"
+    spread = points.withColumns(for_both_axes(steps))
+    for shift, mask in _SPREAD_STEPS:
+        spread = spread.withColumns(for_both_axes(f"({{bits}} | {{bits}} << {shift}) & {mask}"))
+    return spread.withColumn("z_order", F.expr("_x | _y << 1")).drop("_x", "_y")
 
 
 def top_per_group(

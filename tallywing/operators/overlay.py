@@ -26,7 +26,7 @@ def overlap_sizes(first: DataFrame, second: DataFrame, key: str = "area_id") ->
     a, b = side_by_side(first.sparkSession, lambda: _cut(first, key), lambda: _cut(second, key))
     count = max(1, a.row_count + b.row_count)
     totals = {axis: (a.figures[axis] or 0) + (b.figures[axis] or 0) for axis in _BOUNDS}
-    side = {axis: _TRAPEZOIDS_PER_CELL_SIDE * total / count or 1.0 for axis, total in totals.items()}
+    side = {axis: _TRAPEZOIDS_PER_CELL_SIDE * totals[axis] / count or 1.0 for axis in _BOUNDS}
 
     def by_cell(pieces: DataFrame) -> DataFrame:
         for axis, bounds in _BOUNDS.items():
@@ -41,7 +41,8 @@ def overlap_sizes(first: DataFrame, second: DataFrame, key: str = "area_id") ->
     partners = stage(named(by_cell(b.frame), "second"))
     pairs = lookup(named(by_cell(a.frame), "first"), partners, ["cell_x", "cell_y"])
     for axis, (low, high) in _BOUNDS.items():
-        start, end = F.greatest(f"first.{low}", f"second.{low}"), F.least(f"first.{high}", f"second.{high}")
+        start = F.greatest(f"first.{low}", f"second.{low}")
+        end = F.least(f"first.{high}", f"second.{high}")
         # A pair counts only in the cell in which the overlap of its boxes begins.
         pairs = pairs.where((start < end) & (F.floor(start / side[axis]) == F.col(f"cell_{axis}")))
         pairs = pairs.withColumns({low: start, high: end})

@@ -68,12 +68,13 @@ class RangeIndex:
             spans = (axis.span(grid) for axis in axes)
             return " * ".join(f"({last} - {first} + 1)" for first, last in spans)
 
-        fitting = " ".join(f"WHEN {cell_count(grid)} <= {_MOST_CELLS} THEN {grid}" for grid in _GRIDS)
+        fitting = " ".join(f"WHEN {cell_count(n)} <= {_MOST_CELLS} THEN {n}" for n in _GRIDS)
         ordered = ranges.where(" AND ".join(f"{axis.low} <= {axis.high}" for axis in axes))
         filed = ordered.selectExpr("*", f"CASE {fitting} END AS _grid")
         for axis in axes:
             first, last = axis.span("_grid")
-            filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis.value}")
+            numbers = F.expr(f"sequence({first}, {last})")
+            filed = filed.withColumn(f"_cell_{axis.value}", F.explode(numbers))
         key = _cell_key("_grid", (f"_cell_{axis.value}" for axis in axes))
         cells = filed.selectExpr(*ranges.columns, "_grid", f"{key} AS _cell")
         staged = stage(cells, grids=F.collect_set("_grid"))
@@ -86,7 +87,7 @@ class RangeIndex:
             for grid in sorted(self.cells.figures["grids"]) or [0]
         )
         probes = points.selectExpr("*", f"explode(array({', '.join(keys)})) AS _cell")
-        holds = (f"{axis.value} >= {axis.low} AND {axis.value} <= {axis.high}" for axis in self.axes)
+        holds = (f"{axis.value} BETWEEN {axis.low} AND {axis.high}" for axis in self.axes)
         return lookup(probes, self.cells, ["_cell"]).where(" AND ".join(holds)).drop("_cell")
 
 

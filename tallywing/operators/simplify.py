@@ -22,7 +22,7 @@ _FEWEST_CORNERS = 3
 
 
 def simplify_layer(areas: DataFrame, tolerance: float) -> DataFrame:
-    """Each ``area_id`` with thinned ``rings``, none farther than the tolerance from its original."""
+    """Each ``area_id`` with thinned ``rings``, all within the tolerance of their originals."""
 
     def pin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +51,7 @@ def _junctions(areas: DataFrame) -> DataFrame:
 
 
 def _with_anchors(rings: DataFrame, anchors: Staged) -> DataFrame:
-    """Add each ring's ``anchors`` as vertex numbers, and the ``anchor_count`` of distinct places."""
+    """Add each ring's ``anchors`` as vertex numbers, and their distinct ``anchor_count``."""
     vertices = rings.select(*_RING, F.posexplode("ring")).select(*_RING, "pos", "col.*")
     found = lookup(vertices, anchors, ["x", "y"], "left_semi").groupBy(*_RING).agg(
         F.sort_array(F.collect_list("pos")).alias("anchors"),
@@ -80,7 +80,7 @@ def _fill_up(points: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 def _thin_rings(rings: list[tuple[np.ndarray, np.ndarray]], tolerance: float) -> list[np.ndarray]:
     """Lay the rings end to end, each from an anchor back to it, and split all stretches at once."""
-    walks = [np.arange(anchors[0], anchors[0] + len(ring) + 1) % len(ring) for ring, anchors in rings]
+    walks = [(anchors[0] + np.arange(len(ring) + 1)) % len(ring) for ring, anchors in rings]
     points = np.concatenate([ring[walk] for (ring, _), walk in zip(rings, walks)])
     keep = np.concatenate([np.isin(walk, anchors) for (_, anchors), walk in zip(rings, walks)])
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run each step in a thread of its own, keeping the caller's job group, tags and staging scope."""
+    """Run each step in its own thread, with the caller's job group, tags and staging scope."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
         inheriting = (inheritable_thread_target(spark)(step) for step in steps)
         futures = [pool.submit(copy_context().run, step) for step in inheriting]

@@ -86,7 +86,7 @@ def sampled_share(observations: DataFrame, species: str, one_in: int, seed: int)
 def approx_species_richness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate distinct species and sightings per ZIP code, saving the mergeable yearly sketches."""
+    """Estimate distinct species and sightings per ZIP code, and save the yearly sketches."""
     sketches = yearly_sketches(read_observations(spark, data_dir))
     saved = write_table(sketches, output_folder(spark, output, "richness-sketches")).frame
     own_and_all_years = F.explode(F.array("observation_year", F.lit(None)))

@@ -49,7 +49,7 @@ def usable_requests(requests: DataFrame, job: str) -> DataFrame:
 
 
 def refusals(requests: DataFrame) -> DataFrame:
-    """The requests that cannot run, each with the first ``reason`` and the ``argument`` at fault."""
+    """The requests that cannot run, with the first ``reason`` and the ``argument`` at fault."""
 
     def fault(reason: str, argument: str) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(argument).alias("argument"))
@@ -91,17 +91,19 @@ def answer_share_requests(observations: DataFrame, requests: DataFrame) -> DataF
     """Each requested species' share in every ZIP code, zeros included.
 
     The answer has a row for every request and code by definition. Each code is reduced to one row
-    with a map of its species, and that row is sent to each small bundle of requests, so the work
-    equals the size of the answer and spreads over as many tasks as there are bundles.
+    with a map of the requested species, and that row is sent to each small bundle of requests, so
+    the work equals the size of the answer and spreads over as many tasks as there are bundles.
     """
-    wanted = usable_requests(requests, "zipcode-ratio")
-    bundles = max(1, math.ceil(wanted.count() / _REQUESTS_PER_BUNDLE))
-    bundled = stage(wanted.withColumn("bundle", F.pmod(F.hash("request_id"), bundles)))
-    named = F.when(F.col("common_name").isNotNull(), F.struct("common_name", "birds"))
+    wanted = stage(usable_requests(requests, "zipcode-ratio"))
+    bundles = max(1, math.ceil(wanted.row_count / _REQUESTS_PER_BUNDLE))
+    bundled = wanted.with_numbers({"bundle": F.pmod(F.hash("request_id"), bundles)})
+    names = wanted.frame.selectExpr("species_name", "true AS requested").distinct()
+    sums = birds_by_zip_and_name(observations).withColumnRenamed("common_name", "species_name")
+    entry = F.when(F.col("requested"), F.struct("species_name", "birds"))
     codes = (
-        birds_by_zip_and_name(observations)
+        lookup(sums, wanted.repeated(names, wanted.row_count), ["species_name"], "left")
         .groupBy("zipcode")
-        .agg(F.sum("birds").alias("total"), F.map_from_entries(F.collect_list(named)).alias("of"))
+        .agg(F.sum("birds").alias("total"), F.map_from_entries(F.collect_list(entry)).alias("of"))
         .withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
     )
     own = F.coalesce(F.try_element_at("of", "species_name"), F.lit(0))

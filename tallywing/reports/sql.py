@@ -113,3 +113,26 @@ FROM (SELECT *, (SELECT count(*) FROM observations WHERE {IN_DATES}) AS rows_in_
              (SELECT count(*) FROM observations WHERE {IN_BOX}) AS rows_in_box
       FROM {RANGE_REQUESTS} ANTI JOIN ({BATCH_RANGE_REPORTS}) USING (request_id))
 """
+
+REFUSED_REQUESTS = f"""
+WITH checks AS (
+    SELECT request_id, job_name, unnest([
+        {{place: 0, argument: 'job_name', needed: true, given: true,
+          usable: job_name IN ('range-report', 'time-analysis', 'zipcode-ratio')}},
+        (1, 'species_name', job_name = 'zipcode-ratio', species_name IS NOT NULL, true),
+        (2, 'start_date', job_name <> 'zipcode-ratio', start_date IS NOT NULL,
+         {us_day("start_date")} IS NOT NULL),
+        (3, 'end_date', job_name <> 'zipcode-ratio', end_date IS NOT NULL,
+         {us_day("end_date")} IS NOT NULL),
+        (4, 'x_min', job_name = 'range-report', x_min IS NOT NULL, isfinite(x_min)),
+        (5, 'y_min', job_name = 'range-report', y_min IS NOT NULL, isfinite(y_min)),
+        (6, 'x_max', job_name = 'range-report', x_max IS NOT NULL, isfinite(x_max)),
+        (7, 'y_max', job_name = 'range-report', y_max IS NOT NULL, isfinite(y_max))
+    ], recursive := true) FROM report_requests
+)
+SELECT request_id, job_name,
+       CASE WHEN place = 0 THEN 'unknown job' WHEN given THEN 'malformed argument'
+            ELSE 'missing argument' END AS reason, argument
+FROM checks WHERE needed AND (given AND usable) IS NOT TRUE
+QUALIFY place = min(place) OVER (PARTITION BY request_id)
+"""

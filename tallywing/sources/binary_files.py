@@ -3,18 +3,29 @@
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallywing.sources.folders import SharedPath
 
-Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, bytes]]]
 
+class BinaryFile(NamedTuple):
+    """A file's name within its folder, its content, and the number of records that it adds."""
 
-def write_binary_files(frame: DataFrame, encode: Encoder, folder: str) -> None:
-    """Write the ``(relative name, content)`` pairs that ``encode`` makes of each partition.
+    name: str
+    content: bytes
+    records: int = 1
+
+
+Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[BinaryFile]]
+
+
+def write_binary_files(frame: DataFrame, encode: Encoder, folder: str) -> int:
+    """Write the files that ``encode`` makes of each partition, and return their records' number.
 
     The files are made inside an ordinary overwriting Spark write, whose own output is a JSON list
     of them. So earlier output is replaced and ``_SUCCESS`` marks a complete folder, as with any
@@ -24,7 +35,7 @@ def write_binary_files(frame: DataFrame, encode: Encoder, folder: str) -> None:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for name, content in encode(batches):
+        for name, content, records in encode(batches):
             target = f"{root}/{name}"
             parent = posixpath.dirname(target)
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
@@ -32,7 +43,9 @@ def write_binary_files(frame: DataFrame, encode: Encoder, folder: str) -> None:
             with file_system.open_output_stream(unfinished) as stream:
                 stream.write(content)
             file_system.move(unfinished, target)
-            yield pa.record_batch({"file": [name], "bytes": [len(content)]})
+            yield pa.record_batch({"file": [name], "bytes": [len(content)], "records": [records]})
 
-    listing = frame.mapInArrow(write_partition, "file string, bytes bigint")
-    listing.write.mode("overwrite").json(folder)
+    listing = frame.mapInArrow(write_partition, "file string, bytes bigint, records bigint")
+    written = Observation()
+    listing.observe(written, F.sum("records").alias("records")).write.json(folder, "overwrite")
+    return written.get["records"] or 0

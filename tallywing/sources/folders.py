@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from tallywing.parameters import ArgumentError
@@ -24,7 +24,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -46,16 +46,15 @@ class SharedPath:
         """The sorted entries of the folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Fetching the entries one by one from the JVM would take minutes for a large folder.
+        statuses = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def last_match(self) -> str | None:
-        """The last of the paths that match this one as a pattern."""
-        matches = self._fs.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def first_data_file(self) -> str | None:
-        """A visible file with some content, at or below a path that matches this one as a pattern."""
+        """A visible file that is not empty, at or below a path that this pattern matches."""
         return _first_data_file(self._fs, self._fs.globStatus(self._path) or [])
 
     def byte_count(self) -> int:
@@ -78,6 +77,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
 
 def _first_data_file(file_system: JavaObject, statuses: Iterable[JavaObject]) -> str | None:
     for status in statuses:
@@ -108,7 +110,7 @@ class OwnFolder(SharedPath):
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> OwnFolder:
-        """A new folder in the working folder, which goes when the application ends at the latest."""
+        """A new folder in the working folder, removed when the application ends at the latest."""
         folder = cls(spark, f"{working_folder(spark)}/scratch-{uuid.uuid4().hex}")
         folder._fs.deleteOnExit(folder._path)
         return folder

@@ -8,6 +8,7 @@ version in force, and its rerun writes the same number again. One job at a time
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ from tallywing.sources.folders import OwnFolder, SharedPath
 from tallywing.sources.tables import Written, write_table
 
 _PREFIX = "version-"
+_VERSION = re.compile(_PREFIX + "[0-9]{10}")
 _CONTENTS = "_contents.json"
 _MARKER = "_COMMITTED"
 # So many superseded snapshots stay, for the readers that are still on them.
@@ -34,8 +36,9 @@ class VersionedFolder:
 
     def latest(self) -> int:
         """The number of the newest committed version, or -1 if there is none."""
-        markers = SharedPath(self.spark, f"{self.root}/{_PREFIX}*/{_MARKER}").last_match()
-        return int(markers.split("/")[-2].removeprefix(_PREFIX)) if markers else -1
+        names = SharedPath(self.spark, self.root).names()
+        begun = (int(name[len(_PREFIX) :]) for name in reversed(names) if _VERSION.fullmatch(name))
+        return next((version for version in begun if self._path(version, _MARKER).exists()), -1)
 
     def contents(self, version: int | None = None) -> dict[str, list[str]]:
         """The folders and files of each table, relative to the root; none before version 0."""

@@ -37,7 +37,7 @@ class CorrectedTotals:
     """The current sightings, and saved sums per key over them, under a flow of changes.
 
     The current sightings are the store, which is never rewritten, overlaid by a saved log of the
-    applied changes. Applying changes subtracts the rows that they replace from the sums and adds the
+    applied changes. Applying changes takes the rows that they replace off the sums and adds the
     rows that they bring. The log also remembers withdrawals, so a change that is repeated, or older
     than one already applied, has no effect. Log and sums take effect together, as one version.
 

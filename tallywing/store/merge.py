@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage, staging_scope
 from tallywing.results import JobResult, timed
@@ -30,7 +31,7 @@ from tallywing.store.changes import is_upsert, winning_changes
 
 @timed
 def merge_changes(
-    original: DataFrame, changes: DataFrame, index: PolygonIndex, folder: str
+    original: DataFrame, changes: DataFrame, areas: DataFrame, folder: str
 ) -> JobResult:
     """Replace all rows of each changed sighting by its winning change, located anew.
 
@@ -41,7 +42,11 @@ def merge_changes(
     exists = versions.latest() >= 0
     stored = versions.read(SIGHTINGS, STORE_SCHEMA) if exists else original
     with staging_scope(), versions.revise() as revision:
-        winners = stage(winning_changes(changes), upserts=F.count_if(is_upsert()))
+        winners, index = side_by_side(
+            versions.spark,
+            lambda: stage(winning_changes(changes), upserts=F.count_if(is_upsert())),
+            lambda: PolygonIndex.build(areas),
+        )
         file_name = F.col("_metadata.file_name") if exists else F.lit(None).cast("string")
         replaced, deleted, hit_names = _hits(stored.withColumn("file_name", file_name), winners)
         files = set(versions.files(SIGHTINGS))
@@ -86,6 +91,6 @@ def merge_observation_changes(
     return merge_changes(
         read_observations(spark, data_dir),
         read_table(spark, data_dir, "observation_changes"),
-        PolygonIndex.build(read_current_layer(spark, data_dir)),
+        read_current_layer(spark, data_dir),
         output_folder(spark, output, "merged-store"),
     ).rows

@@ -1,7 +1,7 @@
 """Arriving Parquet files as a stream, and the restartable sinks that the streaming jobs share.
 
 Volunteers report sightings years late and every one has to count, so no job here uses a watermark.
-Where Spark keeps state, it does so in RocksDB, off the heap, unless the session names another store.
+Where Spark keeps state, it does so off the heap in RocksDB, unless the session names another store.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,7 +31,7 @@ _STATE_SETTINGS = {
 class Feed:
     """Files of one kind of table that arrive at a path.
 
-    A job takes what has arrived, batch by batch, and returns; run again with the same output folder,
+    A job takes what has arrived, batch by batch, and returns; run again into the same folder,
     it takes only what is new. With an ``interval`` such as ``"1 minute"`` it keeps running instead.
     """
 
@@ -100,7 +100,7 @@ class Feed:
     def _version_per_batch(
         self, rows: DataFrame, step: Callable[[DataFrame, Revision], None], folder: str
     ) -> VersionedFolder:
-        """Each batch writes the version of its own number, so one that comes again is recognised."""
+        """Each batch writes the version of its own number, so one that comes again is skipped."""
         versions = VersionedFolder(self.spark, folder)
 
         def once(batch: DataFrame, batch_id: int) -> None:

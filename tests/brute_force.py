@@ -1,14 +1,20 @@
 """Slow, plain Python versions of the rules that SQL cannot state conveniently."""
 
 import csv
+import io
 import math
 import re
+import struct
+import zipfile
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
+import numpy as np
+
 from tallywing.sources.exports import HEADER_LINE
 
 ASCII_SPACE = " \t\n\v\f\r"
@@ -46,6 +52,30 @@ def export_records(lines):
             yield number(f[0]), number(f[1]), f[2], f[4], f[5], f[6], f[7], iso_day(f[9])
 
 
+def prepared_store(lines, areas):
+    locate = locator(areas)
+    return [(*record, code) for record in export_records(lines) for code in locate(*record[:2])]
+
+
+def published_areas(archives):
+    """The (code, shape) records of zipped shapefiles, read front to back without the index."""
+    for archive in archives:
+        with zipfile.ZipFile(io.BytesIO(archive["archive_bytes"])) as packed:
+            members = {name[-3:].lower(): packed.read(name) for name in packed.namelist()}
+        shp, dbf, position = members["shp"], members["dbf"], 108
+        count, first_record, record_bytes = struct.unpack_from("<IHH", dbf, 4)
+        code_at = first_record + 1 + sum(dbf[48 : dbf.index(b"ZCTA5CE10") : 32])
+        for start in range(code_at, code_at + count * record_bytes, record_bytes):
+            shape = None
+            if shp[position]:
+                parts, points = struct.unpack_from("<ii", shp, position + 36)
+                numbers = struct.unpack_from(f"<{parts}i{2 * points}d", shp, position + 44)
+                vertices = list(zip(numbers[parts::2], numbers[parts + 1 :: 2]))
+                shape = [vertices[a:b] for a, b in pairwise([*numbers[:parts], points])]
+            yield dbf[start : start + 5].decode(), shape
+            position += 8 + 2 * int.from_bytes(shp[position - 4 : position], "big")
+
+
 def is_valid(row):
     return None not in (row["x"], row["y"]) and abs(row["x"]) <= 180 and abs(row["y"]) <= 90
 
@@ -60,6 +90,19 @@ def ratios(rows, species="Mallard", key=lambda zipcode: zipcode):
     return {code: own[code] / total if total > 0 else 0.0 for code, total in totals.items()}
 
 
+def birds(rows):
+    return sum(bird_count(row["observation_count"]) or 0 for row in rows)
+
+
+def grouped(rows, *columns):
+    """The rows by their values in some columns, leaving out those with a null there."""
+    groups = defaultdict(list)
+    for row in rows:
+        if None not in (key := tuple(row[column] for column in columns)):
+            groups[key if len(key) > 1 else key[0]].append(row)
+    return groups
+
+
 def edges(shape):
     return [edge for ring in shape for edge in pairwise(ring)]
 
@@ -89,6 +132,7 @@ def locator(areas):
             xs, ys = zip(*(point for ring in shape for point in ring))
             boxed.append((min(xs), max(xs), min(ys), max(ys), code, shape))
 
+    @cache
     def locate(x, y):
         if x is None or y is None:
             return []
@@ -99,7 +143,12 @@ def locator(areas):
 
 
 def clockwise_area(ring):
-    return math.fsum((x2 - x1) * (y1 + y2 - 2 * ring[0][1]) for (x1, y1), (x2, y2) in pairwise(ring)) / 2
+    base = ring[0][1]
+    return math.fsum((x2 - x1) * (y1 + y2 - 2 * base) for (x1, y1), (x2, y2) in pairwise(ring)) / 2
+
+
+def length(shape):
+    return math.fsum(math.dist(*edge) for edge in edges(shape))
 
 
 def segment_distance(point, start, end):
@@ -108,6 +157,15 @@ def segment_distance(point, start, end):
     return abs(p - a - along * (b - a))
 
 
+def douglas_peucker(path, tolerance):
+    """How many inner vertices of a path the classic simplification keeps."""
+    distances = [segment_distance(point, path[0], path[-1]) for point in path]
+    if max(distances) <= tolerance:
+        return 0
+    split = distances.index(max(distances))
+    return 1 + sum(douglas_peucker(part, tolerance) for part in (path[: split + 1], path[split:]))
+
+
 def neighbours(shapes):
     owners, touching = defaultdict(set), defaultdict(set)
     for code, shape in shapes.items():
@@ -132,9 +190,11 @@ def components(nodes, neighbours_of):
 
 
 def density_clusters(weights, radius, min_weight):
+    points = list(weights)
+    xs, ys = np.array(points).T
     near = {
-        p: [q for q in weights if (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2 <= radius**2]
-        for p in weights
+        (x, y): [points[n] for n in np.flatnonzero((xs - x) ** 2 + (ys - y) ** 2 <= radius**2)]
+        for x, y in points
     }
     core = [p for p in weights if sum(weights[q] for q in near[p]) >= min_weight]
     names = components(core, near)

@@ -1,13 +1,17 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallywing.plans.joins import BROADCAST_SETTING
 from tallywing.session import build_session
-from tests.odd_tables import write_odd_tables
+from tallywing.sources.folders import SharedPath
+from tests.brute_force import grouped
+from tests.odd_tables import REVISED_ARCHIVES, write_odd_tables, zipped_shapefile
+from tests.support import table_rows
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +50,49 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def sightings(data_dir):
+    """The stored sightings of the data folder, as dictionaries."""
+    return table_rows(data_dir, "observations")
+
+
+@pytest.fixture(scope="session")
+def layer_folder(tmp_path_factory):
+    """The revised boundaries of the odd tables, as zip files."""
+    folder = tmp_path_factory.mktemp("layer")
+    for name, areas in REVISED_ARCHIVES.items():
+        (folder / name).write_bytes(zipped_shapefile(areas))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def export_folder(odd_dir, tmp_path_factory):
+    """The exports of the odd tables, as CSV files."""
+    folder = tmp_path_factory.mktemp("exports")
+    for name, lines in grouped(table_rows(odd_dir, "export_lines"), "file_name").items():
+        (folder / name).write_bytes("".join(line["line_text"] + "\n" for line in lines).encode())
+    return str(folder)
+
+
+@pytest.fixture
+def stopped_before_commit(monkeypatch):
+    """A block whose job is stopped when it has written a version but not yet put it in force."""
+    write_text = SharedPath.write_text
+
+    def stop_at_marker(path, text):
+        if str(path).endswith("_COMMITTED"):
+            raise InterruptedError("stopped on purpose")
+        write_text(path, text)
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(SharedPath, "write_text", stop_at_marker)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

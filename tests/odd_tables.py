@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All content, damaged lines too, is made up for tests."""
+"""A small data folder of awkward rows. All content, damaged lines too, is made up for tests."""
 
 import io
 import math
@@ -56,18 +56,19 @@ BIRDS = [
 ]
 ODD_NAMES = [
     *(None, "", "  ", "mallard", "Mallard ", "Dusky  Reedwren", "Pale\tReedwren", "wren wren"),
-    *("Pale Reedwren", "Café Wren", "Café Wren", "\U0001f426", "￮", "Long " * 70),
+    *("Pale\xa0Reedwren", "Café Wren", "Cafe\u0301 Wren", "\U0001f426", "\uffee", "Long " * 70),
 ]
 ODD_COUNTS = [
     *(None, "", "X", "x", "X ", " 6 ", "\t7\n", "+4", "-3", "-3.9", "2.7", ".5", "7.", ".", "007"),
-    *("1e3", "1,000", "many", "2147483647", "2147483648", "-2147483648", "٣", "6 ", "0"),
+    *("1e3", "1,000", "many", "2147483647", "2147483648", "-2147483648", "٣", "6\xa0", "0"),
 ]
 ODD_POINTS = [
     *((None, 34.0), (-120.0, None), (math.nan, 34.0), (-120.0, math.nan), (math.inf, -math.inf)),
     *((34.0, -120.0), (120.0, 34.0), (0.0, 0.0), (1e300, 0.0), (-180.0, 85.0), (180.0, -85.0)),
     *((179.99, 10.0), (-179.99, 10.0), (15.0, 90.0), (-100.0, 89.5), (-1e-20, -1e-20)),
     *((-119.0, 34.0), (-119.0, 33.0), (-117.0, 35.0), (-118.5, 34.0), (-120.0, 34.0)),
-    *((-120.0, 34.5), (-120.5, 34.5), (-118.0, 35.0), (-122.6, 37.3), (-122.1, 37.9), (-118.0, 36.0)),
+    *((-120.0, 34.5), (-120.5, 34.5), (-118.0, 35.0), (-122.6, 37.3), (-122.1, 37.9)),
+    (-118.0, 36.0),
 ]
 ODD_DAYS = [
     *(None, date(1975, 1, 1), date(2016, 2, 29), date(2015, 2, 20), date(2015, 2, 21)),
@@ -126,9 +127,10 @@ def delivered_sightings(rng, count=500):
     rows = []
     for row in sightings(rng, count):
         day = row["observation_date"] or date(2015, 3, 1)
-        edited = datetime(day.year, day.month, day.day, 23) + timedelta(rng.choice([0, 30, 31, 900]))
+        delay = timedelta(rng.choice([0, 30, 31, 900]))
+        edited = datetime(day.year, day.month, day.day, 23) + delay
         text = rng.choice(ODD_DAY_TEXTS) if rng.random() < 0.15 else day.isoformat()
-        extra = {"locality": "Park", "observer_id": 1, "checklist_id": 2, "species_comments": "calm"}
+        extra = {"locality": "Park", "observer_id": 1, "checklist_id": 2, "species_comments": "shy"}
         timing = {"observation_date": text, "last_edited_date": rng.choice([edited] * 5 + [None])}
         rows.append(row | extra | timing)
     return rows
@@ -153,7 +155,7 @@ def export_lines(rng):
     def line(row):
         columns = [field.lower().replace(" ", "_") for field in HEADER_LINE.split(",")]
         texts = ("" if row[column] is None else str(row[column]) for column in columns)
-        return ",".join(f'"{text}"' if "," in text else text for text in texts)
+        return ",".join(f'"{text}"' if "," in text else text.rstrip("\n") for text in texts)
 
     lines = [line(row) for row in delivered_sightings(rng, 400)]
     clean = "-120,33.5,clean,2015-03-04 10:00:00,species,Mallard,Anas,+2,Park,2015-03-04,1,2,"

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 
 from tallywing.functions.geometry import RINGS_TYPE
 from tallywing.sources.tables import SCHEMAS, small_table, table_path
+from tests import brute_force
 
 
 def table_rows(data_dir, table):
@@ -39,6 +41,16 @@ def shapes_of(data_dir):
     return {row["zcta5ce10"]: as_shape(row["rings"]) for row in table_rows(data_dir, "zip_areas")}
 
 
+def revised_areas_of(data_dir):
+    return list(brute_force.published_areas(table_rows(data_dir, "zip_archives")))
+
+
+def features_in(folder):
+    """The GeoJSON features that were written to a folder, one per line."""
+    files = data_files(folder, ".txt")
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
 def records(result):
     """The rows of a DataFrame as dictionaries."""
     return result.toArrow().to_pylist()

@@ -1,4 +1,4 @@
-"""Every query whose result is stated in SQL is compared with it, on sample and on awkward tables."""
+"""Every query whose result is stated in SQL is compared with it, on sample and on odd tables."""
 
 from importlib import import_module
 

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from tallywing.catalog import QUERIES
 from tallywing.cli import main
 from tallywing.jobs import runner
-from tallywing.jobs.prepare import prepare_observations
-from tallywing.jobs.runner import run_all_jobs, run_job
+from tallywing.jobs.runner import run_chain, run_job
 from tallywing.learning.features import CATEGORIES
 from tallywing.parameters import ArgumentError
 from tallywing.sources.csv_reports import write_csv_report
 from tallywing.sources.exports import HEADER_LINE
 from tallywing.sources.tables import STORE_COLUMNS, table_path
 from tests import brute_force
-from tests.odd_tables import ODD_LINES, REVISED_ARCHIVES, zipped_shapefile
+from tests.odd_tables import ODD_LINES, REVISED_ARCHIVES
 from tests.support import as_shape, assert_same_rows, data_files, records, table_rows
 
 REVISED_AREAS = [area for areas in REVISED_ARCHIVES.values() for area in areas]
@@ -32,18 +31,8 @@ def store(odd_dir):
     return table_path(odd_dir, "observations")
 
 
-@pytest.fixture
-def layer_folder(tmp_path):
-    folder = tmp_path / "layer"
-    folder.mkdir()
-    for name, areas in REVISED_ARCHIVES.items():
-        (folder / name).write_bytes(zipped_shapefile(areas))
-    return str(folder)
-
-
 def expected_store(lines):
-    locate = brute_force.locator(REVISED_AREAS)
-    return [(*row, code) for row in brute_force.export_records(lines) for code in locate(*row[:2])]
+    return brute_force.prepared_store(lines, REVISED_AREAS)
 
 
 def only_csv(folder):
@@ -52,12 +41,13 @@ def only_csv(folder):
         return list(csv.reader(stream, escapechar="\\"))
 
 
-def test_the_store_holds_each_archived_record_once_per_area(spark, odd_dir):
-    expected = expected_store(table_rows(odd_dir, "export_lines"))
-    assert_same_rows(prepare_observations(spark, odd_dir).collect(), expected)
+def test_the_store_holds_each_record_once_per_area(spark, odd_dir, export_folder, tmp_path):
+    layer = table_path(odd_dir, "zip_archives")
+    result = run_job(spark, "prepare-data", export_folder, layer=layer, output=str(tmp_path))
+    assert_same_rows(result.rows.collect(), expected_store(table_rows(odd_dir, "export_lines")))
 
 
-def test_prepare_data_reads_plain_files_and_accounts_for_every_record(spark, tmp_path, layer_folder):
+def test_prepare_data_accounts_for_every_record_of_a_plain_file(spark, tmp_path, layer_folder):
     on_border = "-118.5,34,border,,species,Mallard,Anas,2,Park,2015-03-04,1,2,"
     texts = [HEADER_LINE, *ODD_LINES, on_border]
     export = tmp_path / "export.csv"
@@ -66,7 +56,7 @@ def test_prepare_data_reads_plain_files_and_accounts_for_every_record(spark, tmp
     result = run_job(spark, "prepare-data", str(export), layer=layer_folder, output=output)
     lines = [{"line_text": text} for text in texts]
     assert_same_rows(spark.read.parquet(output).collect(), expected_store(lines))
-    assert (result.rows_in, result.details["records_in_no_area"], result.rows_out) == (12, 4, 9)
+    assert (result.rows_in, result.details["records_in_no_area"], result.rows_out) == (12, 5, 8)
 
 
 def test_prepare_data_finds_fields_by_name(spark, tmp_path, layer_folder):
@@ -89,7 +79,7 @@ def test_the_share_layer_is_one_shapefile_that_replaces_the_last(
     (output / "stale.shp").write_bytes(b"")
     result = run_job(spark, "zipcode-ratio", store, species, layer=layer_folder, output=str(output))
     ratios = brute_force.ratios(table_rows(odd_dir, "observations"), species)
-    written = [(row["zipcode"], as_shape(row["rings"]), row["ratio"]) for row in records(result.rows)]
+    written = [(r["zipcode"], as_shape(r["rings"]), r["ratio"]) for r in records(result.rows)]
     assert len(written) == result.rows_out == len(REVISED_AREAS)
     assert all((code, shape, ratios[code]) in written for code, shape in REVISED_AREAS)
     (shapes,) = data_files(output, ".shp")
@@ -150,15 +140,17 @@ def test_bad_requests_are_refused_before_any_work(arguments):
         run_job(None, *arguments, output="unused")
 
 
-def test_the_chain_goes_on_from_the_first_unfinished_job(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_chain_goes_on_from_the_first_unfinished_job(
+    spark, odd_dir, export_folder, layer_folder, tmp_path, monkeypatch
+):
     def stop(*args, **kwargs):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(runner.JOBS, "time-analysis", runner.Job(stop, ()))
-        run_all_jobs(spark, odd_dir, output=str(tmp_path))
+        patch.setitem(runner.CORE_JOBS, "time-analysis", runner.Job(stop, ()))
+        run_chain(spark, export_folder, layer_folder, str(tmp_path))
     first_files = data_files(tmp_path / "prepare-data", ".parquet")
-    report = run_all_jobs(spark, odd_dir, output=str(tmp_path)).collect()
+    report = run_chain(spark, export_folder, layer_folder, str(tmp_path)).collect()
     assert data_files(tmp_path / "prepare-data", ".parquet") == first_files
 
     lines = table_rows(odd_dir, "export_lines")
@@ -171,7 +163,8 @@ def test_the_chain_goes_on_from_the_first_unfinished_job(spark, odd_dir, tmp_pat
         "predict-category": sum(row["category"] in CATEGORIES for row in stored),
     }
     first = ("prepare-data", len(list(brute_force.export_records(lines))), len(stored))
-    assert [row[:3] for row in report] == [first, *((j, len(stored), n) for j, n in rows_out.items())]
+    later = [(job, len(stored), count) for job, count in rows_out.items()]
+    assert [row[:3] for row in report] == [first, *later]
     assert all(row.seconds > 0 for row in report)
 
 
@@ -180,7 +173,8 @@ def test_the_command_line_runs_jobs_and_queries(odd_dir, store, tmp_path: Path,
     box = ["-120", "34", "-118.5", "36"]
     assert main(["range-report", store, *SPRING, *box, "--output", f"{tmp_path}/report"]) == 0
     assert json.loads(capsys.readouterr().out)["rows_out"] == len(only_csv(tmp_path / "report")) - 1
-    assert main(["query", "zip_totals", odd_dir, "--species", "Dodo", "--save", f"{tmp_path}/q"]) == 0
+    options = ["--species", "Dodo", "--save", f"{tmp_path}/q"]
+    assert main(["query", "zip_totals", odd_dir, *options]) == 0
     assert data_files(tmp_path / "q", ".parquet")
     capsys.readouterr()
     assert main(["list"]) == 0

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from tallywing.operators import trapezoids
 from tallywing.operators.components import connected_components
 from tallywing.operators.density_clusters import density_clusters
 from tallywing.operators.dissolve import dissolve
@@ -15,10 +16,11 @@ from tallywing.operators.heavy_hitters import heavy_hitters
 from tallywing.operators.hulls import convex_hulls
 from tallywing.operators.matrix_products import cooccurrence_counts, cosine_neighbours
 from tallywing.operators.nearest import nearest_candidates
-from tallywing.operators.ordering import with_z_order
 from tallywing.operators.overlay import overlap_sizes
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.operators.spreading import spread_means
+from tallywing.plans.staging import stage
+from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import small_table
 from tests import brute_force
 from tests.odd_tables import ODD_POINTS, SHAPES, square
@@ -45,26 +47,65 @@ def star(rng, x, y, corners):
 
 def skyline(rng):
     """A clockwise ring of level and upright edges, some in line with each other."""
-    top, bottom = (
-        [(x / 2, y) for n in range(-8, 8) for y in [side * rng.randint(1, 4) / 2] for x in (n, n + 1)]
-        for side in (1, -1)
-    )
+
+    def steps(side):
+        heights = {n: side * rng.randint(1, 4) / 2 for n in range(-8, 8)}
+        return [(x / 2, y) for n, y in heights.items() for x in (n, n + 1)]
+
+    top, bottom = steps(1), steps(-1)
     return top + bottom[::-1] + top[:1]
 
 
-@pytest.mark.parametrize("scale", [None, 0.125, 1.0, 8.0])
-def test_points_are_located_exactly_at_any_cell_size(spark, scale):
+def awkward_areas_and_points(scale):
     rng = random.Random(1)
     shapes = {f"s{n}": [star(rng, n % 3 - 1, n % 2, 5 + 9 * n)] for n in range(6)}
-    shapes |= SHAPES | {"steps": [skyline(rng)], "none": None}
-    points = [(x / 4, y / 4) for x, y in product(range(-18, 19), repeat=2)] + ODD_POINTS
+    shapes |= SHAPES | {"steps": [skyline(rng)]}
+    points = [(x / 4, y / 4) for x, y in product(range(-18, 19), repeat=2)]
     points += [(rng.uniform(-4, 4), rng.uniform(-4, 4)) for _ in range(500)]
-    index = PolygonIndex.build(layer(spark, shapes), scale)
-    located = index.locate(table(spark, points, "x double, y double")).collect()
+
+    def scaled(path):
+        return [(x * scale, y * scale) for x, y in path]
+
+    shapes = {code: list(map(scaled, shape)) for code, shape in shapes.items()}
+    return shapes | {"none": None}, scaled(points) + ODD_POINTS
+
+
+def numbered_points(spark, points):
+    rows = [(number, *point) for number, point in enumerate(points)]
+    return table(spark, rows, "number int, x double, y double")
+
+
+@pytest.mark.parametrize("scale", [2.0**-20, 0.125, 1.0, 8.0])
+def test_points_are_located_exactly_at_any_size_of_area(spark, scale):
+    shapes, points = awkward_areas_and_points(scale)
+    located = PolygonIndex.build(layer(spark, shapes)).join(numbered_points(spark, points), "left")
+    locate = brute_force.locator(shapes.items())
+    expected = [(n, code) for n, point in enumerate(points) for code in locate(*point) or [None]]
+    assert_same_rows(located.select("number", "zipcode").collect(), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_point_gets_its_one_preferred_area(spark, monkeypatch):
+    monkeypatch.setattr(trapezoids, "_CROSSINGS_PER_STEP", 40)
+    shapes, points = awkward_areas_and_points(1.0)
+    index = PolygonIndex.build(layer(spark, shapes).union(layer(spark, shapes)))
+    best = index.best_area(numbered_points(spark, points), preference=F.col("zipcode") != "s3")
     locate = brute_force.locator(shapes.items())
-    assert len(located) == len(points)
-    for x, y, codes in located:
-        assert sorted(codes) == locate(x, y), (x, y)
+    choices = (min(locate(*point), key=lambda code: code != "s3", default=None) for point in points)
+    assert_same_rows(best.select("number", "zipcode").collect(), enumerate(choices))
+
+
+def test_no_point_slips_between_neighbours_on_a_slanted_border(spark):
+    low, high = (0.1, 0.2), (1.3, 2.9)
+    shapes = {"west": [[low, (-1, 1.1), high, low]], "east": [[low, high, (3, 0.7), low]]}
+    border = [(0.1 + 1.2 * n / 999, 0.2 + 2.7 * n / 999) for n in range(1, 999)]
+    index = PolygonIndex.build(layer(spark, shapes))
+    assert index.join(numbered_points(spark, border), "left_anti").count() == 0
+
+
+def test_the_index_stays_within_the_size_that_it_claims(spark, sample_dir):
+    pieces = PolygonIndex.build(read_current_layer(spark, sample_dir)).pieces
+    assert stage(pieces.frame).byte_count <= pieces.byte_count
 
 
 def test_an_empty_layer_contains_nothing(spark):
@@ -72,18 +113,14 @@ def test_an_empty_layer_contains_nothing(spark):
     assert index.join(table(spark, [(0.0, 0.0)], "x double, y double")).count() == 0
 
 
-def test_nearest_candidates_are_few_and_hold_the_nearest(spark):
+@pytest.mark.parametrize("block_rows", [40, 10_000])
+def test_nearest_candidates_are_few_and_hold_the_nearest(spark, block_rows):
     rng = random.Random(2)
     spreads = [1e-6, 0.1, 10]
     items = {(rng.gauss(0, s), rng.gauss(0, s)) for s in spreads for _ in range(1500)}
     queries = [(rng.gauss(0, s), rng.gauss(0, s)) for s in [*spreads, 100] for _ in range(50)]
-    candidates = nearest_candidates(
-        table(spark, queries, "x double, y double"),
-        key=["x", "y"],
-        position=["x", "y"],
-        items=with_z_order(table(spark, items, "x double, y double")),
-        corners=[["x", "y"]],
-    )
+    seekers, targets = (stage(table(spark, own, "x double, y double")) for own in (queries, items))
+    candidates = nearest_candidates(seekers, "xy", targets, ["xy"], block_rows=block_rows)
     found = defaultdict(list)
     for row in records(candidates):
         found[row["x"], row["y"]].append((row["item"]["x"], row["item"]["y"]))
@@ -92,12 +129,38 @@ def test_nearest_candidates_are_few_and_hold_the_nearest(spark):
     assert sum(map(len, found.values())) < len(queries) * len(items) / 10
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_nearest_segments_are_found_within_huge_tiny_and_missing_groups(spark):
+    rng = random.Random(10)
+    names = ["huge"] * 9000 + [f"tiny {number}" for number in range(40)]
+    starts = [(name, rng.gauss(0, 1), rng.gauss(0, 1)) for name in names]
+    segments = [(n, x, y, x + rng.gauss(0, 0.1) * rng.choice([0, 1, 9]), y) for n, x, y in starts]
+    asked = ["huge"] * 100 + names[-40:] + ["missing"]
+    queries = [(name, rng.gauss(0, 2), rng.gauss(0, 2)) for name in asked]
+    candidates = nearest_candidates(
+        stage(table(spark, queries, "name string, x double, y double")),
+        ["x", "y"],
+        stage(table(spark, segments, "name string, x1 double, y1 double, x2 double, y2 double")),
+        [["x1", "y1"], ["x2", "y2"]],
+        group="name",
+        block_rows=2000,
+    )
+
+    def least_distance(name, *point):
+        own = (segment[1:] for segment in segments if segment[0] == name)
+        return min((brute_force.segment_distance(point, s[:2], s[2:]) for s in own), default=None)
+
+    nearest = candidates.groupBy("name", "x", "y").min("distance").collect()
+    assert_same_rows(nearest, [(*query, least_distance(*query)) for query in queries])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_follow_long_chains_through_many_blocks(spark):
     nodes = random.Random(3).sample(range(4096), 600)
     edges = [edge for start in (0, 400, 598) for edge in pairwise(nodes[start:][:198])]
     blocks = [lambda node, bits=bits: F.shiftright(node, bits) for bits in (6, 9, 12)]
-    labels = connected_components(table(spark, edges, "a bigint, b bigint"), blocks).frame
+    staged = stage(table(spark, edges, "a bigint, b bigint"))
+    labels = connected_components(staged, blocks, edges_per_task=10).frame
     linked = defaultdict(list)
     for a, b in edges:
         linked[a].append(b)
@@ -115,7 +178,8 @@ def test_crowded_cells_are_linked_only_by_a_truly_near_pair(spark, bridged):
     chain = [(float(x), 30.0) for x in range(-170, 170)]
     weights = {point: rng.choice([1, 1, 2]) for point in lines + bridge + scattered}
     weights |= dict.fromkeys(chain, 2)
-    points = table(spark, [(*p, w) for p, w in weights.items()], "x double, y double, weight bigint")
+    rows = [(*point, weight) for point, weight in weights.items()]
+    points = table(spark, rows, "x double, y double, weight bigint")
     clusters = [tuple(row) for row in density_clusters(points, 1.0, 5).collect()]
     assert_same_rows(clusters, brute_force.density_clusters(weights, 1.0, 5))
     assert len({row[4:] for row in clusters if row[:2] in set(lines)}) == (1 if bridged else 2)
@@ -141,7 +205,7 @@ def test_hulls_merge_across_batches_and_survive_degenerate_input(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_cooccurrence_is_exact_when_long_sets_are_cut_up(spark):
     rng = random.Random(6)
-    names = [f"n{number}" for number in range(40)] + ["", "￮", "\U0001f426"]
+    names = [f"n{number}" for number in range(40)] + ["", "\uffee", "\U0001f426"]
     sets = [(rng.sample(names, size), rng.randint(1, 3)) for size in [0, 1, 2, 5, 8, 43] * 60]
     expected = Counter()
     for items, weight in sets:
@@ -203,7 +267,7 @@ def test_dissolving_keeps_holes_and_separates_pieces_that_only_touch(spark):
         "checkers": [(0, 1), (1, 0), (2, 1), (1, 2)],
         "pinched": [cell for cell in product(range(3), repeat=2) if cell not in ((1, 1), (2, 2))],
     }
-    shapes = {f"{name} {cell}": [square(*cell, 1)] for name in districts for cell in districts[name]}
+    shapes = {f"{name} {at}": [square(*at, 1)] for name in districts for at in districts[name]}
     areas = layer(spark, shapes).withColumn("district", F.substring_index("zipcode", " ", 1))
     ring_sizes = {
         row["district"]: sorted(map(brute_force.clockwise_area, as_shape(row["rings"])))

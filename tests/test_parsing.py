@@ -23,9 +23,10 @@ def evaluate(spark, expression, texts):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_counts_are_read_alike_with_and_without_ansi_mode(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    readable = {"X": 1, None: 0, "12": 12, "2.7": 2, ".5": 0, "-3.9": -3, "7.": 7, "+4": 4, " 6 ": 6}
+    readable = {"X": 1, None: 0, "12": 12, "2.7": 2, ".5": 0, "-3.9": -3, "7.": 7, "+4": 4}
+    readable |= {" 6 ": 6, "6 ": 6}
     extreme = {"0" * 50 + "7": 7, "1." + "9" * 50: 1, "-2147483648.9": -(2**31)}
-    unreadable = ["x", "X ", "", ".", "-", "1e3", "1,000", "2147483648", "6\x00", "6 ", "٣"]
+    unreadable = ["x", "X ", "", ".", "-", "1e3", "1,000", "2147483648", "6\x00", "6\xa0", "٣"]
     expected = readable | extreme | dict.fromkeys(unreadable)
     assert evaluate(spark, bird_count("text"), expected) == expected
 
@@ -33,7 +34,8 @@ def test_counts_are_read_alike_with_and_without_ansi_mode(spark, configure, ansi
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("0129+-. \teX,", max_size=12), min_size=100, max_size=200))
 def test_any_text_is_read_as_the_plain_rules_say(spark, texts):
-    assert evaluate(spark, bird_count("text"), texts) == {t: brute_force.bird_count(t) for t in texts}
+    counts = evaluate(spark, bird_count("text"), texts)
+    assert counts == {text: brute_force.bird_count(text) for text in texts}
     numbers = evaluate(spark, parse_number(F.col("text")), texts)
     assert numbers == {text: brute_force.number(text) for text in texts}
 

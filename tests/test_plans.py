@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallywing.catalog import QUERIES
 from tallywing.jobs.range_report import sightings_within
-from tallywing.operators.ordering import number_rows, top_per_group
+from tallywing.operators.ordering import top_per_group
 from tallywing.parameters import DEFAULT_BOX, DEFAULT_DATES
 from tallywing.plans.joins import BROADCAST_SETTING, lookup
 from tallywing.plans.staging import stage, staging_scope
 from tallywing.sources.folders import OwnFolder, working_folder
-from tallywing.sources.tables import read_store, table_path
+from tallywing.sources.stores import read_store
+from tallywing.sources.tables import table_path
 from tests.support import plan_of
 
 
@@ -36,8 +37,9 @@ def test_a_share_takes_one_scan_and_one_shuffle(spark, small_dir, name):
 
 def test_the_spatial_join_neither_shuffles_points_nor_leaves_the_jvm(spark, small_dir):
     plan = plan_of(QUERIES["spatial_join_zip"](spark, small_dir))
-    assert "BroadcastHashJoin" in plan
-    assert not re.search("hashpartitioning|Python|Arrow", plan)
+    above_the_points = plan[: re.search("FileScan.*global_unique_identifier", plan).start()]
+    assert "BroadcastHashJoin" in above_the_points and "Exchange" not in above_the_points
+    assert not re.search("Python|Arrow|lambdafunction", plan)
 
 
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
@@ -69,19 +71,14 @@ def test_a_shuffled_lookup_is_exact_and_spreads_hot_keys(spark, how):
     assert sum(row.key == hot_key for row in tasks) >= 4
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_rows_are_numbered_without_gaps_across_tasks(spark):
-    rows = spark.range(1000).select((F.col("id") * 37 % 1000).alias("value"))
-    assert all(row.value == row.position for row in number_rows(rows, ["value"]).frame.collect())
-
-
-def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, configure, tmp_path):
-    configure({"spark.checkpoint.dir": str(tmp_path)})
+def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
     with staging_scope():
         staged = stage(spark.range(10), total=F.sum("id"))
         assert (staged.row_count, staged.figures) == (10, {"total": 45})
-        assert len(list(tmp_path.iterdir())) == 1
-    assert not list(tmp_path.iterdir())
+        assert len(set(shared.iterdir()) - earlier) == 1
+    assert set(shared.iterdir()) == earlier
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

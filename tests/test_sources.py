@@ -1,18 +1,15 @@
-"""Shapefiles, unpacked exports and versioned tables."""
-
-from pathlib import Path
+"""Shapefiles and versioned tables."""
 
 import pytest
 from pyspark.errors import PythonException
 
 from tallywing.ingest.boundaries import decode_layer, shapefile_layer_scan
-from tallywing.sources.exports import unpacked_exports
 from tallywing.sources.shapefile import read_shapefiles, write_shapefile
 from tallywing.sources.tables import read_table
-from tallywing.sources.versions import VersionedTable
+from tallywing.sources.versions import VersionedFolder
 from tests import brute_force
 from tests.odd_tables import REVISED_ARCHIVES
-from tests.support import as_rings, as_shape, data_files, frame, records, table_rows
+from tests.support import as_rings, as_shape, data_files, frame, records, revised_areas_of
 
 
 def test_archives_are_decoded_record_by_record(spark, odd_dir):
@@ -28,7 +25,8 @@ def test_archives_are_decoded_record_by_record(spark, odd_dir):
 
 def test_the_published_layer_has_closed_clockwise_shapes(spark, sample_dir):
     areas = records(shapefile_layer_scan(spark, sample_dir))
-    assert all(len(area["zcta5ce10"]) == 5 for area in areas)
+    decoded = [(area["zcta5ce10"], as_shape(area["rings"])) for area in areas]
+    assert sorted(decoded, key=repr) == sorted(revised_areas_of(sample_dir), key=repr)
     for shape in (as_shape(area["rings"]) for area in areas if area["rings"]):
         assert all(ring[0] == ring[-1] for ring in shape)
         assert sum(map(brute_force.clockwise_area, shape)) > 0
@@ -55,25 +53,30 @@ def test_a_broken_archive_fails_the_job_rather_than_losing_areas(spark):
         decode_layer(archives).collect()
 
 
-def test_unpacking_restores_an_export_to_the_byte(spark, odd_dir):
-    lines = [row for row in table_rows(odd_dir, "export_lines") if row["file_name"] == "plain.csv"]
-    (part,) = data_files(Path(unpacked_exports(spark, odd_dir)) / "file_name=plain.csv", ".txt")
-    assert part.read_bytes().decode() == "".join(row["line_text"] + "\n" for row in lines)
+def test_a_version_counts_only_once_it_is_committed(spark, tmp_path, stopped_before_commit):
+    folder = VersionedFolder(spark, tmp_path)
+
+    def write(rows):
+        with folder.revise() as revision:
+            revision.append("log", spark.range(rows))
+            revision.snapshot("last", spark.range(rows))
 
+    def state():
+        return folder.latest(), *(folder.read(t, "id bigint").count() for t in ("last", "log"))
 
-def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    assert (table.latest(), table.read().count()) == (-1, 0)
-    table.publish(spark.range(3), 0)
-    spark.range(100).write.parquet(table.path(1))
-    assert (table.latest(), table.read().count(), table.read_through().count()) == (0, 3, 3)
-    table.publish(spark.range(5), 1)
-    assert (table.latest(), table.read().count(), table.read_through().count()) == (1, 5, 8)
+    assert state() == (-1, 0, 0)
+    write(3)
+    with stopped_before_commit():
+        write(100)
+    assert state() == (0, 3, 3)
+    write(5)
+    assert state() == (1, 5, 8)
 
 
 def test_only_snapshots_of_the_same_run_are_ever_removed(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    for version in range(1, 13):
-        table.replace(spark.range(0, version, 1, 1), version)
-    assert [version for version in range(13) if not table.is_committed(version)] == [1, 2]
+    earlier_run, this_run = VersionedFolder(spark, tmp_path), VersionedFolder(spark, tmp_path)
+    for folder in [earlier_run] + [this_run] * 12:
+        with folder.revise() as revision:
+            revision.snapshot("last", spark.range(0, 1, 1, 1))
+    versions = sorted(tmp_path.iterdir())
+    assert [n for n, version in enumerate(versions) if not (version / "last").exists()] == [1, 2]
