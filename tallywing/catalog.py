@@ -51,6 +51,7 @@ QUERIES = {
         saved_requests.empty_report_diagnosis,
         estimates.approx_species_richness,
         estimates.approx_count_quantiles,
+        estimates.unusual_flock_sizes,
         estimates.approx_busiest_sites,
         estimates.sampled_zip_ratio,
         # Geography

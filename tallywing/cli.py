@@ -1,4 +1,4 @@
-"""The command line: the five core jobs, the whole chain, and every named query."""
+"""The command line: each job, the chain of the core jobs, and every named query."""
 
 import argparse
 import inspect
@@ -8,14 +8,16 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from tallywing.catalog import QUERIES
 from tallywing.jobs.runner import JOBS, PARAMETERS, parse_job, run_chain
-from tallywing.parameters import ArgumentError
+from tallywing.parameters import ArgumentError, check_apart
 from tallywing.session import build_session
-from tallywing.sources.tables import write_table
+from tallywing.sources.tables import SCHEMAS, table_path, write_table
 
 _PATH_HELP = {
-    "layer": "zipped boundary shapefiles: a zip file, a folder of them, or a table of their bytes",
+    "layer": "boundary shapefiles: a zip file, a folder, or a Parquet table of zip files",
     "output": "the folder to write to",
 }
 _OPTIONS = ("species", "dates", "box")
@@ -31,6 +33,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ArgumentError as error:
         print(f"tallywing: {error}", file=sys.stderr)
         return 2
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"tallywing: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -88,6 +95,9 @@ def _run_query(arguments: argparse.Namespace) -> None:
     options = _options(arguments) | ({"output": arguments.output} if arguments.output else {})
     if unused := sorted(options.keys() - inspect.signature(query).parameters.keys()):
         raise ArgumentError(f"{arguments.NAME} takes no --{', --'.join(unused)}")
+    for folder in (arguments.output, arguments.save):
+        check_apart(folder, *(table_path(arguments.DATA_DIR, table) for table in SCHEMAS))
+    check_apart(arguments.save, arguments.output)
     result = query(build_session(), arguments.DATA_DIR, **options)
     if arguments.save:
         print(f"saved {write_table(result, arguments.save).row_count} rows to {arguments.save}")

@@ -45,11 +45,11 @@ def arrow_to_rings(shape: pa.ListScalar) -> list[np.ndarray] | None:
 def arrow_to_edges(shapes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All edges of a ``rings`` column: the row that each belongs to, its start and its end."""
     rings = shapes.flatten()
-    points = arrow_to_path(rings.flatten())
-    ring_of = np.repeat(np.arange(len(rings)), rings.value_lengths())
-    row_of = np.repeat(np.arange(len(shapes)), shapes.value_lengths().fill_null(0))
-    starts = np.flatnonzero(ring_of[:-1] == ring_of[1:])
-    return row_of[ring_of[starts]], points[starts], points[starts + 1]
+    points, lengths = arrow_to_path(rings.flatten()), rings.value_lengths().to_numpy()
+    row_of_ring = np.repeat(np.arange(len(shapes)), shapes.value_lengths().fill_null(0))
+    ring, place = expand_ranges(np.zeros_like(lengths), lengths)
+    following = np.arange(len(points)) - place + (place + 1) % lengths[ring]
+    return row_of_ring[ring], points, points[following]
 
 
 def paths_to_arrow(paths: list[np.ndarray]) -> pa.ListArray:

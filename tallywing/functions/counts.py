@@ -21,8 +21,7 @@ def bird_count(column: str = "observation_count") -> Column:
             AND trim(LEADING '0123456789' FROM {column}) = ''
             THEN try_cast({column} AS INT)
         WHEN {column} RLIKE r'\A\s*{DECIMAL}\s*\z'
-            THEN try_cast(regexp_extract({column}, '[+-]', 0) || '0'
-                          || regexp_extract({column}, r'\A[\s+-]*([0-9]*)', 1) AS INT)
+            THEN try_cast(double(regexp_extract({column}, r'[+-]?([0-9]+|\.[0-9])', 0)) AS INT)
         END""")
 
 

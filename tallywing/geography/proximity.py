@@ -55,15 +55,16 @@ def nearest_places(observations: DataFrame, requests: DataFrame, k: int = 10) ->
     """
     visits = stage(placed_and_dated(observations).groupBy(*VISIT).count())
     centre = {f"centre_{n}": (F.col(f"{n}_min") + F.col(f"{n}_max")) / 2 for n in "xy"}
+    boxes = _box_around_circle()
     searches = (
         usable_requests(requests, "range-report")
         .withColumns(centre | {"radius_km": F.lit(_WHOLE_EARTH_KM)})
         .where(is_valid_point(*centre))
+        .withColumns(boxes)
     )
-    boxes = _box_around_circle()
 
     def search(some_visits: DataFrame, circles: DataFrame) -> DataFrame:
-        pairs = RangeIndex.build(circles.withColumns(boxes)).join(some_visits)
+        pairs = RangeIndex.build(circles).join(some_visits)
         measured = pairs.withColumn("exact_km", great_circle_km("centre_x", "centre_y", "x", "y"))
         inside = measured.where("exact_km <= radius_km")
         rounded = inside.withColumn("distance_km", F.expr("floor(exact_km * 1e6 + 0.5) / 1e6"))
@@ -76,7 +77,7 @@ def nearest_places(observations: DataFrame, requests: DataFrame, k: int = 10) ->
         bounds = last.select("request_id", (F.col("distance_km") + 1e-5).alias("bound")).distinct()
         bounded = searches.join(bounds, "request_id", "left")
         tighter = bounded.withColumn("radius_km", F.least("radius_km", "bound"))
-        searches = stage(tighter.drop("bound")).frame
+        searches = stage(tighter.drop("bound").withColumns(boxes)).frame
     places = search(visits.frame, searches).groupBy("request_id", "place_rank", "x", "y")
     return places.agg(F.min("distance_km").alias("distance_km"), F.sum("count").alias("row_count"))
 

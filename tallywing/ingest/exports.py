@@ -124,11 +124,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("fields", split_fields(F.when(is_record(), F.col("line_text"))))
         .select("file_name", F.posexplode(values).alias("place", "text"))
+        .groupBy("file_name", "place", _fitting_types("text").alias("fits"))
+        .agg(F.count("text").alias("value_count"))
         .groupBy("file_name", "place")
-        .agg(
-            F.count("text").alias("value_count"),
-            F.bit_and(_fitting_types("text")).alias("fits"),
-        )
+        .agg(F.sum("value_count").alias("value_count"), F.bit_and("fits").alias("fits"))
         .select(
             "file_name",
             F.get(F.lit(list(EXPORT_FIELDS)), "place").alias("column_name"),

@@ -43,7 +43,7 @@ def fault_flags() -> dict[str, Column]:
 def quarantine(delivered: DataFrame, folder: str) -> JobResult:
     """Split a delivery into ``accepted`` rows and ``quarantined`` ones, which carry their flags."""
     flags = fault_flags()
-    flagged, is_faulty = delivered.withColumns(flags), F.greatest(*flags)
+    flagged, is_faulty = delivered.withColumns(flags), F.expr(" OR ".join(flags))
     accepted = write_table(flagged.where(~is_faulty).drop(*flags), f"{folder}/accepted")
     tallies = {flag: F.count_if(flag) for flag in flags}
     held = write_table(flagged.where(is_faulty), f"{folder}/quarantined", **tallies)

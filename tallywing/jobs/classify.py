@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.learning.classifier import Experiment
-from tallywing.learning.features import NAMES, attach_by_names, eligible, split_name
+from tallywing.learning.features import NAMES, attach_by_names, eligible
 from tallywing.results import JobResult, timed
 from tallywing.sources.stores import read_store
 from tallywing.sources.tables import IDENTIFIER, table_path
@@ -14,16 +14,16 @@ _EXAMPLES_SHOWN = 10
 
 @timed
 def classify_names(spark: SparkSession, store: str, output: str | None = None) -> JobResult:
-    """Choose the best setting, refit it, and predict the category of the held-out fifth.
+    """Tune and train a classifier from names to category, and test it on a held-out fifth.
 
     The rows are all those of the four learned categories. If ``output`` is given, the trained model
     is saved there.
     """
     observations = read_store(spark, store)
+    experiment = Experiment(observations)
     rows = eligible(observations).select(
-        IDENTIFIER, *NAMES, "category", (split_name() == "test").alias("held_out")
+        IDENTIFIER, *NAMES, "category", (experiment.part == "test").alias("held_out")
     )
-    experiment = Experiment(observations)
     if experiment.examples.row_count("fit", "validation"):
         outcome = experiment.run()
         if output:

@@ -22,7 +22,7 @@ def sightings_within(observations: DataFrame, dates: DateRange, box: Box) -> Dat
 def report_range(
     spark: SparkSession, store: str, dates: DateRange, box: Box, output: str
 ) -> JobResult:
-    """Write the matching rows as CSV, and tell the store's schema and extent.
+    """Write the sightings within the dates and the box as CSV, and describe the store.
 
     An empty report is written too, so that an older one is never mistaken for the answer, and the
     result then says why nothing matched.

@@ -22,6 +22,7 @@ from tallywing.parameters import (
     ArgumentError,
     Box,
     DateRange,
+    check_apart,
 )
 from tallywing.results import JobResult
 from tallywing.sources.folders import SharedPath
@@ -38,6 +39,7 @@ PARAMETERS: dict[str, tuple[tuple[str, ...], Callable[..., Any]]] = {
     "dates": (("START", "END"), DateRange.parse),
     "box": (("X_MIN", "Y_MIN", "X_MAX", "Y_MAX"), Box.parse),
 }
+_INPUTS = ("exports", "landing", "store", "layer")
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,7 @@ def parse_job(name: str, arguments: Sequence[str], **paths: str | None) -> dict[
     for parameter in job.positional:
         words, parse = PARAMETERS[parameter]
         parameters[parameter] = parse(*[next(remaining) for _ in words])
+    check_apart(parameters["output"], *map(parameters.get, _INPUTS))
     return parameters
 
 
@@ -105,6 +108,8 @@ def run_chain(
     first job that is unfinished or whose parameters have changed.
     """
     given = {"exports": exports, "layer": layer, "species": species, "dates": dates, "box": box}
+    for name in CORE_JOBS:
+        check_apart(f"{output}/{name}", exports, layer)
     progress = SharedPath(spark, f"{output}/progress.json")
     finished = _read_progress(progress)
     for place, (name, job) in enumerate(CORE_JOBS.items()):

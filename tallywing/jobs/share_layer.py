@@ -20,7 +20,7 @@ from tallywing.sources.tables import table_path
 def zipcode_ratio(
     spark: SparkSession, store: str, species: str, layer: str, output: str
 ) -> JobResult:
-    """Write the code, shape and share of every area of the layer that has a sighting."""
+    """Write a shapefile with one species' share of the birds in every area that has sightings."""
     observations = read_store(spark, store)
     shares, areas, stored_rows = side_by_side(
         spark,

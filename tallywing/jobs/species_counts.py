@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.counts import bird_count
 from tallywing.parameters import DEFAULT_DATES, DateRange
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
 from tallywing.results import JobResult, timed
 from tallywing.sources.csv_reports import write_csv_report
@@ -21,12 +22,14 @@ def totals_by_name(observations: DataFrame, dates: DateRange) -> DataFrame:
 
 @timed
 def time_analysis(spark: SparkSession, store: str, dates: DateRange, output: str) -> JobResult:
-    """Write the totals as CSV, greatest first and by name among equals."""
+    """Write each species' birds within the dates as CSV, most first and by name among equals."""
     observations = read_store(spark, store)
-    totals = stage(totals_by_name(observations, dates))
+    totals, stored_rows = side_by_side(
+        spark, lambda: stage(totals_by_name(observations, dates)), observations.count
+    )
     order = (F.desc_nulls_last("num_observations"), F.asc("common_name"))
     write_csv_report(totals.frame, output, totals.row_count, order)
-    return JobResult(totals.frame, observations.count(), totals.row_count)
+    return JobResult(totals.frame, stored_rows, totals.row_count)
 
 
 def species_counts_in_range(

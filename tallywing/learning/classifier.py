@@ -19,14 +19,24 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.learning.features import CATEGORIES, NAMES, eligible, featurize, split_name
+from tallywing.learning.features import (
+    CATEGORIES,
+    NAMES,
+    SPLIT_PERCENT,
+    eligible,
+    featurize,
+    split_name,
+)
+from tallywing.parameters import ArgumentError
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
+from tallywing.sources.folders import SharedPath
 
 _EXAMPLES_PER_TASK = 200_000
+_MOST_DEVIATIONS = 4
 
 
 class Setting(NamedTuple):
@@ -51,7 +61,10 @@ class CategoryModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Write the model in place of an earlier one."""
+        """Write the model in place of an earlier one, but not in place of anything else."""
+        held = SharedPath(SparkSession.active(), path).names()
+        if not {"metadata", "stages"}.issuperset(held):
+            raise ArgumentError(f"{path} holds something other than a model")
         self.pipeline.write().overwrite().save(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -160,11 +173,19 @@ class Outcome:
 
 
 class Experiment:
-    """Model selection on the fit and validation rows, judged on the test rows."""
+    """Model selection on the fit and validation rows of a Parquet store, judged on its test rows.
+
+    Rows get their ``part`` by identifier. Only if some sightings have so many copies that this puts
+    the parts out of proportion are the copies parted, by their positions in the files.
+    """
 
     def __init__(self, observations: DataFrame):
         self._spark = observations.sparkSession
-        self.examples = Examples(observations, split_name())
+        self.part = split_name()
+        self.examples = Examples(observations, self.part)
+        if not _is_in_proportion(self.examples):
+            self.part = split_name("_metadata.row_index")
+            self.examples = Examples(observations, self.part)
 
     def search(self) -> dict[Setting, float]:
         """The validation accuracy of every setting; all are 0 if there is nothing to fit on."""
@@ -188,6 +209,17 @@ class Experiment:
         return Outcome(setting, model, seconds, scored, Confusion.of(scored))
 
 
+def _is_in_proportion(examples: Examples) -> bool:
+    """Whether every part's size is one that independent draws could well have given."""
+    total = examples.row_count()
+
+    def is_plausible(part: str, chance: float) -> bool:
+        deviation = math.sqrt(total * chance * (1 - chance))
+        return abs(examples.row_count(part) - total * chance) <= _MOST_DEVIATIONS * deviation
+
+    return all(is_plausible(part, percent / 100) for part, percent in SPLIT_PERCENT.items())
+
+
 def best_setting(accuracies: dict[Setting, float]) -> Setting:
     """The first of the settings with the highest accuracy."""
     return max(accuracies, key=accuracies.get)

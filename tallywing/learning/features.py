@@ -4,6 +4,8 @@ Features depend on the two names alone, and the store repeats a few thousand pai
 and over. So they are computed once per distinct pair and joined back where rows are wanted.
 """
 
+from itertools import accumulate
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, Tokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from tallywing.sources.tables import IDENTIFIER, read_observations
 CATEGORIES = ("species", "form", "issf", "slash")
 NAMES = ("common_name", "scientific_name")
 BUCKETS_PER_NAME = 1024
+SPLIT_PERCENT = {"fit": 64, "validation": 16, "test": 20}
 
 
 def eligible(observations: DataFrame) -> DataFrame:
@@ -24,14 +27,15 @@ def eligible(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("category").isin(*CATEGORIES))
 
 
-def split_name() -> Column:
-    """``fit``, ``validation`` or ``test``, with chances of 64, 16 and 20 in a hundred.
+def split_name(*also_by: str) -> Column:
+    """``fit``, ``validation`` or ``test``, with the chances of ``SPLIT_PERCENT``.
 
     The draw is a hash of the identifier, so copies of a sighting stay together and no row changes
-    sides when the store grows, is reordered, or a task is retried.
+    sides when the store grows, is reordered, or a task is retried. Further columns part the copies.
     """
-    draw = F.pmod(F.xxhash64(IDENTIFIER), 100)
-    return F.when(draw < 64, "fit").when(draw < 80, "validation").otherwise("test")
+    draw = F.pmod(F.xxhash64(IDENTIFIER, *also_by), 100)
+    limits = accumulate(SPLIT_PERCENT.values())
+    return F.coalesce(*(F.when(draw < limit, name) for name, limit in zip(SPLIT_PERCENT, limits)))
 
 
 def featurize(names: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tallywing.functions.geometry import clamp, mercator_x, mercator_y
 from tallywing.maps.choropleth import CLASS_COUNT
 from tallywing.operators.topology import layer_edges
 from tallywing.parameters import DEFAULT_SPECIES
+from tallywing.plans.concurrency import spread_areas
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.reports.shares import zip_ratios
@@ -62,7 +63,7 @@ def render_share_map(
         .when(ratio <= 0, _ABSENT)
         .otherwise(sum(((ratio > limit).cast("int") for limit in limits[:-1]), _FIRST_CLASS))
     )
-    spans = lookup(_spans(areas, max_zoom), rated.select("area_id", "ratio"), ["area_id"])
+    spans = lookup(_spans(areas, max_zoom), rated, ["area_id"])
     tiles = (
         spans.withColumn("colour", colour)
         .withColumn("tile_x", _tiles_showing(F.col("first"), F.col("beyond") - 1))
@@ -85,7 +86,7 @@ def render_share_map(
 
 def _spans(areas: DataFrame, max_zoom: int) -> DataFrame:
     """Per zoom and pixel row, the runs ``first`` to ``beyond`` whose centres are in an area."""
-    projected = layer_edges(areas, "area_id").withColumns(
+    projected = layer_edges(spread_areas(areas), "area_id").withColumns(
         {name: mercator_x(clamp(F.col(name), -180.0, 180.0)) for name in ("x1", "x2")}
         | {name: mercator_y(clamp(F.col(name), -85.0, 85.0)) for name in ("y1", "y2")}
     )

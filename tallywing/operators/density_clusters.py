@@ -76,12 +76,17 @@ def _block_of(cells_across: int) -> Callable[[Column], Column]:
 
 
 def _near_pairs(points: DataFrame, probes: Staged, radius: float) -> DataFrame:
-    """Each point with each ``probe`` near it. Probes lie in light cells, so a point meets few."""
-    around = ", ".join(f"cell + {east * _ROWS + north}" for east, north in _OFFSETS)
-    spread = probes.frame.selectExpr("struct(*) AS probe", f"explode(array({around})) AS cell")
-    is_near = F.expr(_within("x - probe.x", "y - probe.y", radius))
-    partners = probes.repeated(spread, probes.row_count * len(_OFFSETS))
-    return lookup(points, partners, ["cell"]).where(is_near)
+    """Each point with each ``probe`` near it. Probes lie in light cells, so a point meets few.
+
+    A probe reaches two cells in each direction, which is into exactly four blocks of four by four.
+    """
+    block_of, cell = _block_of(4), F.col("cell")
+    corners = (block_of(cell + (east * _ROWS + north)) for east in (-2, 2) for north in (-2, 2))
+    blocks = F.explode(F.array(*corners)).alias("block")
+    spread = probes.frame.select(F.struct("*").alias("probe"), blocks)
+    partners = probes.repeated(spread, 4 * probes.row_count)
+    pairs = lookup(points.withColumn("block", block_of(cell)), partners, ["block"])
+    return pairs.where(_within("x - probe.x", "y - probe.y", radius))
 
 
 def _fringe(placed: DataFrame, radius: float, min_weight: int) -> Staged:

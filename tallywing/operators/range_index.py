@@ -22,7 +22,7 @@ _SIDES = {
     "degrees": (2.0**-11, 2.0**-7, 2.0**-3, 2.0, 256.0, 256.0),
     "days": (512.0, 256.0, 128.0, 128.0, 32.0, 2.0**22),
 }
-_GRIDS = range(len(_SIDES["days"]))
+_GRID_COUNT = len(_SIDES["days"])
 # Values beyond these limits share the outermost cells, which keeps a cell number within 20 bits.
 _LIMITS = {"degrees": 255, "days": 2**21}
 _AXIS_CELLS = 2**20
@@ -63,14 +63,11 @@ class RangeIndex:
     @classmethod
     def build(cls, ranges: DataFrame, axes: Sequence[Axis] = DATES + BOX) -> RangeIndex:
         """Index ranges along these axes. Those with a null or reversed bound hold nothing."""
-
-        def cell_count(grid: int) -> str:
-            spans = (axis.span(grid) for axis in axes)
-            return " * ".join(f"({last} - {first} + 1)" for first, last in spans)
-
-        fitting = " ".join(f"WHEN {cell_count(n)} <= {_MOST_CELLS} THEN {n}" for n in _GRIDS)
+        spans = (axis.span("grid") for axis in axes)
+        cell_count = " * ".join(f"({last} - {first} + 1)" for first, last in spans)
+        fitting = f"filter(sequence(0, {_GRID_COUNT - 1}), grid -> {cell_count} <= {_MOST_CELLS})"
         ordered = ranges.where(" AND ".join(f"{axis.low} <= {axis.high}" for axis in axes))
-        filed = ordered.selectExpr("*", f"CASE {fitting} END AS _grid")
+        filed = ordered.selectExpr("*", f"{fitting}[0] AS _grid")
         for axis in axes:
             first, last = axis.span("_grid")
             numbers = F.expr(f"sequence({first}, {last})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -38,6 +39,18 @@ def parse_coordinate(text: str) -> float:
     return value
 
 
+def check_apart(output: str | None, *inputs: str | None) -> None:
+    """Refuse an output folder that is, or holds, an input: writing it would replace that input."""
+
+    def as_folder(path: str) -> str:
+        absolute = posixpath.normpath(path) if "://" in path else posixpath.abspath(path)
+        return absolute.removeprefix("file:").rstrip("/") + "/"
+
+    for path in filter(None, inputs):
+        if output and as_folder(path).startswith(as_folder(output)):
+            raise ArgumentError(f"writing to {output} would replace the input {path}")
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from ``start`` to ``end``, both included. Reversed ends hold no day."""

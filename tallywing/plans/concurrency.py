@@ -1,4 +1,4 @@
-"""Submitting a few independent Spark jobs side by side, so that small ones leave no cores idle."""
+"""Keeping cores busy during the steps whose input is small."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,9 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MOST_LAYER_TASKS = 256
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -15,3 +17,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         inheriting = (inheritable_thread_target(spark)(step) for step in steps)
         futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]
+
+
+def spread_areas(areas: DataFrame) -> DataFrame:
+    """Deal a layer out to many tasks; it often comes as one file, which only one task can read."""
+    cores = areas.sparkSession.sparkContext.defaultParallelism
+    return areas.repartition(min(cores, _MOST_LAYER_TASKS))

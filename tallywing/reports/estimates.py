@@ -1,20 +1,22 @@
-"""Approximate answers from sketches and samples, whose memory does not grow with the store."""
+"""Quick answers from sketches, histograms and samples, which stay small as the store grows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.counts import PRESENT_NOT_COUNTED, bird_count
+from tallywing.functions.counts import PRESENT_NOT_COUNTED, bird_count, sums
 from tallywing.functions.geometry import is_valid_point
 from tallywing.operators.heavy_hitters import heavy_hitters
 from tallywing.parameters import DEFAULT_SPECIES
+from tallywing.plans.joins import lookup
+from tallywing.plans.staging import stage
 from tallywing.reports.shares import species_share
 from tallywing.sources.folders import output_folder
-from tallywing.sources.tables import IDENTIFIER, read_observations, write_table
+from tallywing.sources.tables import IDENTIFIER, read_observations, read_table, write_table
 
 # 2**13 registers give a standard error of about 1.1 per cent.
 _SKETCH_BITS = 13
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 5000
+_PERCENTILES = (50, 90, 99)
+_FEWEST_FOR_A_LIMIT = 100
 
 
 def yearly_sketches(observations: DataFrame) -> DataFrame:
@@ -38,32 +40,48 @@ def yearly_sketches(observations: DataFrame) -> DataFrame:
 
 def estimate_richness(sketches: DataFrame, *keys: Column | str) -> DataFrame:
     """Merge yearly sketches by any keys. Filter them first to estimate a span of years."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(f"{kind}_sketch")).alias(f"{kind}_estimate")
-        for kind in ("name", "sighting")
-    ]
-    return sketches.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), *estimates)
+
+    def estimate(kind: str) -> Column:
+        merged = F.hll_union_agg(f"{kind}_sketch")
+        # A sketch that was never merged estimates from its history, which depends on the row order.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"{kind}_estimate")
+
+    return sketches.groupBy(*keys).agg(*sums("row_count"), estimate("name"), estimate("sighting"))
 
 
 def flock_size_quantiles(observations: DataFrame) -> DataFrame:
-    """Each name's usual and exceptional flock sizes, over the rows whose birds were counted."""
-    counted = observations.where(
-        F.col("common_name").isNotNull() & (F.col("observation_count") != PRESENT_NOT_COUNTED)
+    """Each name's usual and exceptional flock sizes, over the rows whose birds were counted.
+
+    People report the same few numbers over and over, so a histogram of the sizes is about as small
+    as a quantile sketch. It is much quicker to build, and the window sees only its bars.
+    """
+    of_name, size = Window.partitionBy("common_name"), F.col("size")
+    quantiles = (
+        F.min(F.when(F.col("percent") >= percent, size)).alias(f"p{percent}")
+        for percent in _PERCENTILES
     )
-    size = F.when(F.col("bird_count") > 0, F.col("bird_count"))
-    quantiles = F.percentile_approx(size, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    so_far, in_all = (F.sum("count").over(bars) for bars in (of_name.orderBy(size), of_name))
     return (
-        counted.withColumn("bird_count", bird_count())
+        observations.where(F.col("common_name").isNotNull())
+        .where(F.col("observation_count") != PRESENT_NOT_COUNTED)
+        .groupBy("common_name", bird_count().alias("size"))
+        .agg(F.count("*").alias("count"))
+        .where(size > 0)
+        .withColumn("percent", 100 * so_far / in_all)
         .groupBy("common_name")
-        .agg(
-            F.count(size).alias("counted_rows"),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-            F.max(size).alias("max_size"),
-        )
-        .where(F.col("counted_rows") > 0)
+        .agg(F.sum("count").alias("counted_rows"), *quantiles, F.max(size).alias("max_size"))
     )
 
 
+def outsized_flocks(delivered: DataFrame, known: DataFrame, factor: int = 3) -> DataFrame:
+    """Delivered counts above so many times the 99th percentile of a name with enough known ones."""
+    limits = stage(flock_size_quantiles(known).where(F.col("counted_rows") >= _FEWEST_FOR_A_LIMIT))
+    counts = delivered.select(IDENTIFIER, "common_name", bird_count().alias("bird_count"))
+    compared = lookup(counts, limits.select("common_name", "p99", "max_size"), ["common_name"])
+    outsized = compared.where(F.col("bird_count") / factor > F.col("p99"))
+    return outsized.select(*counts.columns, "p99", "max_size")
+
+
 def busiest_sites(observations: DataFrame, support: float = 0.001) -> DataFrame:
     """The points that hold about this share of all validly placed rows, or more."""
     # Adding zero turns -0.0 into 0.0, which is the same site.
@@ -99,6 +117,12 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flock_size_quantiles(read_observations(spark, data_dir))
 
 
+def unusual_flock_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag delivered counts far above what is known for their species, as likely slips."""
+    delivered = read_table(spark, data_dir, "raw_observations")
+    return outsized_flocks(delivered, read_observations(spark, data_dir))
+
+
 def approx_busiest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places with a thousandth of all reports or more, without counting every place."""
     return busiest_sites(read_observations(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.counts import bird_count, share
 from tallywing.functions.text import parse_us_day
 from tallywing.operators.range_index import BOX, DATES, Axis, RangeIndex
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.reports.shares import birds_by_zip_and_name
@@ -140,11 +142,22 @@ def diagnose_empty_reports(observations: DataFrame, requests: DataFrame) -> Data
     )
 
 
-def _write_refusals(requests: DataFrame, job: str, folder: str) -> None:
-    """List the refused requests, leaving out those that are another job's to refuse."""
-    for_other_job = F.col("job_name").isin(*(name for name in _ARGUMENTS if name != job))
-    refused = refusals(requests.where(F.col("job_name").isNull() | ~for_other_job))
-    log.info("%s: refused %d requests", job, write_csv(refused, f"{folder}/refused"))
+def _answer_and_refuse(
+    answer: Callable[[DataFrame, DataFrame], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    folder: str,
+) -> DataFrame:
+    """Answer one job's requests, and list the refused ones that are not another job's to refuse."""
+    observations, requests = read_observations(spark, data_dir), read_requests(spark, data_dir)
+
+    def refuse() -> None:
+        for_other_job = F.col("job_name").isin(*(name for name in _ARGUMENTS if name != job))
+        refused = refusals(requests.where(F.col("job_name").isNull() | ~for_other_job))
+        log.info("%s: refused %d requests", job, write_csv(refused, f"{folder}/refused"))
+
+    return side_by_side(spark, lambda: answer(observations, requests), refuse)[0]
 
 
 def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +168,7 @@ def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_range_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every saved range report, writing the rows and the refused requests as CSV."""
     folder = output_folder(spark, output, "batch-range-reports")
-    requests = read_requests(spark, data_dir)
-    _write_refusals(requests, "range-report", folder)
-    answers = answer_range_reports(read_observations(spark, data_dir), requests)
+    answers = _answer_and_refuse(answer_range_reports, spark, data_dir, "range-report", folder)
     log.info("range-report: wrote %d rows", write_csv(answers, f"{folder}/rows"))
     return answers
 
@@ -166,9 +177,8 @@ def batch_species_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Answer every saved date-range analysis, listing the refused requests as CSV."""
-    requests = read_requests(spark, data_dir)
-    _write_refusals(requests, "time-analysis", output_folder(spark, output, "batch-species-counts"))
-    return answer_time_analyses(read_observations(spark, data_dir), requests)
+    folder = output_folder(spark, output, "batch-species-counts")
+    return _answer_and_refuse(answer_time_analyses, spark, data_dir, "time-analysis", folder)
 
 
 def batch_zip_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,17 @@ SELECT request_id, job_name,
 FROM checks WHERE needed AND (given AND usable) IS NOT TRUE
 QUALIFY place = min(place) OVER (PARTITION BY request_id)
 """
+
+APPROX_COUNT_QUANTILES = f"""
+SELECT common_name, n AS counted_rows, sizes[(50 * n + 99) // 100] AS p50,
+       sizes[(90 * n + 99) // 100] AS p90, sizes[(99 * n + 99) // 100] AS p99, sizes[n] AS max_size
+FROM (SELECT common_name, count(*) AS n, list(size ORDER BY size) AS sizes
+      FROM (SELECT *, {BIRD_COUNT} AS size FROM observations)
+      WHERE common_name IS NOT NULL AND observation_count <> 'X' AND size > 0 GROUP BY common_name)
+"""
+
+UNUSUAL_FLOCK_SIZES = f"""
+SELECT global_unique_identifier, common_name, {BIRD_COUNT} AS bird_count, p99, max_size
+FROM raw_observations JOIN ({APPROX_COUNT_QUANTILES}) USING (common_name)
+WHERE counted_rows >= 100 AND bird_count > 3 * p99::BIGINT
+"""

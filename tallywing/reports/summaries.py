@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywing.functions.counts import sums
 from tallywing.reports.shares import coded
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import read_observations
@@ -30,7 +31,7 @@ def rollup_by_area_and_year(observations: DataFrame) -> DataFrame:
     The sightings are summed once per code, year and name. Only those sums are repeated for the six
     levels, and they still hold the names that an exact distinct count needs.
     """
-    sums = [F.sum(column).alias(column) for column in ("row_count", "birds")]
+    totals = sums("row_count", "birds")
     finest = (
         coded(observations.where(F.col("observation_date").isNotNull()))
         .groupBy("zipcode", F.year("observation_date").alias("year"), "common_name")
@@ -43,9 +44,9 @@ def rollup_by_area_and_year(observations: DataFrame) -> DataFrame:
         finest.select("*", F.explode(areas).alias("area_level", "area_code"))
         .withColumn("observation_year", F.explode(F.array("year", F.lit(None))))
         .groupBy(*keys, "common_name")
-        .agg(*sums)
+        .agg(*totals)
         .groupBy(*keys)
-        .agg(*sums, F.count("common_name").alias("name_count"))
+        .agg(*totals, F.count("common_name").alias("name_count"))
     )
 
 

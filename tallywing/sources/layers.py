@@ -6,7 +6,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.sources.shapefile import scan_archives
+from tallywing.parameters import ArgumentError
+from tallywing.sources.folders import SharedPath
+from tallywing.sources.shapefile import read_shapefiles, scan_archives
 from tallywing.sources.tables import SCHEMAS, read_table
 
 # The attributes of a published ZIP layer: the code, and land and water in square metres.
@@ -25,13 +27,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Zipped shapefiles from a zip file, a folder of them, or a Parquet table of their bytes."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["zip_archives"]).parquet(path)
-    return spark.read.load(path, "binaryFile", pathGlobFilter="*.{zip,ZIP}").select(
-        F.col("path").alias("archive_name"), F.col("content").alias("archive_bytes")
-    )
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{zip,ZIP}")
+    if not files.inputFiles():
+        raise ArgumentError(f"there is no shapefile in {path}")
+    return files.selectExpr("path AS archive_name", "content AS archive_bytes")
 
 
 def read_published_layer(spark: SparkSession, path: str) -> DataFrame:
-    """The layer in zipped shapefiles, decoded by the tasks that read it."""
-    records = scan_archives(read_archives(spark, path), {"zcta5ce10": "string"})
+    """The layer in zipped shapefiles, or in a folder of unpacked ones."""
+    code = {"zcta5ce10": "string"}
+    if any(name.endswith(".shp") for name in SharedPath(spark, path).names()):
+        records = read_shapefiles(spark, path, code)
+    else:
+        records = scan_archives(read_archives(spark, path), code)
     area_id = F.concat_ws("#", "archive_name", "record_no").alias("area_id")
     return records.select(area_id, F.col("zcta5ce10").alias("zipcode"), "rings")

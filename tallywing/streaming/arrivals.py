@@ -28,10 +28,15 @@ def with_parsed_date(delivered: DataFrame) -> DataFrame:
 def store_arrivals(feed: Feed, areas: DataFrame, folder: str) -> DataFrame:
     """Append each record that has not come before, once per area that contains it.
 
-    A copy may come at any later time, so the state holds every distinct record.
+    A copy may come at any later time, so the state has to know every distinct record. It holds
+    their SHA-256 digests, which are a fraction of their size.
     """
     records = with_parsed_date(feed.rows()).select(*SIGHTING_COLUMNS)
-    fresh = records.mapInArrow(_distinct_per_batch, records.schema).dropDuplicates()
+    thinned = records.mapInArrow(_distinct_per_batch, records.schema)
+    # Adding zero turns -0.0 into 0.0, which is the same coordinate.
+    content = F.struct(*(F.col(n) + 0.0 if n in ("x", "y") else n for n in SIGHTING_COLUMNS))
+    digested = thinned.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
+    fresh = digested.dropDuplicates(["digest"]).drop("digest")
     return feed.append(PolygonIndex.build(areas).join(fresh), folder)
 
 

@@ -11,8 +11,9 @@ from tallywing.reports.estimates import (
     approx_species_richness,
     estimate_richness,
     sampled_zip_ratio,
+    yearly_sketches,
 )
-from tallywing.sources.tables import IDENTIFIER
+from tallywing.sources.tables import IDENTIFIER, read_observations
 from tests.brute_force import bird_count, grouped, is_valid
 
 
@@ -33,6 +34,15 @@ def test_richness_is_estimated_per_year_and_for_any_span(spark, data_dir, sighti
     assert abs(estimate_richness(saved).first().sighting_estimate - true) <= 0.05 * true
 
 
+def test_estimates_ignore_repeats_and_order(spark, sample_dir):
+    rows = read_observations(spark, sample_dir)
+    estimates = [
+        sorted(estimate_richness(yearly_sketches(some), "zipcode").drop("row_count").collect())
+        for some in (rows, rows.union(rows).repartition(7))
+    ]
+    assert estimates[0] == estimates[1]
+
+
 def test_flock_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir, sightings):
     counted = (row for row in sightings if row["observation_count"] != "X")
     sized = (row | {"size": bird_count(row["observation_count"]) or 0} for row in counted)

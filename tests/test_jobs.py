@@ -140,6 +140,12 @@ def test_bad_requests_are_refused_before_any_work(arguments):
         run_job(None, *arguments, output="unused")
 
 
+@pytest.mark.parametrize("output", ["data/store", "data/store/", "data", ".", "data/other/.."])
+def test_an_output_may_not_replace_an_input(output):
+    with pytest.raises(ArgumentError, match="would replace the input"):
+        run_job(None, "time-analysis", "data/store", *SPRING, output=output)
+
+
 def test_the_chain_goes_on_from_the_first_unfinished_job(
     spark, odd_dir, export_folder, layer_folder, tmp_path, monkeypatch
 ):
@@ -176,7 +182,8 @@ def test_the_command_line_runs_jobs_and_queries(odd_dir, store, tmp_path: Path,
     options = ["--species", "Dodo", "--save", f"{tmp_path}/q"]
     assert main(["query", "zip_totals", odd_dir, *options]) == 0
     assert data_files(tmp_path / "q", ".parquet")
-    capsys.readouterr()
+    assert main(["query", "zip_totals", f"{tmp_path}/nowhere"]) == 2
+    assert "nowhere/observations.parquet does not exist" in capsys.readouterr().err
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
 
@@ -187,6 +194,7 @@ def test_the_command_line_runs_jobs_and_queries(odd_dir, store, tmp_path: Path,
         ["time-analysis", "store", "2/1/2015", "05/22/2015", "--output", "unused"],
         ["query", "no_such_query", "data"],
         ["query", "extent_stats", "data", "--species", "Mallard"],
+        ["query", "extent_stats", "data", "--save", "data"],
     ],
 )
 def test_the_command_line_reports_bad_arguments(arguments, capsys):

@@ -33,6 +33,7 @@ from tallywing.learning.presence import (
     forecast_presence,
     species_presence_model,
 )
+from tallywing.parameters import ArgumentError
 from tallywing.sources.tables import IDENTIFIER, read_observations, table_path
 from tallywing.streaming.arrivals import stream_category_scoring
 from tests import brute_force
@@ -115,8 +116,10 @@ def test_held_out_predictions_are_about_as_good_as_memorising(spark, sample_dir,
 
     shouted = result.rows.where("held_out").withColumnRenamed("predicted_category", "before")
     shouted = shouted.withColumn("common_name", F.translate("common_name", "aeiou", "AEIOU"))
-    again = CategoryModel.load(str(tmp_path / "model")).score(shouted)
-    assert again.where("NOT before <=> predicted_category").count() == 0
+    model = CategoryModel.load(str(tmp_path / "model"))
+    assert model.score(shouted).where("NOT before <=> predicted_category").count() == 0
+    with pytest.raises(ArgumentError, match="other than a model"):
+        model.save(str(tmp_path))
 
 
 def test_a_store_with_one_category_predicts_that_one(spark, tmp_path):
@@ -126,6 +129,16 @@ def test_a_store_with_one_category_predicts_that_one(spark, tmp_path):
     assert {row.predicted_category for row in predicted} == {"form"}
 
 
+def test_a_fifth_is_held_out_even_if_a_third_of_the_rows_are_copies(spark, odd_dir, tmp_path):
+    stored = learnable(table_rows(odd_dir, "observations"))
+    stored += stored[:1] * (len(stored) // 2)
+    frame(spark, "observations", stored).coalesce(1).write.parquet(str(tmp_path / "store"))
+    result = classify_names(spark, str(tmp_path / "store"))
+    tested = records(result.rows.where("held_out"))
+    assert is_plausible(len(tested), len(stored), 0.2)
+    assert result.details["accuracy"] == pytest.approx(accuracy(tested))
+
+
 def test_the_search_tries_every_setting_and_marks_one_winner(spark, odd_dir):
     rows = category_model_search(spark, odd_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(SETTINGS)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallywing.ingest.boundaries import decode_layer, shapefile_layer_scan
+from tallywing.parameters import ArgumentError
+from tallywing.sources.layers import read_published_layer
 from tallywing.sources.shapefile import read_shapefiles, write_shapefile
 from tallywing.sources.tables import read_table
 from tallywing.sources.versions import VersionedFolder
@@ -44,6 +46,12 @@ def test_a_layer_survives_the_round_trip_through_shapefiles(
     read_back = read_shapefiles(spark, str(tmp_path), attributes).select(*areas.columns)
     assert len(data_files(tmp_path, ".shp")) == parts
     assert records(read_back.orderBy("zcta5ce10")) == records(areas.orderBy("zcta5ce10"))
+    assert read_published_layer(spark, str(tmp_path)).count() == areas.count()
+
+
+def test_a_folder_without_shapefiles_is_not_taken_for_an_empty_layer(spark, export_folder):
+    with pytest.raises(ArgumentError, match="no shapefile"):
+        read_published_layer(spark, export_folder)
 
 
 def test_a_broken_archive_fails_the_job_rather_than_losing_areas(spark):
