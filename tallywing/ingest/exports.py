@@ -83,6 +83,7 @@ def ingest_lines(lines: DataFrame, folder: str) -> JobResult:
     return JobResult(rows, seen.get["lines"], records.row_count, details)
 
 
+@timed
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> JobResult:
     """Convert CSV files to typed Parquet, and set their damaged lines aside for repair."""
     return ingest_lines(numbered_lines(spark, exports), output)

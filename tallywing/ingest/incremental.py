@@ -2,6 +2,7 @@
 
 The rows of a load and its lines of the ledger take effect together, as one version of the store.
 So after a stop the next run redoes just the unfinished load, and loses or doubles nothing.
+A file counts as complete once it is visible; upload it under a name that starts with a dot.
 """
 
 import re
@@ -9,7 +10,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywing.functions.counts import sums
 from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.plans.staging import stage, staging_scope
 from tallywing.results import JobResult, timed
 from tallywing.sources.exports import read_exports
 from tallywing.sources.folders import SharedPath, literal_pattern
@@ -59,13 +62,12 @@ class IncrementalLoader:
         if not names:
             return 0
         records = read_exports(self._spark, [literal_pattern(f"{landing}/{n}") for n in names])
-        traced = records.withColumns(
-            {"file_name": self._export_of(landing), "record_id": F.monotonically_increasing_id()}
-        )
-        located = self._index.join(traced.drop("source_file"), "left")
+        traced = records.withColumn("record_id", F.monotonically_increasing_id())
         table = F.when(F.col("zipcode").isNull(), _UNMATCHED).otherwise(SIGHTINGS)
-        with self._versions.revise() as revision:
-            tallies = _tally(revision.append_split(located, table))
+        with staging_scope(), self._versions.revise() as revision:
+            parsed_once = traced if self._index.is_broadcast else stage(traced).frame
+            located = revision.append_split(self._index.join(parsed_once, "left"), table)
+            tallies = _tally(located, self._export_of(landing).alias("file_name"))
             lines = self._as_table(names).join(tallies, "file_name", "left").fillna(0)
             revision.append(_LEDGER, lines.hint("rebalance"))
         return len(names)
@@ -76,21 +78,19 @@ class IncrementalLoader:
     def _export_of(self, landing: str) -> Column:
         """The entry of the landing folder that a record's ``source_file`` belongs to."""
         depth = len(re.split("/+", SharedPath(self._spark, landing).uri().rstrip("/")))
-        encoded = F.split_part(
-            F.regexp_replace("source_file", ":/+", ":/"), F.lit("/"), F.lit(depth + 1)
-        )
+        encoded = F.split("source_file", "/+")[depth]
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _tally(located: DataFrame) -> DataFrame:
+def _tally(located: DataFrame, export: Column) -> DataFrame:
     """The ledger's figures per file. Bitmaps count a border record once, without shuffling rows."""
     number = F.col("record_id") + 1
-    parts = located.groupBy("file_name", F.bitmap_bucket_number(number)).agg(
+    parts = located.groupBy("source_file", F.bitmap_bucket_number(number)).agg(
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("record_count"),
         F.count_if(F.col("zipcode").isNull()).alias("unmatched_records"),
         F.count("zipcode").alias("stored_rows"),
     )
-    return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    return parts.groupBy(export).agg(*sums(*_TALLIES))
 
 
 @timed

@@ -1,26 +1,45 @@
 """``prepare-data``: from CSV exports to the Parquet store of sightings with ZIP codes."""
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.operators.polygon_index import PolygonIndex
+from tallywing.plans.concurrency import side_by_side
+from tallywing.plans.staging import stage, staging_scope
 from tallywing.results import JobResult, timed
 from tallywing.sources.exports import read_exports
 from tallywing.sources.layers import read_published_layer
-from tallywing.sources.tables import SIGHTING_COLUMNS, write_table
+from tallywing.sources.tables import SIGHTING_COLUMNS, Written, write_table
 
 
 @timed
 def prepare_data(spark: SparkSession, exports: str, layer: str, output: str) -> JobResult:
     """Store each record once per ZIP area that contains it; a record in no area is only counted.
 
-    ``exports`` are CSV files and ``layer`` zipped shapefiles. The records are read, located and
-    written in a single pass, which also takes the counts.
+    ``exports`` are CSV files and ``layer`` shapefiles. The records are read, located, counted and
+    written in a single pass. A layer too large to broadcast takes a second look at the points, so
+    then the records are staged first, and the CSV is still parsed only once.
     """
-    records = read_exports(spark, exports).select(*SIGHTING_COLUMNS)
-    index = PolygonIndex.build(read_published_layer(spark, layer))
-    read, lost, in_no_area = Observation(), Observation(), F.col("zipcode").isNull()
-    located = index.join(records.observe(read, F.count("*").alias("records")), "left")
-    located = located.observe(lost, F.count_if(in_no_area).alias("records_in_no_area"))
-    store = write_table(located.where(~in_no_area), output)
-    return JobResult(store.frame, read.get["records"], store.row_count, lost.get)
+    with staging_scope():
+        records, index = side_by_side(
+            spark,
+            lambda: read_exports(spark, exports).select(*SIGHTING_COLUMNS),
+            lambda: PolygonIndex.build(read_published_layer(spark, layer)),
+        )
+        if index.is_broadcast:
+            read = Observation()
+            counted = records.observe(read, F.count("*").alias("rows"))
+            store, unmatched = _store(counted, index, output)
+            record_count = read.get["rows"]
+        else:
+            parsed = stage(records)
+            store, unmatched = _store(parsed.frame, index, output)
+            record_count = parsed.row_count
+    return JobResult(store.frame, record_count, store.row_count, {"records_in_no_area": unmatched})
+
+
+def _store(records: DataFrame, index: PolygonIndex, output: str) -> tuple[Written, int]:
+    """Write the located records; also return how many lay in no area."""
+    lost, in_no_area = Observation(), F.col("zipcode").isNull()
+    located = index.join(records, "left").observe(lost, F.count_if(in_no_area).alias("rows"))
+    return write_table(located.where(~in_no_area), output), lost.get["rows"]

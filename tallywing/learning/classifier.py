@@ -173,7 +173,7 @@ class Outcome:
 
 
 class Experiment:
-    """Model selection on the fit and validation rows of a Parquet store, judged on its test rows.
+    """Model selection on the fit and validation rows of a Parquet store, scored on its test rows.
 
     Rows get their ``part`` by identifier. Only if some sightings have so many copies that this puts
     the parts out of proportion are the copies parted, by their positions in the files.

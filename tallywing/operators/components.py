@@ -1,6 +1,6 @@
 """Connected components, solved block by block inside tasks and stitched together by joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +21,23 @@ def components_within(edges: DataFrame, block: str) -> DataFrame:
     bound on a block's size. A node without neighbours takes part through an edge to itself.
     """
 
-    def solve(table: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
-        nodes = pc.unique(ends).sort()
-        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        return pa.table(
-            {
-                block: pa.repeat(table[block][0], len(nodes)),
-                "node": nodes,
-                "component": nodes.take(_least_reachable(a, b, len(nodes))),
-            }
-        )
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All blocks of a batch are solved as one graph, in which a node is numbered per block.
+        for batch in batches:
+            ends = pa.concat_arrays(batch["edges"].flatten().flatten())
+            names = pc.unique(ends).sort()
+            row = np.tile(batch["edges"].value_parent_indices(), 2).astype(np.int64)
+            numbers = row * len(names) + pc.index_in(ends, names).to_numpy()
+            nodes, node_of = np.unique(numbers, return_inverse=True)
+            row, name = np.divmod(nodes, len(names))
+            least = name[_least_reachable(*node_of.reshape(2, -1), len(nodes))]
+            solved = [batch[block].take(row), names.take(name), names.take(least)]
+            yield pa.record_batch(solved, [block, "node", "component"])
 
     types = dict(edges.dtypes)
     schema = f"{block} {types[block]}, node {types['a']}, component {types['a']}"
-    return edges.select(block, "a", "b").groupBy(block).applyInArrow(solve, schema)
+    by_block = edges.groupBy(block).agg(F.expr("collect_list(struct(a, b)) AS edges"))
+    return by_block.mapInArrow(solve, schema)
 
 
 def connected_components(

@@ -7,7 +7,7 @@ two cells are linked as soon as one near pair of their core points is known.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +43,13 @@ def density_clusters(points: DataFrame, radius: float, min_weight: int) -> DataF
     fringe = _fringe(placed, radius, min_weight)
     core = lookup(placed, fringe.select("x", "y"), ["x", "y"], "left_anti")
     cells = stage(_summaries(core, side)).frame
-    blocks = [_block_of(cells_across) for cells_across in _BLOCK_SIDES]
-    labels = connected_components(_linked_cells(core, cells, radius), blocks)
+    mergers = list(_mergers(core, cells, radius))
 
     def with_cluster(rows: DataFrame) -> DataFrame:
-        return relabel(rows.withColumn("cluster", F.col("cell")), "cluster", labels)
+        rows = rows.withColumn("cluster", F.col("cell"))
+        for labels in mergers:
+            rows = relabel(rows, "cluster", labels)
+        return rows
 
     leasts = with_cluster(cells.select("cell", "least"))
     names = stage(leasts.groupBy("cluster").agg(F.min("least").alias("name")))
@@ -98,24 +100,31 @@ def _fringe(placed: DataFrame, radius: float, min_weight: int) -> Staged:
     return stage(counted.where(is_light).select("probe.*"))
 
 
-def _linked_cells(core: DataFrame, cells: DataFrame, radius: float) -> Staged:
-    """Edges ``a, b`` between cells that have a near pair of core points.
+def _mergers(core: DataFrame, cells: DataFrame, radius: float) -> Iterator[Staged]:
+    """Tables of labels that, one after the other, merge all cells with a near pair of core points.
 
-    Bounding boxes rule a pair of squares out and a few witness points rule it in. The rare crowded
-    pair that neither settles is asked again for smaller squares, until witnesses are all there is.
+    Bounding boxes rule a pair of squares out and a few witness points rule it in. A crowded pair
+    that neither settles, and that no other links connect, is asked again for smaller squares, until
+    witnesses are all there is.
     """
-    judged = first = _judge(_adjacent(cells), radius)
-    links, side = first.frame.where("linked"), radius / _CELLS_PER_RADIUS
-    while judged.figures["unsettled"]:
-        unsettled = judged.frame.where("NOT (linked OR complete)").join(links, ["a", "b"], "anti")
-        wanted = stage(unsettled.selectExpr("explode(array(square_a, square_b)) AS square"))
+    blocks = [_block_of(cells_across) for cells_across in _BLOCK_SIDES]
+    pairs, side = _adjacent(cells), radius / _CELLS_PER_RADIUS
+    is_unsettled = F.expr("NOT (linked OR complete)")
+    while True:
+        compared = stage(_compare(pairs, radius), unsettled=F.count_if(is_unsettled))
+        labels = connected_components(compared.where(F.col("linked")).select("a", "b"), blocks)
+        yield labels
+        if not compared.figures["unsettled"]:
+            return
+        unsettled = compared.frame.where(is_unsettled)
+        apart = stage(relabel(relabel(unsettled, "a", labels), "b", labels).where("a != b"))
+        if not apart.row_count:
+            return
+        squares = apart.frame.selectExpr("explode(array(square_a, square_b)) AS square")
+        wanted = apart.repeated(squares, 2 * apart.row_count)
         core = lookup(core.withColumn("square", _square(side)), wanted, ["square"], "left_semi")
         side /= 2**_SPLIT_BITS
-        judged = _judge(_refined(unsettled, stage(_summaries(core, side)).frame), radius)
-        links = links.union(judged.frame.where("linked"))
-    if judged is first:
-        return first.where(F.col("linked")).select("a", "b")
-    return stage(links.select("a", "b"))
+        pairs = _refined(apart.frame, stage(_summaries(core, side)).frame)
 
 
 def _summaries(core: DataFrame, side: float) -> DataFrame:
@@ -137,8 +146,8 @@ def _adjacent(squares: DataFrame) -> DataFrame:
         for east, north in _OFFSETS
         if (east, north) > (0, 0)
     )
-    firsts = squares.selectExpr("struct(*) AS one", f"explode(array({ahead})) AS square")
-    return firsts.join(squares.selectExpr("struct(*) AS other", "square"), "square")
+    firsts = squares.selectExpr("cell AS a", "struct(*) AS one", f"explode(array({ahead})) square")
+    return firsts.join(squares.selectExpr("cell AS b", "struct(*) AS other", "square"), "square")
 
 
 def _refined(unsettled: DataFrame, squares: DataFrame) -> DataFrame:
@@ -148,17 +157,16 @@ def _refined(unsettled: DataFrame, squares: DataFrame) -> DataFrame:
     return unsettled.join(firsts, "square_a").join(seconds, "square_b")
 
 
-def _judge(pairs: DataFrame, radius: float) -> Staged:
-    """The pairs of squares that are ``linked`` or may be, and the number still ``unsettled``."""
+def _compare(pairs: DataFrame, radius: float) -> DataFrame:
+    """The pairs of squares whose boxes are near, and whether their witnesses are ``linked``."""
     gaps = (f"greatest(one.min_{n} - other.max_{n}, other.min_{n} - one.max_{n}, 0)" for n in "xy")
     to_box = (f"greatest(p.{n} - other.max_{n}, other.min_{n} - p.{n}, 0)" for n in "xy")
     has_partner = f"exists(other.witnesses, q -> {_within('p.x - q.x', 'p.y - q.y', radius)})"
-    judged = pairs.where(_within(*gaps, radius)).selectExpr(
-        "one.cell AS a",
-        "other.cell AS b",
+    return pairs.where(_within(*gaps, radius)).selectExpr(
+        "a",
+        "b",
         "one.square AS square_a",
         "other.square AS square_b",
         "one.complete AND other.complete AS complete",
         f"exists(one.witnesses, p -> {_within(*to_box, radius)} AND {has_partner}) AS linked",
     )
-    return stage(judged, unsettled=F.expr("count_if(NOT (linked OR complete))"))

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywing.functions.arrow import in_chunks, paths_to_arrow, run_starts
+from tallywing.functions.arrow import arrow_to_path, in_chunks, paths_to_arrow, run_starts
 
 
 def convex_hulls(points: DataFrame, key: str) -> DataFrame:
@@ -25,16 +26,20 @@ def convex_hulls(points: DataFrame, key: str) -> DataFrame:
             corners = [both.take(np.union1d(upper, lower))]
         yield from corners
 
-    def finish(corners: pa.Table) -> pa.Table:
-        x, y = corners["x"].to_numpy(), corners["y"].to_numpy()
-        upper, lower = _chains(np.zeros(len(x)), x, y)
-        order = np.concatenate([upper, lower[-2:0:-1], upper[:1]])
-        ring = np.column_stack([x[order], y[order]])
-        return pa.table({key: corners[key][:1], "ring": paths_to_arrow([ring])})
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch["corners"].value_parent_indices().to_numpy()
+            corners = arrow_to_path(batch["corners"].flatten())
+            chains = _chains(group, *corners.T)
+            halves = zip(*(np.split(chain, run_starts(group[chain])[1:]) for chain in chains))
+            orders = (np.concatenate([upper, lower[-2:0:-1], upper[:1]]) for upper, lower in halves)
+            rings = paths_to_arrow([corners[order] for order in orders])
+            yield batch.select([key]).append_column("ring", rings)
 
     plain = points.select(key, "x", "y")
+    by_key = plain.mapInArrow(fold, plain.schema).groupBy(key)
     schema = f"{key} {dict(plain.dtypes)[key]}, ring array<struct<x:double,y:double>>"
-    return plain.mapInArrow(fold, plain.schema).groupBy(key).applyInArrow(finish, schema)
+    return by_key.agg(F.expr("collect_list(struct(x, y)) AS corners")).mapInArrow(finish, schema)
 
 
 def _chains(group: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """A k-d tree in flat arrays, with which one task searches its block for many points at a time.
 
-All coordinates have the shape (axes, rows).
+All coordinates have the shape (axes, rows). The first axis serves to keep groups apart.
 """
 
 import math
@@ -27,13 +27,13 @@ class KdTree:
         depth = max(0, math.ceil(math.log2(count / _LEAF_ITEMS)))
         # A few items are listed twice, so that every node can be halved.
         members = np.resize(np.arange(count), (1, math.ceil(count / 2**depth) << depth))
-        self._cuts = []
+        self._cuts, keys = [], _sorting_keys(start)
         for _ in range(depth):
             nodes, half = np.arange(len(members)), members.shape[1] // 2
             axis = np.ptp(start.take(members, axis=1), axis=2).argmax(axis=0)
-            order = np.argpartition(start[axis[:, None], members], half)
+            order = np.argpartition(keys[axis[:, None], members], half)
             members = np.take_along_axis(members, order, axis=1)
-            self._cuts.append((axis, start[axis, members[nodes, half]]))
+            self._cuts.append((axis, keys[axis, members[nodes, half]]))
             members = members.reshape(-1, half)
         self._leaves = members
 
@@ -60,10 +60,10 @@ class KdTree:
 
     def _search(self, points: np.ndarray, reach: float, slack: float) -> tuple[np.ndarray, ...]:
         """A point's own leaf gives a first bound; then all nodes within the bound are visited."""
-        point = np.arange(points.shape[1])
+        point, keys = np.arange(points.shape[1]), _sorting_keys(points)
         node = own_leaf = np.zeros_like(point)
         for axis, cut in self._cuts:
-            own_leaf = 2 * own_leaf + (points[axis[own_leaf], point] >= cut[own_leaf])
+            own_leaf = 2 * own_leaf + (keys[axis[own_leaf], point] >= cut[own_leaf])
         bound = self._to_leaves(points, own_leaf).min(axis=0).clip(max=reach)
 
         for low, high, some_item in self._levels:
@@ -90,5 +90,10 @@ class KdTree:
         return _lengths(offsets)
 
 
+def _sorting_keys(places: np.ndarray) -> np.ndarray:
+    """The coordinates, with ties along the groups broken so that a cut group falls into halves."""
+    return np.vstack([places[0] + places[-1], places[1:]])
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("a...,a...->...", vectors, vectors))

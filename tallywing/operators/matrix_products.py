@@ -19,6 +19,7 @@ from tallywing.plans.staging import stage
 
 _LEADING_ITEMS = 256
 _BLOCK_ROWS = 512
+_FEATURES_PER_STEP = 4096
 _SIMILARITY_DECIMALS = 9
 
 
@@ -91,20 +92,29 @@ def cosine_neighbours(entries: DataFrame, k: int, block_rows: int = _BLOCK_ROWS)
     return ranked.select("key", "rank", "other", "similarity")
 
 
-def _best_matches(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
-    features = pc.unique(pc.struct_field(pc.list_flatten(left["entries"]), "feature"))
+def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The cosine of every two vectors of two blocks, made dense for some features at a time."""
+    features = pc.unique(left.flatten().field("feature"))
 
-    def dense(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        lists = vectors["entries"].combine_chunks()
-        row, entries = lists.value_parent_indices().to_numpy(), lists.flatten()
-        value = entries.field("value").to_numpy().astype(float)
+    def dense_slices(vectors: pa.ListArray) -> Iterator[np.ndarray]:
+        row, entries = vectors.value_parent_indices().to_numpy(), vectors.flatten()
         column = pc.index_in(entries.field("feature"), features).fill_null(-1).to_numpy()
-        matrix, shared = np.zeros((len(lists), len(features))), column >= 0
-        matrix[row[shared], column[shared]] = value[shared]
-        return matrix, np.sqrt(np.bincount(row, value**2, len(lists)))
+        for first in range(0, len(features), _FEATURES_PER_STEP):
+            matrix = np.zeros((len(vectors), min(_FEATURES_PER_STEP, len(features) - first)))
+            within = (column >= first) & (column < first + _FEATURES_PER_STEP)
+            matrix[row[within], column[within] - first] = entries.field("value").filter(within)
+            yield matrix
+
+    def norms(vectors: pa.ListArray) -> np.ndarray:
+        squares = vectors.flatten().field("value").to_numpy() ** 2.0
+        return np.sqrt(np.bincount(vectors.value_parent_indices(), squares, len(vectors)))
+
+    products = (ours @ theirs.T for ours, theirs in zip(dense_slices(left), dense_slices(right)))
+    return sum(products) / np.outer(norms(left), norms(right))
 
-    (seekers, seeker_norms), (targets, target_norms) = dense(left), dense(right)
-    similarity = seekers @ targets.T / np.outer(seeker_norms, target_norms)
+
+def _best_matches(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    similarity = _cosines(left["entries"].combine_chunks(), right["entries"].combine_chunks())
     itself = pc.index_in(left["key"], right["key"].combine_chunks()).fill_null(-1).to_numpy()
     is_match = (similarity > 0) & (itself[:, None] != np.arange(right.num_rows))
     rounded = np.where(is_match, similarity.round(_SIMILARITY_DECIMALS), -1.0)

@@ -96,21 +96,25 @@ class _Blocks:
     def __init__(self, sample: pa.Table, most: float, position: Sequence[str]):
         self._groups = pc.unique(sample["_group"])
         places = self._known_rows(sample, position)[1]
-        self._sampled = KdTree(places) if sample.num_rows else None
-        nodes, children = [(places, *np.full((len(places), 2), [-np.inf, np.inf]).T)], []
+        nodes, cuts = [(places, *np.full((len(places), 2), [-np.inf, np.inf]).T)], []
+        self._has_several_blocks = np.zeros(len(self._groups), bool)
+        # A node that is cut adds its halves to the end of the list; one that is not has child 0.
         for inside, low, high in nodes:
             if inside.shape[1] <= most or not (spread := np.ptp(inside, axis=1)).any():
-                children.append(0)
+                cuts.append((0, 0, 0.0))
                 continue
-            along, on_axis = inside[spread.argmax()], np.arange(len(spread)) == spread.argmax()
+            axis = spread.argmax()
+            along, on_axis = inside[axis], np.arange(len(spread)) == axis
             below = (along < np.median(along)) | (along == along.min())
             cut = (along[below].max() + along[~below].min()) / 2
-            children.append(len(nodes))
+            cuts.append((len(nodes), axis, cut))
             nodes.append((inside[:, below], low, np.where(on_axis, cut, high)))
             nodes.append((inside[:, ~below], np.where(on_axis, cut, low), high))
-        self._first_child = np.array(children)
-        self._low = np.stack([low for _, low, _ in nodes], axis=1)
-        self._high = np.stack([high for _, _, high in nodes], axis=1)
+            self._has_several_blocks[_group_numbers(inside)] |= axis > 0
+        self._first_child, self._axis, self._cut = map(np.array, zip(*cuts))
+        bounding = places[:, self._has_several_blocks[_group_numbers(places)]]
+        self._sampled = KdTree(bounding.copy()) if bounding.size else None
+        self._boxes = np.stack([(low, high) for _, low, high in nodes], axis=2)
         self._spare_count = len(nodes) // 8 + 1
         self.count = len(nodes) + self._spare_count
 
@@ -125,8 +129,9 @@ class _Blocks:
         known, places = self._known_rows(rows, position)
         bound = np.zeros(len(known))
         if self._sampled:
-            point, _, distance = self._sampled.nearest(places, _OUT_OF_REACH, slack)
-            bound[point] = distance + slack
+            choosing = np.flatnonzero(self._has_several_blocks[_group_numbers(places)])
+            point, _, distance = self._sampled.nearest(places[:, choosing], _OUT_OF_REACH, slack)
+            bound[choosing[point]] = distance + slack
         return self._within(rows, known, places, places, bound)
 
     def _known_rows(self, rows: pa.RecordBatch, position: Sequence[str]) -> tuple[np.ndarray, ...]:
@@ -147,13 +152,18 @@ class _Blocks:
         spare = self.count - 1 - rows["_group_hash"].to_numpy()[others] % self._spare_count
         pairs, box, node = [(others, spare)], np.arange(len(known)), np.zeros_like(known)
         while len(box):
-            child = self._first_child[node]
-            pairs.append((known[box[child == 0]], node[child == 0]))
-            box, node = box[child > 0].repeat(2), (child[child > 0, None] + [0, 1]).ravel()
-            ours = (side.take(box, axis=1) for side in (low, high))
-            theirs = (side.take(node, axis=1) for side in (self._low, self._high))
-            is_near = box_distances(*ours, *theirs) <= reach[box]
-            box, node = box[is_near], node[is_near]
+            is_block = self._first_child[node] == 0
+            pairs.append((known[box[is_block]], node[is_block]))
+            box, node = box[~is_block], node[~is_block]
+            axis, cut, child = self._axis[node], self._cut[node], self._first_child[node]
+            above = high[axis, box] + reach[box] >= cut
+            across = above & (low[axis, box] - reach[box] <= cut)
+            # Only what reaches across the cut needs its true distance from the two halves.
+            twice, halves = box[across].repeat(2), (child[across, None] + [0, 1]).ravel()
+            ours, theirs = (low[:, twice], high[:, twice]), self._boxes[:, :, halves]
+            is_near = box_distances(*ours, *theirs) <= reach[twice]
+            box = np.concatenate([box[~across], twice[is_near]])
+            node = np.concatenate([(child + above)[~across], halves[is_near]])
         return np.hstack(pairs)
 
 
@@ -163,6 +173,10 @@ def _places(rows: pa.Table, position: Sequence[str], group_number: pa.Array) ->
     return np.stack([along_groups, *(rows[axis].to_numpy() for axis in position)])
 
 
+def _group_numbers(places: np.ndarray) -> np.ndarray:
+    return (places[0] / (2 * _OUT_OF_REACH)).astype(int)
+
+
 def _search_block(
     queries: pa.Table,
     position: Sequence[str],

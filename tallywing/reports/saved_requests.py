@@ -64,8 +64,8 @@ def refusals(requests: DataFrame) -> DataFrame:
     for job, arguments in _ARGUMENTS.items():
         checks = F.coalesce(*map(check, arguments))
         first_fault = F.when(F.col("job_name") == job, checks).otherwise(first_fault)
-    judged = requests.select("request_id", "job_name", F.inline(F.array(first_fault)))
-    return judged.where(F.col("reason").isNotNull())
+    checked = requests.select("request_id", "job_name", F.inline(F.array(first_fault)))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def answer_range_reports(observations: DataFrame, requests: DataFrame) -> DataFrame:

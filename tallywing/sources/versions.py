@@ -101,7 +101,8 @@ class Revision:
     def append_split(self, rows: DataFrame, table: Column) -> DataFrame:
         """Add each row to the table that it names, in one pass; return all rows as written."""
         path = self._absolute("split")
-        rows.withColumn("table", table).write.parquet(path, "overwrite", partitionBy="table")
+        writer = rows.withColumn("table", table).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, "overwrite", partitionBy="table")
         for name in SharedPath(self._folder.spark, path).names():
             paths = self.contents.setdefault(name.removeprefix("table="), [])
             paths.append(f"{self._name}/split/{name}")

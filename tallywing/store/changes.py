@@ -33,6 +33,22 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def stage_changes(winners: DataFrame) -> Staged:
+    """Stage one change per sighting, with the number of ``upserts`` and the identifiers' span."""
+    span = {"first": F.min(IDENTIFIER), "last": F.max(IDENTIFIER)}
+    return stage(winners, upserts=F.count_if(is_upsert()), **span)
+
+
+def changed_rows(rows: DataFrame, winners: Staged, *columns: str) -> DataFrame:
+    """The rows of the sightings that staged changes concern, with some columns of their change.
+
+    The span reaches the scan. So corrections to recent sightings read only the recent files of a
+    store in order of arrival.
+    """
+    in_span = F.col(IDENTIFIER).between(winners.figures["first"], winners.figures["last"])
+    return lookup(rows.where(in_span), winners.select(IDENTIFIER, *columns), [IDENTIFIER])
+
+
 class CorrectedTotals:
     """The current sightings, and saved sums per key over them, under a flow of changes.
 
@@ -80,7 +96,7 @@ class CorrectedTotals:
         log_parts = self.versions.contents().get(_LOG, [])
         log = self.versions.read_paths(log_parts, _LOG_SCHEMA)
         with staging_scope():
-            news = stage(winning_changes(changes))
+            news = stage_changes(winning_changes(changes))
             signed, first_changed = news.frame.withColumn("sign", F.lit(1)), news
             if log_parts:
                 news = _newer_than(news, log)
@@ -99,7 +115,7 @@ class CorrectedTotals:
 
     def _corrected(self, first_changed: Staged, signed: DataFrame) -> DataFrame:
         """The totals without the stored rows of some sightings, plus or minus some changes."""
-        withdrawn = lookup(self._store, first_changed.select(IDENTIFIER), [IDENTIFIER], "left_semi")
+        withdrawn = changed_rows(self._store, first_changed)
         versions = self._to_rows(signed.where(is_upsert()))
         return self._add_up(
             self.totals()
@@ -118,8 +134,8 @@ class CorrectedTotals:
 
 def _newer_than(incoming: Staged, log: DataFrame) -> Staged:
     """The changes that beat all in the log, each with the ``earlier`` one that it supersedes."""
-    history = lookup(log, incoming.select(IDENTIFIER), [IDENTIFIER], "left_semi")
+    history = changed_rows(log, incoming)
     earlier = winning_changes(history).select(IDENTIFIER, F.struct("*").alias("earlier"))
     is_newer = F.struct(*_RECENCY) > F.struct(*(f"earlier.{name}" for name in _RECENCY))
     paired = incoming.frame.join(earlier, IDENTIFIER, "left")
-    return stage(paired.where(F.col("earlier").isNull() | is_newer))
+    return stage_changes(paired.where(F.col("earlier").isNull() | is_newer))

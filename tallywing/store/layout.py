@@ -24,7 +24,8 @@ def write_by_year(observations: DataFrame, folder: str) -> DataFrame:
     # With the input partition as a last key, even the rows of a single point can be split.
     keyed = with_z_order(dated).withColumn("origin", F.spark_partition_id())
     ordered = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
-    writer = ordered.select(*dated.columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    options = {"maxRecordsPerFile": _ROWS_PER_FILE, "partitionOverwriteMode": "static"}
+    writer = ordered.select(*dated.columns).write.options(**options)
     writer.parquet(folder, mode="overwrite", partitionBy=YEAR_FOLDER)
     return observations.sparkSession.read.schema(dated.schema).parquet(folder)
 

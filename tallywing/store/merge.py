@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
-from tallywing.plans.staging import Staged, stage, staging_scope
+from tallywing.plans.staging import Staged, staging_scope
 from tallywing.results import JobResult, timed
 from tallywing.sources.folders import output_folder
 from tallywing.sources.layers import read_current_layer
@@ -26,7 +26,7 @@ from tallywing.sources.tables import (
     read_table,
 )
 from tallywing.sources.versions import VersionedFolder
-from tallywing.store.changes import is_upsert, winning_changes
+from tallywing.store.changes import changed_rows, is_upsert, stage_changes, winning_changes
 
 
 @timed
@@ -44,7 +44,7 @@ def merge_changes(
     with staging_scope(), versions.revise() as revision:
         winners, index = side_by_side(
             versions.spark,
-            lambda: stage(winning_changes(changes), upserts=F.count_if(is_upsert())),
+            lambda: stage_changes(winning_changes(changes)),
             lambda: PolygonIndex.build(areas),
         )
         file_name = F.col("_metadata.file_name") if exists else F.lit(None).cast("string")
@@ -71,7 +71,7 @@ def merge_changes(
 def _hits(stored: DataFrame, winners: Staged) -> tuple[int, int, set[str]]:
     """How many stored sightings are replaced and how many deleted, and the names of their files."""
     replaced, deleted, file_names = (
-        lookup(stored, winners.select(IDENTIFIER, "change_kind"), [IDENTIFIER])
+        changed_rows(stored, winners, "change_kind")
         .select(IDENTIFIER, "change_kind", "file_name")
         .distinct()
         .agg(

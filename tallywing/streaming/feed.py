@@ -17,7 +17,9 @@ from tallywing.sources.folders import SharedPath
 from tallywing.sources.tables import SCHEMAS, table_path
 from tallywing.sources.versions import Revision, VersionedFolder
 
-_TABLE, NOTICES = "table", "notices"
+NOTICES = "notices"
+
+_TABLE = "table"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,7 +54,9 @@ class Feed:
         is_file = SharedPath(self.spark, self.path).is_file()
         pattern = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        # By default Spark would skip a file that is dated over a week before the newest one.
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.parquet(pattern)
 
     def for_each_batch(
         self, rows: DataFrame, step: Callable[[DataFrame, int], None], folder: str

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -60,12 +61,17 @@ def tuples(table: pa.Table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+@cache
+def _database(data_dir):
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.execute(f"CREATE TABLE {table} AS FROM '{table_path(data_dir, table)}'")
+    return connection
+
+
 def run_sql(data_dir, statement) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE TABLE {table} AS FROM '{table_path(data_dir, table)}'")
-        return connection.sql(statement).to_arrow_table()
+    return _database(data_dir).sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

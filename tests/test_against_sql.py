@@ -33,6 +33,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "batch_range_reports",
         "batch_zip_ratios",
         "nearest_known_sighting",
+        "nearest_zip_for_unmatched",
+        "refresh_zip_species_ratio",
+        "name_variants",
         "species_cooccurrence",
         "adaptive_density_grid",
         "stream_range_watch",

@@ -3,6 +3,8 @@
 from pathlib import Path
 from shutil import copy
 
+import pytest
+
 from tallywing.ingest.exports import numbered_lines
 from tallywing.ingest.incremental import IncrementalLoader
 from tallywing.ingest.quality import fault_flags, quarantine
@@ -47,6 +49,7 @@ def test_files_are_loaded_once_whenever_they_arrive(
     assert_same_rows(loader.unmatched().collect(), unmatched)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_the_loading_job_reports_the_whole_store(
     spark, odd_dir, export_folder, layer_folder, tmp_path
 ):
@@ -55,6 +58,7 @@ def test_the_loading_job_reports_the_whole_store(
     assert (first.details["new_files"], second.details["new_files"]) == (4, 0)
     lines, areas = table_rows(odd_dir, "export_lines"), revised_areas_of(odd_dir)
     assert first.rows_out == second.rows_out == len(brute_force.prepared_store(lines, areas))
+    assert first.rows_in == len(list(brute_force.export_records(lines)))
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, export_folder, configure):

@@ -15,6 +15,7 @@ from tallywing.jobs import runner
 from tallywing.jobs.runner import run_chain, run_job
 from tallywing.learning.features import CATEGORIES
 from tallywing.parameters import ArgumentError
+from tallywing.plans.joins import BROADCAST_SETTING
 from tallywing.sources.csv_reports import write_csv_report
 from tallywing.sources.exports import HEADER_LINE
 from tallywing.sources.tables import STORE_COLUMNS, table_path
@@ -47,7 +48,11 @@ def test_the_store_holds_each_record_once_per_area(spark, odd_dir, export_folder
     assert_same_rows(result.rows.collect(), expected_store(table_rows(odd_dir, "export_lines")))
 
 
-def test_prepare_data_accounts_for_every_record_of_a_plain_file(spark, tmp_path, layer_folder):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_prepare_data_accounts_for_every_record_of_a_plain_file(
+    spark, tmp_path, layer_folder, configure, broadcast_bytes
+):
+    configure({BROADCAST_SETTING: broadcast_bytes})
     on_border = "-118.5,34,border,,species,Mallard,Anas,2,Park,2015-03-04,1,2,"
     texts = [HEADER_LINE, *ODD_LINES, on_border]
     export = tmp_path / "export.csv"

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from tallywing.operators import trapezoids
+from tallywing.operators import matrix_products, trapezoids
 from tallywing.operators.components import connected_components
 from tallywing.operators.density_clusters import density_clusters
 from tallywing.operators.dissolve import dissolve
@@ -215,7 +215,8 @@ def test_cooccurrence_is_exact_when_long_sets_are_cut_up(spark):
 
 
 @pytest.mark.parametrize("block_rows", [2, 1000])
-def test_cosine_neighbours_do_not_depend_on_the_blocks(spark, block_rows):
+def test_cosine_neighbours_do_not_depend_on_the_blocks(spark, block_rows, monkeypatch):
+    monkeypatch.setattr(matrix_products, "_FEATURES_PER_STEP", 4)
     rng = random.Random(7)
     vectors = {
         f"k{n:02}": {feature: rng.randint(1, 2) for feature in rng.sample("abcde", 2)}

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,17 +73,18 @@ def test_a_shuffled_lookup_is_exact_and_spreads_hot_keys(spark, how):
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    earlier = set(shared.iterdir())
     with staging_scope():
         staged = stage(spark.range(10), total=F.sum("id"))
         assert (staged.row_count, staged.figures) == (10, {"total": 45})
-        assert len(set(shared.iterdir()) - earlier) == 1
-    assert set(shared.iterdir()) == earlier
+        folder = Path(urlparse(staged.frame.inputFiles()[0]).path).parent
+        assert folder.parent.samefile(urlparse(working_folder(spark)).path)
+    assert not folder.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert working_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         working_folder(SimpleNamespace(conf={}, sparkContext=context))
 

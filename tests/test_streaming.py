@@ -1,5 +1,6 @@
 """Streams reach the same final state in many batches, out of order, and across stops."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -13,13 +14,16 @@ from tallywing.streaming.feed import Feed
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, records, table_rows
 
+LONG_AGO = 10**9
+
 
 @pytest.fixture
 def replay(spark, odd_dir, tmp_path):
     """Run a job over a table that arrives shuffled as three files, and return its last result.
 
     The first run sees two files. Its last batch is then struck from the stream's own record, as if
-    the job had died just after writing it, so the second run is given that batch again.
+    the job had died just after writing it, so the second run is given that batch again, and then a
+    file that was written long ago.
     """
 
     def run(table, job, before_last_run=lambda again: None):
@@ -38,6 +42,7 @@ def replay(spark, odd_dir, tmp_path):
         for record in (folder / "checkpoint" / "commits").glob("*1*"):
             record.unlink()
         deliver(2)
+        os.utime(landing / "2.parquet", (LONG_AGO, LONG_AGO))
         before_last_run(lambda: job(feed, str(folder)))
         return job(feed, str(folder))
 
