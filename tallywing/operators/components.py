@@ -1,6 +1,7 @@
-"""Connected components, solved block by block inside tasks and stitched together by joins."""
+"""Connected components, solved piece by piece inside tasks and stitched together by joins."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.plans.joins import lookup
-from tallywing.plans.staging import Staged, stage
+from tallywing.functions.arrow import in_chunks
+from tallywing.plans.joins import NARROW_BROADCAST_BYTES, lookup
+from tallywing.plans.staging import Staged, stage, staging_scope
 
 _EDGES_PER_TASK = 2_000_000
 
@@ -30,7 +32,7 @@ def components_within(edges: DataFrame, block: str) -> DataFrame:
             numbers = row * len(names) + pc.index_in(ends, names).to_numpy()
             nodes, node_of = np.unique(numbers, return_inverse=True)
             row, name = np.divmod(nodes, len(names))
-            least = name[_least_reachable(*node_of.reshape(2, -1), len(nodes))]
+            least = name[least_reachable(*node_of.reshape(2, -1), len(nodes))]
             solved = [batch[block].take(row), names.take(name), names.take(least)]
             yield pa.record_batch(solved, [block, "node", "component"])
 
@@ -49,11 +51,10 @@ def connected_components(
 
     ``blocks`` place a node in ever larger, nested blocks. Each step shrinks the components inside
     every block to single nodes, so the next sees only the edges that cross the seams, until what is
-    left is little enough for one task.
+    left is little enough for ``star_components`` to settle in a few steps.
     """
     if edges.row_count <= edges_per_task or not blocks:
-        as_one_block = edges.frame.withColumn("block", F.lit(0))
-        return stage(components_within(as_one_block, "block").drop("block"))
+        return star_components(edges.frame)
     block_of, *larger_blocks = blocks
     inside = block_of(F.col("a")) == block_of(F.col("b"))
     crossing = edges.frame.where(~inside)
@@ -66,15 +67,64 @@ def connected_components(
     return stage(relabel(labels.frame, "component", joined_up))
 
 
+def star_components(edges: DataFrame) -> Staged:
+    """Rows of ``node, component`` for the ends of edges ``a, b`` of a graph of any shape and size.
+
+    Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
+    take turns until each component is a star around its least node. A step is one aggregate and
+    one join, so the neighbours of a node are never gathered.
+    """
+    with staging_scope() as keep:
+        for step in cycle((_large_star, _small_star)):
+            edges = stage(_contracted_in_tasks(edges.select("a", "b").distinct())).frame
+            both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
+            around = both_ways.groupBy(F.col("a").alias("node")).agg(
+                F.expr("min(least(a, b)) AS component"),
+                F.expr("max(b) FILTER (WHERE b != a) AS greatest"),
+            )
+            unsettled = F.expr("count_if(component < node AND component < greatest)")
+            nodes = stage(around, unsettled=unsettled).select("node", "component")
+            if not nodes.figures["unsettled"]:
+                return keep(nodes.frame)
+            edges = step(edges, nodes)
+
+
+def _large_star(edges: DataFrame, nodes: Staged) -> DataFrame:
+    """Tie the greater neighbours of each node to the least node around it."""
+    return relabel(edges, "b", nodes)
+
+
+def _small_star(edges: DataFrame, nodes: Staged) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    around = relabel(edges.withColumn("least", F.col("a")), "least", nodes)
+    return around.selectExpr("if(b = least, a, b) AS a", "least AS b")
+
+
+def _contracted_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each bounded chunk of edges by stars that connect the same nodes, with ``a >= b``."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+            names = pc.unique(ends).sort()
+            least = least_reachable(*pc.index_in(ends, names).to_numpy().reshape(2, -1), len(names))
+            # The centre of a star needs no edge of its own, unless it stands alone.
+            needed = np.bincount(least, minlength=len(names)) < 2
+            yield pa.record_batch([names, names.take(least)], ["a", "b"]).filter(needed)
+
+    kind = dict(edges.dtypes)["a"]
+    return edges.mapInArrow(contract, f"a {kind}, b {kind}")
+
+
 def relabel(frame: DataFrame, column: str, labels: Staged) -> DataFrame:
     """Replace the node in a column by its component; an unlisted node is its own component."""
     others = [name for name in frame.columns if name != column]
     keyed = frame.select(F.struct(*others).alias("others"), F.col(column).alias("node"))
-    named = lookup(keyed, labels, ["node"], "left")
+    named = lookup(keyed, labels, ["node"], "left", default_limit=NARROW_BROADCAST_BYTES)
     return named.select("others.*", F.coalesce("component", "node").alias(column))
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """Hang greater roots under lesser ones and flatten the trees, until no edge joins two roots."""
     root = np.arange(node_count)
     while (apart := root[a] != root[b]).any():

@@ -11,16 +11,20 @@ from tallywing.plans.staging import Staged, stage
 
 BROADCAST_SETTING = "spark.tallywing.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# A hash table of rows that hold only a few numbers takes several times their size.
+NARROW_BROADCAST_BYTES = 16 * 2**20
 
-# A key is split into one piece for each thousandth of the rows that it holds.
-_PIECES = 1000
+# A key is split into pieces of one task's fair share of the rows, but within these bounds.
+_FEWEST_ROWS_PER_PIECE = 1_000
+_MOST_ROWS_PER_PIECE = 2_000_000
+_MOST_HOT_KEYS = 500_000
 _SAMPLE_FRACTION = 0.01
 _STREAM_PIECES = 16
 
 
-def fits_broadcast(table: Staged) -> bool:
-    """Whether the measured size of the table is within the session's limit."""
-    limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+def fits_broadcast(table: Staged, default_limit: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the measured size of the table is within the session's limit, or else the default."""
+    limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(default_limit))
     return table.byte_count <= int(limit)
 
 
@@ -30,6 +34,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    default_limit: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` with ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -37,7 +42,7 @@ def lookup(
     A table within the broadcast limit goes to every executor and ``rows`` is not shuffled.
     A larger one is joined by a shuffle in which the hot keys of ``rows`` are split.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, default_limit):
         return _join(rows, F.broadcast(table.frame), on, how, condition)
     rows, partners = _salted(rows, table.frame, on)
     return _join(rows, partners.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
@@ -76,8 +81,17 @@ def _salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataF
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys above a thousandth of a sample; there are fewer than a thousand."""
+    """Hashes of the keys that a sample shows to need several pieces; at most ``_MOST_HOT_KEYS``."""
     sample = rows.select(F.xxhash64(*on).alias("_key")).sample(_SAMPLE_FRACTION, seed=1)
     counts = stage(sample.groupBy("_key").count(), total=F.sum("count"))
-    pieces = F.ceil(F.col("count") * _PIECES / (counts.figures["total"] or 1)).cast("int")
+    row_count = (counts.figures["total"] or 0) / _SAMPLE_FRACTION
+    task_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled_per_piece = rows_per_piece(row_count, task_count) * _SAMPLE_FRACTION
+    pieces = F.ceil(F.col("count") / sampled_per_piece).cast("int")
     return counts.frame.select("_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+
+
+def rows_per_piece(row_count: float, task_count: int) -> float:
+    """How many rows of one key a task of a shuffled join is given at most."""
+    fair_share = min(row_count / task_count, _MOST_ROWS_PER_PIECE)
+    return max(fair_share, _FEWEST_ROWS_PER_PIECE, row_count / _MOST_HOT_KEYS)

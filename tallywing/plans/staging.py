@@ -7,10 +7,11 @@ branches share one computation, and measures the result for the decisions that f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.ml.linalg import VectorUDT
@@ -67,8 +68,12 @@ class Staged:
 
 def stage(frame: DataFrame, **figures: Column) -> Staged:
     """Compute the frame once into a scratch table, evaluating ``figures`` over its rows."""
+    return _stage_in(_scope.get(), frame, **figures)
+
+
+def _stage_in(scope: list[OwnFolder] | None, frame: DataFrame, **figures: Column) -> Staged:
     folder = OwnFolder.scratch(frame.sparkSession)
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.append(folder)
     widths = {field.name: _fixed_bytes(field.dataType) for field in frame.schema}
     sizes = {
@@ -85,12 +90,16 @@ def stage(frame: DataFrame, **figures: Column) -> Staged:
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so that loops leave none behind."""
+def staging_scope() -> Iterator[Callable[..., Staged]]:
+    """Remove the tables staged inside the block when it ends, so that loops leave none behind.
+
+    The block is given a form of ``stage`` for the results that must outlive it.
+    """
+    keep = partial(_stage_in, _scope.get())
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in folders:
