@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywing.plans.joins import lookup
+from tallywing.plans.staging import stage
+
 # Shifts and masks that move the bits of a 32-bit number to the even places of a 64-bit one.
 _SPREAD_STEPS = (
     (16, 0x0000FFFF0000FFFF),
@@ -38,3 +41,22 @@ def top_per_group(
     """
     ranked = frame.withColumn(rank, F.dense_rank().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)
+
+
+def numbered(
+    frame: DataFrame, order: Sequence[str], number: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows that are distinct in ``order`` from 0, throughout or ``within`` each group.
+
+    The rows are dealt into ranges, each of which one task numbers, so a group may be of any size.
+    Only the ranges' sizes are added up in sequence.
+    """
+    in_ranges = frame.repartitionByRange(*within, *order)
+    parted = stage(in_ranges.withColumn("_part", F.spark_partition_id())).frame
+    part = [*within, "_part"]
+    so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_part"))
+    sizes = parted.groupBy(*part).agg(F.count("*").alias("_rows"))
+    offsets = stage(sizes.select(*part, (so_far - F.col("_rows")).alias("_before")))
+    own = parted.withColumn("_own", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    counted = lookup(own, offsets, part).withColumn(number, F.expr("_before + _own - 1"))
+    return counted.select(*frame.columns, number)
