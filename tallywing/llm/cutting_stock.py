@@ -4,7 +4,7 @@ The input is a histogram of lengths, so the work depends on the capacity and not
 A *pattern* says how many pieces of each length share one sequence.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,12 +12,15 @@ import numpy as np
 Pattern = tuple[tuple[int, int], ...]
 
 _TINY = 1e-9
+_SMOOTHING = 0.9
 _COLUMNS_PER_PRICING = 16
-_PRICINGS_PER_LENGTH = 10
+_PRICINGS_PER_LENGTH = 20
+_PATIENCE = 20
+_ROWS_AT_ONCE = 32
 
 
 def plan_patterns(
-    histogram: dict[int, int], capacity: int, gap: float = 1e-3
+    histogram: dict[int, int], capacity: int, gap: float = 5e-4
 ) -> dict[Pattern, int]:
     """How often to use which pattern of ``(length, copies)`` so that every piece has one place.
 
@@ -48,11 +51,12 @@ def plan_patterns(
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional uses, within ``gap`` of the least number of sequences.
+    """Patterns and their fractional uses that take close to the least number of sequences.
 
-    A revised simplex method starts from greedy patterns. The dual prices of the lengths go into a
-    knapsack, whose best fillings are the new columns and also give a lower bound (Farley's). The
-    number of pricings is limited, but the solution is feasible whenever the search ends.
+    A revised simplex method starts from greedy patterns. The dual prices of the lengths, smoothed
+    towards the best feasible ones so far (Wentges, 1997), go into a knapsack whose best fillings
+    are the new columns. Every step is feasible. The search ends within the share ``gap`` of the
+    lower bound, or when ``_PATIENCE`` pricings in a row have together gained less than that.
     """
     # Slightly unequal demands keep pivots from stalling on ties.
     demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(lengths))
@@ -62,19 +66,25 @@ def solve_relaxation(
         columns[exhausted], uses[exhausted] = column, times
     inverse = np.linalg.inv(columns.T)
 
-    bound = lengths @ demand / capacity
+    # Prices in proportion to length are always feasible, and usually close to the best.
+    anchor, pull = lengths / capacity, _SMOOTHING
+    totals = deque([np.inf] * _PATIENCE)
     for _ in range(_PRICINGS_PER_LENGTH * len(lengths)):
-        prices = inverse.sum(axis=0)
-        knapsack = _Knapsack(lengths, prices, capacity)
-        bound = max(bound, uses.sum() / max(knapsack.worth.max(), 1))
-        if uses.sum() <= bound * (1 + gap + _TINY):
+        totals.append(total := uses.sum())
+        if total <= (anchor @ demand) * (1 + gap + _TINY) or totals.popleft() < total * (1 + gap):
             break
+        prices = inverse.sum(axis=0)
+        smoothed = pull * anchor + (1 - pull) * prices
+        knapsack = _Knapsack(lengths, smoothed, capacity)
+        if (feasible := smoothed / knapsack.worth.max()) @ demand > anchor @ demand:
+            anchor = feasible
+        pull = 0.0
         for first in np.argsort(-knapsack.worth, kind="stable")[:_COLUMNS_PER_PRICING]:
             column = knapsack.best_with(first)
             if (gain := prices @ column - 1) > _TINY:
                 leaving = _pivot(inverse, uses, column)
                 columns[leaving] = column
-                prices = prices - gain * inverse[leaving]
+                prices, pull = prices - gain * inverse[leaving], _SMOOTHING
     return columns, uses
 
 
@@ -111,7 +121,8 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, column: np.ndarray) -> int:
     times, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
     moved = np.flatnonzero(np.abs(direction) > 1e-12)
     uses[moved] = np.maximum(uses[moved] - times * direction[moved], 0)
-    inverse[moved] -= np.outer(direction[moved], row)
+    for rows in np.array_split(moved, 1 + len(moved) // _ROWS_AT_ONCE):
+        inverse[rows] -= direction[rows, None] * row
     uses[leaving], inverse[leaving] = times, row
     return leaving
 

@@ -195,7 +195,7 @@ class _Join:
         )
 
     def links(self, seats: DataFrame, spanning: bool) -> DataFrame:
-        """The links ``a, b`` from left to right within each meeting, or only enough to span them."""
+        """The links ``a, b`` from left to right in each meeting, or enough to span them."""
         length, threshold = self.shingle_words, self.threshold
 
         def compare(batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.arrow import expand_ranges
@@ -17,6 +17,7 @@ from tallywing.llm.corpus import (
 )
 from tallywing.llm.cutting_stock import Pattern, plan_patterns
 from tallywing.llm.tokenizing import shared_encoder
+from tallywing.operators.ordering import numbered
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.sources.tables import small_table
@@ -51,7 +52,9 @@ def pack_documents(
     spark = docs.sparkSession
     pieces = stage(_pieces(docs, tokenizer_path, end_id, capacity)).frame
     with working_steps(spark) as keep:
-        ranked, histogram = _ranked_by_length(pieces.select("length", "doc_id", "start"))
+        histogram = dict(pieces.groupBy("length").count().collect())
+        order = ["doc_id", "start"]
+        ranked = numbered(pieces.select("length", *order), order, "rank", within=["length"])
         slots = _slots(plan_patterns(histogram, capacity), capacity, max_padding)
         positions = keep(_positions(ranked, small_table(spark, slots, _SLOTS)))
     located = attach(pieces, positions).withColumn("at", F.expr(f"positions[start DIV {capacity}]"))
@@ -96,25 +99,6 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
     return map_batches(one_row_per_id(docs.select("doc_id", "text")), cut, _PIECES)
 
 
-def _ranked_by_length(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The pieces with their ``rank`` among those of equal length, from 0, and the histogram.
-
-    A frequent length spans many ranges, each of which is numbered by its own task.
-    """
-    in_ranges = pieces.repartitionByRange(*pieces.columns)
-    parted = stage(in_ranges.withColumn("part", F.spark_partition_id())).frame
-    earlier_parts = Window.partitionBy("length").orderBy("part")
-    counts = stage(
-        parted.groupBy("length", "part")
-        .count()
-        .withColumn("before", F.sum("count").over(earlier_parts) - F.col("count"))
-    )
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start"))
-    ranked = lookup(parted.withColumn("number", within), counts, ["length", "part"])
-    histogram = dict(counts.frame.groupBy("length").sum("count").collect())
-    return ranked.selectExpr(*pieces.columns, "before + number - 1 AS rank"), histogram
-
-
 def _slots(plan: dict[Pattern, int], capacity: int, max_padding: float) -> list[dict[str, int]]:
     """For each length of each pattern: the ranks that it takes, and where they lie.
 

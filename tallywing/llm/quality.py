@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.corpus import keeps_other_columns
-from tallywing.llm.expressions import has_word, let, lines_of, numbers, words_of
+from tallywing.llm.expressions import let, lines_of, numbers, words_of
 
 # Phrases that mark a short line as part of a page's furniture, in lower case.
 BOILERPLATE_PHRASES = (
