@@ -44,6 +44,7 @@ class QualityRules:
     max_separators_per_word: float = 0.2
     max_symbols_per_word: float = 0.5
     shouting_min_words: int = 4
+    max_echoes_per_word: float = 0.5
     max_lost_percent: int = 40
     min_words: int = 20
     repeat_window: int = 8
@@ -83,23 +84,29 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def line_fault(line: Column, words: Column, symbols: Column, rules: QualityRules) -> Column:
-    """The first rule that a line with so many words and symbols fails, or null.
+    """The first rule that a line with these words and so many symbols fails, or null.
 
     ``navigation`` is a row of links between separators, ``boilerplate`` a short line with a stock
-    phrase, ``symbols`` markup or noise, ``shouting`` a line wholly in capitals, and ``punctuation``
-    a line in which no sentence ends. A line without words fails no rule.
+    phrase, ``symbols`` markup or noise, ``shouting`` a line wholly in capitals, ``stutter`` one
+    whose words mostly echo the word before, and ``punctuation`` one in which no sentence ends. A
+    line without words fails no rule.
     """
+    count = F.size(words)
+    most_echoes = count * rules.max_echoes_per_word
+    echoes = F.filter(words, lambda word, place: word == F.get(words, place - 1))
+    may_stutter = count - F.size(F.array_distinct(words)) > most_echoes
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-    is_menu = separators > F.greatest(F.lit(1), words * rules.max_separators_per_word)
+    is_menu = separators > F.greatest(F.lit(1), count * rules.max_separators_per_word)
     phrases = F.array(*map(F.lit, rules.boilerplate_phrases)).cast("array<string>")
     has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lambda p: lower.contains(p)))
     in_capitals = ~line.rlike(r"[\p{Ll}\p{Lo}]") & line.rlike(r"\p{Lu}")
     return (
-        F.when(words == 0, None)
+        F.when(count == 0, None)
         .when(is_menu, "navigation")
-        .when((words <= rules.boilerplate_max_words) & has_phrase, "boilerplate")
-        .when(symbols > words * rules.max_symbols_per_word, "symbols")
-        .when((words >= rules.shouting_min_words) & in_capitals, "shouting")
+        .when((count <= rules.boilerplate_max_words) & has_phrase, "boilerplate")
+        .when(symbols > count * rules.max_symbols_per_word, "symbols")
+        .when((count >= rules.shouting_min_words) & in_capitals, "shouting")
+        .when(may_stutter & (F.size(echoes) > most_echoes), "stutter")
         .when(~line.rlike(_SENTENCE_END), "punctuation")
     )
 
@@ -149,7 +156,7 @@ def _judged_line(line: Column, number: Column, rules: QualityRules) -> Column:
             words.alias("words"),
             symbols.alias("symbols"),
             F.length(F.concat_ws("", words)).alias("chars"),
-            line_fault(line, F.size(words), symbols, rules).alias("fault"),
+            line_fault(line, words, symbols, rules).alias("fault"),
         )
 
     symbol_count = F.regexp_count(line, F.lit(_SYMBOL))

@@ -22,6 +22,7 @@ FURNITURE = {
     "This site uses cookies.": "boilerplate",
     "<div>### $$$ win.</div>": "symbols",
     "BUY OUR NEW GUIDE TODAY!": "shouting",
+    "win win win win now.": "stutter",
     "Read more": "punctuation",
 }
 
