@@ -113,19 +113,15 @@ def thinned_points(
 ) -> DataFrame:
     """A uniform sample of the distinct sightings of each cell: those with the smallest hashes.
 
-    Only hashes small enough to have a chance are sorted. The limit lets through ten times the
-    sample size, plus a hundred, so the odds that it leaves a cell short are below 1e-40.
+    The store is scanned once. Each task cuts a cell to its own first few before they are gathered.
     """
     sighting = [IDENTIFIER, "x", "y"]
     cell = {f"cell_{axis}": F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in "xy"}
-    rows = observations.where(is_valid_point()).select(*sighting)
-    by_cell = rows.distinct().withColumns(cell).groupBy(*cell)
-    sizes = by_cell.agg(F.count("*").alias("cell_sightings"))
-    lot = F.xxhash64(*sighting) / 2.0**64 + 0.5
-    has_chance = lot * F.col("cell_sightings") <= 10 * per_cell + 100
-    entrants = lookup(rows.withColumns(cell), stage(sizes), list(cell)).where(has_chance).distinct()
-    drawn = top_per_group(entrants, list(cell), [lot, *sighting], per_cell, "draw")
-    return drawn.select(*sighting, *cell, "cell_sightings")
+    distinct = observations.where(is_valid_point()).select(*sighting).distinct()
+    rows = stage(distinct).frame.withColumns(cell)
+    sizes = rows.groupBy(*cell).agg(F.count("*").alias("cell_sightings"))
+    drawn = top_per_group(rows, list(cell), [F.xxhash64(*sighting), *sighting], per_cell, "draw")
+    return drawn.join(sizes, list(cell)).select(*sighting, *cell, "cell_sightings")
 
 
 def observation_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from tallywing.sources.tables import IDENTIFIER, read_observations, read_table,
 # 2**13 registers give a standard error of about 1.1 per cent.
 _SKETCH_BITS = 13
 _PERCENTILES = (50, 90, 99)
-_FEWEST_FOR_A_LIMIT = 100
 
 
 def yearly_sketches(observations: DataFrame) -> DataFrame:
@@ -74,12 +73,16 @@ def flock_size_quantiles(observations: DataFrame) -> DataFrame:
 
 
 def outsized_flocks(delivered: DataFrame, known: DataFrame, factor: int = 3) -> DataFrame:
-    """Delivered counts above so many times the 99th percentile of a name with enough known ones."""
-    limits = stage(flock_size_quantiles(known).where(F.col("counted_rows") >= _FEWEST_FOR_A_LIMIT))
+    """Delivered counts above so many times the 99th percentile of their name.
+
+    ``counted_rows`` tells on how many known flocks that limit rests.
+    """
+    evidence = ("p99", "max_size", "counted_rows")
+    limits = stage(flock_size_quantiles(known).select("common_name", *evidence))
     counts = delivered.select(IDENTIFIER, "common_name", bird_count().alias("bird_count"))
-    compared = lookup(counts, limits.select("common_name", "p99", "max_size"), ["common_name"])
+    compared = lookup(counts, limits, ["common_name"])
     outsized = compared.where(F.col("bird_count") / factor > F.col("p99"))
-    return outsized.select(*counts.columns, "p99", "max_size")
+    return outsized.select(*counts.columns, *evidence)
 
 
 def busiest_sites(observations: DataFrame, support: float = 0.001) -> DataFrame:

@@ -168,7 +168,8 @@ def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_range_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every saved range report, writing the rows and the refused requests as CSV."""
     folder = output_folder(spark, output, "batch-range-reports")
-    answers = _answer_and_refuse(answer_range_reports, spark, data_dir, "range-report", folder)
+    matches = _answer_and_refuse(answer_range_reports, spark, data_dir, "range-report", folder)
+    answers = stage(matches).frame
     log.info("range-report: wrote %d rows", write_csv(answers, f"{folder}/rows"))
     return answers
 

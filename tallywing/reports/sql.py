@@ -146,7 +146,8 @@ FROM (SELECT common_name, count(*) AS n, list(size ORDER BY size) AS sizes
 """
 
 UNUSUAL_FLOCK_SIZES = f"""
-SELECT global_unique_identifier, common_name, {BIRD_COUNT} AS bird_count, p99, max_size
+SELECT global_unique_identifier, common_name, {BIRD_COUNT} AS bird_count,
+       p99, max_size, counted_rows
 FROM raw_observations JOIN ({APPROX_COUNT_QUANTILES}) USING (common_name)
-WHERE counted_rows >= 100 AND bird_count > 3 * p99::BIGINT
+WHERE bird_count > 3 * p99::BIGINT
 """
