@@ -15,11 +15,17 @@ from tallywing.jobs.runner import JOBS, PARAMETERS, parse_job, run_chain
 from tallywing.parameters import ArgumentError, check_apart
 from tallywing.session import build_session
 from tallywing.sources.tables import SCHEMAS, table_path, write_table
-
-_PATH_HELP = {
-    "layer": "boundary shapefiles: a zip file, a folder, or a Parquet table of zip files",
-    "output": "the folder to write to",
+from tallywing.sources.versions import VersionedFolder
+
+_FLAGS = {
+    "layer": {"help": "boundary shapefiles (zipped or not), their decoded or their prepared form"},
+    "output": {"help": "the folder to write to"},
+    "code_attribute": {"help": "the layer's attribute with the ZIP code; by default ZCTA5CE10"},
+    "parts": {"type": int, "help": "write so many files in parallel instead of one"},
+    "max_zoom": {"type": int, "help": "the deepest zoom level of image tiles"},
+    "outlines_from": {"type": int, "help": "the first zoom level at which tiles show outlines"},
 }
+_QUERY_FLAGS = ("output", "max_zoom", "outlines_from")
 _OPTIONS = ("species", "dates", "box")
 
 
@@ -51,20 +57,18 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_job)
         for word in job.words():
             command.add_argument(word)
-        for path in job.required + job.optional:
-            command.add_argument(f"--{path}", required=path in job.required, help=_PATH_HELP[path])
+        _add_flags(command, job.required, job.optional)
 
     chain = commands.add_parser("run-all", help="Run the five core jobs, resuming after a stop.")
     chain.set_defaults(run=_run_chain)
     chain.add_argument("CSV_PATH")
-    for path, text in _PATH_HELP.items():
-        chain.add_argument(f"--{path}", required=True, help=text)
+    _add_flags(chain, ("layer", "output"), ("code_attribute",))
 
     query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
     query.set_defaults(run=_run_query)
     query.add_argument("NAME")
     query.add_argument("DATA_DIR")
-    query.add_argument("--output", help="the folder for the files and state that the query writes")
+    _add_flags(query, (), _QUERY_FLAGS)
     query.add_argument("--save", help="write the result rows here as Parquet instead of a preview")
 
     for command in (chain, query):
@@ -72,18 +76,31 @@ def _parser() -> argparse.ArgumentParser:
             words, _ = PARAMETERS[option]
             command.add_argument(f"--{option}", nargs=len(words), metavar=words)
     commands.add_parser("list", help="List the named queries.").set_defaults(run=_list_queries)
+
+    unused = commands.add_parser("superseded", help="List a folder's data that may be removed.")
+    unused.set_defaults(run=_list_superseded)
+    unused.add_argument("FOLDER")
+    unused.add_argument("--keep", type=int, default=10, help="how many versions stay readable")
     return parser
 
 
+def _add_flags(
+    command: argparse.ArgumentParser, required: Sequence[str], optional: Sequence[str]
+) -> None:
+    for flag in (*required, *optional):
+        spelled = "--" + flag.replace("_", "-")
+        command.add_argument(spelled, required=flag in required, **_FLAGS[flag])
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.command], vars(arguments)
-    paths = {path: given[path] for path in job.required + job.optional}
-    parameters = parse_job(arguments.command, [given[word] for word in job.words()], **paths)
+    flags = _flags(arguments, *job.required, *job.optional)
+    parameters = parse_job(arguments.command, [given[word] for word in job.words()], **flags)
     print(json.dumps(job.run(build_session(), **parameters).summary(), indent=2, default=str))
 
 
 def _run_chain(arguments: argparse.Namespace) -> None:
-    options = _options(arguments)
+    options = _options(arguments) | _flags(arguments, "code_attribute")
     paths = arguments.CSV_PATH, arguments.layer, arguments.output
     run_chain(build_session(), *paths, **options).show()
 
@@ -92,7 +109,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
     if arguments.NAME not in QUERIES:
         raise ArgumentError(f"unknown query {arguments.NAME!r}; 'tallywing list' names them all")
     query = QUERIES[arguments.NAME]
-    options = _options(arguments) | ({"output": arguments.output} if arguments.output else {})
+    options = _options(arguments) | _flags(arguments, *_QUERY_FLAGS)
     if unused := sorted(options.keys() - inspect.signature(query).parameters.keys()):
         raise ArgumentError(f"{arguments.NAME} takes no --{', --'.join(unused)}")
     for folder in (arguments.output, arguments.save):
@@ -110,6 +127,15 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {_first_line(query)}")
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for path in VersionedFolder(build_session(), arguments.FOLDER).superseded(arguments.keep):
+        print(path)
+
+
+def _flags(arguments: argparse.Namespace, *flags: str) -> dict[str, Any]:
+    return {flag: value for flag in flags if (value := getattr(arguments, flag)) is not None}
+
+
 def _options(arguments: argparse.Namespace) -> dict[str, Any]:
     given = {option: getattr(arguments, option) for option in _OPTIONS}
     return {option: PARAMETERS[option][1](*words) for option, words in given.items() if words}

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.counts import sums
+from tallywing.ingest.boundaries import open_index
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.plans.staging import stage, staging_scope
 from tallywing.results import JobResult, timed
 from tallywing.sources.exports import read_exports
 from tallywing.sources.folders import SharedPath, literal_pattern
-from tallywing.sources.layers import read_published_layer
+from tallywing.sources.layers import CODE_ATTRIBUTE
 from tallywing.sources.stores import SIGHTINGS
 from tallywing.sources.tables import STORE_SCHEMA, small_table
 from tallywing.sources.versions import VersionedFolder
@@ -47,24 +48,25 @@ class IncrementalLoader:
         """The loaded records that lie in no area."""
         return self._versions.read(_UNMATCHED, STORE_SCHEMA).drop("zipcode")
 
-    def pending(self, landing: str) -> list[str]:
-        """The exports in a folder that the ledger lacks, each a CSV file or a folder of parts."""
+    def pending(self, landing: str, most_files: int) -> list[str]:
+        """The first exports of a folder that the ledger lacks: CSV files, or folders of parts."""
         offered = self._as_table(SharedPath(self._spark, landing).names())
         unseen = offered.join(self.ledger(), "file_name", "left_anti")
-        return sorted(row.file_name for row in unseen.collect())
+        return [row.file_name for row in unseen.orderBy("file_name").take(most_files)]
 
     def load(self, landing: str, most_files: int = _FILES_PER_LOAD) -> int:
         """Load pending exports and return how many.
 
         ``most_files`` bounds the work that a stop can undo; the rest is left for the next call.
         """
-        names = self.pending(landing)[:most_files]
+        names = self.pending(landing, most_files)
         if not names:
             return 0
         records = read_exports(self._spark, [literal_pattern(f"{landing}/{n}") for n in names])
         traced = records.withColumn("record_id", F.monotonically_increasing_id())
         table = F.when(F.col("zipcode").isNull(), _UNMATCHED).otherwise(SIGHTINGS)
         with staging_scope(), self._versions.revise() as revision:
+            revision.contents.setdefault(SIGHTINGS, [])
             parsed_once = traced if self._index.is_broadcast else stage(traced).frame
             located = revision.append_split(self._index.join(parsed_once, "left"), table)
             tallies = _tally(located, self._export_of(landing).alias("file_name"))
@@ -94,13 +96,14 @@ def _tally(located: DataFrame, export: Column) -> DataFrame:
 
 
 @timed
-def load_new_exports(spark: SparkSession, landing: str, layer: str, output: str) -> JobResult:
+def load_new_exports(
+    spark: SparkSession, landing: str, layer: str, output: str, code_attribute: str = CODE_ATTRIBUTE
+) -> JobResult:
     """Add the exports of a landing folder that are not in the store yet.
 
     The result is the ledger, with the totals of all files that were ever loaded.
     """
-    index = PolygonIndex.build(read_published_layer(spark, layer))
-    loader = IncrementalLoader(spark, output, index)
+    loader = IncrementalLoader(spark, output, open_index(spark, layer, code_attribute))
     new_files = 0
     while loaded := loader.load(landing):
         new_files += loaded

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.learning.classifier import Experiment
-from tallywing.learning.features import NAMES, attach_by_names, eligible
+from tallywing.learning.classifier import Experiment, training_preview
+from tallywing.learning.features import NAMES, attach_by_names
+from tallywing.plans.concurrency import side_by_side
 from tallywing.results import JobResult, timed
 from tallywing.sources.stores import read_store
-from tallywing.sources.tables import IDENTIFIER, table_path
+from tallywing.sources.tables import table_path
 
 _EXAMPLES_SHOWN = 10
 
@@ -20,10 +21,13 @@ def classify_names(spark: SparkSession, store: str, output: str | None = None) -
     is saved there.
     """
     observations = read_store(spark, store)
-    experiment = Experiment(observations)
-    rows = eligible(observations).select(
-        IDENTIFIER, *NAMES, "category", (experiment.part == "test").alias("held_out")
+    experiment, stored_rows, preview = side_by_side(
+        spark,
+        lambda: Experiment(observations),
+        observations.count,
+        lambda: training_preview(observations),
     )
+    rows = experiment.rows.withColumn("held_out", F.col("part") == "test").drop("part")
     if experiment.examples.row_count("fit", "validation"):
         outcome = experiment.run()
         if output:
@@ -38,7 +42,8 @@ def classify_names(spark: SparkSession, store: str, output: str | None = None) -
     else:
         rows = rows.withColumn("predicted_category", F.lit(None).cast("string"))
         details = {"not_trained": "the store has no rows to learn from"}
-    return JobResult(rows, observations.count(), experiment.examples.row_count(), details)
+    details["training_rows"] = preview
+    return JobResult(rows, stored_rows, experiment.examples.row_count(), details)
 
 
 def predict_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,28 +3,32 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywing.ingest.boundaries import open_index
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage, staging_scope
 from tallywing.results import JobResult, timed
 from tallywing.sources.exports import read_exports
-from tallywing.sources.layers import read_published_layer
+from tallywing.sources.layers import CODE_ATTRIBUTE
 from tallywing.sources.tables import SIGHTING_COLUMNS, Written, write_table
 
 
 @timed
-def prepare_data(spark: SparkSession, exports: str, layer: str, output: str) -> JobResult:
+def prepare_data(
+    spark: SparkSession, exports: str, layer: str, output: str, code_attribute: str = CODE_ATTRIBUTE
+) -> JobResult:
     """Store each record once per ZIP area that contains it; a record in no area is only counted.
 
-    ``exports`` are CSV files and ``layer`` shapefiles. The records are read, located, counted and
-    written in a single pass. A layer too large to broadcast takes a second look at the points, so
-    then the records are staged first, and the CSV is still parsed only once.
+    ``exports`` are CSV files. ``layer`` holds shapefiles, their decoded records or a prepared
+    layer; one without ``code_attribute`` is refused before the output is touched. The records are
+    read, located, counted and written in a single pass. A layer too large to broadcast takes more
+    looks at the points, so then the records are staged first, and the CSV is still parsed once.
     """
     with staging_scope():
         records, index = side_by_side(
             spark,
             lambda: read_exports(spark, exports).select(*SIGHTING_COLUMNS),
-            lambda: PolygonIndex.build(read_published_layer(spark, layer)),
+            lambda: open_index(spark, layer, code_attribute),
         )
         if index.is_broadcast:
             read = Observation()
@@ -42,4 +46,4 @@ def _store(records: DataFrame, index: PolygonIndex, output: str) -> tuple[Writte
     """Write the located records; also return how many lay in no area."""
     lost, in_no_area = Observation(), F.col("zipcode").isNull()
     located = index.join(records, "left").observe(lost, F.count_if(in_no_area).alias("rows"))
-    return write_table(located.where(~in_no_area), output), lost.get["rows"]
+    return write_table(located.where(~in_no_area), output, "zstd"), lost.get["rows"]

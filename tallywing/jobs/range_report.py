@@ -20,7 +20,7 @@ def sightings_within(observations: DataFrame, dates: DateRange, box: Box) -> Dat
 
 @timed
 def report_range(
-    spark: SparkSession, store: str, dates: DateRange, box: Box, output: str
+    spark: SparkSession, store: str, dates: DateRange, box: Box, output: str, parts: int = 1
 ) -> JobResult:
     """Write the sightings within the dates and the box as CSV, and describe the store.
 
@@ -39,7 +39,7 @@ def report_range(
     if not matches:
         details["nothing_matched"] = _causes(dates, box, figures.rows_in_dates, figures.rows_in_box)
     report = sightings_within(observations, dates, box)
-    write_csv_report(report, output, matches)
+    write_csv_report(report, output, parts=parts)
     return JobResult(report, row_count, matches, details)
 
 

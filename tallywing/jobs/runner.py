@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywing.ingest.boundaries import prepare_layer
 from tallywing.ingest.exports import ingest_exports
 from tallywing.ingest.incremental import load_new_exports
 from tallywing.jobs.classify import classify_names
@@ -26,6 +27,7 @@ from tallywing.parameters import (
 )
 from tallywing.results import JobResult
 from tallywing.sources.folders import SharedPath
+from tallywing.sources.layers import CODE_ATTRIBUTE
 from tallywing.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +46,7 @@ _INPUTS = ("exports", "landing", "store", "layer")
 
 @dataclass(frozen=True)
 class Job:
-    """A job's function, its positional parameters, and the paths that it must or may be given."""
+    """A job's function, its positional parameters, the paths that it needs, and its options."""
 
     run: Callable[..., JobResult]
     positional: tuple[str, ...]
@@ -56,40 +58,47 @@ class Job:
         return [word for name in self.positional for word in PARAMETERS[name][0]]
 
 
+_WITH_LAYER = ("layer", "output")
 CORE_JOBS = {
-    "prepare-data": Job(prepare_data, ("exports",), ("layer", "output")),
-    "zipcode-ratio": Job(zipcode_ratio, ("store", "species"), ("layer", "output")),
-    "time-analysis": Job(time_analysis, ("store", "dates")),
-    "range-report": Job(report_range, ("store", "dates", "box")),
+    "prepare-data": Job(prepare_data, ("exports",), _WITH_LAYER, ("code_attribute",)),
+    "zipcode-ratio": Job(
+        zipcode_ratio, ("store", "species"), _WITH_LAYER, ("code_attribute", "parts")
+    ),
+    "time-analysis": Job(time_analysis, ("store", "dates"), optional=("parts",)),
+    "range-report": Job(report_range, ("store", "dates", "box"), optional=("parts",)),
     "predict-category": Job(classify_names, ("store",), (), ("output",)),
 }
 JOBS = CORE_JOBS | {
-    "load-new": Job(load_new_exports, ("landing",), ("layer", "output")),
+    "prepare-layer": Job(prepare_layer, (), _WITH_LAYER, ("code_attribute",)),
+    "load-new": Job(load_new_exports, ("landing",), _WITH_LAYER, ("code_attribute",)),
     "ingest-exports": Job(ingest_exports, ("exports",)),
 }
 
 
-def parse_job(name: str, arguments: Sequence[str], **paths: str | None) -> dict[str, Any]:
+def parse_job(name: str, arguments: Sequence[str], **options: Any) -> dict[str, Any]:
     """Check a job's name and arguments as typed, without any work, and return its parameters."""
     if name not in JOBS:
         raise ArgumentError(f"unknown job {name!r}; the jobs are {', '.join(JOBS)}")
     job = JOBS[name]
     if len(arguments) != len(job.words()):
         raise ArgumentError(f"{name} takes the arguments {' '.join(job.words())}")
-    if missing := [path for path in job.required if not paths.get(path)]:
+    if missing := [path for path in job.required if not options.get(path)]:
         raise ArgumentError(f"{name} needs a path for {' and '.join(missing)}")
-    parameters = {path: paths.get(path) for path in job.required + job.optional}
+    named = job.required + job.optional
+    parameters = {option: options[option] for option in named if options.get(option) is not None}
+    if parameters.get("parts", 1) < 1:
+        raise ArgumentError("an output has at least one part")
     remaining = iter(arguments)
     for parameter in job.positional:
         words, parse = PARAMETERS[parameter]
         parameters[parameter] = parse(*[next(remaining) for _ in words])
-    check_apart(parameters["output"], *map(parameters.get, _INPUTS))
+    check_apart(parameters.get("output"), *map(parameters.get, _INPUTS))
     return parameters
 
 
-def run_job(spark: SparkSession, name: str, *arguments: str, **paths: str | None) -> JobResult:
+def run_job(spark: SparkSession, name: str, *arguments: str, **options: Any) -> JobResult:
     """Run one job, as in ``run_job(spark, "time-analysis", store, start, end, output=folder)``."""
-    parameters = parse_job(name, arguments, **paths)
+    parameters = parse_job(name, arguments, **options)
     return JOBS[name].run(spark, **parameters)
 
 
@@ -101,32 +110,45 @@ def run_chain(
     species: str = DEFAULT_SPECIES,
     dates: DateRange = DEFAULT_DATES,
     box: Box = DEFAULT_BOX,
+    code_attribute: str = CODE_ATTRIBUTE,
 ) -> DataFrame:
     """Run all five jobs into folders below ``output``; the later ones read the first one's store.
 
-    Finished jobs are noted in ``progress.json``. A second run into the same folder goes on from the
-    first job that is unfinished or whose parameters have changed.
+    Finished jobs are noted in ``progress.json``. A run after a stop goes on from the first job that
+    is unfinished or whose parameters have changed, provided that the input files are still the
+    same. Any other run starts from the first job.
     """
-    given = {"exports": exports, "layer": layer, "species": species, "dates": dates, "box": box}
+    given = {"exports": exports, "layer": layer, "code_attribute": code_attribute}
+    given |= {"store": f"{output}/prepare-data", "species": species, "dates": dates, "box": box}
     for name in CORE_JOBS:
         check_apart(f"{output}/{name}", exports, layer)
     progress = SharedPath(spark, f"{output}/progress.json")
-    finished = _read_progress(progress)
+    finished, inputs = _read_progress(progress), _fingerprint(spark, exports, layer)
+    if len(finished) == len(CORE_JOBS):
+        finished = []
     for place, (name, job) in enumerate(CORE_JOBS.items()):
-        available = given | {"store": f"{output}/prepare-data", "output": f"{output}/{name}"}
-        parameters = {key: available[key] for key in job.positional + job.required}
-        if place < len(finished) and finished[place]["parameters"] == repr(parameters):
-            log.info("%s: finished in an earlier run", name)
+        wanted = job.positional + job.required + job.optional
+        parameters = {key: given[key] for key in wanted if key in given}
+        parameters |= {"output": f"{output}/{name}"} if "output" in job.required else {}
+        entry = {"job_name": name, "parameters": repr(parameters), "inputs": inputs}
+        if place < len(finished) and entry.items() <= finished[place].items():
+            log.info("%s: finished before the stop", name)
             continue
         del finished[place:]
         _write_progress(progress, finished)
-        summary = job.run(spark, **parameters).summary()
-        finished.append({"job_name": name, "parameters": repr(parameters)} | summary)
+        finished.append(entry | job.run(spark, **parameters).summary())
         _write_progress(progress, finished)
     schema = "job_name string, rows_in bigint, rows_out bigint, seconds double"
     return small_table(spark, finished, schema)
 
 
+def _fingerprint(spark: SparkSession, *paths: str) -> list[int]:
+    """The number of files below some paths, and a hash of their names, sizes and times."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    totals = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return list(totals.first())
+
+
 def _read_progress(progress: SharedPath) -> list[dict[str, Any]]:
     try:
         return json.loads(progress.read_text()) if progress.exists() else []

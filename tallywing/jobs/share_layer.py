@@ -10,26 +10,33 @@ from tallywing.plans.staging import stage
 from tallywing.reports.shares import species_share
 from tallywing.results import JobResult, timed
 from tallywing.sources.folders import output_folder
-from tallywing.sources.layers import read_published_layer
-from tallywing.sources.shapefile import read_shapefiles, write_shapefile
+from tallywing.sources.layers import CODE_ATTRIBUTE, read_published_layer
+from tallywing.sources.shapefile import read_shapefiles
+from tallywing.sources.shapefile_writer import write_shapefile
 from tallywing.sources.stores import read_store
 from tallywing.sources.tables import table_path
 
 
 @timed
 def zipcode_ratio(
-    spark: SparkSession, store: str, species: str, layer: str, output: str
+    spark: SparkSession,
+    store: str,
+    species: str,
+    layer: str,
+    output: str,
+    code_attribute: str = CODE_ATTRIBUTE,
+    parts: int = 1,
 ) -> JobResult:
     """Write a shapefile with one species' share of the birds in every area that has sightings."""
     observations = read_store(spark, store)
     shares, areas, stored_rows = side_by_side(
         spark,
         lambda: stage(species_share(observations, species), species_birds=F.sum("species_birds")),
-        lambda: stage(read_published_layer(spark, layer)),
+        lambda: stage(read_published_layer(spark, layer, code_attribute)),
         observations.count,
     )
     mapped = lookup(areas.frame, shares, ["zipcode"]).select("zipcode", "rings", "ratio")
-    records = write_shapefile(mapped, output, areas.byte_count)
+    records = write_shapefile(mapped, output, parts)
     written = read_shapefiles(spark, output, {"zipcode": "string", "ratio": "double"})
     details = {"species": species, "species_birds": shares.figures["species_birds"] or 0}
     return JobResult(written.select(*mapped.columns), stored_rows, records, details)

@@ -21,14 +21,16 @@ def totals_by_name(observations: DataFrame, dates: DateRange) -> DataFrame:
 
 
 @timed
-def time_analysis(spark: SparkSession, store: str, dates: DateRange, output: str) -> JobResult:
+def time_analysis(
+    spark: SparkSession, store: str, dates: DateRange, output: str, parts: int = 1
+) -> JobResult:
     """Write each species' birds within the dates as CSV, most first and by name among equals."""
     observations = read_store(spark, store)
     totals, stored_rows = side_by_side(
         spark, lambda: stage(totals_by_name(observations, dates)), observations.count
     )
     order = (F.desc_nulls_last("num_observations"), F.asc("common_name"))
-    write_csv_report(totals.frame, output, totals.row_count, order)
+    write_csv_report(totals.frame, output, order, parts)
     return JobResult(totals.frame, stored_rows, totals.row_count)
 
 

@@ -7,11 +7,12 @@ sightings of a bird as for a billion.
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from typing import Any, NamedTuple
 
@@ -22,21 +23,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.learning.features import (
-    CATEGORIES,
-    NAMES,
-    SPLIT_PERCENT,
-    eligible,
-    featurize,
-    split_name,
-)
+from tallywing.learning.features import CATEGORIES, NAMES, eligible, feature_stages, split_rows
 from tallywing.parameters import ArgumentError
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.staging import stage
 from tallywing.sources.folders import SharedPath
 
+log = logging.getLogger(__name__)
+
 _EXAMPLES_PER_TASK = 200_000
-_MOST_DEVIATIONS = 4
+_ROWS_SHOWN = 5
 
 
 class Setting(NamedTuple):
@@ -47,11 +43,15 @@ class Setting(NamedTuple):
 
 
 SETTINGS = [Setting(*values) for values in product((0.01, 0.001), (10, 20))]
+CLOSEST_FIT = Setting(reg_param=0.001, max_iter=20)
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """A trained classifier together with the categories that its labels stand for."""
+    """A trained classifier from the two names, which may be null, to ``predicted_category``.
+
+    It consists of MLlib's own stages, so ``PipelineModel.load`` reads it in any application.
+    """
 
     pipeline: PipelineModel
 
@@ -69,10 +69,23 @@ class CategoryModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and its ``confidence`` to rows that have both names."""
-        scored = self.pipeline.transform(rows if "features" in rows.columns else featurize(rows))
+        stages = self.pipeline.stages[-2:] if "features" in rows.columns else self.pipeline.stages
+        scored = PipelineModel(stages).transform(rows)
         confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
         return scored.select(*rows.columns, "predicted_category", confidence)
 
+    def probability_of(self, category: Column) -> Column:
+        """The probability of a category, in rows that the pipeline has transformed."""
+        labels = F.lit(self.pipeline.stages[-1].getLabels())
+        return F.map_from_arrays(labels, vector_to_array(F.col("probability")))[category]
+
+
+def training_preview(observations: DataFrame) -> list[dict[str, Any]]:
+    """Log and return a few of the rows that the classifier learns from."""
+    rows = eligible(observations).select(*NAMES, "category").take(_ROWS_SHOWN)
+    log.info("training rows: %s", rows)
+    return [row.asDict() for row in rows]
+
 
 class Examples:
     """The distinct names and categories in each ``part`` of the eligible rows, with their rows."""
@@ -83,7 +96,9 @@ class Examples:
             .groupBy(*NAMES, "category", part.alias("part"))
             .agg(F.count("*").alias("row_count"))
         )
-        staged = stage(featurize(distinct).select(*distinct.columns, "features"))
+        self._feature_stages = feature_stages()
+        featurized = PipelineModel(self._feature_stages).transform(distinct)
+        staged = stage(featurized.select(*distinct.columns, "features"))
         self.frame = staged.frame.coalesce(max(1, math.ceil(staged.row_count / _EXAMPLES_PER_TASK)))
         sums = F.sum("row_count").alias("rows"), F.sum(F.pow("row_count", 2)).alias("squares")
         self._sizes = self.frame.groupBy("part", "category").agg(*sums).collect()
@@ -122,7 +137,7 @@ class Examples:
         )
         fitted = regression.fit(self.of(*parts).select("features", "row_count", label))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-        return CategoryModel(PipelineModel([fitted, naming]))
+        return CategoryModel(PipelineModel([*self._feature_stages, fitted, naming]))
 
 
 @dataclass(frozen=True)
@@ -132,10 +147,12 @@ class Confusion:
     counts: dict[tuple[str, str], int]
 
     @classmethod
-    def of(cls, scored: DataFrame) -> Confusion:
-        """Add up scored examples, in one pass."""
-        cells = scored.groupBy("category", "predicted_category").agg(F.sum("row_count")).collect()
-        return cls({(true, predicted): rows for true, predicted, rows in cells})
+    def of_each(cls, *scored: DataFrame) -> list[Confusion]:
+        """Add up several sets of scored examples, all in one job."""
+        cell = ("category", "predicted_category")
+        tagged = (rows.withColumn("n", F.lit(n)) for n, rows in enumerate(scored))
+        sums = reduce(DataFrame.union, tagged).groupBy(*cell, "n").sum("row_count").collect()
+        return [cls({row[:2]: row[-1] for row in sums if row.n == n}) for n in range(len(scored))]
 
     def metrics(self) -> dict[str, float]:
         """Accuracy, and precision and recall averaged over the categories by their true rows."""
@@ -173,31 +190,23 @@ class Outcome:
 
 
 class Experiment:
-    """Model selection on the fit and validation rows of a Parquet store, scored on its test rows.
-
-    Rows get their ``part`` by identifier. Only if some sightings have so many copies that this puts
-    the parts out of proportion are the copies parted, by their positions in the files.
-    """
+    """Model selection on the fit and validation ``rows`` of a store, scored on its test rows."""
 
     def __init__(self, observations: DataFrame):
-        self._spark = observations.sparkSession
-        self.part = split_name()
-        self.examples = Examples(observations, self.part)
-        if not _is_in_proportion(self.examples):
-            self.part = split_name("_metadata.row_index")
-            self.examples = Examples(observations, self.part)
+        self.rows = split_rows(observations)
+        self.examples = Examples(self.rows, F.col("part"))
 
     def search(self) -> dict[Setting, float]:
         """The validation accuracy of every setting; all are 0 if there is nothing to fit on."""
+        if not self.examples.row_count("fit"):
+            return dict.fromkeys(SETTINGS, 0.0)
 
-        def accuracy(setting: Setting) -> float:
-            if not self.examples.row_count("fit"):
-                return 0.0
-            scored = self.examples.fit(setting, "fit").score(self.examples.of("validation"))
-            return Confusion.of(scored).metrics()["accuracy"]
+        def trial(setting: Setting) -> DataFrame:
+            return self.examples.fit(setting, "fit").score(self.examples.of("validation"))
 
-        trials = (partial(accuracy, setting) for setting in SETTINGS)
-        return dict(zip(SETTINGS, side_by_side(self._spark, *trials)))
+        trials = (partial(trial, setting) for setting in SETTINGS)
+        confusions = Confusion.of_each(*side_by_side(self.rows.sparkSession, *trials))
+        return {setting: own.metrics()["accuracy"] for setting, own in zip(SETTINGS, confusions)}
 
     def run(self) -> Outcome:
         """Refit the best setting on the fit and validation rows together, and test it."""
@@ -206,18 +215,7 @@ class Experiment:
         model = self.examples.fit(setting, "fit", "validation")
         seconds = time.perf_counter() - started
         scored = model.score(self.examples.of("test"))
-        return Outcome(setting, model, seconds, scored, Confusion.of(scored))
-
-
-def _is_in_proportion(examples: Examples) -> bool:
-    """Whether every part's size is one that independent draws could well have given."""
-    total = examples.row_count()
-
-    def is_plausible(part: str, chance: float) -> bool:
-        deviation = math.sqrt(total * chance * (1 - chance))
-        return abs(examples.row_count(part) - total * chance) <= _MOST_DEVIATIONS * deviation
-
-    return all(is_plausible(part, percent / 100) for part, percent in SPLIT_PERCENT.items())
+        return Outcome(setting, model, seconds, scored, *Confusion.of_each(scored))
 
 
 def best_setting(accuracies: dict[Setting, float]) -> Setting:

@@ -7,7 +7,7 @@ and over. So they are computed once per distinct pair and joined back where rows
 from itertools import accumulate
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, Tokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ CATEGORIES = ("species", "form", "issf", "slash")
 NAMES = ("common_name", "scientific_name")
 BUCKETS_PER_NAME = 1024
 SPLIT_PERCENT = {"fit": 64, "validation": 16, "test": 20}
+_COPIES_PER_PIECE = 50_000
 
 
 def eligible(observations: DataFrame) -> DataFrame:
@@ -27,20 +28,38 @@ def eligible(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("category").isin(*CATEGORIES))
 
 
-def split_name(*also_by: str) -> Column:
+def split_name(*also_by: Column) -> Column:
     """``fit``, ``validation`` or ``test``, with the chances of ``SPLIT_PERCENT``.
 
     The draw is a hash of the identifier, so copies of a sighting stay together and no row changes
-    sides when the store grows, is reordered, or a task is retried. Further columns part the copies.
+    sides when the store grows, is reordered, or a task is retried. Further values part the copies.
     """
     draw = F.pmod(F.xxhash64(IDENTIFIER, *also_by), 100)
     limits = accumulate(SPLIT_PERCENT.values())
     return F.coalesce(*(F.when(draw < limit, name) for name, limit in zip(SPLIT_PERCENT, limits)))
 
 
-def featurize(names: DataFrame) -> DataFrame:
-    """Add ``features``, the hashed counts of the lower-cased words of each name, side by side."""
-    stages: list[Transformer] = []
+def split_rows(observations: DataFrame) -> DataFrame:
+    """The identifier, names and category of each eligible row, with its ``part``.
+
+    The first of identical rows goes where ``split_name`` puts its identifier, and each further copy
+    draws for itself by its number. So the parts keep their proportions however many copies there
+    are, and a row's part depends neither on other sightings nor on the layout of the files.
+    """
+    own = (IDENTIFIER, *NAMES, "category")
+    counted = stage(eligible(observations).groupBy(*own).count()).frame
+    starts = F.expr(f"sequence(1L, count - 1, {_COPIES_PER_PIECE}L)")
+    pieces = counted.where("count > 1").withColumn("start", F.explode(starts))
+    numbers = F.expr(f"sequence(start, least(start + {_COPIES_PER_PIECE}, count) - 1)")
+    copies = pieces.repartition(IDENTIFIER, "start").withColumn("copy", F.explode(numbers))
+    further = split_name(*map(F.col, (*own, "copy")))
+    return counted.select(*own, split_name().alias("part")).union(copies.select(*own, further))
+
+
+def feature_stages() -> list[Transformer]:
+    """The steps from both names to ``features``, the hashed counts of their lower-cased words."""
+    texts = ", ".join(f"coalesce({name}, '') AS {name}_text" for name in NAMES)
+    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__")]
     for name in NAMES:
         words, counts = f"{name}_words", f"{name}_counts"
         stages += [
@@ -48,7 +67,12 @@ def featurize(names: DataFrame) -> DataFrame:
             HashingTF(inputCol=words, outputCol=counts, numFeatures=BUCKETS_PER_NAME),
         ]
     stages.append(VectorAssembler(inputCols=[f"{n}_counts" for n in NAMES], outputCol="features"))
-    return PipelineModel(stages).transform(names.withColumns(_texts()))
+    return stages
+
+
+def featurize(names: DataFrame) -> DataFrame:
+    """Add ``features`` to rows that have both names."""
+    return PipelineModel(feature_stages()).transform(names)
 
 
 def attach_by_names(rows: DataFrame, per_names: DataFrame) -> DataFrame:

@@ -43,12 +43,10 @@ PALETTE = (
     "#08519c",
 )
 _OUTLINE, _UNVISITED, _ABSENT, _FIRST_CLASS = 1, 2, 3, 4
-# Farther out, areas are a few pixels wide and outlines would hide their colours.
-_FIRST_OUTLINED_ZOOM = 6
 
 
 def render_share_map(
-    observations: DataFrame, areas: DataFrame, species: str, max_zoom: int
+    observations: DataFrame, areas: DataFrame, species: str, max_zoom: int, outlines_from: int
 ) -> tuple[DataFrame, list[dict]]:
     """The tiles that show some area, each with its ``png``, and the legend of their colours."""
     quantiles = [step / CLASS_COUNT for step in range(1, CLASS_COUNT + 1)]
@@ -71,7 +69,8 @@ def render_share_map(
         .drop("ratio")
         .groupBy("zoom", "tile_x", "tile_y")
         .applyInArrow(
-            _paint, "zoom int, tile_x int, tile_y int, area_count int, area_pixels int, png binary"
+            lambda key, own: _paint(key, own, outlines_from),
+            "zoom int, tile_x int, tile_y int, area_count int, area_pixels int, png binary",
         )
     )
     legend = [
@@ -118,7 +117,7 @@ def _tiles_showing(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(*(F.greatest(tile, F.lit(0)) for tile in tiles)))
 
 
-def _paint(key: tuple[pa.Scalar, ...], spans: pa.Table) -> pa.Table:
+def _paint(key: tuple[pa.Scalar, ...], spans: pa.Table, outlines_from: int) -> pa.Table:
     zoom, tile_x, tile_y = (part.as_py() for part in key)
     side = TILE_PIXELS + 1
     first, beyond = (
@@ -134,7 +133,7 @@ def _paint(key: tuple[pa.Scalar, ...], spans: pa.Table) -> pa.Table:
 
     area = canvas(spans["area_id"].combine_chunks().dictionary_encode().indices.to_numpy() + 1)
     own, image = area[:-1, :-1], canvas(spans["colour"].to_numpy())[:-1, :-1]
-    if zoom >= _FIRST_OUTLINED_ZOOM:
+    if zoom >= outlines_from:
         image[(own != area[1:, :-1]) | (own != area[:-1, 1:])] = _OUTLINE
     numbers = {
         "zoom": zoom,
@@ -171,7 +170,7 @@ def write_tiles(tiles: DataFrame, legend: list[dict], folder: str) -> None:
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryFile]:
         for batch in batches:
             for tile in batch.to_pylist():
-                yield BinaryFile("{zoom}/{tile_x}/{tile_y}.png".format(**tile), tile["png"])
+                yield BinaryFile("{zoom}/{tile_x}/{tile_y}.png".format(**tile), [tile["png"]])
 
     write_binary_files(tiles, files, folder)
     SharedPath(tiles.sparkSession, f"{folder}/legend.json").write_text(json.dumps(legend, indent=2))
@@ -182,11 +181,15 @@ def choropleth_image_tiles(
     data_dir: str,
     species: str = DEFAULT_SPECIES,
     max_zoom: int = 9,
+    outlines_from: int = 6,
     output: str | None = None,
 ) -> DataFrame:
-    """Draw one species' share map, with area outlines and a legend, as zoomable image tiles."""
+    """Draw one species' share map, with area outlines and a legend, as zoomable image tiles.
+
+    Farther out than the zoom ``outlines_from``, outlines would hide the colours of small areas.
+    """
     observations, areas = read_observations(spark, data_dir), read_current_layer(spark, data_dir)
-    tiles, legend = render_share_map(observations, areas, species, max_zoom)
+    tiles, legend = render_share_map(observations, areas, species, max_zoom, outlines_from)
     tiles = stage(tiles).frame
     write_tiles(tiles, legend, output_folder(spark, output, "share-tiles"))
     return tiles

@@ -14,12 +14,12 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # A hash table of rows that hold only a few numbers takes several times their size.
 NARROW_BROADCAST_BYTES = 16 * 2**20
 
-# A key is split into pieces of one task's fair share of the rows, but within these bounds.
+# Pieces of a key may meet in one task, so each is a fraction of a task's share, within bounds.
+_PIECES_PER_TASK = 8
 _FEWEST_ROWS_PER_PIECE = 1_000
 _MOST_ROWS_PER_PIECE = 2_000_000
 _MOST_HOT_KEYS = 500_000
 _SAMPLE_FRACTION = 0.01
-_STREAM_PIECES = 16
 
 
 def fits_broadcast(table: Staged, default_limit: int = DEFAULT_BROADCAST_BYTES) -> bool:
@@ -40,7 +40,8 @@ def lookup(
 
     Partners are equal in the columns ``on`` and meet the ``condition``, if there is one.
     A table within the broadcast limit goes to every executor and ``rows`` is not shuffled.
-    A larger one is joined by a shuffle in which the hot keys of ``rows`` are split.
+    A larger one is joined by a shuffle in which the hot keys of ``rows`` are split. These have to
+    be measured, so a stream is joined batch by batch.
     """
     if fits_broadcast(table, default_limit):
         return _join(rows, F.broadcast(table.frame), on, how, condition)
@@ -65,15 +66,11 @@ def _salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataF
     The salt is the number of the input partition. Unlike a hash it separates identical rows, and
     unlike a random number it is the same when a lost task runs again.
     """
-    if rows.isStreaming:
-        # A stream cannot be sampled ahead, so all of its keys are split alike.
-        rows, other = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (rows, other))
-    else:
-        hot = F.broadcast(_hot_keys(rows, on))
-        rows, other = (
-            side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left").drop("_key")
-            for side in (rows, other)
-        )
+    hot = F.broadcast(_hot_keys(rows, on))
+    rows, other = (
+        side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left").drop("_key")
+        for side in (rows, other)
+    )
     pieces = F.coalesce("_pieces", F.lit(1))
     rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -92,6 +89,6 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def rows_per_piece(row_count: float, task_count: int) -> float:
-    """How many rows of one key a task of a shuffled join is given at most."""
-    fair_share = min(row_count / task_count, _MOST_ROWS_PER_PIECE)
+    """About how many rows of one key stay together in a shuffled join."""
+    fair_share = min(row_count / (task_count * _PIECES_PER_TASK), _MOST_ROWS_PER_PIECE)
     return max(fair_share, _FEWEST_ROWS_PER_PIECE, row_count / _MOST_HOT_KEYS)

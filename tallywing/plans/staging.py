@@ -75,18 +75,14 @@ def _stage_in(scope: list[OwnFolder] | None, frame: DataFrame, **figures: Column
     folder = OwnFolder.scratch(frame.sparkSession)
     if scope is not None:
         scope.append(folder)
-    widths = {field.name: _fixed_bytes(field.dataType) for field in frame.schema}
-    sizes = {
-        f"_bytes_{field.name}": _total_bytes(field)
-        for field in frame.schema
-        if widths[field.name] is None
-    }
-    stored, row_count, measured = write_table(frame, str(folder), **sizes, **figures)
-    column_bytes = {
-        name: row_count * width if width else measured.pop(f"_bytes_{name}") or 0
-        for name, width in widths.items()
-    }
-    return Staged(stored, row_count, column_bytes, measured)
+    return _with_sizes(*write_table(frame, str(folder), **_size_totals(frame), **figures))
+
+
+def measure(stored: DataFrame) -> Staged:
+    """A table that has been written already, with its size in memory."""
+    totals = (total.alias(name) for name, total in _size_totals(stored).items())
+    measured = stored.agg(F.count("*").alias("_rows"), *totals).first().asDict()
+    return _with_sizes(stored, measured.pop("_rows"), measured)
 
 
 @contextmanager
@@ -106,6 +102,20 @@ def staging_scope() -> Iterator[Callable[..., Staged]]:
             folder.discard()
 
 
+def _size_totals(frame: DataFrame) -> dict[str, Column]:
+    varying = (field for field in frame.schema if _fixed_bytes(field.dataType) is None)
+    return {f"_bytes_{field.name}": _total_bytes(field) for field in varying}
+
+
+def _with_sizes(stored: DataFrame, row_count: int, measured: dict[str, Any]) -> Staged:
+    widths = {field.name: _fixed_bytes(field.dataType) for field in stored.schema}
+    column_bytes = {
+        name: row_count * width if width else measured.pop(f"_bytes_{name}") or 0
+        for name, width in widths.items()
+    }
+    return Staged(stored, row_count, column_bytes, measured)
+
+
 def _fixed_bytes(kind: DataType) -> int | None:
     """The size that every value of the type has, or None if sizes vary."""
     if isinstance(kind, StructType):

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,10 +14,10 @@ from tallywing.sources.folders import SharedPath
 
 
 class BinaryFile(NamedTuple):
-    """A file's name within its folder, its content, and the number of records that it adds."""
+    """A file's name within its folder, its content in chunks, and the records that it adds."""
 
     name: str
-    content: bytes
+    chunks: Iterable[bytes]
     records: int = 1
 
 
@@ -35,15 +35,15 @@ def write_binary_files(frame: DataFrame, encode: Encoder, folder: str) -> int:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for name, content, records in encode(batches):
+        for name, chunks, records in encode(batches):
             target = f"{root}/{name}"
             parent = posixpath.dirname(target)
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             file_system.create_dir(parent)
             with file_system.open_output_stream(unfinished) as stream:
-                stream.write(content)
+                byte_count = sum(map(stream.write, chunks))
             file_system.move(unfinished, target)
-            yield pa.record_batch({"file": [name], "bytes": [len(content)], "records": [records]})
+            yield pa.record_batch({"file": [name], "bytes": [byte_count], "records": [records]})
 
     listing = frame.mapInArrow(write_partition, "file string, bytes bigint, records bigint")
     written = Observation()

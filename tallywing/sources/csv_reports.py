@@ -1,21 +1,21 @@
 """CSV outputs with a header, which replace earlier output."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-ROWS_PER_FILE = 10_000_000
+from tallywing.sources.folders import OwnFolder, SharedPath
+
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def write_csv(frame: DataFrame, folder: str) -> int:
+def write_csv(frame: DataFrame, folder: str, header: bool = True) -> int:
     """Write one file per partition and return the number of rows."""
     observation = Observation()
     # Names that differ only in outer spaces are different names, so the writer must not trim.
     frame.observe(observation, F.count("*").alias("rows")).write.csv(
         folder,
         mode="overwrite",
-        header=True,
+        header=header,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -23,19 +23,30 @@ def write_csv(frame: DataFrame, folder: str) -> int:
 
 
 def write_csv_report(
-    report: DataFrame,
-    folder: str,
-    row_count: int,
-    order: tuple[Column, ...] = (),
-    rows_per_file: int = ROWS_PER_FILE,
+    report: DataFrame, folder: str, order: tuple[Column, ...] = (), parts: int = 1
 ) -> None:
-    """Write a report of known length as a single file, unless that is too much for one task.
+    """Write a report of any length as one file, or as ``parts`` that continue each other's order.
 
-    The rows are computed in parallel and only then brought together. A longer report is written in
-    parallel too, as numbered parts that continue each other's order.
+    Even for one file the rows are computed, sorted and formatted in parallel. Only their finished
+    bytes are then copied in sequence.
     """
-    files = max(1, math.ceil(row_count / rows_per_file))
-    if order:
-        write_csv(report.repartitionByRange(files, *order).sortWithinPartitions(*order), folder)
-    else:
-        write_csv(report.repartition(files), folder)
+    if parts > 1:
+        dealt = report.repartitionByRange(parts, *order) if order else report.repartition(parts)
+        write_csv(dealt.sortWithinPartitions(*order) if order else dealt, folder)
+        return
+    spark = report.sparkSession
+    pieces = OwnFolder.scratch(spark)
+    try:
+        write_csv(report.orderBy(*order) if order else report, str(pieces), header=False)
+        # An ordinary write replaces the earlier output by a file that holds only the header.
+        report.limit(0).write.option(_MARKS_SUCCESS, False).csv(folder, "overwrite", header=True)
+        (whole,) = _files_in(SharedPath(spark, folder))
+        whole.write_joined(whole.read_text(), _files_in(pieces))
+        SharedPath(spark, f"{folder}/_SUCCESS").write_text("")
+    finally:
+        pieces.discard()
+
+
+def _files_in(folder: SharedPath) -> list[SharedPath]:
+    """The parts that Spark wrote, by their numbers."""
+    return [folder / name for name in sorted(folder.names(), key=lambda name: (len(name), name))]

@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +31,9 @@ class SharedPath:
     def __str__(self) -> str:
         return self._text
 
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._text}/{name}")
+
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
@@ -71,9 +75,16 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small bookkeeping file."""
+        self.write_joined(text, [])
+
+    def write_joined(self, opening: str, files: Iterable[SharedPath]) -> None:
+        """Write some text and then the bytes of other files, which pass through a small buffer."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(opening.encode()))
+            for file in files:
+                with closing(file._fs.open(file._path)) as source:
+                    source.transferTo(stream)
         finally:
             stream.close()
 

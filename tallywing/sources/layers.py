@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from tallywing.parameters import ArgumentError
 from tallywing.sources.folders import SharedPath
 from tallywing.sources.shapefile import read_shapefiles, scan_archives
-from tallywing.sources.tables import SCHEMAS, read_table
+from tallywing.sources.tables import read_table
+from tallywing.sources.versions import VersionedFolder
 
 # The attributes of a published ZIP layer: the code, and land and water in square metres.
-ZIP_ATTRIBUTES = {"zcta5ce10": "string", "aland10": "bigint", "awater10": "bigint"}
+CODE_ATTRIBUTE = "zcta5ce10"
+ZIP_ATTRIBUTES = {CODE_ATTRIBUTE: "string", "aland10": "bigint", "awater10": "bigint"}
+# The table that holds the records of a prepared layer.
+SAVED_AREAS = "areas"
 
 
 def read_current_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,22 +27,39 @@ def read_current_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Zipped shapefiles from a zip file, a folder of them, or a Parquet table of their bytes."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["zip_archives"]).parquet(path)
+def read_published_layer(
+    spark: SparkSession, path: str, code_attribute: str = CODE_ATTRIBUTE
+) -> DataFrame:
+    """The layer in any of the forms that ``read_layer_records`` takes."""
+    area_id = F.concat_ws("#", "archive_name", "record_no").alias("area_id")
+    return read_layer_records(spark, path, code_attribute).select(area_id, "zipcode", "rings")
+
+
+def read_layer_records(spark: SparkSession, path: str, code_attribute: str) -> DataFrame:
+    """Rows of ``archive_name, record_no, zipcode, rings``; a layer without the code is refused.
+
+    The path may hold shapefiles (zipped, unpacked, or as a Parquet table of zip files), their
+    decoded records as Parquet, or a prepared layer.
+    """
+    saved = VersionedFolder(spark, path)
+    if SAVED_AREAS in saved.contents():
+        return saved.read(SAVED_AREAS)
+    code = code_attribute.lower()
+    records = _records(spark, path, {code: "string"})
+    if missing := {"archive_name", "record_no", code, "rings"} - set(records.columns):
+        raise ArgumentError(f"{path} lacks the attribute {', '.join(sorted(missing)).upper()}")
+    return records.select("archive_name", "record_no", F.col(code).alias("zipcode"), "rings")
+
+
+def _records(spark: SparkSession, path: str, attributes: dict[str, str]) -> DataFrame:
+    suffixes = {name.rpartition(".")[2] for name in [path, *SharedPath(spark, path).names()]}
+    if "shp" in suffixes:
+        return read_shapefiles(spark, path, attributes)
+    if "parquet" in suffixes:
+        table = spark.read.parquet(path)
+        return scan_archives(table, attributes) if "archive_bytes" in table.columns else table
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{zip,ZIP}")
     if not files.inputFiles():
         raise ArgumentError(f"there is no shapefile in {path}")
-    return files.selectExpr("path AS archive_name", "content AS archive_bytes")
-
-
-def read_published_layer(spark: SparkSession, path: str) -> DataFrame:
-    """The layer in zipped shapefiles, or in a folder of unpacked ones."""
-    code = {"zcta5ce10": "string"}
-    if any(name.endswith(".shp") for name in SharedPath(spark, path).names()):
-        records = read_shapefiles(spark, path, code)
-    else:
-        records = scan_archives(read_archives(spark, path), code)
-    area_id = F.concat_ws("#", "archive_name", "record_no").alias("area_id")
-    return records.select(area_id, F.col("zcta5ce10").alias("zipcode"), "rings")
+    archives = files.selectExpr("path AS archive_name", "content AS archive_bytes")
+    return scan_archives(archives, attributes)

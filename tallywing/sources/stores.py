@@ -21,6 +21,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """
     versions = VersionedFolder(spark, path)
     if (latest := versions.latest()) >= 0:
+        if SIGHTINGS not in versions.contents(latest):
+            raise ArgumentError(f"{path} is no store of sightings; it holds other tables")
         return versions.read(SIGHTINGS, STORE_SCHEMA, latest)
 
     found = spark.read.parquet(path)

@@ -79,12 +79,14 @@ class Written(NamedTuple):
     figures: dict[str, Any]
 
 
-def write_table(frame: DataFrame, path: str, **figures: Column) -> Written:
+def write_table(
+    frame: DataFrame, path: str, compression: str | None = None, /, **figures: Column
+) -> Written:
     """Write Parquet in place of earlier output, evaluating aggregates in the same pass."""
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     observed = frame.observe(observation, F.count("*").alias("_rows"), *named)
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.parquet(path, "overwrite", compression=compression)
     measured = dict(observation.get)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Written(stored, measured.pop("_rows"), measured)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,8 +23,8 @@ _PREFIX = "version-"
 _VERSION = re.compile(_PREFIX + "[0-9]{10}")
 _CONTENTS = "_contents.json"
 _MARKER = "_COMMITTED"
-# So many superseded snapshots stay, for the readers that are still on them.
-_SNAPSHOTS_KEPT = 10
+# So many versions stay whole, for the readers that are still on them. So does the very first.
+_VERSIONS_KEPT = 10
 
 
 class VersionedFolder:
@@ -32,7 +33,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._own_snapshots: list[OwnFolder] = []
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
 
     def latest(self) -> int:
         """The number of the newest committed version, or -1 if there is none."""
@@ -41,40 +43,50 @@ class VersionedFolder:
         return next((version for version in begun if self._path(version, _MARKER).exists()), -1)
 
     def contents(self, version: int | None = None) -> dict[str, list[str]]:
-        """The folders and files of each table, relative to the root; none before version 0."""
+        """The folders of each table, relative to the root; none before version 0."""
         version = self.latest() if version is None else version
         return json.loads(self._path(version, _CONTENTS).read_text()) if version >= 0 else {}
 
-    def read(self, table: str, schema: StructType | str, version: int | None = None) -> DataFrame:
-        """The rows of a table, which has none until it is first written."""
+    def read(
+        self, table: str, schema: StructType | str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of a table. Given its schema, it has none until it is first written."""
         return self.read_paths(self.contents(version).get(table, []), schema)
 
-    def read_paths(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        """The rows of some folders or files below the root."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
-
-    def files(self, table: str) -> list[str]:
-        """The single data files of a table, relative to the root."""
-        files = []
-        for path in self.contents().get(table, []):
-            if path.endswith(".parquet"):
-                files.append(path)
-            else:
-                names = SharedPath(self.spark, f"{self.root}/{path}").names()
-                files += (f"{path}/{name}" for name in names)
-        return files
+    def read_paths(self, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        """The rows of some folders below the root."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(f"{self.root}/{path}" for path in paths))
+
+    def superseded(self, versions_kept: int = _VERSIONS_KEPT) -> Iterator[str]:
+        """The data folders that neither the first nor the latest versions use, once each.
+
+        A job removes only what it wrote itself, so these are left to the owner of the folder.
+        """
+        latest = self.latest()
+        first_kept = max(1, latest + 1 - max(1, versions_kept))
+        later = _paths(self.contents(first_kept)) if first_kept > 1 else set()
+        for version in reversed(range(1, first_kept)):
+            used = _paths(self.contents(version))
+            dropped = (path for path in used - later if not path.startswith(_folder_name(0)))
+            yield from sorted(f"{self.root}/{path}" for path in dropped)
+            later = used
 
     @contextmanager
     def revise(self) -> Iterator[Revision]:
-        """Write the next version, which takes effect if and when the block ends without error."""
+        """Write the next version, which takes effect if and when the block ends without error.
+
+        A long-running job removes the tables that it wrote itself once they are long superseded.
+        """
         version = self.latest() + 1
         revision = Revision(self, version)
         yield revision
         self._path(version, _CONTENTS).write_text(json.dumps(revision.contents))
         self._path(version, _MARKER).write_text("")
-        self._own_snapshots += revision.own_snapshots
-        while len(self._own_snapshots) > _SNAPSHOTS_KEPT:
-            self._own_snapshots.pop(0).discard()
+        self._own_folders |= revision.own_folders if version else {}
+        self._recently_used.append({"/".join(p.split("/")[:2]) for p in _paths(revision.contents)})
+        for path in self._own_folders.keys() - set().union(*self._recently_used):
+            self._own_folders.pop(path).discard()
 
     def _path(self, version: int, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{_folder_name(version)}/{name}")
@@ -88,11 +100,7 @@ class Revision:
         self._name = _folder_name(number)
         self.number = number
         self.contents = folder.contents(number - 1)
-        self.own_snapshots: list[OwnFolder] = []
-
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows that a table has so far."""
-        return self._folder.read_paths(self.contents.get(table, []), schema)
+        self.own_folders: dict[str, OwnFolder] = {}
 
     def append(self, table: str, rows: DataFrame) -> Written:
         """Add rows to a table."""
@@ -100,30 +108,34 @@ class Revision:
 
     def append_split(self, rows: DataFrame, table: Column) -> DataFrame:
         """Add each row to the table that it names, in one pass; return all rows as written."""
-        path = self._absolute("split")
-        writer = rows.withColumn("table", table).write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, "overwrite", partitionBy="table")
-        for name in SharedPath(self._folder.spark, path).names():
-            paths = self.contents.setdefault(name.removeprefix("table="), [])
-            paths.append(f"{self._name}/split/{name}")
-        return self._folder.spark.read.schema(rows.schema).parquet(path)
+        for path in self._write_parts("split", rows.withColumn("table", table), "table"):
+            self.contents.setdefault(path.rpartition("=")[2], []).append(path)
+        return self._folder.read_paths([f"{self._name}/split"], rows.schema)
 
     def replace(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
         """Let a table consist of these rows and the kept ones among its paths."""
         self.contents[table] = [*keep, f"{self._name}/{table}"]
-        return write_table(rows, self._absolute(table))
+        return write_table(rows, str(self._place_for(table)))
 
-    def snapshot(self, table: str, rows: DataFrame) -> Written:
-        """Replace a table that every version writes in full.
+    def replace_parts(self, table: str, rows: DataFrame, by: str, keep: Sequence[str]) -> None:
+        """As ``replace``, with one path for each value of a column."""
+        self.contents[table] = [*keep, *self._write_parts(table, rows, by)]
+
+    def _write_parts(self, name: str, rows: DataFrame, by: str) -> list[str]:
+        place = self._place_for(name)
+        rows.write.option("partitionOverwriteMode", "static").parquet(str(place), "overwrite", by)
+        return [f"{self._name}/{name}/{part}" for part in place.names()]
+
+    def _place_for(self, name: str) -> SharedPath:
+        path = f"{self._name}/{name}"
+        place = SharedPath(self._folder.spark, f"{self._folder.root}/{path}")
+        if not place.exists():
+            self.own_folders[path] = OwnFolder(self._folder.spark, str(place))
+        return place
 
-        A long-running job removes such snapshots of its own once they are long superseded.
-        """
-        if not SharedPath(self._folder.spark, self._absolute(table)).exists():
-            self.own_snapshots.append(OwnFolder(self._folder.spark, self._absolute(table)))
-        return self.replace(table, rows)
 
-    def _absolute(self, table: str) -> str:
-        return f"{self._folder.root}/{self._name}/{table}"
+def _paths(contents: dict[str, list[str]]) -> set[str]:
+    return {path for paths in contents.values() for path in paths}
 
 
 def _folder_name(version: int) -> str:

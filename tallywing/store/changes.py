@@ -1,25 +1,34 @@
-"""Corrections to stored sightings, and totals that follow them without being recomputed."""
+"""The current sightings under a flow of corrections, and totals that follow them."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallywing.functions.counts import sums
+from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
-from tallywing.plans.staging import Staged, stage, staging_scope
-from tallywing.sources.tables import IDENTIFIER, SCHEMAS, SIGHTING_COLUMNS
-from tallywing.sources.versions import VersionedFolder
+from tallywing.plans.staging import stage, staging_scope
+from tallywing.sources.buckets import BucketedTable
+from tallywing.sources.stores import SIGHTINGS
+from tallywing.sources.tables import IDENTIFIER, SIGHTING_COLUMNS
+from tallywing.sources.versions import Revision, VersionedFolder
 
 _RECENCY = ("last_edited_date", "change_id")
-_TOTALS, _LOG = "totals", "changes"
-_LOG_SCHEMA = SCHEMAS["observation_changes"]
-# A log of so many parts is rewritten as one, without the changes that were superseded.
-_MOST_LOG_PARTS = 32
+_APPLIED_SCHEMA = f"{IDENTIFIER} string, last_edited_date timestamp_ntz, change_id bigint"
 
 
-def is_upsert() -> Column:
-    """Whether a change brings a new version rather than a withdrawal."""
-    return F.col("change_kind") == "upsert"
+class Effect(NamedTuple):
+    """What some changes did: in sightings, in rows added, and in buckets of the store."""
+
+    applied: int = 0
+    inserted: int = 0
+    replaced: int = 0
+    deleted: int = 0
+    rows_added: int = 0
+    buckets_read: int = 0
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -33,109 +42,106 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def stage_changes(winners: DataFrame) -> Staged:
-    """Stage one change per sighting, with the number of ``upserts`` and the identifiers' span."""
-    span = {"first": F.min(IDENTIFIER), "last": F.max(IDENTIFIER)}
-    return stage(winners, upserts=F.count_if(is_upsert()), **span)
-
+class CurrentStore:
+    """A folder with the table of current sightings, which starts as a copy of ``original``.
 
-def changed_rows(rows: DataFrame, winners: Staged, *columns: str) -> DataFrame:
-    """The rows of the sightings that staged changes concern, with some columns of their change.
+    Beside it lies the time of the last change to each sighting, withdrawn ones too. So a change
+    that is repeated, or older than one already applied, has no effect, whenever it comes. Both are
+    bucketed by identifier, and all tables of the folder take effect together, as one version.
 
-    The span reaches the scan. So corrections to recent sightings read only the recent files of a
-    store in order of arrival.
+    ``to_rows`` turns the values of upserts into rows that have the columns of ``original``.
     """
-    in_span = F.col(IDENTIFIER).between(winners.figures["first"], winners.figures["last"])
-    return lookup(rows.where(in_span), winners.select(IDENTIFIER, *columns), [IDENTIFIER])
 
+    def __init__(self, original: DataFrame, folder: str, to_rows: Callable[[DataFrame], DataFrame]):
+        self.versions = VersionedFolder(original.sparkSession, folder)
+        self.sightings = BucketedTable(self.versions, SIGHTINGS, original.schema, [IDENTIFIER])
+        self._applied = BucketedTable(
+            self.versions, "applied", StructType.fromDDL(_APPLIED_SCHEMA), [IDENTIFIER]
+        )
+        self._to_rows = to_rows
+        if self.versions.latest() < 0:
+            with staging_scope(), self.versions.revise() as revision:
+                self._begin(revision, original)
 
-class CorrectedTotals:
-    """The current sightings, and saved sums per key over them, under a flow of changes.
+    def apply(self, changes: DataFrame) -> Effect:
+        """Replace all rows of each sighting that has a newer change by what that change brings."""
+        with staging_scope():
+            incoming = stage(winning_changes(changes)).frame
+            earlier = self._applied.select(incoming).rows()
+            recency = F.struct(*_RECENCY)
+            times = earlier.select(IDENTIFIER, recency.alias("earlier"))
+            is_newer = F.col("earlier").isNull() | (recency > F.col("earlier"))
+            is_upsert = F.col("change_kind") == "upsert"
+            news = stage(
+                incoming.join(times, IDENTIFIER, "left").where(is_newer).drop("earlier"),
+                upserts=F.count_if(is_upsert),
+            )
+            if not news.row_count:
+                return Effect()
+
+            stored = self.sightings.select(news.frame)
+            upserts = self._to_rows(news.frame.where(is_upsert).select(*SIGHTING_COLUMNS))
+            removed, added, noted = side_by_side(
+                self.versions.spark,
+                lambda: stage(stored.rows()).frame,
+                lambda: stage(upserts.select(*self.sightings.schema.names)),
+                lambda: self._applied.select(news.frame),
+            )
+            kinds = news.select(IDENTIFIER, "change_kind")
+            known = lookup(removed.select(IDENTIFIER).distinct(), kinds, [IDENTIFIER])
+            with self.versions.revise() as revision:
+                (replaced, deleted), *_ = side_by_side(
+                    self.versions.spark,
+                    known.select(F.count_if(is_upsert), F.count_if(~is_upsert)).first,
+                    lambda: stored.replace(revision, added),
+                    lambda: noted.replace(revision, news.select(IDENTIFIER, *_RECENCY)),
+                    lambda: self._follow(revision, removed, added.frame),
+                )
+        inserted = news.figures["upserts"] - replaced
+        return Effect(news.row_count, inserted, replaced, deleted, added.row_count, len(stored.hit))
 
-    The current sightings are the store, which is never rewritten, overlaid by a saved log of the
-    applied changes. Applying changes takes the rows that they replace off the sums and adds the
-    rows that they bring. The log also remembers withdrawals, so a change that is repeated, or older
-    than one already applied, has no effect. Log and sums take effect together, as one version.
+    def _begin(self, revision: Revision, original: DataFrame) -> None:
+        self.sightings.create(revision, original, original.count())
 
-    ``to_rows`` turns upserts into stored rows, keeping their other columns.
-    """
+    def _follow(self, revision: Revision, removed: DataFrame, added: DataFrame) -> None:
+        """Bring any further tables up to date with the rows that leave and enter the store."""
+
+
+class CorrectedTotals(CurrentStore):
+    """The current sightings, and saved sums per key that follow them without being recomputed."""
 
     def __init__(
         self,
-        store: DataFrame,
+        original: DataFrame,
         folder: str,
+        to_rows: Callable[[DataFrame], DataFrame],
         key: str,
         measures: dict[str, Column],
-        to_rows: Callable[[DataFrame], DataFrame] = lambda upserts: upserts,
     ):
-        self.versions = VersionedFolder(store.sparkSession, folder)
-        self._store = store
         self._key = key
         self._measures = {"row_count": F.lit(1).cast("bigint")} | measures
-        self._to_rows = to_rows
-        initial = self._add_up(self._contributions(store, F.lit(1)))
-        self._schema = initial.schema
-        if self.versions.latest() < 0:
-            with self.versions.revise() as revision:
-                revision.snapshot(_TOTALS, initial)
+        versions = VersionedFolder(original.sparkSession, folder)
+        self._totals = BucketedTable(versions, "totals", self._terms(original, 1).schema, [key])
+        super().__init__(original, folder, to_rows)
 
     def totals(self, version: int | None = None) -> DataFrame:
         """The ``row_count`` and the sums of each key that has rows; version 0 is the bare store."""
-        return self.versions.read(_TOTALS, self._schema, version)
-
-    def current_sightings(self) -> DataFrame:
-        """The store as the applied changes leave it."""
-        winners = stage(winning_changes(self.versions.read(_LOG, _LOG_SCHEMA)))
-        unchanged = lookup(self._store, winners.select(IDENTIFIER), [IDENTIFIER], "left_anti")
-        upserts = winners.frame.where(is_upsert()).select(*SIGHTING_COLUMNS)
-        current = unchanged.unionByName(self._to_rows(upserts), allowMissingColumns=True)
-        return current.select(*self._store.columns)
-
-    def apply(self, changes: DataFrame) -> None:
-        """Bring both tables up to date; keys that the changes do not touch are carried over."""
-        log_parts = self.versions.contents().get(_LOG, [])
-        log = self.versions.read_paths(log_parts, _LOG_SCHEMA)
-        with staging_scope():
-            news = stage_changes(winning_changes(changes))
-            signed, first_changed = news.frame.withColumn("sign", F.lit(1)), news
-            if log_parts:
-                news = _newer_than(news, log)
-                undone = news.frame.select("earlier.*", F.lit(-1).alias("sign"))
-                signed = news.frame.drop("earlier").withColumn("sign", F.lit(1)).unionByName(undone)
-                first_changed = news.where(F.col("earlier").isNull())
-            if not news.row_count:
-                return
-            applied = news.frame.drop("earlier")
-            with self.versions.revise() as revision:
-                revision.snapshot(_TOTALS, self._corrected(first_changed, signed))
-                if len(log_parts) < _MOST_LOG_PARTS:
-                    revision.append(_LOG, applied)
-                else:
-                    revision.replace(_LOG, winning_changes(log.unionByName(applied)))
-
-    def _corrected(self, first_changed: Staged, signed: DataFrame) -> DataFrame:
-        """The totals without the stored rows of some sightings, plus or minus some changes."""
-        withdrawn = changed_rows(self._store, first_changed)
-        versions = self._to_rows(signed.where(is_upsert()))
-        return self._add_up(
-            self.totals()
-            .union(self._contributions(withdrawn, F.lit(-1)))
-            .union(self._contributions(versions, F.col("sign")))
-        )
+        return self._totals.read(version)
+
+    def _begin(self, revision: Revision, original: DataFrame) -> None:
+        super()._begin(revision, original)
+        totals = stage(self._add_up(self._terms(original, 1)))
+        self._totals.create(revision, totals.frame, totals.row_count)
+
+    def _follow(self, revision: Revision, removed: DataFrame, added: DataFrame) -> None:
+        steps = stage(self._add_up(self._terms(removed, -1).union(self._terms(added, 1)))).frame
+        touched = self._totals.select(steps)
+        totals = self._add_up(touched.rows().unionByName(steps))
+        touched.replace(revision, stage(totals.where("row_count > 0")))
 
-    def _contributions(self, rows: DataFrame, sign: Column) -> DataFrame:
+    def _terms(self, rows: DataFrame, sign: int) -> DataFrame:
         signed = ((sign * measure).alias(name) for name, measure in self._measures.items())
         return rows.select(self._key, *signed)
 
     def _add_up(self, terms: DataFrame) -> DataFrame:
-        sums = terms.groupBy(self._key).agg(*(F.sum(name).alias(name) for name in self._measures))
-        return sums.where(F.col("row_count") > 0)
-
-
-def _newer_than(incoming: Staged, log: DataFrame) -> Staged:
-    """The changes that beat all in the log, each with the ``earlier`` one that it supersedes."""
-    history = changed_rows(log, incoming)
-    earlier = winning_changes(history).select(IDENTIFIER, F.struct("*").alias("earlier"))
-    is_newer = F.struct(*_RECENCY) > F.struct(*(f"earlier.{name}" for name in _RECENCY))
-    paired = incoming.frame.join(earlier, IDENTIFIER, "left")
-    return stage_changes(paired.where(F.col("earlier").isNull() | is_newer))
+        return terms.groupBy(self._key).agg(*sums(*self._measures))

@@ -1,32 +1,18 @@
-"""Merging corrections into the store by rewriting only the files that they touch.
+"""Merging corrections into the store by rewriting only the buckets that they touch.
 
 A merge is one version of the store, so readers see the old sightings or the new ones and nothing in
-between. The first merge into a folder also makes the copy, so no row is written twice.
+between.
 """
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywing.operators.polygon_index import PolygonIndex
-from tallywing.plans.concurrency import side_by_side
-from tallywing.plans.joins import lookup
-from tallywing.plans.staging import Staged, staging_scope
+from tallywing.plans.staging import staging_scope
 from tallywing.results import JobResult, timed
-from tallywing.sources.folders import output_folder
+from tallywing.sources.folders import claim_folder, output_folder
 from tallywing.sources.layers import read_current_layer
-from tallywing.sources.stores import SIGHTINGS
-from tallywing.sources.tables import (
-    IDENTIFIER,
-    SIGHTING_COLUMNS,
-    STORE_COLUMNS,
-    STORE_SCHEMA,
-    read_observations,
-    read_table,
-)
-from tallywing.sources.versions import VersionedFolder
-from tallywing.store.changes import changed_rows, is_upsert, stage_changes, winning_changes
+from tallywing.sources.tables import STORE_COLUMNS, read_observations, read_table
+from tallywing.store.changes import CurrentStore
 
 
 @timed
@@ -35,53 +21,17 @@ def merge_changes(
 ) -> JobResult:
     """Replace all rows of each changed sighting by its winning change, located anew.
 
-    The store in ``folder`` starts as a copy of ``original`` unless it exists already. The result
-    has the whole merged store, and counts the winning changes and the rows written.
+    The store in ``folder`` starts as a copy of ``original`` unless it exists already, and a change
+    loses against a later one of any earlier merge. The result has the whole merged store, and
+    counts the changes that took effect and the rows that they added.
     """
-    versions = VersionedFolder(original.sparkSession, folder)
-    exists = versions.latest() >= 0
-    stored = versions.read(SIGHTINGS, STORE_SCHEMA) if exists else original
-    with staging_scope(), versions.revise() as revision:
-        winners, index = side_by_side(
-            versions.spark,
-            lambda: stage_changes(winning_changes(changes)),
-            lambda: PolygonIndex.build(areas),
-        )
-        file_name = F.col("_metadata.file_name") if exists else F.lit(None).cast("string")
-        replaced, deleted, hit_names = _hits(stored.withColumn("file_name", file_name), winners)
-        files = set(versions.files(SIGHTINGS))
-        touched = {file for file in files if posixpath.basename(file) in hit_names}
-        rewritten = versions.read_paths(sorted(touched), STORE_SCHEMA) if exists else original
-
-        kept = lookup(rewritten, winners.select(IDENTIFIER), [IDENTIFIER], "left_anti")
-        added = index.join(winners.frame.where(is_upsert()).select(*SIGHTING_COLUMNS))
-        rows = kept.select(*STORE_COLUMNS).unionByName(added)
-        written = revision.replace(SIGHTINGS, rows, keep=sorted(files - touched))
-
-    details = {
-        "inserted": winners.figures["upserts"] - replaced,
-        "replaced": replaced,
-        "deleted": deleted,
-        "files_kept": len(files - touched),
-    }
-    merged = versions.read(SIGHTINGS, STORE_SCHEMA)
-    return JobResult(merged, winners.row_count, written.row_count, details)
-
-
-def _hits(stored: DataFrame, winners: Staged) -> tuple[int, int, set[str]]:
-    """How many stored sightings are replaced and how many deleted, and the names of their files."""
-    replaced, deleted, file_names = (
-        changed_rows(stored, winners, "change_kind")
-        .select(IDENTIFIER, "change_kind", "file_name")
-        .distinct()
-        .agg(
-            F.count_distinct(F.when(is_upsert(), F.col(IDENTIFIER))),
-            F.count_distinct(F.when(~is_upsert(), F.col(IDENTIFIER))),
-            F.collect_set("file_name"),
-        )
-        .first()
-    )
-    return replaced, deleted, set(file_names)
+    claim_folder(original.sparkSession, folder, "a merged store")
+    with staging_scope():
+        index = PolygonIndex.build(areas)
+        store = CurrentStore(original.select(*STORE_COLUMNS), folder, index.join)
+        details = store.apply(changes)._asdict()
+    counts = details.pop("applied"), details.pop("rows_added")
+    return JobResult(store.sightings.read(), *counts, details)
 
 
 def merge_observation_changes(

@@ -15,9 +15,9 @@ def recode(observations: DataFrame, areas: DataFrame) -> DataFrame:
     A row on a border keeps its code if that still fits and otherwise takes the first that does.
     """
     points = observations.withColumnRenamed("zipcode", "old_zipcode")
-    moves = ~F.col("zipcode").eqNullSafe(F.col("old_zipcode"))
-    recoded = PolygonIndex.build(areas).best_area(points, preference=moves)
-    return recoded.select(*observations.columns, "old_zipcode")
+    located = PolygonIndex.build(areas).with_codes(points)
+    code = F.expr("if(array_contains(zipcodes, old_zipcode), old_zipcode, array_min(zipcodes))")
+    return located.withColumn("zipcode", code).select(*observations.columns, "old_zipcode")
 
 
 def reassign_zip_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.counts import birds, birds_of, share
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.parameters import DEFAULT_SPECIES
+from tallywing.plans.staging import staging_scope
 from tallywing.sources.folders import claim_folder, output_folder
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.tables import read_observations, read_table
@@ -17,14 +18,14 @@ def refresh_shares(
 ) -> DataFrame:
     """Apply changes to the totals saved in a folder, which the first call creates.
 
-    The result compares the totals with those before the last refresh that changed anything.
+    The totals are compared with those of ``observations``, however many refreshes lie between.
     """
     claim_folder(observations.sparkSession, folder, f"shares of {species}")
     measures = {"birds": birds(), "own": birds_of(species)}
-    saved = CorrectedTotals(
-        observations, folder, "zipcode", measures, to_rows=PolygonIndex.build(areas).join
-    )
-    saved.apply(changes)
+    with staging_scope():
+        index = PolygonIndex.build(areas)
+        saved = CorrectedTotals(observations, folder, index.join, "zipcode", measures)
+        saved.apply(changes)
 
     def shares(version: int, moment: str) -> DataFrame:
         return saved.totals(version).select(
@@ -33,8 +34,7 @@ def refresh_shares(
             share("own", "birds").alias(f"ratio_{moment}"),
         )
 
-    latest = saved.versions.latest()
-    compared = shares(max(0, latest - 1), "before").join(shares(latest, "after"), "zipcode", "full")
+    compared = shares(0, "before").join(shares(saved.versions.latest(), "after"), "zipcode", "full")
     return (
         compared.where(F.col("zipcode").isNotNull())
         .fillna(0)

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.counts import birds
 from tallywing.functions.text import parse_iso_day
-from tallywing.learning.classifier import CategoryModel, Examples, Setting
+from tallywing.learning.classifier import CLOSEST_FIT, CategoryModel, Examples
 from tallywing.learning.features import NAMES, attach_by_names
 from tallywing.operators.polygon_index import PolygonIndex
-from tallywing.sources.folders import SharedPath, output_folder
+from tallywing.plans.staging import stage
+from tallywing.sources.folders import SharedPath, claim_folder, output_folder
 from tallywing.sources.layers import read_current_layer
-from tallywing.sources.tables import IDENTIFIER, SIGHTING_COLUMNS, read_observations
+from tallywing.sources.stores import SIGHTINGS
+from tallywing.sources.tables import IDENTIFIER, SIGHTING_COLUMNS, STORE_SCHEMA, read_observations
 from tallywing.store.changes import CorrectedTotals
 from tallywing.streaming.feed import Feed
 
-_SCORING_SETTING = Setting(reg_param=0.001, max_iter=20)
-
 
 def with_parsed_date(delivered: DataFrame) -> DataFrame:
     """Delivered rows with ``observation_date`` as a date, null where the text is no exact day."""
@@ -37,7 +37,13 @@ def store_arrivals(feed: Feed, areas: DataFrame, folder: str) -> DataFrame:
     content = F.struct(*(F.col(n) + 0.0 if n in ("x", "y") else n for n in SIGHTING_COLUMNS))
     digested = thinned.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
     fresh = digested.dropDuplicates(["digest"]).drop("digest")
-    return feed.append(PolygonIndex.build(areas).join(fresh), folder)
+    index = PolygonIndex.build(areas)
+
+    def locate(batch: DataFrame) -> DataFrame:
+        # A batch that has passed through state must be computed only once.
+        return index.join(stage(batch).frame)
+
+    return feed.append_batches(fresh, locate, STORE_SCHEMA, folder, SIGHTINGS)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +62,7 @@ def score_arrivals(feed: Feed, training_rows: DataFrame, folder: str) -> DataFra
     model_path = f"{folder}/model"
     saved = SharedPath(feed.spark, f"{model_path}/_SUCCESS")
     if not saved.exists():
-        Examples(training_rows, F.lit("all")).fit(_SCORING_SETTING, "all").save(model_path)
+        Examples(training_rows, F.lit("all")).fit(CLOSEST_FIT, "all").save(model_path)
         saved.write_text("")
     model = CategoryModel.load(model_path)
 
@@ -69,8 +75,16 @@ def score_arrivals(feed: Feed, training_rows: DataFrame, folder: str) -> DataFra
 
 
 def apply_arriving_changes(feed: Feed, observations: DataFrame, folder: str) -> CorrectedTotals:
-    """Apply each batch of changes; the result gives the current sightings and species totals."""
-    corrected = CorrectedTotals(observations, folder, "common_name", {"birds": birds()})
+    """Apply each batch of changes to a store of current sightings and to its species totals.
+
+    An upsert becomes one row wherever its point lies, and so has no ZIP code.
+    """
+
+    def as_row(upserts: DataFrame) -> DataFrame:
+        return upserts.withColumn("zipcode", F.lit(None).cast("string"))
+
+    claim_folder(feed.spark, folder, "a corrected store with species totals")
+    corrected = CorrectedTotals(observations, folder, as_row, "common_name", {"birds": birds()})
     feed.for_each_batch(feed.rows(), lambda changes, _: corrected.apply(changes), folder)
     return corrected
 

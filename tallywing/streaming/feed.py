@@ -4,7 +4,7 @@ Volunteers report sightings years late and every one has to count, so no job her
 Where Spark keeps state, it does so off the heap in RocksDB, unless the session names another store.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallywing.plans.staging import staging_scope
+from tallywing.plans.staging import stage, staging_scope
+from tallywing.sources.buckets import BucketedTable
 from tallywing.sources.folders import SharedPath
-from tallywing.sources.tables import SCHEMAS, table_path
+from tallywing.sources.tables import SCHEMAS, small_table, table_path
 from tallywing.sources.versions import Revision, VersionedFolder
 
 NOTICES = "notices"
+Step = Callable[[DataFrame], DataFrame]
 
 _TABLE = "table"
 _STATE_SETTINGS = {
@@ -64,42 +66,44 @@ class Feed:
         """Hand each batch and its number to a step, which may be given one again after a stop."""
         self._run(rows.writeStream.foreachBatch(step), folder)
 
-    def append(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Add rows to a table exactly once, through the file sink's log, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-        return self.spark.read.schema(rows.schema).parquet(f"{folder}/table")
-
     def append_batches(
-        self, rows: DataFrame, extend: Callable[[DataFrame], DataFrame], schema: str, folder: str
+        self, rows: DataFrame, extend: Step, schema: str, folder: str, table: str = _TABLE
     ) -> DataFrame:
         """Add to a table what a batch job makes of each batch, exactly once; return the table."""
 
         def add(batch: DataFrame, revision: Revision) -> None:
-            revision.append(_TABLE, extend(batch))
+            revision.append(table, extend(batch))
 
-        return self._version_per_batch(rows, add, folder).read(_TABLE, schema)
+        return self._version_per_batch(rows, add, folder).read(table, schema)
 
     def keep_current(
         self,
-        tallies: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        to_tallies: Step,
+        key: Sequence[str],
+        combine: Step,
         folder: str,
         announce: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Keep a table equal to all streamed tallies combined, and return the table.
+        """Keep a table equal to the tallies of all arrivals, combined by key; return the table.
 
-        ``announce`` makes notices of the table before and after a batch, to be appended with it.
+        A batch is reduced first, and only the buckets of its keys are read and rewritten.
+        ``announce`` makes notices of those keys' rows before and after, to be appended with them.
         """
-        schema = combine(tallies).schema
+        schema = combine(to_tallies(small_table(self.spark, [], SCHEMAS[self.table]))).schema
+        table = BucketedTable(VersionedFolder(self.spark, folder), _TABLE, schema, key)
 
         def fold_in(batch: DataFrame, revision: Revision) -> None:
-            before = revision.read(_TABLE, schema)
-            after = revision.snapshot(_TABLE, combine(before.select(batch.columns).union(batch)))
+            reduced = stage(combine(to_tallies(batch))).frame
+            touched = table.select(reduced)
+            before = touched.rows()
+            after = stage(combine(before.unionByName(reduced)))
+            touched.replace(revision, after)
             if announce:
                 batch_id = F.lit(revision.number).cast("bigint").alias("batch_id")
                 revision.append(NOTICES, announce(before, after.frame).select("*", batch_id))
 
-        return self._version_per_batch(tallies, fold_in, folder).read(_TABLE, schema)
+        self._version_per_batch(self.rows(), fold_in, folder)
+        return table.read()
 
     def _version_per_batch(
         self, rows: DataFrame, step: Callable[[DataFrame, Revision], None], folder: str
@@ -111,6 +115,9 @@ class Feed:
             if versions.latest() < batch_id:
                 with staging_scope(), versions.revise() as revision:
                     step(batch, revision)
+            else:
+                # Any state that Spark keeps must still see the rows.
+                batch.write.save(format="noop", mode="overwrite")
 
         self.for_each_batch(rows, once, folder)
         return versions

@@ -35,11 +35,14 @@ def track_shares(feed: Feed, areas: DataFrame, species: str, folder: str) -> Dat
         totals = tallies.groupBy("zipcode").agg(*sums("total_birds", "species_birds"))
         return totals.withColumn("ratio", share("species_birds", "total_birds"))
 
+    def singles(batch: DataFrame) -> DataFrame:
+        return index.join(batch).select(
+            "zipcode", birds().alias("total_birds"), birds_of(species).alias("species_birds")
+        )
+
     claim_folder(feed.spark, folder, f"shares of {species}")
-    single = PolygonIndex.build(areas).join(feed.rows()).select(
-        "zipcode", birds().alias("total_birds"), birds_of(species).alias("species_birds")
-    )
-    return feed.keep_current(single, combine, folder)
+    index = PolygonIndex.build(areas)
+    return feed.keep_current(singles, ["zipcode"], combine, folder)
 
 
 def track_weekly_totals(feed: Feed, folder: str) -> DataFrame:
@@ -50,15 +53,17 @@ def track_weekly_totals(feed: Feed, folder: str) -> DataFrame:
         totals = weeks.agg(*sums("row_count", "birds", "late_rows"))
         return totals.where(F.col("week_start").isNotNull())
 
-    is_late = F.datediff(F.to_date("last_edited_date"), _DAY) > LATE_AFTER_DAYS
-    single = with_parsed_date(feed.rows()).select(
-        F.date_sub(_DAY, F.weekday(_DAY)).alias("week_start"),
-        "common_name",
-        F.lit(1).alias("row_count"),
-        birds().alias("birds"),
-        F.when(is_late, 1).otherwise(0).alias("late_rows"),
-    )
-    return feed.keep_current(single, combine, folder)
+    def singles(batch: DataFrame) -> DataFrame:
+        is_late = F.datediff(F.to_date("last_edited_date"), _DAY) > LATE_AFTER_DAYS
+        return with_parsed_date(batch).select(
+            F.date_sub(_DAY, F.weekday(_DAY)).alias("week_start"),
+            "common_name",
+            F.lit(1).alias("row_count"),
+            birds().alias("birds"),
+            F.when(is_late, 1).otherwise(0).alias("late_rows"),
+        )
+
+    return feed.keep_current(singles, ["week_start", "common_name"], combine, folder)
 
 
 def track_range_reports(feed: Feed, requests: DataFrame, folder: str) -> DataFrame:
@@ -71,11 +76,13 @@ def track_range_reports(feed: Feed, requests: DataFrame, folder: str) -> DataFra
             F.max("last_date").alias("last_date"),
         )
 
+    def singles(batch: DataFrame) -> DataFrame:
+        return index.join(with_parsed_date(batch)).selectExpr(
+            "request_id", "1 AS row_count", f"{_DAY} AS first_date", f"{_DAY} AS last_date"
+        )
+
     index = RangeIndex.build(usable_requests(requests, "range-report"))
-    single = index.join(with_parsed_date(feed.rows())).selectExpr(
-        "request_id", "1 AS row_count", f"{_DAY} AS first_date", f"{_DAY} AS last_date"
-    )
-    return feed.keep_current(single, combine, folder)
+    return feed.keep_current(singles, ["request_id"], combine, folder)
 
 
 def track_first_sightings(feed: Feed, folder: str) -> DataFrame:
@@ -96,10 +103,11 @@ def track_first_sightings(feed: Feed, folder: str) -> DataFrame:
             .select(*pair, "first_date", "first_identifier", kind.alias("notice"))
         )
 
-    single = feed.rows().dropna(subset=[*pair, _DAY]).selectExpr(
-        *pair, f"{_DAY} AS first_date", f"{IDENTIFIER} AS first_identifier", f"{_DAY} AS last_date"
-    )
-    return feed.keep_current(single, combine, folder, announce)
+    def singles(batch: DataFrame) -> DataFrame:
+        rows = batch.dropna(subset=[*pair, _DAY]).select(*pair, _DAY, IDENTIFIER, _DAY)
+        return rows.toDF(*pair, "first_date", "first_identifier", "last_date")
+
+    return feed.keep_current(singles, pair, combine, folder, announce)
 
 
 def first_sighting_notices(spark: SparkSession, folder: str) -> DataFrame:

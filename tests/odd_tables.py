@@ -130,7 +130,8 @@ def delivered_sightings(rng, count=500):
         delay = timedelta(rng.choice([0, 30, 31, 900]))
         edited = datetime(day.year, day.month, day.day, 23) + delay
         text = rng.choice(ODD_DAY_TEXTS) if rng.random() < 0.15 else day.isoformat()
-        extra = {"locality": "Park", "observer_id": 1, "checklist_id": 2, "species_comments": "shy"}
+        outing = {"observer_id": len(rows) % 4 or None, "checklist_id": len(rows) % 101 or None}
+        extra = outing | {"locality": "Park", "species_comments": "shy"}
         timing = {"observation_date": text, "last_edited_date": rng.choice([edited] * 5 + [None])}
         rows.append(row | extra | timing)
     return rows
@@ -197,7 +198,7 @@ def requests(rng):
     ]
 
 
-def zipped_shapefile(areas):
+def zipped_shapefile(areas, compression=zipfile.ZIP_DEFLATED, code_field=b"ZCTA5CE10"):
     """A zipped shapefile of (code, shape) records, assembled without the library's own writer."""
     shp = shx = b""
     for number, (_, shape) in enumerate(areas, start=1):
@@ -209,12 +210,12 @@ def zipped_shapefile(areas):
             content += b"".join(struct.pack("<dd", *point) for point in points)
         shx += struct.pack(">ii", 50 + len(shp) // 2, len(content) // 2)
         shp += struct.pack(">ii", number, len(content) // 2) + content
-    fields = [(b"ALAND10", b"N", 9), (b"ZCTA5CE10", b"C", 7), (b"AWATER10", b"N", 3)]
+    fields = [(b"ALAND10", b"N", 9), (code_field, b"C", 7), (b"AWATER10", b"N", 3)]
     dbf = struct.pack("<B3xIHH20x", 3, len(areas), 33 + 32 * len(fields), 20)
     dbf += b"".join(struct.pack("<11sc4xB15x", *field) for field in fields) + b"\r"
     dbf += "".join(f" {int(code):9}{code:7}  0" for code, _ in areas).encode()
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
         members = {"SHP": bytes(100) + shp, "shx": bytes(100) + shx, "dbf": dbf, "cpg": b"UTF-8"}
         for extension, content in members.items():
             archive.writestr(f"areas.{extension}", content)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 import struct
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywing.catalog import QUERIES
 from tallywing.cli import main
+from tallywing.ingest.boundaries import shapefile_layer_scan
 from tallywing.jobs import runner
 from tallywing.jobs.runner import run_chain, run_job
 from tallywing.learning.features import CATEGORIES
@@ -20,7 +22,7 @@ from tallywing.sources.csv_reports import write_csv_report
 from tallywing.sources.exports import HEADER_LINE
 from tallywing.sources.tables import STORE_COLUMNS, table_path
 from tests import brute_force
-from tests.odd_tables import ODD_LINES, REVISED_ARCHIVES
+from tests.odd_tables import ODD_LINES, REVISED_ARCHIVES, zipped_shapefile
 from tests.support import as_shape, assert_same_rows, data_files, records, table_rows
 
 REVISED_AREAS = [area for areas in REVISED_ARCHIVES.values() for area in areas]
@@ -76,6 +78,39 @@ def test_prepare_data_finds_fields_by_name(spark, tmp_path, layer_folder):
         run_job(spark, "prepare-data", str(export), **paths)
 
 
+def test_a_layer_without_the_code_is_refused_and_leaves_the_store(
+    spark, export_folder, layer_folder, tmp_path
+):
+    def prepare(layer, **options):
+        output = str(tmp_path / "store")
+        return run_job(spark, "prepare-data", export_folder, layer=layer, output=output, **options)
+
+    stored = prepare(layer_folder).rows.collect()
+    other_edition = tmp_path / "2020.zip"
+    other_edition.write_bytes(zipped_shapefile(REVISED_AREAS, code_field=b"ZCTA5CE20"))
+    with pytest.raises(ArgumentError, match="lacks the attribute ZCTA5CE10.*ZCTA5CE20"):
+        prepare(str(other_edition))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "store")).collect(), stored)
+    assert_same_rows(prepare(str(other_edition), code_attribute="ZCTA5CE20").rows.collect(), stored)
+
+
+def test_decoded_and_prepared_layers_give_the_same_results(
+    spark, odd_dir, store, export_folder, tmp_path
+):
+    decoded, prepared, output = (str(tmp_path / name) for name in ("decoded", "prepared", "out"))
+    shapefile_layer_scan(spark, odd_dir, decoded)
+    run_job(spark, "prepare-layer", layer=decoded, output=prepared)
+    with pytest.raises(ArgumentError, match="lacks the attribute POSTCODE"):
+        run_job(spark, "prepare-layer", layer=decoded, output=prepared, code_attribute="postcode")
+    expected = expected_store(table_rows(odd_dir, "export_lines"))
+    for layer in (decoded, prepared):
+        result = run_job(spark, "prepare-data", export_folder, layer=layer, output=output)
+        assert_same_rows(result.rows.collect(), expected)
+        mapped = run_job(spark, "zipcode-ratio", store, "Mallard", layer=layer, output=output)
+        shapes = [(row["zipcode"], as_shape(row["rings"])) for row in records(mapped.rows)]
+        assert len(shapes) == len(REVISED_AREAS) and all(area in shapes for area in REVISED_AREAS)
+
+
 def test_the_share_layer_is_one_shapefile_that_replaces_the_last(
     spark, odd_dir, store, layer_folder, tmp_path
 ):
@@ -103,11 +138,18 @@ def test_the_ranking_is_one_sorted_file_with_the_returned_rows(spark, store, tmp
     assert result.seconds > 0
 
 
-def test_a_long_report_is_written_in_ordered_parts(spark, tmp_path):
-    write_csv_report(spark.range(1000), str(tmp_path), 1000, (F.desc("id"),), rows_per_file=300)
-    parts = [path.read_text().split()[1:] for path in data_files(tmp_path, ".csv")]
-    assert len(parts) == 4
-    assert [int(line) for part in parts for line in part] == list(range(999, -1, -1))
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_report_of_many_tasks_has_as_many_ordered_files_as_asked_for(spark, tmp_path, parts):
+    write_csv_report(spark.range(1000), str(tmp_path), (F.desc("id"),), parts)
+    files = [path.read_text().split() for path in data_files(tmp_path, ".csv")]
+    assert [lines[0] for lines in files] == ["id"] * parts and (tmp_path / "_SUCCESS").exists()
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(999, -1, -1))
+
+
+def test_a_very_long_report_is_still_one_file(spark, tmp_path):
+    write_csv_report(spark.range(10_000_001).selectExpr("1 AS n"), str(tmp_path))
+    assert [path.stat().st_size for path in data_files(tmp_path, ".csv")] == [2 * 10_000_002]
 
 
 def test_an_empty_range_report_replaces_the_last_one_and_says_why(spark, store, tmp_path):
@@ -179,6 +221,27 @@ def test_the_chain_goes_on_from_the_first_unfinished_job(
     assert all(row.seconds > 0 for row in report)
 
 
+def test_the_chain_starts_over_once_it_has_finished_or_an_input_has_changed(
+    spark, export_folder, layer_folder, tmp_path, monkeypatch
+):
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    def first_row():
+        return run_chain(spark, str(exports), layer_folder, str(tmp_path / "results")).first()
+
+    exports = shutil.copytree(export_folder, tmp_path / "exports")
+    monkeypatch.setattr(runner, "CORE_JOBS", {"prepare-data": runner.JOBS["prepare-data"]})
+    first, again = first_row(), first_row()
+    assert first.rows_in == again.rows_in and first.seconds != again.seconds
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setitem(runner.CORE_JOBS, "time-analysis", runner.Job(stop, ()))
+        first_row()
+    shutil.copy(exports / "clean.csv", exports / "new.csv")
+    monkeypatch.setitem(runner.CORE_JOBS, "time-analysis", runner.JOBS["time-analysis"])
+    assert first_row().rows_in == first.rows_in + 2
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_jobs_and_queries(odd_dir, store, tmp_path: Path, capsys):
     box = ["-120", "34", "-118.5", "36"]
@@ -197,7 +260,9 @@ def test_the_command_line_runs_jobs_and_queries(odd_dir, store, tmp_path: Path,
     "arguments",
     [
         ["time-analysis", "store", "2/1/2015", "05/22/2015", "--output", "unused"],
+        ["time-analysis", "store", *SPRING, "--output", "unused", "--parts", "0"],
         ["query", "no_such_query", "data"],
+        ["query", "extent_stats", "data", "--max-zoom", "3"],
         ["query", "extent_stats", "data", "--species", "Mallard"],
         ["query", "extent_stats", "data", "--save", "data"],
     ],

@@ -1,5 +1,6 @@
 """The physical plans are the ones that hold up on large and skewed data."""
 
+import math
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tallywing.catalog import QUERIES
 from tallywing.jobs.range_report import sightings_within
+from tallywing.operators import polygon_index
 from tallywing.operators.ordering import top_per_group
 from tallywing.parameters import DEFAULT_BOX, DEFAULT_DATES
-from tallywing.plans.joins import BROADCAST_SETTING, lookup
+from tallywing.plans.joins import BROADCAST_SETTING, lookup, rows_per_piece
 from tallywing.plans.staging import stage, staging_scope
 from tallywing.sources.folders import OwnFolder, working_folder
+from tallywing.sources.layers import read_current_layer
 from tallywing.sources.stores import read_store
-from tallywing.sources.tables import table_path
-from tests.support import plan_of
+from tallywing.sources.tables import read_observations, table_path
+from tallywing.store.recode import recode
+from tests.support import layer, plan_of
 
 
 def test_date_and_box_bounds_reach_the_scan(spark, small_dir, configure):
@@ -43,6 +47,34 @@ def test_the_spatial_join_neither_shuffles_points_nor_leaves_the_jvm(spark, smal
     assert not re.search("Python|Arrow|lambdafunction", plan)
 
 
+def test_only_points_near_a_border_are_shuffled_to_a_large_index(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: "100000"})
+    circle = [(math.cos(-n / 500), math.sin(-n / 500)) for n in range(3141)]
+    index = polygon_index.PolygonIndex.build(layer(spark, {"disc": [circle + circle[:1]]}))
+    shuffled = []
+
+    def recording(rows, table, *arguments):
+        if table.byte_count > 100_000:
+            shuffled.append(rows.count())
+        return lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(polygon_index, "lookup", recording)
+    points = spark.range(10_000).selectExpr("id % 100 / 101D AS x", "id DIV 100 / 103D AS y")
+    located = index.join(points)
+    assert located.count() == points.where("hypot(x, y) < 1").count()
+    assert plan_of(located).count("SortMergeJoin") == len(shuffled) == 1 and shuffled[0] < 400
+
+
+def test_recoding_probes_the_index_once_without_a_shuffle(spark, odd_dir):
+    plan = plan_of(recode(read_observations(spark, odd_dir), read_current_layer(spark, odd_dir)))
+    assert plan.count("Join [_band") == 1 and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("row_count, piece", [(100, 1000), (10**7, 6250), (10**12, 2_000_000)])
+def test_the_pieces_of_a_hot_key_do_not_grow_with_the_table(row_count, piece):
+    assert rows_per_piece(row_count, task_count=200) == piece
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
     top = top_per_group(rows, ["group"], [F.desc("id")], 2, "rank")

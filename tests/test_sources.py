@@ -1,16 +1,24 @@
 """Shapefiles and versioned tables."""
 
+import zipfile
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PythonException
 
 from tallywing.ingest.boundaries import decode_layer, shapefile_layer_scan
 from tallywing.parameters import ArgumentError
+from tallywing.plans.staging import stage
+from tallywing.sources import shapefile, shapefile_writer
+from tallywing.sources.buckets import ROWS_PER_BUCKET_SETTING, BucketedTable
 from tallywing.sources.layers import read_published_layer
-from tallywing.sources.shapefile import read_shapefiles, write_shapefile
+from tallywing.sources.shapefile import read_shapefiles
+from tallywing.sources.shapefile_writer import write_shapefile
+from tallywing.sources.stores import read_store
 from tallywing.sources.tables import read_table
 from tallywing.sources.versions import VersionedFolder
 from tests import brute_force
-from tests.odd_tables import REVISED_ARCHIVES
+from tests.odd_tables import REVISED_ARCHIVES, square, zipped_shapefile
 from tests.support import as_rings, as_shape, data_files, frame, records, revised_areas_of
 
 
@@ -34,14 +42,23 @@ def test_the_published_layer_has_closed_clockwise_shapes(spark, sample_dir):
         assert sum(map(brute_force.clockwise_area, shape)) > 0
 
 
-@pytest.mark.parametrize(("byte_bound", "parts"), [(1, 1), (2**30 + 1, 3)])
-def test_a_layer_survives_the_round_trip_through_shapefiles(
-    spark, sample_dir, tmp_path, byte_bound, parts
-):
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_one_large_archive_is_decoded_by_many_tasks(spark, monkeypatch, compression):
+    monkeypatch.setattr(shapefile, "_BYTES_PER_RANGE", 20_000)
+    areas = [(f"{number:05}", [square(number, 0, 1)]) for number in range(1000)]
+    archive = {"archive_name": "all.zip", "archive_bytes": zipped_shapefile(areas, compression)}
+    decoded = decode_layer(frame(spark, "zip_archives", [archive]))
+    rows = records(decoded.selectExpr("*", "spark_partition_id() AS task"))
+    found = {row["record_no"]: (row["zcta5ce10"], as_shape(row["rings"])) for row in rows}
+    assert found == dict(enumerate(areas, start=1)) and len({row["task"] for row in rows}) > 4
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_layer_survives_the_round_trip_through_shapefiles(spark, sample_dir, tmp_path, parts):
     areas = read_table(spark, sample_dir, "zip_areas").selectExpr(
         "*", "nullif(-awater10, 0) / 7e9 AS part", "'é' || zcta5ce10 AS label"
     )
-    write_shapefile(areas, str(tmp_path), byte_bound)
+    write_shapefile(areas, str(tmp_path), parts)
     attributes = {name: kind for name, kind in areas.dtypes if name != "rings"}
     read_back = read_shapefiles(spark, str(tmp_path), attributes).select(*areas.columns)
     assert len(data_files(tmp_path, ".shp")) == parts
@@ -49,6 +66,18 @@ def test_a_layer_survives_the_round_trip_through_shapefiles(
     assert read_published_layer(spark, str(tmp_path)).count() == areas.count()
 
 
+def test_a_file_beyond_the_format_is_refused_unless_parts_are_asked_for(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    areas, folder = read_table(spark, odd_dir, "zip_areas"), str(tmp_path)
+    write_shapefile(areas, folder)
+    (whole,) = data_files(tmp_path, ".shp")
+    monkeypatch.setattr(shapefile_writer, "_MOST_BYTES", whole.stat().st_size - 1)
+    with pytest.raises(ArgumentError, match="more parts"):
+        write_shapefile(areas, folder)
+    assert whole.exists() and write_shapefile(areas, folder, parts=4) == areas.count()
+
+
 def test_a_folder_without_shapefiles_is_not_taken_for_an_empty_layer(spark, export_folder):
     with pytest.raises(ArgumentError, match="no shapefile"):
         read_published_layer(spark, export_folder)
@@ -67,7 +96,7 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path, stopped_bef
     def write(rows):
         with folder.revise() as revision:
             revision.append("log", spark.range(rows))
-            revision.snapshot("last", spark.range(rows))
+            revision.replace("last", spark.range(rows))
 
     def state():
         return folder.latest(), *(folder.read(t, "id bigint").count() for t in ("last", "log"))
@@ -79,12 +108,35 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path, stopped_bef
     assert state() == (0, 3, 3)
     write(5)
     assert state() == (1, 5, 8)
+    with pytest.raises(ArgumentError, match="no store of sightings"):
+        read_store(spark, str(tmp_path))
 
 
 def test_only_snapshots_of_the_same_run_are_ever_removed(spark, tmp_path):
     earlier_run, this_run = VersionedFolder(spark, tmp_path), VersionedFolder(spark, tmp_path)
-    for folder in [earlier_run] + [this_run] * 12:
+    for folder in [earlier_run] * 2 + [this_run] * 12:
         with folder.revise() as revision:
-            revision.snapshot("last", spark.range(0, 1, 1, 1))
+            revision.replace("last", spark.range(0, 1, 1, 1))
     versions = sorted(tmp_path.iterdir())
-    assert [n for n, version in enumerate(versions) if not (version / "last").exists()] == [1, 2]
+    assert [n for n, version in enumerate(versions) if not (version / "last").exists()] == [2, 3]
+    assert sorted(map(Path, this_run.superseded(9))) == [path / "last" for path in versions[1:5]]
+
+
+def test_a_bucketed_table_grows_and_replaces_rows_by_keys_that_may_be_null(
+    spark, tmp_path, configure
+):
+    def put(values):
+        rows = stage(spark.createDataFrame(list(values.items()), "key int, value string"))
+        table = BucketedTable(VersionedFolder(spark, tmp_path), "t", rows.frame.schema, ["key"])
+        selection = table.select(rows.frame)
+        with table.versions.revise() as revision:
+            selection.replace(revision, rows)
+        return len(selection.hit), len(selection.spare), sorted(table.read().collect(), key=str)
+
+    configure({ROWS_PER_BUCKET_SETTING: "25"})
+    many = dict.fromkeys([None, *range(97)], "old")
+    put({None: "first", 500: "first"})
+    put(many)
+    hit, spare, rows = put({None: "new"})
+    assert (hit, spare, len(rows)) == (1, 3, 99)
+    assert dict(rows) == many | {None: "new", 500: "first"}

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallywing.jobs.range_report import sightings_within
 from tallywing.parameters import DEFAULT_BOX, DEFAULT_DATES, ArgumentError
+from tallywing.sources.buckets import ROWS_PER_BUCKET_SETTING
 from tallywing.sources.layers import read_current_layer
 from tallywing.sources.stores import read_store
 from tallywing.sources.tables import IDENTIFIER, STORE_COLUMNS, read_observations, read_table
-from tallywing.store import changes as change_log
 from tallywing.store import sql
 from tallywing.store.layout import rewrite_store_by_year, write_by_year
 from tallywing.store.merge import merge_changes
@@ -25,7 +25,6 @@ from tests.support import (
     frame,
     plan_of,
     revised_areas_of,
-    run_sql,
     tuples,
 )
 
@@ -96,20 +95,40 @@ def test_a_merge_is_all_or_nothing_and_may_be_repeated(
         assert_matches_sql(read_store(spark, folder), odd_dir, sql.MERGE_OBSERVATION_CHANGES)
 
 
-def test_a_merge_reports_its_effect_and_leaves_untouched_files_alone(spark, inputs, tmp_path):
-    def merge(**kinds):
-        when = {"change_id": 1, "last_edited_date": datetime(2019, 4, 1), "x": 0.0, "y": 0.0}
+@pytest.fixture
+def merge(spark, inputs, tmp_path, configure):
+    """Merge changes of one month into a store of the sightings a, a, b, c and d and many more."""
+    configure({ROWS_PER_BUCKET_SETTING: "20"})
+    stored = frame(spark, "observations", [{IDENTIFIER: str(n)} for n in (*"aabcd", *range(195))])
+
+    def run(month, **kinds):
+        when = {"change_id": 1, "last_edited_date": datetime(2019, month, 1), "x": 0.0, "y": 0.0}
         rows = [when | {IDENTIFIER: name, "change_kind": kind} for name, kind in kinds.items()]
         changes = frame(spark, "observation_changes", rows)
         return merge_changes(stored, changes, inputs[2], str(tmp_path))
 
-    stored = frame(spark, "observations", [{IDENTIFIER: name} for name in "aabcd"])
-    stored = stored.repartitionByRange(4, IDENTIFIER)
-    merge()
-    result = merge(a="upsert", b="delete", new="upsert", unknown="delete")
-    assert result.details == {"inserted": 1, "replaced": 1, "deleted": 1, "files_kept": 2}
-    codes = sorted(result.rows.select(IDENTIFIER, "zipcode").collect())
-    assert codes == [("a", "00502"), ("c", None), ("d", None), ("new", "00502")]
+    return run
+
+
+def lettered_codes(merged):
+    codes = merged.rows.select(IDENTIFIER, "zipcode")
+    return sorted(codes.where(F.col(IDENTIFIER) >= "a").collect())
+
+
+def test_a_merge_reports_its_effect_and_outlasts_older_changes_of_later_merges(merge):
+    june = merge(6, a="upsert", b="delete", new="upsert", unknown="delete")
+    assert {"inserted": 1, "replaced": 1, "deleted": 1}.items() <= june.details.items()
+    codes = [("a", "00502"), ("c", None), ("d", None), ("new", "00502")]
+    assert lettered_codes(june) == codes
+    april = merge(4, a="delete", b="upsert", unknown="upsert")
+    assert lettered_codes(april) == codes and not any(april.details.values())
+
+
+def test_one_change_reads_and_rewrites_one_bucket(merge):
+    before = set(merge(4).rows.inputFiles())
+    result = merge(5, c="delete")
+    assert result.details["buckets_read"] == 1 and result.rows.count() == 199
+    assert (len(before), len(before - set(result.rows.inputFiles()))) == (10, 1)
 
 
 def test_a_refresh_applies_no_change_twice(odd_dir, inputs, tmp_path, stopped_before_commit):
@@ -124,12 +143,10 @@ def test_a_refresh_applies_no_change_twice(odd_dir, inputs, tmp_path, stopped_be
         refresh_shares(*inputs, "Dodo", str(tmp_path))
 
 
-def test_partial_refreshes_add_up_as_the_log_is_compacted(odd_dir, inputs, tmp_path, monkeypatch):
-    monkeypatch.setattr(change_log, "_MOST_LOG_PARTS", 1)
+def test_refreshes_in_steps_equal_one_in_every_column(odd_dir, inputs, tmp_path, configure):
+    configure({ROWS_PER_BUCKET_SETTING: "40"})
     observations, changes, areas = inputs
     for part in ("change_id >= 200", "change_id < 120", "change_id BETWEEN 100 AND 220"):
         some = changes.where(part)
         refreshed = refresh_shares(observations, some, areas, "Mallard", str(tmp_path))
-    after = ["zipcode", "birds_after", "ratio_after"]
-    expected = run_sql(odd_dir, sql.REFRESH_ZIP_SPECIES_RATIO).select(after)
-    assert_same_rows(refreshed.select(after).collect(), tuples(expected))
+    assert_matches_sql(refreshed, odd_dir, sql.REFRESH_ZIP_SPECIES_RATIO)

@@ -5,14 +5,18 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallywing.functions.counts import birds
 from tallywing.reports.saved_requests import read_requests
+from tallywing.sources.buckets import ROWS_PER_BUCKET_SETTING
 from tallywing.sources.layers import read_current_layer
+from tallywing.sources.stores import read_store
 from tallywing.sources.tables import IDENTIFIER, read_observations, table_path
 from tallywing.streaming import arrivals, sql, tallies
 from tallywing.streaming.feed import Feed
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, records, table_rows
+from tests.support import assert_matches_sql, records, table_rows
 
 LONG_AGO = 10**9
 
@@ -73,14 +77,15 @@ def test_every_arriving_row_is_scored_once_by_the_same_model(spark, odd_dir, rep
         assert len({(row["predicted_category"], row["confidence"]) for row in same_names}) == 1
 
 
-def test_late_changes_never_undo_newer_ones(spark, odd_dir, replay, stop_once):
+def test_late_changes_never_undo_newer_ones(spark, odd_dir, replay, stop_once, tmp_path):
     def job(feed, folder):
         return arrivals.apply_arriving_changes(feed, read_observations(spark, odd_dir), folder)
 
     corrected = replay("observation_changes", job, stop_once)
     assert_matches_sql(corrected.totals(), odd_dir, sql.STREAM_APPLY_CHANGES)
-    current = corrected.current_sightings().groupBy("common_name").count()
-    assert_same_rows(current.collect(), corrected.totals().drop("birds").collect())
+    by_name = read_store(spark, str(tmp_path / "state")).groupBy("common_name")
+    recounted = by_name.agg(F.count("*").alias("row_count"), F.sum(birds()).alias("birds"))
+    assert_matches_sql(recounted, odd_dir, sql.STREAM_APPLY_CHANGES)
 
 
 def test_shares_follow_the_arrivals(spark, odd_dir, replay):
@@ -103,8 +108,9 @@ def test_saved_reports_tally_their_arrivals(spark, odd_dir, replay):
 
 
 def test_a_first_sighting_is_announced_once_and_then_only_corrected(
-    spark, odd_dir, replay, stop_once, tmp_path
+    spark, odd_dir, replay, stop_once, tmp_path, configure
 ):
+    configure({ROWS_PER_BUCKET_SETTING: "10"})
     firsts = replay("observations", tallies.track_first_sightings, stop_once)
     assert_matches_sql(firsts, odd_dir, sql.STREAM_FIRST_SIGHTINGS)
     notices = tallies.first_sighting_notices(spark, str(tmp_path / "state")).orderBy("batch_id")
