@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.functions.geometry import shape_size
 from tallywing.operators.overlay import overlap_sizes
 from tallywing.sources.layers import read_current_layer, read_published_layer
 from tallywing.sources.tables import table_path
@@ -12,15 +11,14 @@ from tallywing.sources.tables import table_path
 def crosswalk(old: DataFrame, new: DataFrame, least_share: float = 0.001) -> DataFrame:
     """The overlap of each old and new code as a share of either, leaving out slivers.
 
-    A code may come as several records, which add up; a record that is published twice counts once.
+    A code may come as several records, which may repeat or overlap; their ground counts once.
     """
-    layers = {"old": old, "new": new.select("zipcode", "rings").distinct()}
-    pairs = overlap_sizes(*layers.values(), "zipcode").toDF("old_zipcode", "new_zipcode", "overlap")
-    for edition, layer in layers.items():
-        code, size = f"{edition}_zipcode", F.sum(shape_size("rings")).alias("size")
-        pairs = pairs.join(layer.groupBy(F.col("zipcode").alias(code)).agg(size), code)
-        pairs = pairs.withColumn(f"{edition}_share", F.try_divide("overlap", "size")).drop("size")
-    shares = pairs.select("old_zipcode", "new_zipcode", "old_share", "new_share")
+    shares = overlap_sizes(old, new, "zipcode").selectExpr(
+        "first_id AS old_zipcode",
+        "second_id AS new_zipcode",
+        "try_divide(overlap, first_size) AS old_share",
+        "try_divide(overlap, second_size) AS new_share",
+    )
     return shares.where(F.col("old_share") >= least_share)
 
 

@@ -2,7 +2,7 @@
 
 A code's profile holds the square roots of its shares, so that distances between profiles are
 Hellinger distances, in which a few abundant species do not drown out all others. Profiles are
-sparse; only the list of names and the few centres are as wide as there are names.
+sparse; only the few centres are as wide as there are names.
 """
 
 import math
@@ -11,16 +11,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywing.ecology.composition import positive_birds
+from tallywing.operators.ordering import numbered
 from tallywing.plans.concurrency import side_by_side
+from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage
 from tallywing.sources.tables import read_observations, small_table
 
@@ -33,35 +33,35 @@ _BYTES_PER_TASK = 32 * 2**20
 
 def cluster_zips(observations: DataFrame, communities: int = COMMUNITIES) -> DataFrame:
     """Each code's ``community`` and its distance from that community's mean profile."""
-    entries = stage(positive_birds(observations), names=F.collect_set("common_name"))
+    share = F.col("birds") / F.sum("birds").over(Window.partitionBy("zipcode"))
+    entries = stage(positive_birds(observations).withColumn("value", F.sqrt(share)))
     if not entries.row_count:
         return small_table(observations.sparkSession, [], _SCHEMA)
-    profiles = stage(_profiles(entries.frame, sorted(entries.figures["names"])))
-    return _with_centre_distance(_best_model(profiles, communities).transform(profiles.frame))
+    profiles = stage(_profiles(entries.frame))
+    members = stage(_best_model(profiles, communities).transform(profiles.frame).drop("features"))
+    return _centre_distances(entries.frame, members)
 
 
-def _profiles(entries: DataFrame, names: list[str]) -> DataFrame:
-    """Each ``zipcode`` with its ``birds`` and its ``features``, a sparse vector over the names."""
+def _profiles(entries: DataFrame) -> DataFrame:
+    """Each ``zipcode`` with its ``features``, a sparse vector over the numbered names."""
+    names = stage(numbered(entries.select("common_name").distinct(), ["common_name"], "index"))
+    width = names.row_count
 
     def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, own = batch["entries"], batch["entries"].flatten()
-            totals = batch["birds"].to_numpy()[lists.value_parent_indices()]
-            indices = pc.index_in(own.field("common_name"), pa.array(names))
-            values = np.sqrt(own.field("birds").to_numpy() / totals)
             vector = {
-                "type": np.zeros(len(lists), np.int8),
-                "size": np.full(len(lists), len(names), np.int32),
-                "indices": pa.ListArray.from_arrays(lists.offsets, indices),
-                "values": pa.ListArray.from_arrays(lists.offsets, values),
+                "type": np.zeros(batch.num_rows, np.int8),
+                "size": np.full(batch.num_rows, width, np.int32),
+                "indices": batch["index"],
+                "values": batch["value"],
             }
             features = pa.record_batch(vector).to_struct_array()
-            yield batch.drop_columns("entries").append_column("features", features)
+            yield batch.select(["zipcode"]).append_column("features", features)
 
-    by_name = F.sort_array(F.collect_list(F.struct("common_name", "birds"))).alias("entries")
-    codes = entries.groupBy("zipcode").agg(F.sum("birds").alias("birds"), by_name)
-    schema = StructType.fromDDL("zipcode string, birds bigint").add("features", VectorUDT())
-    return codes.mapInArrow(to_vectors, schema)
+    in_order = F.expr("sort_array(collect_list(struct(int(index) AS index, value))) AS entries")
+    codes = lookup(entries, names, ["common_name"]).groupBy("zipcode").agg(in_order)
+    schema = StructType.fromDDL("zipcode string").add("features", VectorUDT())
+    return codes.select("zipcode", "entries.index", "entries.value").mapInArrow(to_vectors, schema)
 
 
 def _best_model(profiles: Staged, communities: int) -> KMeansModel:
@@ -81,21 +81,29 @@ def _best_model(profiles: Staged, communities: int) -> KMeansModel:
     return min(attempts)[-1]
 
 
-def _with_centre_distance(members: DataFrame) -> DataFrame:
-    centres = members.groupBy("community").agg(Summarizer.mean(F.col("features"))).collect()
-    means = {community: mean.toArray() for community, mean in centres}
-
-    def distance(community: pa.Scalar, profile: pa.StructScalar) -> float:
-        offset = means[community.as_py()].copy()
-        offset[profile["indices"].values] -= profile["values"].values
-        return np.linalg.norm(offset)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distances = list(map(distance, batch["community"], batch["features"]))
-            yield batch.drop_columns("features").append_column("centre_distance", distances)
-
-    return members.withColumn("features", F.unwrap_udt("features")).mapInArrow(measure, _SCHEMA)
+def _centre_distances(entries: DataFrame, members: Staged) -> DataFrame:
+    """A code differs from its centre in its own names, and by all that the centre has of others."""
+    grouped = lookup(entries, members, ["zipcode"])
+    sums = grouped.groupBy("community", "common_name").agg(F.sum("value").alias("total"))
+    means = lookup(sums, stage(members.frame.groupBy("community").count()), ["community"])
+    centres = stage(means.selectExpr("community", "common_name", "total / count AS mean"))
+    mass = F.sum(F.pow("mean", 2))
+    wholes = centres.frame.groupBy("community").agg(
+        mass.alias("all_mass"), F.count("*").alias("all_names")
+    )
+    own = (
+        lookup(grouped, centres, ["community", "common_name"])
+        .groupBy("zipcode", "community")
+        .agg(
+            F.sum("birds").alias("birds"),
+            F.expr("sum(pow(value - mean, 2)) AS offset"),
+            mass.alias("mass"),
+            F.count("*").alias("names"),
+        )
+    )
+    distance = "sqrt(offset + if(names = all_names, 0, greatest(all_mass - mass, 0)))"
+    measured = lookup(own, stage(wholes), ["community"])
+    return measured.selectExpr("zipcode", "birds", "community", f"{distance} AS centre_distance")
 
 
 def zip_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,24 @@ Both are textbook self-joins, which would shuffle one row for every pair within
 multiplies a block of the matrix and hands on only sums, or only its best few results.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallywing.functions.arrow import expand_ranges, run_starts
-from tallywing.operators.ordering import top_per_group
+from tallywing.operators.ordering import numbered, top_per_group
+from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 
 _LEADING_ITEMS = 256
 _BLOCK_ROWS = 512
 _FEATURES_PER_STEP = 4096
 _SIMILARITY_DECIMALS = 9
+_MATCHES = "key string, other string, similarity double, rounded double"
 
 
 def cooccurrence_counts(sets: DataFrame, leading_items: int = _LEADING_ITEMS) -> DataFrame:
@@ -69,27 +70,60 @@ def _sparse_product(tails: pa.ListArray, weights: np.ndarray, leading_items: int
 def cosine_neighbours(entries: DataFrame, k: int, block_rows: int = _BLOCK_ROWS) -> DataFrame:
     """For sparse positive vectors ``key, feature, value``: each key's ``k`` most similar others.
 
-    The result has ``key, rank, other, similarity``. It is exact: vectors are dealt into blocks, a
-    task multiplies two blocks, and the best ``k`` overall are among the best ``k`` of some block.
+    The result has ``key, rank, other, similarity``, and is exact. Vectors are dealt into blocks by
+    their leading feature and first compared within these. Two blocks are then multiplied, once for
+    both, unless a bound shows that neither can improve on the matches that the other has already.
     Similarities equal to nine decimals are ordered by key; vectors that share nothing are no match.
     """
-    vectors = stage(
-        entries.groupBy("key").agg(F.collect_list(F.struct("feature", "value")).alias("entries"))
+    by_key = entries.groupBy("key").agg(
+        F.collect_list(F.struct("feature", "value")).alias("entries"),
+        F.max_by("feature", F.struct("value", "feature")).alias("leading"),
+        F.sqrt(F.sum(F.pow("value", 2))).alias("norm"),
     )
-    blocks = max(1, math.ceil(vectors.row_count / block_rows))
-    own, every = F.pmod(F.hash("key"), blocks), F.explode(F.lit(list(range(blocks))))
-    seekers = vectors.frame.select("*", own.alias("row_block"), every.alias("column_block"))
-    targets = vectors.frame.select("*", every.alias("row_block"), own.alias("column_block"))
+    placed = numbered(by_key, ["leading", "key"], "place")
+    vectors = stage(placed.withColumn("block", F.expr(f"place DIV {block_rows}"))).frame
+
+    def within(block: pa.Table) -> pa.Table:
+        block = block.sort_by("key")
+        similarity = _cosines(*[block["entries"].combine_chunks()] * 2)
+        np.fill_diagonal(similarity, 0)
+        return _best_matches(block["key"], block["key"], similarity, k)
+
+    def across(left: pa.Table, right: pa.Table) -> pa.Table:
+        left, right = left.sort_by("key"), right.sort_by("key")
+        similarity = _cosines(left["entries"].combine_chunks(), right["entries"].combine_chunks())
+        ways = (left["key"], right["key"], similarity), (right["key"], left["key"], similarity.T)
+        return pa.concat_tables(_best_matches(*way, k) for way in ways)
+
+    def dealt(side: str) -> GroupedData:
+        own = lookup(vectors.withColumnRenamed("block", side), tiles, [side])
+        # Two sides of one origin need columns of their own.
+        columns = (F.col(name).alias(name) for name in ("first", "second", "key", "entries"))
+        return own.select(*columns).groupBy("first", "second")
+
+    near = stage(vectors.groupBy("block").applyInArrow(within, _MATCHES)).frame
+    tiles = stage(promising_tiles(vectors, near, k))
+    best = near.union(dealt("first").cogroup(dealt("second")).applyInArrow(across, _MATCHES))
+    ranked = top_per_group(best, ["key"], [F.desc("rounded"), "other"], k, "rank")
+    return ranked.select("key", "rank", "other", "similarity")
+
 
-    def best_of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _best_matches(left, right.sort_by("key"), k)
+def promising_tiles(vectors: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """The blocks ``first < second`` that may hold a match as good as some key's ``k``-th so far.
 
-    tile = ("row_block", "column_block")
-    best = seekers.groupBy(*tile).cogroup(targets.groupBy(*tile)).applyInArrow(
-        best_of_tile, "key string, other string, similarity double, rounded double"
+    No cosine between two blocks exceeds the product of their greatest unit values per feature.
+    """
+    kth_best = near.groupBy("key").agg(F.when(F.count("*") >= k, F.min("rounded")).alias("bar"))
+    by_block = vectors.join(kth_best, "key", "left").groupBy("block")
+    bars = stage(by_block.agg(F.expr("min(coalesce(bar, 0)) AS bar")))
+    units = vectors.select("block", "norm", F.inline("entries"))
+    peaks = units.groupBy("block", "feature").agg(F.expr("max(value / norm) AS peak"))
+    peaks = lookup(peaks, bars, ["block"])
+    pairs = peaks.alias("a").join(peaks.alias("b"), "feature").where("a.block < b.block")
+    bounds = pairs.groupBy(F.expr("a.block AS first"), F.expr("b.block AS second")).agg(
+        F.expr("sum(a.peak * b.peak) - min(least(a.bar, b.bar)) AS margin")
     )
-    ranked = top_per_group(best, ["key"], [F.desc("rounded"), "other"], k, "rank")
-    return ranked.select("key", "rank", "other", "similarity")
+    return bounds.where(F.col("margin") >= -(10.0**-_SIMILARITY_DECIMALS)).drop("margin")
 
 
 def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -113,18 +147,18 @@ def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return sum(products) / np.outer(norms(left), norms(right))
 
 
-def _best_matches(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
-    similarity = _cosines(left["entries"].combine_chunks(), right["entries"].combine_chunks())
-    itself = pc.index_in(left["key"], right["key"].combine_chunks()).fill_null(-1).to_numpy()
-    is_match = (similarity > 0) & (itself[:, None] != np.arange(right.num_rows))
+def _best_matches(
+    keys: pa.ChunkedArray, others: pa.ChunkedArray, similarity: np.ndarray, k: int
+) -> pa.Table:
+    is_match = similarity > 0
     rounded = np.where(is_match, similarity.round(_SIMILARITY_DECIMALS), -1.0)
     best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
     row, place = np.nonzero(np.take_along_axis(is_match, best, axis=1))
     column = best[row, place]
     return pa.table(
         {
-            "key": left["key"].take(row),
-            "other": right["key"].take(column),
+            "key": keys.take(row),
+            "other": others.take(column),
             "similarity": similarity[row, column],
             "rounded": rounded[row, column],
         }

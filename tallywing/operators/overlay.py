@@ -9,7 +9,8 @@ two trapezoids is a short formula in which shared borders and touching corners a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.operators.trapezoids import TRAPEZOID_COLUMNS, side_at, trapezoid_reach, trapezoids
+from tallywing.operators.trapezoids import TRAPEZOID_COLUMNS, side_at, trapezoid_reach
+from tallywing.operators.unions import united_trapezoids
 from tallywing.plans.concurrency import side_by_side
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import Staged, stage
@@ -21,7 +22,8 @@ _TRAPEZOIDS_PER_CELL_SIDE = 3
 def overlap_sizes(first: DataFrame, second: DataFrame, key: str = "area_id") -> DataFrame:
     """The ``overlap`` of each ``first_id`` and ``second_id``, which are values of the layers' key.
 
-    Rows of one key add up. Shapes that are apart are left out, or give about 0 if they are close.
+    The shape of a key is the union of its rows; its size is given as ``first_size`` or
+    ``second_size``. Shapes that are apart are left out, or give about 0 if they are close.
     """
     a, b = side_by_side(first.sparkSession, lambda: _cut(first, key), lambda: _cut(second, key))
     count = max(1, a.row_count + b.row_count)
@@ -50,13 +52,17 @@ def overlap_sizes(first: DataFrame, second: DataFrame, key: str = "area_id") ->
     apart = _mean_distance("east", "west") + _mean_distance("west", "east")
     width = (apart - _mean_distance("east", "east") - _mean_distance("west", "west")) / 2
     overlap = F.sum(width * (F.col("north") - F.col("south"))).alias("overlap")
-    return pairs.groupBy("first_id", "second_id").agg(overlap)
+    sizes = pairs.groupBy("first_id", "second_id").agg(overlap)
+    both_widths = sum(side_at("east", end) - side_at("west", end) for end in _BOUNDS["y"])
+    for name, pieces in (("first", a), ("second", b)):
+        own = pieces.frame.groupBy(key).agg(F.sum(both_widths / 2 * F.expr("north - south")))
+        sizes = sizes.join(own.toDF(f"{name}_id", f"{name}_size"), f"{name}_id")
+    return sizes.select("first_id", "second_id", "overlap", "first_size", "second_size")
 
 
 def _cut(layer: DataFrame, key: str) -> Staged:
     """The trapezoids that have some size, with their summed extents along both axes."""
-    pieces = trapezoids(layer, key).where("south < north")
-    boxed = pieces.withColumns(dict(zip(_BOUNDS["x"], trapezoid_reach())))
+    boxed = united_trapezoids(layer, key).withColumns(dict(zip(_BOUNDS["x"], trapezoid_reach())))
     return stage(boxed, **{axis: F.expr(f"sum({hi} - {lo})") for axis, (lo, hi) in _BOUNDS.items()})
 
 

@@ -8,14 +8,16 @@ from itertools import combinations_with_replacement, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from tallywing.geography.crosswalk import crosswalk
 from tallywing.operators import matrix_products, trapezoids
-from tallywing.operators.components import connected_components
+from tallywing.operators.components import connected_components, star_components
 from tallywing.operators.density_clusters import density_clusters
 from tallywing.operators.dissolve import dissolve
 from tallywing.operators.heavy_hitters import heavy_hitters
 from tallywing.operators.hulls import convex_hulls
 from tallywing.operators.matrix_products import cooccurrence_counts, cosine_neighbours
 from tallywing.operators.nearest import nearest_candidates
+from tallywing.operators.ordering import numbered
 from tallywing.operators.overlay import overlap_sizes
 from tallywing.operators.polygon_index import PolygonIndex
 from tallywing.operators.spreading import spread_means
@@ -85,14 +87,17 @@ def test_points_are_located_exactly_at_any_size_of_area(spark, scale):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_each_point_gets_its_one_preferred_area(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [2.0**-4, 1.0])
+def test_an_index_too_large_to_broadcast_finds_the_same_areas(spark, monkeypatch, scale):
     monkeypatch.setattr(trapezoids, "_CROSSINGS_PER_STEP", 40)
-    shapes, points = awkward_areas_and_points(1.0)
-    index = PolygonIndex.build(layer(spark, shapes).union(layer(spark, shapes)))
-    best = index.best_area(numbered_points(spark, points), preference=F.col("zipcode") != "s3")
-    locate = brute_force.locator(shapes.items())
-    choices = (min(locate(*point), key=lambda code: code != "s3", default=None) for point in points)
-    assert_same_rows(best.select("number", "zipcode").collect(), enumerate(choices))
+    shapes, points = awkward_areas_and_points(scale)
+    areas, rows = layer(spark, shapes), numbered_points(spark, points)
+    twice = areas.union(areas.withColumn("area_id", F.expr("area_id || ' again'")))
+    index, locate = PolygonIndex.build(twice), brute_force.locator([*shapes.items()] * 2)
+    codes = index.with_codes(rows).select("number", F.sort_array("zipcodes")).collect()
+    assert sorted(codes) == [(n, locate(*point)) for n, point in enumerate(points)]
+    expected = [(n, code) for n, point in enumerate(points) for code in locate(*point) or [None]]
+    assert_same_rows(index.join(rows, "left").select("number", "zipcode").collect(), expected)
 
 
 def test_no_point_slips_between_neighbours_on_a_slanted_border(spark):
@@ -168,6 +173,21 @@ def test_components_follow_long_chains_through_many_blocks(spark):
     assert dict(labels.collect()) == brute_force.components(list(linked), linked)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_stars_form_from_a_hub_a_chain_and_a_lone_node(spark):
+    chain = random.Random(11).sample(range(5000, 6000), 200)
+    edges = [*((2999, n) for n in range(2999)), *pairwise(chain), (7000, 7000), (3, 3)]
+    expected = dict.fromkeys(range(3000), 0) | dict.fromkeys(chain, min(chain)) | {7000: 7000}
+    assert dict(star_components(table(spark, edges, "a int, b int")).frame.collect()) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_are_numbered_within_groups_that_span_many_tasks(spark):
+    rows = spark.range(900).selectExpr("id", "id >= 100 AS large")
+    numbers = numbered(rows, ["id"], "number", within=["large"]).orderBy("id").collect()
+    assert [row.number for row in numbers] == [*range(100), *range(800)]
+
+
 @pytest.mark.parametrize("bridged", [False, True])
 def test_crowded_cells_are_linked_only_by_a_truly_near_pair(spark, bridged):
     rng = random.Random(4)
@@ -237,6 +257,21 @@ def test_cosine_neighbours_do_not_depend_on_the_blocks(spark, block_rows, monkey
     assert_same_rows(cosine_neighbours(entries, 3, block_rows).collect(), expected)
 
 
+def test_blocks_that_cannot_improve_on_known_matches_are_not_multiplied(spark, monkeypatch):
+    tiles, promising = [], matrix_products.promising_tiles
+
+    def recording(*arguments):
+        tiles.extend(promising(*arguments).collect())
+        return promising(*arguments)
+
+    monkeypatch.setattr(matrix_products, "promising_tiles", recording)
+    rows = [(f"k{n:02}", *entry) for n in range(40) for entry in [(f"f{n // 8}", 9), ("all", 1)]]
+    entries = table(spark, rows, "key string, feature string, value bigint")
+    found = cosine_neighbours(entries, 2, block_rows=4).where("key = 'k15'").collect()
+    assert sorted(row.other for row in found) == ["k08", "k09"]
+    assert sorted(tiles) == [(block, block + 1) for block in range(0, 10, 2)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("order", ["sorted", "reversed", "shuffled"])
 def test_heavy_hitters_keep_their_bounds_in_any_order(spark, order):
@@ -256,12 +291,24 @@ def test_overlaps_are_exact_for_crossing_nested_equal_and_touching_shapes(spark)
     first = {f"a{n}": [star(rng, n, 0, 12)] for n in range(3)} | SHAPES
     second = {f"b{n}": [star(rng, 0.1, n, 15)] for n in range(3)} | SHAPES | {"c": [skyline(rng)]}
     sizes = overlap_sizes(layer(spark, first), layer(spark, second)).collect()
-    found = {(a, b): size for a, b, size in sizes}
+    found = {(a, b): size for a, b, size, *_ in sizes}
     for a, b in product(first, second):
         expected = brute_force.overlap(first[a], second[b])
         assert found.get((a, b), 0.0) == pytest.approx(expected, abs=1e-11), (a, b)
 
 
+def test_overlapping_records_of_a_code_count_their_ground_once(spark):
+    rng = random.Random(12)
+    one, other = [star(rng, 20, 0, 14)], [star(rng, 20.6, 0.3, 17)]
+    pieces = {"a 1": [square(0, 0, 2)], "a 2": [square(1, 0, 2)], "a 3": [square(1, 0, 2)]}
+    new = layer(spark, pieces | {"a 4": None, "b 1": one, "b 2": other, "c 1": [square(0, 0, 1)]})
+    old = layer(spark, {"x": [square(0.5, 0, 2)], "y": [square(15, -5, 10)]})
+    shares = crosswalk(old, new.withColumn("zipcode", F.substring_index("zipcode", " ", 1)))
+    union = sum(map(brute_force.clockwise_area, one + other)) - brute_force.overlap(one, other)
+    expected = [("x", "a", 1.0, 4 / 6), ("x", "c", 0.125, 0.5), ("y", "b", union / 100, 1.0)]
+    assert_same_rows(shares.collect(), expected)
+
+
 def test_dissolving_keeps_holes_and_separates_pieces_that_only_touch(spark):
     districts = {
         "frame": [cell for cell in product(range(3), repeat=2) if cell != (1, 1)],
