@@ -4,11 +4,11 @@ Those that write files or keep state also take ``output``, the folder for them.
 use a new folder below ``spark.checkpoint.dir`` and log its name.
 """
 
-from tallywing.ecology import composition, ranges, seasons, visits
+from tallywing.ecology import composition, outings, priorities, ranges, seasons, visits
 from tallywing.geography import assignment, crosswalk, neighbourhood, proximity
 from tallywing.ingest import boundaries, exports, names, quality
 from tallywing.jobs import classify, range_report, share_layer, species_counts
-from tallywing.learning import communities, evaluation, features, presence
+from tallywing.learning import audit, communities, evaluation, features, presence
 from tallywing.maps import choropleth, grids, layers, tiles
 from tallywing.reports import estimates, saved_requests, shares, summaries
 from tallywing.store import layout, merge, recode, refresh
@@ -24,6 +24,7 @@ QUERIES = {
         classify.predict_category,
         # Deliveries and their quality
         boundaries.shapefile_layer_scan,
+        boundaries.prepare_zip_lookup,
         exports.csv_ingest,
         exports.csv_schema_inference,
         names.name_variants,
@@ -74,6 +75,8 @@ QUERIES = {
         seasons.species_season_dates,
         visits.species_cooccurrence,
         visits.species_yearly_trend,
+        outings.outing_detections,
+        priorities.priority_zip_cover,
         # Maps
         choropleth.choropleth_classes,
         choropleth.choropleth_raster,
@@ -93,6 +96,7 @@ QUERIES = {
         evaluation.category_model_search,
         evaluation.category_model_metrics,
         evaluation.category_unseen_name_validation,
+        audit.audit_stored_categories,
         communities.zip_community_clusters,
         presence.species_presence_model,
         # Streams

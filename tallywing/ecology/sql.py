@@ -5,7 +5,10 @@ from tallywing.functions.sql import (
     BIRDS,
     IN_SEASON,
     IN_SEASON_BEFORE,
+    MALLARDS,
     VALID_POINT,
+    containing_areas,
+    iso_day,
     share,
 )
 
@@ -110,3 +113,31 @@ FROM (SELECT common_name, year(observation_date)::INTEGER AS observation_year,
              count(*) AS row_count, list(observation_date ORDER BY observation_date) AS days
       FROM observations WHERE common_name IS NOT NULL AND observation_date IS NOT NULL GROUP BY ALL)
 """
+
+
+def _commonest(columns: str, usable: str) -> str:
+    return f"""(
+    SELECT checklist_id, {columns} FROM sightings WHERE {usable} GROUP BY checklist_id, {columns}
+    QUALIFY 1 = row_number() OVER (PARTITION BY checklist_id ORDER BY count(*) DESC, {columns}))"""
+
+
+OUTING_DETECTIONS = f"""
+WITH sightings AS (
+    SELECT *, {iso_day("observation_date")} AS real_day FROM raw_observations
+    QUALIFY checklist_id IS NOT NULL AND 1 = row_number() OVER (
+        PARTITION BY global_unique_identifier
+        ORDER BY last_edited_date DESC, observation_count DESC, observation_date DESC,
+                 common_name DESC, scientific_name DESC, category DESC, x DESC, y DESC,
+                 checklist_id DESC, observer_id DESC)
+)
+SELECT checklist_id, observer_id, real_day AS observation_date, x, y, zipcode,
+       name_count, is_present, species_birds
+FROM (SELECT checklist_id, count(DISTINCT common_name) AS name_count, {MALLARDS} AS species_birds,
+             count(*) FILTER (common_name = 'Mallard') > 0 AS is_present
+      FROM sightings GROUP BY checklist_id)
+LEFT JOIN {_commonest("observer_id", "observer_id IS NOT NULL")} USING (checklist_id)
+LEFT JOIN {_commonest("real_day", "real_day IS NOT NULL")} USING (checklist_id)
+LEFT JOIN {_commonest("x, y", VALID_POINT)} USING (checklist_id)
+LEFT JOIN (SELECT x, y, min(zipcode) AS zipcode FROM {containing_areas("sightings")} GROUP BY x, y)
+    USING (x, y)
+"""

@@ -51,16 +51,15 @@ def quarantine(delivered: DataFrame, folder: str) -> JobResult:
     return JobResult(held.frame, accepted.row_count + held.row_count, held.row_count, details)
 
 
-def latest_versions(delivered: DataFrame) -> DataFrame:
+def latest_versions(delivered: DataFrame, *further: str) -> DataFrame:
     """The winning version of each sighting, and how many rows were delivered for it.
 
     The winner is a maximum rather than the first row of a window, so every task reduces a much
-    edited sighting to one row before the shuffle.
+    edited sighting to one row before the shuffle. ``further`` columns are kept and break last ties.
     """
-    newest = delivered.groupBy(IDENTIFIER).agg(
-        F.max(F.struct(*_VERSION_ORDER)).alias("winner"), F.count("*").alias("delivered_rows")
-    )
-    values = (f"winner.{column}" for column in SIGHTING_COLUMNS if column != IDENTIFIER)
+    winner = F.max(F.struct(*_VERSION_ORDER, *further)).alias("winner")
+    newest = delivered.groupBy(IDENTIFIER).agg(winner, F.count("*").alias("delivered_rows"))
+    values = (f"winner.{name}" for name in (*SIGHTING_COLUMNS, *further) if name != IDENTIFIER)
     return newest.select(IDENTIFIER, *values, "delivered_rows")
 
 

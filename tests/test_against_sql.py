@@ -36,6 +36,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "nearest_zip_for_unmatched",
         "refresh_zip_species_ratio",
         "name_variants",
+        "outing_detections",
         "species_cooccurrence",
         "adaptive_density_grid",
         "stream_range_watch",

@@ -22,6 +22,7 @@ WITH_MANY_ROWS_ANYWAY = (
     "choropleth_image_tiles",
     "choropleth_raster",
     "empty_report_diagnosis",
+    "prepare_zip_lookup",
     "refused_requests",
     "zip_edition_crosswalk",
 )

@@ -6,12 +6,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tallywing.jobs.classify import classify_names
+from tallywing.learning import evaluation, features
+from tallywing.learning.audit import audit_categories
 from tallywing.learning.classifier import SETTINGS, CategoryModel, Examples, Setting
 from tallywing.learning.communities import COMMUNITIES, zip_community_clusters
 from tallywing.learning.evaluation import (
@@ -26,6 +29,7 @@ from tallywing.learning.features import (
     featurize,
     hashed_name_features,
     split_name,
+    split_rows,
     train_test_split,
 )
 from tallywing.learning.presence import (
@@ -98,7 +102,7 @@ def test_weighted_examples_converge_to_the_model_of_their_single_rows(spark, odd
     labelled = StringIndexer(inputCol="category", outputCol="label").fit(rows).transform(rows)
     plain = LogisticRegression(regParam=0.01, maxIter=100).fit(labelled)
     examples = Examples(read_observations(spark, odd_dir), F.lit("all"))
-    weighted = examples.fit(Setting(0.01, 100), "all").pipeline.stages[0]
+    weighted = examples.fit(Setting(0.01, 100), "all").pipeline.stages[-2]
     coefficients = [model.coefficientMatrix.toArray() for model in (plain, weighted)]
     np.testing.assert_allclose(*coefficients, atol=0.01)
 
@@ -139,6 +143,53 @@ def test_a_fifth_is_held_out_even_if_a_third_of_the_rows_are_copies(spark, odd_d
     assert result.details["accuracy"] == pytest.approx(accuracy(tested))
 
 
+def test_the_split_survives_copies_and_a_new_layout(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(features, "_COPIES_PER_PIECE", 300)
+    stored = learnable(table_rows(odd_dir, "observations"))
+
+    def parts(rows, files):
+        return Counter(split_rows(frame(spark, "observations", rows).repartition(files)).collect())
+
+    plain, crowded = parts(stored, 1), parts(stored + stored[:1] * 2000, 1)
+    assert plain <= crowded == parts(stored[:1] * 2000 + stored[::-1], 3)
+    assert (plain.total(), crowded.total()) == (len(stored), len(stored) + 2000)
+    reported = {(row[0], row[-1]) for row in train_test_split(spark, odd_dir).collect()}
+    assert reported <= {(row[0], row[-1]) for row in plain}
+
+
+def test_the_audit_flags_what_a_plainly_loaded_model_contradicts(spark, sample_dir, tmp_path):
+    result = audit_categories(read_observations(spark, sample_dir), str(tmp_path))
+    stored = learnable(table_rows(sample_dir, "observations"))
+    judged = {(names_of(row), row["category"]): row for row in records(result.rows)}
+    counts = Counter((names_of(row), row["category"]) for row in stored)
+    assert {key: row["row_count"] for key, row in judged.items()} == counts
+    rows = [row | judged[names_of(row), row["category"]] for row in stored]
+    assert accuracy(rows) >= accuracy_of_memorising(stored, stored) - 0.03
+    of_names = Counter(map(names_of, stored))
+    errors = (r["stored_probability"] - r["row_count"] / of_names[names_of(r)] for r in rows)
+    assert fmean(map(abs, errors)) <= 0.05 and len(result.details["training_rows"]) == 5
+
+    suspects = spark.read.parquet(str(tmp_path / "suspects"))
+    flagged = [[row[name] for name in suspects.columns] for row in rows if row["is_suspect"]]
+    assert_same_rows(suspects.collect(), flagged)
+    names = spark.createDataFrame([(None, None), ("", ""), ("MALLARD", None)], list(NAMES))
+    null, empty, mallard = PipelineModel.load(str(tmp_path / "model")).transform(names).collect()
+    assert null.probability == empty.probability and mallard.predicted_category == "species"
+
+
+def test_the_best_setting_is_about_as_good_as_memorising(spark, sample_dir):
+    parts = brute_force.grouped(records(split_rows(read_observations(spark, sample_dir))), "part")
+    best = category_model_search(spark, sample_dir).where("is_best").first()
+    assert best.accuracy >= accuracy_of_memorising(parts["fit"], parts["validation"]) - 0.03
+
+
+def test_predictions_for_unseen_names_are_those_of_a_converged_model(spark, small_dir, monkeypatch):
+    observations = read_observations(spark, small_dir)
+    rows = set(cross_validate_by_name(observations).collect())
+    monkeypatch.setattr(evaluation, "_FOLD_SETTING", Setting(reg_param=0.01, max_iter=300))
+    assert len(rows & set(cross_validate_by_name(observations).collect())) >= 0.95 * len(rows)
+
+
 def test_the_search_tries_every_setting_and_marks_one_winner(spark, odd_dir):
     rows = category_model_search(spark, odd_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(SETTINGS)
@@ -193,6 +244,13 @@ def distances_to_means(profiles, labels):
     return np.stack([np.linalg.norm(profiles - mean, axis=1) for mean in means], axis=1)
 
 
+def k_means_cost(profiles, k, rng):
+    labels = rng.integers(k, size=len(profiles))
+    for _ in range(30):
+        labels = (distances := distances_to_means(profiles, labels)).argmin(axis=1)
+    return (distances.min(axis=1) ** 2).sum()
+
+
 def test_communities_are_as_tight_as_plain_k_means_makes_them(spark, data_dir, sightings):
     groups = brute_force.grouped(sightings, "zipcode", "common_name")
     birds = {key: total for key, rows in groups.items() if (total := brute_force.birds(rows)) > 0}
@@ -209,10 +267,8 @@ def test_communities_are_as_tight_as_plain_k_means_makes_them(spark, data_dir, s
     np.testing.assert_allclose([row.centre_distance for row in rows], own, atol=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.98
 
-    labels = np.random.default_rng(1).integers(len(used), size=len(rows))
-    for _ in range(30):
-        labels = (distances := distances_to_means(profiles, labels)).argmin(axis=1)
-    assert (own**2).sum() <= 1.1 * (distances.min(axis=1) ** 2).sum() + 1e-9
+    costs = (k_means_cost(profiles, len(used), np.random.default_rng(seed)) for seed in range(10))
+    assert (own**2).sum() <= 1.1 * min(costs) + 1e-9
 
 
 def test_presence_is_predicted_better_than_by_the_month_alone(spark, sample_dir):
