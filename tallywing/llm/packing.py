@@ -16,13 +16,13 @@ from tallywing.llm.corpus import (
     working_steps,
 )
 from tallywing.llm.cutting_stock import Pattern, plan_patterns
-from tallywing.llm.tokenizing import shared_encoder
+from tallywing.llm.tokenizing import ID_TYPE, bytes_as_ids, ids_as_bytes, shared_encoder
 from tallywing.operators.ordering import numbered
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.sources.tables import small_table
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, last_rank long, copies long, origin long, stride long"
 
 
@@ -38,6 +38,7 @@ def pack_documents(
     A document is its ids and then ``end_id``. It is cut into full sequences and one shorter rest.
     The histogram of these lengths, at most ``capacity`` rows, is solved as a cutting-stock problem.
     The pieces of each length are ranked by ``doc_id``, and a rank determines a place in a pattern.
+    ``ids`` holds little-endian unsigned 32-bit integers, which Spark moves without decoding them.
 
     Some histograms cannot be packed well, as when most documents fill just over half a sequence.
     Patterns that would leave more than the share ``max_padding`` empty are therefore laid end to
@@ -64,20 +65,22 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
     """One row per sequence: ``sequence_id, ids``, and its pieces' ``doc_ids`` and ``lengths``.
 
-    The ids are padded to the capacity, unless their number is a power of two.
+    The ids are an array, padded to the capacity unless their number is a power of two.
     """
     piece = F.struct("offset", "doc_id", "length", "ids")
     sequences = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("filled")
     )
-    missing = F.when(F.bit_count("filled") == 1, 0).otherwise(capacity - F.col("filled"))
-    padding = F.array_repeat(F.lit(pad_id), missing.cast("int"))
-    return sequences.select(
-        "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.length").alias("lengths"),
+    size = F.when(F.bit_count("filled") == 1, F.col("filled")).otherwise(capacity).cast("int")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, size * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    listed = map_batches(
+        sequences.select("sequence_id", "pieces.doc_id", "pieces.length", padded.alias("ids")),
+        lambda batch: {"ids": bytes_as_ids(batch["ids"])},
+        "ids array<int>",
+        ["sequence_id", "doc_id", "length"],
     )
+    return listed.selectExpr("sequence_id", "ids", "doc_id AS doc_ids", "length AS lengths")
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -93,7 +96,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
             "start": number * capacity,
             "length": lengths,
             "doc_tokens": totals[doc],
-            "ids": as_lists(ids.flatten(), lengths),
+            "ids": ids_as_bytes(as_lists(ids.flatten(), lengths)),
         }
 
     return map_batches(one_row_per_id(docs.select("doc_id", "text")), cut, _PIECES)
@@ -140,11 +143,12 @@ def _cut_at_sequence_ends(pieces: DataFrame, capacity: int) -> DataFrame:
     at, opening = F.col("at"), F.col("sequence_id") * capacity
     begin = F.greatest(at, opening)
     length = F.least(at + F.col("length"), opening + capacity) - begin
+    skipped, taken = ((count * ID_TYPE.itemsize).cast("int") for count in (begin - at, length))
     return pieces.withColumn("sequence_id", F.explode(touched)).select(
         "doc_id",
         (F.col("start") + begin - at).alias("start"),
         length.alias("length"),
-        F.slice("ids", (begin - at + 1).cast("int"), length.cast("int")).alias("ids"),
+        F.substring("ids", skipped + 1, taken).alias("ids"),
         "doc_tokens",
         "sequence_id",
         (begin - opening).alias("offset"),

@@ -8,6 +8,7 @@ and ``embeddings.parquet`` (``vec_id, embedding``). Vocabulary files are looked
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywing.llm.corpus import map_batches
 from tallywing.llm.expressions import words_of
 from tallywing.llm.jaccard_join import near_duplicate_classes
 from tallywing.llm.line_dedup import remove_repeated_chunks
@@ -17,7 +18,7 @@ from tallywing.llm.sentence_pieces import decode_pieces, encode_pieces
 from tallywing.llm.substring_dedup import remove_repeated_substrings
 from tallywing.llm.suffix_dedup import remove_repeated_passages
 from tallywing.llm.token_files import read_token_files, write_token_files
-from tallywing.llm.tokenizing import vocabulary_file, with_ids_crc32
+from tallywing.llm.tokenizing import ids_as_bytes, vocabulary_file
 from tallywing.llm.top_k import quantized, top_inner_products
 from tallywing.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallywing.sources.folders import output_folder
@@ -46,7 +47,11 @@ def token_file_digests(
     folder = output_folder(spark, output, "token-files")
     tokenizer = vocabulary_file(BYTE_BPE, tokenizer_dir)
     write_token_files(_texts(spark, data_dir), folder, tokenizer, end_id=2)
-    return with_ids_crc32(read_token_files(spark, folder))
+    stored = read_token_files(spark, folder)
+    metadata = stored.drop("ids").columns
+    return _with_checksum(
+        map_batches(stored, lambda rows: {"ids": ids_as_bytes(rows["ids"])}, "ids binary", metadata)
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +118,12 @@ def packed_piece_digests(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
     tokenizer = vocabulary_file(BYTE_BPE, tokenizer_dir)
-    return with_ids_crc32(pack_documents(_texts(spark, data_dir), tokenizer, end_id=0))
+    return _with_checksum(pack_documents(_texts(spark, data_dir), tokenizer, end_id=0))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -1,22 +1,28 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallywing.llm.corpus import Columns, as_lists, list_lengths, map_batches, offsets_of
+from tallywing.llm.corpus import as_lists, list_lengths, offsets_of
 from tallywing.llm.words import Fragments, as_binaries, bytes_of
 
-_ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 _MOST_REMEMBERED = 650_000
 _LONGEST_REMEMBERED = 48
+_WORDS_PER_TEXT = 200
+# A byte that takes part in no merge, and its token.
+_SEPARATOR, _SEPARATOR_TOKEN = b"\x01", "ā"
+# The UTF-8 bytes of an optional space and then Latin letters, up to U+023F.
+_LATIN_WORD = r"^ ?([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF])+$"
 # The bytes with which the UTF-8 forms of white space beyond ASCII begin.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -46,67 +52,94 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.
     return encode
 
 
-def with_ids_crc32(rows: DataFrame) -> DataFrame:
-    """Replace ``ids`` by the CRC-32 of the ids as little-endian 32-bit integers, ``ids_crc32``."""
+def ids_as_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    flat = ids.flatten().to_numpy().astype(ID_TYPE)
+    return as_binaries(flat, ID_TYPE.itemsize * offsets_of(list_lengths(ids)))
 
-    def as_bytes(batch: pa.RecordBatch) -> Columns:
-        ids = batch["ids"].flatten().to_numpy().astype("<u4")
-        return {"ids": as_binaries(ids, _ID_BYTES * offsets_of(list_lengths(batch["ids"])))}
 
-    packed = map_batches(rows, as_bytes, "ids binary", rows.drop("ids").columns)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select(*(checksum if name == "ids" else name for name in rows.columns))
+def bytes_as_ids(packed: pa.Array) -> pa.ListArray:
+    """The inverse of ``ids_as_bytes``."""
+    data, offsets = bytes_of(packed)
+    return as_lists(data.view("<i4"), np.diff(offsets) // ID_TYPE.itemsize)
 
 
 class Encoder:
     """Gives the very ids of the library, but asks it only once about each distinct word.
 
-    A byte-level tokenizer splits a text by a fixed pattern and encodes the parts one by one, so a
+    A byte-level BPE tokenizer splits a text by a fixed pattern and merges within the parts, so a
     text can be cut wherever that pattern is sure to split. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._can_cut = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._can_cut = _is_plain_byte_bpe(self._tokenizer)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        cuts = _sure_splits if self._can_cut else lambda data: np.zeros(len(data), bool)
-        fragments = Fragments.of(texts, cuts)
-        distinct = fragments.distinct.to_numpy(zero_copy_only=False)
-        spelled = list(map(self._remembered.get, distinct))
-        unknown = [place for place, ids in enumerate(spelled) if ids is None]
-        uses = np.bincount(fragments.codes)[unknown].tolist()
+        if not self._can_cut:
+            return _ask(self._tokenizer, _objects(as_binaries(*bytes_of(texts))))
+        fragments = Fragments.of(texts, _sure_splits)
+        recalled = list(map(self._remembered.get, _objects(fragments.distinct)))
+        spelled = pa.array(recalled, pa.large_binary())
+        is_new = spelled.is_null()
+        new = fragments.distinct.filter(is_new)
+        answers = self._spell(new)
+        self._remember(new, answers, np.bincount(fragments.codes)[_objects(is_new)])
+        return fragments.spelled(bytes_as_ids(pc.replace_with_mask(spelled, is_new, answers)))
+
+    def _spell(self, fragments: pa.Array) -> pa.Array:
+        """Single words need no splitting, so many go into one text, between separators."""
+        is_word = pc.match_substring_regex(fragments, _LATIN_WORD)
+        words, others = (_objects(fragments.filter(it)) for it in (is_word, pc.invert(is_word)))
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        joined = [_SEPARATOR.join(words[at : at + _WORDS_PER_TEXT]) + _SEPARATOR for at in starts]
+        ids = _ask(self._unsplit, joined).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR_TOKEN))
+        of_words = as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        both = pa.concat_arrays([_ask(self._tokenizer, others), of_words])
+        return ids_as_bytes(both).take(np.argsort(np.argsort(_objects(is_word), kind="stable")))
+
+    def _remember(self, fragments: pa.Array, answers: pa.Array, uses: np.ndarray) -> None:
         if len(self._remembered) > _MOST_REMEMBERED:
             self._remembered.clear()
-        # Most new words never return, so the second half of the memory is for those that did.
-        least_uses = 1 if len(self._remembered) < _MOST_REMEMBERED // 2 else 2
-        for place, used, ids in zip(unknown, uses, self._ask(distinct[unknown])):
-            spelled[place] = ids
-            if used >= least_uses and len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[distinct[place]] = ids
-        data, offsets = bytes_of(pa.array(spelled, pa.large_binary()))
-        return fragments.spelled(as_lists(data.view(np.int32), np.diff(offsets) // _ID_BYTES))
-
-    def _ask(self, fragments: np.ndarray, at_once: int = 2048) -> list[bytes]:
-        answers = []
-        for first in range(0, len(fragments), at_once):
-            texts = [fragment.decode(errors="replace") for fragment in fragments[first:][:at_once]]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            answers += [np.array(each.ids, np.int32).tobytes() for each in encoded]
-        return answers
+        # Most new words never return, so the last of the memory is for those that did at once.
+        least_uses = 1 if len(self._remembered) < 0.8 * _MOST_REMEMBERED else 2
+        is_short = pc.binary_length(fragments).to_numpy() <= _LONGEST_REMEMBERED
+        worthwhile = is_short & (uses >= least_uses)
+        kept = (_objects(column.filter(worthwhile)) for column in (fragments, answers))
+        self._remembered.update(zip(*kept))
+
+
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [own for own in tokenizer.get_vocab() if _SEPARATOR_TOKEN in own] == [_SEPARATOR_TOKEN]
+    )
+
+
+def _ask(tokenizer: Tokenizer, texts: Iterable[bytes]) -> pa.ListArray:
+    decoded = [text.decode(errors="replace") for text in texts]
+    encoded = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    return pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
+
+
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:

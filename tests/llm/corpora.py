@@ -99,7 +99,7 @@ def assert_packed(pieces, ids, capacity):
         own = ids[piece["doc_id"]]
         part = own[piece["start"] : piece["start"] + piece["length"]]
         assert piece["doc_tokens"] == len(own)
-        assert piece["ids"] == part if "ids" in piece else piece["ids_crc32"] == crc32(part)
+        assert crc32(part) == (zlib.crc32(piece["ids"]) if "ids" in piece else piece["ids_crc32"])
     fills = _gapless_totals(pieces, "sequence_id", "offset")
     assert sorted(fills) == list(range(len(fills))) and max(fills.values()) <= capacity
     return [fills[sequence_id] for sequence_id in sorted(fills)]

@@ -33,7 +33,7 @@ from tests.llm.corpora import (
 )
 from tests.support import data_files, plan_of
 
-AWKWARD = st.sampled_from(list("  \n\n\t\r\x0b\x1c\x85\xa0  　'stlA1.-é’梦😀"))
+AWKWARD = st.sampled_from(list("  \n\n\t\r\x0b\x1c\x85\xa0  　'stlA1.-é×÷ȿā\x01’梦😀"))
 
 
 @cache
