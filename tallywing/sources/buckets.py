@@ -2,6 +2,7 @@
 
 A bucket is a folder named like ``bucket=3-of-8``, with its rows in the order of their keys. A
 table that has outgrown its buckets twice over is dealt out anew by the change that finds it so.
+Rows that a loader has appended outside the buckets are dealt into them by the next change.
 """
 
 from __future__ import annotations
@@ -44,13 +45,14 @@ class BucketedTable:
     def select(self, changed: DataFrame) -> Selection:
         """Find the buckets and the rows that have the keys of some other rows."""
         paths = self.versions.contents().get(self.name, [])
-        bucket_count = int(paths[0].rpartition("-of-")[2]) if paths else 1
+        names = {path: path.partition("/bucket=")[2] for path in paths}
+        bucket_count = next((int(name.partition("-of-")[2]) for name in names.values() if name), 1)
         keys = stage(
             changed.select(F.struct(*self.key).alias("_row_key")),
             buckets=F.collect_set(_bucket(F.col("_row_key"), bucket_count)),
         )
         wanted = set(keys.figures["buckets"])
-        hit = [path for path in paths if path.rpartition("=")[2] in wanted]
+        hit = [path for path, name in names.items() if not name or name in wanted]
         return Selection(self, keys, bucket_count, hit, sorted(set(paths) - set(hit)))
 
 

@@ -10,8 +10,9 @@ from tallywing.jobs.range_report import sightings_within
 from tallywing.parameters import DEFAULT_BOX, DEFAULT_DATES, ArgumentError
 from tallywing.sources.buckets import ROWS_PER_BUCKET_SETTING
 from tallywing.sources.layers import read_current_layer
-from tallywing.sources.stores import read_store
+from tallywing.sources.stores import SIGHTINGS, read_store
 from tallywing.sources.tables import IDENTIFIER, STORE_COLUMNS, read_observations, read_table
+from tallywing.sources.versions import VersionedFolder
 from tallywing.store import sql
 from tallywing.store.layout import rewrite_store_by_year, write_by_year
 from tallywing.store.merge import merge_changes
@@ -131,6 +132,20 @@ def test_one_change_reads_and_rewrites_one_bucket(merge):
     assert (len(before), len(before - set(result.rows.inputFiles()))) == (10, 1)
 
 
+def test_changes_are_merged_into_a_store_that_a_loader_grows(spark, merge, tmp_path):
+    def load(*names):
+        with VersionedFolder(spark, tmp_path).revise() as revision:
+            rows = frame(spark, "observations", [{IDENTIFIER: name} for name in names])
+            revision.append(SIGHTINGS, rows)
+
+    load("p", "q", *map(str, range(100)))
+    assert lettered_codes(merge(4, p="delete")) == [("q", None)]
+    load("r", "s")
+    merged = merge(4, r="upsert")
+    assert lettered_codes(merged) == [("q", None), ("r", "00502"), ("s", None)]
+    assert merged.rows.count() == 103
+
+
 def test_a_refresh_applies_no_change_twice(odd_dir, inputs, tmp_path, stopped_before_commit):
     observations, changes, areas = inputs
     refresh_shares(observations, changes.limit(0), areas, "Mallard", str(tmp_path))
