@@ -3,8 +3,12 @@
 Toxic documents go first. Repetition is then removed at three scales: runs of lines, whole documents
 and long passages. What remains is tokenized and packed. Each stage works on all that the one before
 it kept, and all but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tallywing.llm.suffix_dedup import remove_repeated_passages
 from tallywing.llm.tokenizing import vocabulary_file
 from tallywing.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tallywing.plans.staging import stage, staging_scope
+from tallywing.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir)).frame
 
 
+def main() -> None:
+    """Run the pipeline on a data folder and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("DATA_DIR")
+    parser.add_argument("OUTPUT")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.DATA_DIR).write.parquet(arguments.OUTPUT)
+
+
 @keeps_other_columns
 def _without_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(docs.columns)
@@ -102,3 +116,7 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
