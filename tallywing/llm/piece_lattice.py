@@ -11,6 +11,7 @@ or bars transitions instead of adding scores.
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from tallywing.llm.expressions import let
 from tallywing.llm.piece_model import RANK_BITS, PieceModel
 
 _UNKNOWN_PENALTY = 10.0
+_PLACE_BITS = 15
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -66,34 +68,50 @@ def _best_last_edges(unknown_score: float, edges: Column) -> Column:
 def _admitted_last_edges(edges: Column) -> Column:
     """BPE Viterbi. Exactly one edge into each place is admitted, so the last needs no test."""
 
-    def step(kept: Column, edge: Column) -> Column:
+    def span(start: Column, end: Column) -> Column:
+        return F.shiftleft(start, _PLACE_BITS).bitwiseOR(end)
+
+    def step(rank_of_span: Column, kept: Column, edge: Column) -> Column:
         border = edge["start"]
 
-        def merges_first(across: Column) -> Column:
-            left = F.get(kept[border - 1]["right"], border - across["start"] - 1)
-            right = F.get(edge["left"], across["end"] - border - 1)
-            spans_border = (across["end"] > border) & (across["start"] < border)
-            return spans_border & _merge_wins(left, right, across["rank"])
+        def merge(left: _Life, right: _Life) -> Column:
+            rank = rank_of_span[span(border - left.length, border + right.length)]
+            # Of merges with equal ranks, that further left comes first.
+            comes_first = rank < F.least(left.worst_rank, right.worst_rank + 1)
+            at_once = (left.born <= right.dies) & (right.born < left.dies)
+            return F.when(comes_first, at_once).otherwise(False)
+
+        def merges_across(left: Column) -> Column:
+            return F.exists(edge["left"], lambda right: merge(_Life.of(left), _Life.of(right)))
 
+        is_barred = F.exists(kept[border - 1]["right"], merges_across)
         tested = (border > 0) & (edge["end"] - border > 1)
-        passed_over = (F.size(kept) == edge["end"]) | (tested & F.exists(edges, merges_first))
-        return F.when(passed_over, kept).otherwise(F.array_append(kept, edge))
+        passed_over = (F.size(kept) == edge["end"]) | (tested & is_barred)
+        return F.when(passed_over, kept).otherwise(F.concat(kept, F.array(edge)))
 
-    return F.aggregate(edges, _none_of(edges), step)
+    def fold(ranks: Column) -> Column:
+        return F.aggregate(edges, _none_of(edges), lambda kept, edge: step(ranks, kept, edge))
 
+    def ranks_by_span(merges: Column) -> Column:
+        spans = F.transform(merges, lambda edge: span(edge["start"], edge["end"]).cast("long"))
+        return F.map_from_arrays(spans, merges["rank"])
 
-def _merge_wins(left: Column, right: Column, rank: Column) -> Column:
-    """Whether two symbols with these lives exist at once, and merge before either side goes on.
+    merges = F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1)
+    return let(let(merges, ranks_by_span), fold)
 
-    Of merges with equal ranks, that further left comes first.
-    """
-    (left_born, left_dies, left_worst), (right_born, right_dies, right_worst) = (
-        [F.shiftright(life, RANK_BITS * field).bitwiseAND(2**RANK_BITS - 1) for field in (2, 1, 0)]
-        for life in (left, right)
-    )
-    outranks = (rank < left_worst) & (rank <= right_worst)
-    at_once = (left_born <= right_dies) & (right_born < left_dies)
-    return right.isNotNull() & left.isNotNull() & outranks & at_once
+
+class _Life(NamedTuple):
+    """A symbol at the edge of a piece while BPE builds that piece."""
+
+    worst_rank: Column
+    dies: Column
+    born: Column
+    length: Column
+
+    @classmethod
+    def of(cls, packed: Column) -> "_Life":
+        fields = [packed, *(F.shiftright(packed, RANK_BITS * n) for n in (1, 2, 3))]
+        return cls(*(field.bitwiseAND(2**RANK_BITS - 1) for field in fields[:3]), fields[3])
 
 
 def _traced_back(last_edges: Column) -> Column:
@@ -101,7 +119,7 @@ def _traced_back(last_edges: Column) -> Column:
 
     def step(path: Column, edge: Column) -> Column:
         is_skipped = F.try_element_at(path, F.lit(-1))["start"] != edge["end"]
-        return F.when(is_skipped, path).otherwise(F.array_append(path, edge))
+        return F.when(is_skipped, path).otherwise(F.concat(path, F.array(edge)))
 
     return F.reverse(F.aggregate(F.reverse(last_edges), _none_of(last_edges), step))
 

@@ -23,8 +23,8 @@ _PIECE_TYPE, _MODEL_TYPE, _CHARACTER_MAP, _ADDS_PREFIX, _SQUEEZES_SPACES = 3, 3,
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 _UNIGRAM, _BPE = 1, 2
 
-# The life of a symbol at a piece's edge is three ranks in one number; see ``_edge_lives``.
-RANK_BITS = 20
+# The life of a symbol at a piece's edge is four fields in one number; see ``_edge_lives``.
+RANK_BITS = 18
 _NEVER = 2**RANK_BITS - 1
 
 
@@ -84,6 +84,8 @@ class PieceModel:
         if not self.is_bpe:
             return pa.table(table | {"score": scores})
         ranks = 1 + np.unique(np.negative(scores), return_inverse=True)[1]
+        if ranks.max() >= _NEVER:
+            raise ValueError(f"a BPE model may have at most {_NEVER - 1} distinct scores")
         rank_of = dict(zip(pieces, ranks.tolist()))
         left, right = zip(*(_edge_lives(piece, rank_of) for piece in pieces))
         return pa.table(table | {"rank": ranks, "left": left, "right": right}).drop_null()
@@ -156,14 +158,13 @@ class PieceCodec:
 
 
 def _edge_lives(piece: str, ranks: dict[str, int]) -> tuple[list[int] | None, list[int] | None]:
-    """For each length, the life of the symbol of that length at the piece's left and right edge.
+    """The lives of the symbols that stand in turn at the piece's left and at its right edge.
 
     BPE builds a piece by merges in a fixed order, and *time* is the worst rank among them so far.
-    A life is the time of the symbol's birth, that of its death, and the worst rank merged
-    meanwhile. It is 0 for a symbol that never exists. A piece that BPE cannot build has no lists.
+    A life is a symbol's length, the time of its birth, that of its death, and the worst rank merged
+    meanwhile. A piece that BPE cannot build has no lists.
     """
-    symbols, time = list(piece), 0
-    lives = [0] * len(piece), [0] * len(piece)
+    symbols, time, lives = list(piece), 0, ([], [])
     born, worst = [0, 0], [0, 0]
     while True:
         merges = [ranks.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])] or [_NEVER]
@@ -174,8 +175,8 @@ def _edge_lives(piece: str, ranks: dict[str, int]) -> tuple[list[int] | None, li
         for side, dies in enumerate((at == 0, at + 2 >= len(symbols))):
             worst[side] = max(worst[side], rank)
             if dies:
-                life = (born[side] << RANK_BITS | time) << RANK_BITS | worst[side]
-                lives[side][len(symbols[-side]) - 1] = life
+                fields = worst[side], time, born[side], len(symbols[-side])
+                lives[side].append(sum(field << RANK_BITS * n for n, field in enumerate(fields)))
                 born[side], worst[side] = time, 0
         if len(symbols) == 1:
             return lives
