@@ -1,4 +1,4 @@
-"""What all corpus operators share: the rules for odd rows, joins, and the tasks' chunk size."""
+"""What all corpus operators share: the rules for odd rows, joins, and the tasks' batch size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,7 +19,7 @@ from tallywing.plans.staging import Staged, staging_scope
 
 Columns = dict[str, Any]
 
-CHUNK_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -88,18 +88,20 @@ def map_tasks(
 ) -> DataFrame:
     """Run ``work`` on the Arrow batches of each task; it yields columns by name.
 
-    Unless the session sets another size, batches are held to ``CHUNK_BYTES``, since the arrays that
-    are derived from a text take many times its size.
+    Unless the session sets another size, batches are held to ``_BATCH_BYTES``, since the arrays
+    that are derived from a text take many times its size.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([columns[name] for name in arrow_schema.names], arrow_schema)
+        # The worker outlives the task, and may sit idle beside others.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -7,18 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import (
-    CHUNK_BYTES,
-    as_lists,
-    keeps_other_columns,
-    one_row_per_id,
-    working_steps,
-)
+from tallywing.llm.corpus import as_lists, keeps_other_columns, one_row_per_id, working_steps
 from tallywing.llm.count_min import ITEMS_PER_SHARD, BlockSketch, merge_and_answer
 from tallywing.llm.spans import remove_windows, repeated_windows
 from tallywing.llm.words import Words, runs_of, window_hashes
 from tallywing.plans.staging import stage
 
+_BLOCK_BYTES = 4 * 2**20
 _USUAL_BYTES_PER_WORD = 6
 
 
@@ -53,7 +48,7 @@ def estimated_repeats(docs: DataFrame, window: int, windows_per_shard: int) -> D
     """The runs of windows that the sketch counts twice, with both halves of their fingerprints."""
     byte_count = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    block_count = max(cores, math.ceil(byte_count / CHUNK_BYTES))
+    block_count = max(cores, math.ceil(byte_count / _BLOCK_BYTES))
     shard_count = 1 + byte_count // (_USUAL_BYTES_PER_WORD * windows_per_shard)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(block_count))
     blocks = docs.select(block.alias("block"), "doc_id", "text")
