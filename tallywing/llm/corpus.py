@@ -69,6 +69,11 @@ def join_hot(rows: DataFrame, table: Staged, on: str, how: str = "inner") -> Dat
     return lookup(rows, table, [on], how, default_limit=NARROW_BROADCAST_BYTES)
 
 
+def join_salted(rows: DataFrame, table: Staged, on: str) -> DataFrame:
+    """As ``join_hot``, for a table that grows with the words and so is never worth broadcasting."""
+    return lookup(rows, table, [on], default_limit=0)
+
+
 @contextmanager
 def working_steps(spark: SparkSession) -> Iterator[Callable[..., Staged]]:
     """A staging scope in which the shuffle files of each step go as soon as it has been staged."""

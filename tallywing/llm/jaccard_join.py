@@ -30,6 +30,7 @@ from tallywing.llm.corpus import (
     as_lists,
     attach,
     join_hot,
+    join_salted,
     map_batches,
     map_groups,
     offsets_of,
@@ -165,7 +166,7 @@ class _Join:
             .select("doc_id", "weight", "spare", "band", F.xxhash64("band", "token").alias("key"))
         )
         shared = (
-            join_hot(postings, stage(_shared(postings, "key")), "key")
+            join_salted(postings, stage(_shared(postings, "key")), "key")
             .groupBy("doc_id", "band", "weight", "spare")
             .agg(F.sort_array(F.collect_list(F.struct("n", "least"))).alias("keys"))
         )
