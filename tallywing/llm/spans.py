@@ -8,9 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import Columns, as_lists, attach, list_lengths, map_batches, offsets_of
+from tallywing.llm.corpus import Columns, as_lists, list_lengths, map_batches, offsets_of
 from tallywing.llm.words import Words, as_binaries, runs_of
-from tallywing.plans.staging import Staged
 
 _RESULT = (
     "kept binary, n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>"
@@ -36,14 +35,16 @@ def repeated_windows(suspected: DataFrame, cleared: DataFrame) -> DataFrame:
     return summed.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end, mark)) AS marks"))
 
 
-def remove_windows(docs: DataFrame, repeated: Staged, length: int) -> DataFrame:
+def remove_windows(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
     """Cut every word of the ``repeated_windows`` from ``text``, with the white space after it.
 
     Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans``, which are half-open
     ranges of word numbers. All other bytes of the text stay as they are.
     """
     others = [name for name in docs.columns if name != "text"]
-    cut = map_batches(attach(docs, repeated, "left"), partial(_cut, length), _RESULT, others)
+    # Spark would judge the marks by their size on disk, a small fraction of that in memory.
+    marked = docs.join(repeated.hint("merge"), "doc_id", "left")
+    cut = map_batches(marked, partial(_cut, length), _RESULT, others)
     with_text = cut.withColumn("text", F.col("kept").cast("string"))
     return with_text.select(*docs.columns, "n_words", "n_removed", "removed_spans")
 

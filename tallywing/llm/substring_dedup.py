@@ -41,7 +41,7 @@ def remove_repeated_substrings(
     with working_steps(docs.sparkSession) as keep:
         suspects = stage(estimated_repeats(docs, window, windows_per_shard)).frame
         repeated = keep(repeated_windows(suspects, _unique_among(suspects)))
-    return remove_windows(docs, repeated, window)
+    return remove_windows(docs, repeated.frame, window)
 
 
 def estimated_repeats(docs: DataFrame, window: int, windows_per_shard: int) -> DataFrame:

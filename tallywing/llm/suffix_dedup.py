@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.arrow import run_starts
 from tallywing.llm.corpus import (
     Columns,
-    attach,
-    join_hot,
+    join_salted,
     keeps_other_columns,
     map_batches,
     map_groups,
@@ -69,7 +68,7 @@ def remove_repeated_passages(
         )
         by_splitting = _first_copies_in_crowds(to_compare.where("crowded"), min_words)
         repeated = keep(repeated_windows(suffixes, by_sorting.unionByName(by_splitting)))
-    return remove_windows(docs, repeated, min_words)
+    return remove_windows(docs, repeated.frame, min_words)
 
 
 class _Anchors(NamedTuple):
@@ -102,11 +101,12 @@ def _shared_suffixes(texts: DataFrame, length: int, suffixes_per_seed: int) -> D
     shared = stage(counted.where("all_uses > 1"))
     crowded = F.when(F.col("all_uses") > suffixes_per_seed, F.col("seed"))
     wanted = (
-        join_hot(seeds.frame, shared, "seed")
+        join_salted(seeds.frame, shared, "seed")
         .groupBy("doc_id")
         .agg(F.collect_list("seed").alias("shared"), F.collect_list(crowded).alias("crowded"))
     )
-    return map_batches(attach(texts, stage(wanted)), partial(_suffixes, length), _SUFFIXES)
+    sharing = texts.join(stage(wanted).frame.hint("merge"), "doc_id")
+    return map_batches(sharing, partial(_suffixes, length), _SUFFIXES)
 
 
 def _seeds(length: int, batch: pa.RecordBatch) -> Columns:
