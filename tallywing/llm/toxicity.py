@@ -135,9 +135,9 @@ def _learn_lexicon(labelled: DataFrame, toxic_share: float, most_terms: int) ->
 def _fit_calibrated_trees(
     rows: Staged, settings: ToxicitySettings
 ) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-    # Dealt out by the hash of the text, the rows give the same trees however they were stored.
+    # A fit takes one job for each level of each tree, so few tasks are the quickest.
     labelled = (
-        rows.frame.repartition(1 + rows.row_count // _FIT_ROWS_PER_TASK, "draw")
+        rows.frame.coalesce(1 + rows.row_count // _FIT_ROWS_PER_TASK)
         .sortWithinPartitions("draw")
         .withColumn("label", F.col("is_toxic").cast("double"))
     )
