@@ -157,7 +157,10 @@ def _fit_calibrated_trees(
     ends = [{"vote": end, "label": end} for end in (0.0, 1.0)]
     points = _with_vote(trees, labelled.where(set_aside)).select("vote", "label")
     points = points.union(small_table(points.sparkSession, ends, "vote double, label double"))
-    return trees, IsotonicRegression(featuresCol="vote", predictionCol="score").fit(points)
+    # Most documents get the same vote, and the regression would gather them in one task.
+    summed = points.groupBy("vote").agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+    isotonic = IsotonicRegression(featuresCol="vote", weightCol="rows", predictionCol="score")
+    return trees, isotonic.fit(stage(summed).frame)
 
 
 def _with_vote(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
