@@ -31,17 +31,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     table = model.piece_table()
     longest = pc.max(pc.utf8_length(table["piece"])).as_py()
+    # The edges arise in the order of the fold, which leaves their sort little to do.
     substrings = (
-        words.withColumn("start", F.explode(F.expr("sequence(0, length(word) - 1)")))
-        .withColumn("rest", F.expr(f"substring(word, start + 1, {longest})"))
-        .withColumn("width", F.explode(F.expr("sequence(1, length(rest))")))
-        .withColumn("piece", F.expr("substring(rest, 1, width)"))
+        words.withColumn("end", F.explode(F.expr("sequence(1, length(word))")))
+        .withColumn("start", F.explode(F.expr(f"sequence(greatest(end - {longest}, 0), end - 1)")))
+        .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     )
     # The table is as large as the model's vocabulary, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(table))
     # A character that is no piece keeps its edge, with a null id.
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR width = 1")
-    edge = F.struct(F.expr("start + width AS end"), "start", *pieces.drop("piece").columns)
+    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR end - start = 1")
+    edge = F.struct("end", "start", *pieces.drop("piece").columns)
     lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
 
     if model.is_bpe:
