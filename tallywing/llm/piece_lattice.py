@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.expressions import let
-from tallywing.llm.piece_model import RANK_BITS, PieceModel
+from tallywing.llm.piece_model import LONE_CHARACTER_LIFE, RANK_BITS, PieceModel
 
 _UNKNOWN_PENALTY = 10.0
 _PLACE_BITS = 15
@@ -31,7 +31,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     table = model.piece_table()
     longest = pc.max(pc.utf8_length(table["piece"])).as_py()
-    # The edges arise in the order of the fold, which leaves their sort little to do.
+    # The edges arise in the order of the fold, so they seldom need sorting.
     substrings = (
         words.withColumn("end", F.explode(F.expr("sequence(1, length(word))")))
         .withColumn("start", F.explode(F.expr(f"sequence(greatest(end - {longest}, 0), end - 1)")))
@@ -39,20 +39,30 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # The table is as large as the model's vocabulary, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-    # A character that is no piece keeps its edge, with a null id.
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR end - start = 1")
-    edge = F.struct("end", "start", *pieces.drop("piece").columns)
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
-
+    # A character that is no piece keeps its edge, with a null id. BPE falls back on a single
+    # character wherever it admits nothing longer, so it needs such an edge only to end the word.
+    is_single = F.col("end") - F.col("start") == 1
     if model.is_bpe:
+        substrings = substrings.where(~is_single | (F.col("end") == F.length("word")))
         forward = _admitted_last_edges
     else:
         forward = partial(_best_last_edges, pc.min(table["score"]).as_py() - _UNKNOWN_PENALTY)
-    path = let(let(F.sort_array("edges"), forward), _traced_back)
+    edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | is_single)
+    span = _span(F.col("start"), F.col("end").cast("long")).alias("span")
+    edge = F.struct(span, "end", "start", *pieces.drop("piece").columns)
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
+
+    in_order = let(F.col("edges.span"), lambda spans: spans == F.sort_array(spans))
+    ordered = F.when(in_order, F.col("edges")).otherwise(F.sort_array("edges"))
+    path = let(let(ordered, forward), _traced_back)
     spell = _speller(F.col("word"), model)
     return lattices.select(*words.columns, F.flatten(F.transform(path, spell)).alias("ids"))
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.shiftleft(end, _PLACE_BITS).bitwiseOR(start)
+
+
 def _best_last_edges(unknown_score: float, edges: Column) -> Column:
     """Unigram Viterbi. A kept edge has the score of its whole path; ties go to the longer piece."""
 
@@ -68,14 +78,11 @@ def _best_last_edges(unknown_score: float, edges: Column) -> Column:
 def _admitted_last_edges(edges: Column) -> Column:
     """BPE Viterbi. Exactly one edge into each place is admitted, so the last needs no test."""
 
-    def span(start: Column, end: Column) -> Column:
-        return F.shiftleft(start, _PLACE_BITS).bitwiseOR(end)
-
     def step(rank_of_span: Column, kept: Column, edge: Column) -> Column:
         border = edge["start"]
 
         def merge(left: _Life, right: _Life) -> Column:
-            rank = rank_of_span[span(border - left.length, border + right.length)]
+            rank = rank_of_span[_span(border - left.length, border + right.length)]
             # Of merges with equal ranks, that further left comes first.
             comes_first = rank < F.least(left.worst_rank, right.worst_rank + 1)
             at_once = (left.born <= right.dies) & (right.born < left.dies)
@@ -84,20 +91,19 @@ def _admitted_last_edges(edges: Column) -> Column:
         def merges_across(left: Column) -> Column:
             return F.exists(edge["left"], lambda right: merge(_Life.of(left), _Life.of(right)))
 
-        is_barred = F.exists(kept[border - 1]["right"], merges_across)
+        before = F.coalesce(F.get(kept, border - 1)["right"], F.lit([LONE_CHARACTER_LIFE]))
         tested = (border > 0) & (edge["end"] - border > 1)
-        passed_over = (F.size(kept) == edge["end"]) | (tested & is_barred)
-        return F.when(passed_over, kept).otherwise(F.concat(kept, F.array(edge)))
+        passed_over = (F.size(kept) == edge["end"]) | (tested & F.exists(before, merges_across))
+        return F.when(passed_over, kept).otherwise(F.array_insert(kept, edge["end"], edge))
 
     def fold(ranks: Column) -> Column:
         return F.aggregate(edges, _none_of(edges), lambda kept, edge: step(ranks, kept, edge))
 
-    def ranks_by_span(merges: Column) -> Column:
-        spans = F.transform(merges, lambda edge: span(edge["start"], edge["end"]).cast("long"))
-        return F.map_from_arrays(spans, merges["rank"])
+    def or_single(edge: Column, place: Column) -> Column:
+        start = F.coalesce(edge["start"], place)
+        return F.struct((place + 1).alias("end"), start.alias("start"), edge["id"].alias("id"))
 
-    merges = F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1)
-    return let(let(merges, ranks_by_span), fold)
+    return F.transform(let(F.map_from_arrays(edges["span"], edges["rank"]), fold), or_single)
 
 
 class _Life(NamedTuple):
@@ -125,18 +131,28 @@ def _traced_back(last_edges: Column) -> Column:
 
 
 def _speller(word: Column, model: PieceModel) -> Callable[[Column], Column]:
-    """The ids of an edge: its own, or else those of its character's bytes or the unknown id."""
+    """The ids of an edge: its own, its character's, those of the bytes, or else the unknown id."""
+    characters = {piece: own for piece, (own, _) in model.pieces().items() if len(piece) == 1}
     byte_ids = model.byte_ids()
 
-    def unknown(edge: Column) -> Column:
+    def unknown(character: Column) -> Column:
         if byte_ids is None:
             return F.array(F.lit(model.processor().unk_id()))
-        id_of_byte = F.expr(f"array({', '.join(map(str, byte_ids))})")
-        digits = F.hex(F.substring(word, edge["start"] + 1, 1))
-        pairs = F.regexp_extract_all(digits, F.lit(".."), 0)
-        return F.transform(pairs, lambda pair: id_of_byte[F.conv(pair, 16, 10).cast("int")])
+        pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        return F.transform(pairs, lambda two: _constant(byte_ids)[F.conv(two, 16, 10).cast("int")])
+
+    def spell(edge: Column) -> Column:
+        character = F.substring(word, edge["end"], 1)
+        place = F.position(character, F.lit("".join(characters)))
+        known = F.coalesce(edge["id"], _constant([-1, *characters.values()])[place])
+        return let(known, lambda own: F.when(own < 0, unknown(character)).otherwise(F.array(own)))
+
+    return spell
+
 
-    return lambda edge: F.when(edge["id"].isNull(), unknown(edge)).otherwise(F.array(edge["id"]))
+def _constant(ids: list[int]) -> Column:
+    """A long array as one literal, which the optimizer unpacks once."""
+    return F.split(F.lit(" ".join(map(str, ids))), " ").cast("array<int>")
 
 
 def _none_of(items: Column) -> Column:

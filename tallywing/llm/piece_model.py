@@ -26,6 +26,7 @@ _UNIGRAM, _BPE = 1, 2
 # The life of a symbol at a piece's edge is four fields in one number; see ``_edge_lives``.
 RANK_BITS = 18
 _NEVER = 2**RANK_BITS - 1
+LONE_CHARACTER_LIFE = 1 << 3 * RANK_BITS | _NEVER << RANK_BITS | _NEVER
 
 
 @dataclass(frozen=True)
