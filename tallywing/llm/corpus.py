@@ -60,8 +60,12 @@ def keeps_other_columns(operator: Callable[..., DataFrame]) -> Callable[..., Dat
 
 def attach(rows: DataFrame, table: Staged, how: str = "inner", on: str = "doc_id") -> DataFrame:
     """Join on a key that is never hot. The rows are not shuffled if the table measures small."""
-    small = fits_broadcast(table, NARROW_BROADCAST_BYTES)
-    return rows.join(F.broadcast(table.frame) if small else table.frame, on, how)
+    return rows.join(F.broadcast(table.frame) if attaches_in_place(table) else table.frame, on, how)
+
+
+def attaches_in_place(table: Staged) -> bool:
+    """Whether ``attach`` broadcasts the table."""
+    return fits_broadcast(table, NARROW_BROADCAST_BYTES)
 
 
 def join_hot(rows: DataFrame, table: Staged, on: str, how: str = "inner") -> DataFrame:

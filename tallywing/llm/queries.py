@@ -14,7 +14,7 @@ from tallywing.llm.jaccard_join import near_duplicate_classes
 from tallywing.llm.line_dedup import remove_repeated_chunks
 from tallywing.llm.packing import pack_documents
 from tallywing.llm.quality import apply_quality_rules
-from tallywing.llm.sentence_pieces import decode_pieces, encode_pieces
+from tallywing.llm.sentence_pieces import encode_and_verify
 from tallywing.llm.substring_dedup import remove_repeated_substrings
 from tallywing.llm.suffix_dedup import remove_repeated_passages
 from tallywing.llm.token_files import read_token_files, write_token_files
@@ -93,11 +93,8 @@ def sentence_piece_round_trips(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
     model = vocabulary_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).selectExpr(
-        "doc_id",
-        "CAST(coalesce(array_size(ids), 0) AS long) AS n_pieces",
-        "ids",
-        "decoded <=> text AS round_trips",
+    return encode_and_verify(_texts(spark, data_dir), model).selectExpr(
+        "doc_id", "CAST(coalesce(array_size(ids), 0) AS long) AS n_pieces", "ids", "round_trips"
     )
 
 

@@ -1,7 +1,6 @@
 """SentencePiece encoding of documents by a relational lattice, and decoding."""
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from tallywing.functions.arrow import in_chunks
 from tallywing.llm.corpus import (
     Columns,
     attach,
+    attaches_in_place,
     keeps_other_columns,
     map_batches,
     map_tasks,
@@ -23,15 +23,16 @@ from tallywing.llm.corpus import (
 )
 from tallywing.llm.piece_lattice import segment_words
 from tallywing.llm.piece_model import PieceCodec, PieceModel
-from tallywing.plans.staging import Staged, stage
+from tallywing.plans.staging import stage
 
+COMMON_BYTES = 16 * 2**20
 LONGEST_LATTICE_BYTES = 128
 _WORDS_PER_TASK = 25_000
 _ROW_BYTES = 8
 
 
 @keeps_other_columns
-def encode_pieces(docs: DataFrame, model_path: str, common_bytes: int = 16 * 2**20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Add ``ids``, the pieces that the SentencePiece library gives for each text.
 
     Texts are cut into *words* at places that no piece can span, and each distinct word is segmented
@@ -44,15 +45,32 @@ def encode_pieces(docs: DataFrame, model_path: str, common_bytes: int = 16 * 2**
     Rows without ``doc_id`` are left out; of rows that share one, that with the greatest text
     stands. Other columns pass through, unless they are named ``ids``.
     """
-    spark, model = docs.sparkSession, PieceModel.load(model_path)
-    codec = PieceCodec(model)
-    docs = one_row_per_id(docs).withColumn("text", F.make_valid_utf8("text"))
-    with working_steps(spark) as keep:
-        spelled = stage(segment_words(_distinct_words(docs, codec), model)).frame
-        is_common = F.col("uses") >= _least_uses_within(spelled, common_bytes)
-        common = spark.sparkContext.broadcast(spelled.where(is_common).drop("uses").toArrow())
-        rare = keep(_rare_words_by_document(docs, codec, common, spelled.where(~is_common)))
-    return _assembled(docs, codec, common, rare)
+
+    def with_text(codec: PieceCodec, texts: pa.Array, ids: pa.ListArray) -> Columns:
+        return {"text": texts}
+
+    encoded = _encoded(docs, model_path, common_bytes, with_text, "text string")
+    return encoded.select(*docs.columns, "ids")
+
+
+def encode_and_verify(
+    docs: DataFrame, model_path: str, common_bytes: int = COMMON_BYTES
+) -> DataFrame:
+    """Rows of ``doc_id, ids, round_trips``: whether decoding the ids gives the text again.
+
+    The task that puts the ids together also decodes them. That takes one Python worker for each
+    core, where ``decode_pieces`` after ``encode_pieces`` takes two, and the texts stay behind.
+
+    Ids and odd rows are as in ``encode_pieces``. A null text round-trips, and one with bytes that
+    are not UTF-8 is compared in its repaired form. Other columns are ignored.
+    """
+
+    def verify(codec: PieceCodec, texts: pa.Array, ids: pa.ListArray) -> Columns:
+        decoded = codec.decode(ids)
+        return {"round_trips": pc.equal(decoded, texts.cast(decoded.type)).fill_null(True)}
+
+    texts = docs.select("doc_id", "text")
+    return _encoded(texts, model_path, common_bytes, verify, "round_trips boolean")
 
 
 def decode_pieces(
@@ -76,6 +94,38 @@ def decode_pieces(
     )
 
 
+def _encoded(
+    docs: DataFrame,
+    model_path: str,
+    common_bytes: int,
+    further: Callable[[PieceCodec, pa.Array, pa.ListArray], Columns],
+    further_schema: str,
+) -> DataFrame:
+    """The documents with ``ids`` and the ``further`` columns in place of ``text``."""
+    spark, model = docs.sparkSession, PieceModel.load(model_path)
+    codec = PieceCodec(model)
+    docs = one_row_per_id(docs).withColumn("text", F.make_valid_utf8("text"))
+    with working_steps(spark) as keep:
+        spelled = stage(segment_words(_distinct_words(docs, codec), model)).frame
+        is_common = F.col("uses") >= _least_uses_within(spelled, common_bytes)
+        common = spark.sparkContext.broadcast(spelled.where(is_common).drop("uses").toArrow())
+        rare = keep(_rare_words_by_document(docs, codec, common, spelled.where(~is_common)))
+
+    others = [name for name in docs.columns if name != "text"]
+    is_shuffled = not attaches_in_place(rare)
+    if is_shuffled:
+        # Spark's own codec would leave the texts half as large again.
+        docs = map_batches(docs, _compress, "text binary", others)
+
+    def finish(batch: pa.RecordBatch) -> Columns:
+        texts = _decompressed(batch["text"]) if is_shuffled else batch["text"]
+        ids = _assembled(codec, texts, common.value, batch["rare"].flatten())
+        return {"ids": ids} | further(codec, texts, ids)
+
+    schema = f"ids array<int>, {further_schema}"
+    return map_batches(attach(docs, rare, "left"), finish, schema, others)
+
+
 def _distinct_words(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Rows of ``word, uses``, dealt out so that the lattices of a task fit in memory."""
 
@@ -126,37 +176,29 @@ def _rare_words_by_document(
     return spelled.groupBy("doc_id").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
 
 
-def _assembled(docs: DataFrame, codec: PieceCodec, common: Broadcast, rare: Staged) -> DataFrame:
-    others = [name for name in docs.columns if name != "text"]
-    # The join may shuffle all texts, and Spark's own codec would leave them half as large again.
-    compressed = map_batches(docs, _compress, "text binary", others)
-    assemble = partial(_assemble, codec, common)
-    encoded = map_batches(
-        attach(compressed, rare, "left"), assemble, "text string, ids array<int>", others
-    )
-    return encoded.select(*docs.columns, F.expr("nvl2(text, ids, NULL) AS ids"))
-
-
 def _compress(batch: pa.RecordBatch) -> Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     texts = batch["text"].cast(pa.binary()).to_pylist()
     return {"text": [text and compress(text) for text in texts]}
 
 
-def _assemble(codec: PieceCodec, common: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _decompressed(texts: pa.Array) -> pa.Array:
     decompress = zstandard.ZstdDecompressor().decompress
-    texts = pa.array([text and decompress(text) for text in batch["text"].to_pylist()], pa.string())
+    return pa.array([text and decompress(text) for text in texts.to_pylist()], pa.string())
+
+
+def _assembled(
+    codec: PieceCodec, texts: pa.Array, common: pa.Table, rare: pa.StructArray
+) -> pa.ListArray:
+    """The ids of each text, from those of the common words and of these texts' rare ones."""
     words = codec.words(texts)
     overlong = words.distinct.filter(~_fits_lattice(words.distinct))
-    sources = [
-        common.value.columns,
-        batch["rare"].flatten().flatten(),
-        [overlong, codec.segment_long(overlong.to_pylist())],
-    ]
+    sources = [common.columns, rare.flatten(), [overlong, codec.segment_long(overlong.to_pylist())]]
     schema = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
     known = pa.concat_tables(pa.table(columns, schema.names).cast(schema) for columns in sources)
-    ids = known["ids"].combine_chunks().take(_places(words.distinct, known["word"]))
-    return {"text": texts, "ids": codec.merge_unknown(words.spelled(ids))}
+    of_distinct = known["ids"].combine_chunks().take(_places(words.distinct, known["word"]))
+    ids = codec.merge_unknown(words.spelled(of_distinct))
+    return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
 
 def _fits_lattice(words: pa.Array) -> np.ndarray:

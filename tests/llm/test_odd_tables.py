@@ -8,7 +8,7 @@ from tallywing.llm.line_dedup import remove_repeated_chunks
 from tallywing.llm.packing import pack_documents
 from tallywing.llm.quality import apply_quality_rules
 from tallywing.llm.queries import BYTE_BPE, PIECE_MODEL
-from tallywing.llm.sentence_pieces import encode_pieces
+from tallywing.llm.sentence_pieces import encode_and_verify, encode_pieces
 from tallywing.llm.substring_dedup import remove_repeated_substrings
 from tallywing.llm.suffix_dedup import remove_repeated_passages
 from tallywing.llm.token_files import read_token_files, write_token_files
@@ -34,6 +34,7 @@ REWRITING = {
 }
 SUMMARIZING = {
     "classes": near_duplicate_classes,
+    "round_trips": lambda docs: encode_and_verify(docs, vocabulary_file(PIECE_MODEL)),
     "token_files": token_files,
     "packing": lambda docs: pack_documents(docs, vocabulary_file(BYTE_BPE), 0),
 }

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tallywing.llm import queries
 from tallywing.llm.piece_lattice import segment_words
 from tallywing.llm.piece_model import PieceModel
-from tallywing.llm.sentence_pieces import decode_pieces, encode_pieces
+from tallywing.llm.sentence_pieces import decode_pieces, encode_and_verify, encode_pieces
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, texts_in
 from tests.support import plan_of
 
@@ -62,6 +62,22 @@ def test_models_with_arbitrary_and_tied_scores(spark, tmp_path, model_type, seed
     assert_like_the_library(spark, numbered([*texts, "ab " * 100]), model)
 
 
+@pytest.mark.parametrize("size, python_steps", [("small", 1), ("large", 2)])
+def test_verifying_tells_which_texts_come_back(spark, at_size, piece_model, python_steps):
+    processor, texts = SentencePieceProcessor(model_file=piece_model), numbered(ODD_TEXTS)
+    verified = encode_and_verify(documents(spark, texts), piece_model, common_bytes=100)
+    # A second step lies before a shuffle, so a task never holds two workers.
+    assert plan_of(verified).count("MapInArrow") == python_steps
+    assert by_id(verified) == {
+        doc_id: {
+            "ids": None if text is None else processor.encode(text),
+            "round_trips": not text or processor.decode(processor.encode(text)) == text,
+        }
+        for doc_id, text in texts.items()
+    }
+    assert verified.where("NOT round_trips").count() == 1
+
+
 def test_other_kinds_of_model_are_refused(tmp_path):
     with pytest.raises(ValueError, match="unigram or BPE"):
         PieceModel.load(write_model(tmp_path / "words.model", WORD, {"a": -1}))
