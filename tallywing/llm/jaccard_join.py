@@ -28,7 +28,6 @@ from tallywing.functions.arrow import run_starts
 from tallywing.llm.corpus import (
     Columns,
     as_lists,
-    attach,
     join_hot,
     join_salted,
     map_batches,
@@ -39,6 +38,7 @@ from tallywing.llm.corpus import (
 )
 from tallywing.llm.shingles import commonness_table, rarest, shingle_sets
 from tallywing.llm.signature_tree import similar_pairs
+from tallywing.llm.sparse_join import with_partners
 from tallywing.operators.components import least_reachable, relabel, star_components
 from tallywing.plans.staging import Staged, stage
 
@@ -213,7 +213,7 @@ class _Join:
 
         seat = F.struct("meeting", "left", "right")
         by_doc = stage(seats.groupBy("doc_id").agg(F.collect_list(seat).alias("seats")))
-        seated = attach(self.texts, by_doc).select("doc_id", "text", F.inline("seats"))
+        seated = with_partners(self.texts, by_doc).select("doc_id", "text", F.inline("seats"))
         return map_groups(seated, "meeting", compare, "a long, b long")
 
     def _tiles_for(self, weight: Column) -> Column:

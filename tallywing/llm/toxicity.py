@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tallywing.llm.corpus import (
     Columns,
     as_lists,
-    attach,
     keeps_other_columns,
     map_batches,
     one_row_per_id,
     working_steps,
 )
+from tallywing.llm.sparse_join import with_partners
 from tallywing.llm.toxicity_features import LIFT_LEVELS, Terms, dense_features, lift
 from tallywing.plans.staging import Staged, stage
 from tallywing.sources.tables import small_table
@@ -87,9 +87,10 @@ def fit_toxicity_model(
         toxic_share = examples.figures["toxic_share"]
         if toxic_share in (None, 0, 1):
             return None
-        lexicon = _learn_lexicon(attach(texts, examples), toxic_share, settings.max_lexicon_terms)
+        labelled = with_partners(texts, examples)
+        lexicon = _learn_lexicon(labelled, toxic_share, settings.max_lexicon_terms)
         sample = stage(examples.frame.orderBy("draw").limit(settings.max_fit_rows))
-        rows = stage(lexicon.add_features(attach(texts, sample), "is_toxic").drop("text"))
+        rows = stage(lexicon.add_features(with_partners(texts, sample), "is_toxic").drop("text"))
         return ToxicityModel(lexicon, *_fit_calibrated_trees(rows, settings))
 
 
