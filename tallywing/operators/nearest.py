@@ -49,27 +49,30 @@ def nearest_candidates(
     targets = items.frame.select("*", *extra)
     kept, payload = queries.frame.columns, [name for name in items.frame.columns if name != group]
 
-    def sample(frame: DataFrame, row_count: int) -> tuple[pa.Table, float]:
-        """Some rows, and how many of them stand for a full block."""
+    def sample(frame: DataFrame, row_count: int, axes: Sequence[str]) -> tuple[pa.Table, float]:
+        """The places of some rows, and how many of them stand for a full block."""
         fraction = min(1.0, _SAMPLED_PER_BLOCK / block_rows, _MOST_SAMPLED / max(1, row_count))
         drawn = frame.sample(fraction, seed=1) if row_count > block_rows else frame.limit(0)
-        return drawn.toArrow(), max(16.0, block_rows * fraction)
+        places = drawn.select(*axes, "_group", "_group_hash")
+        return places.toArrow(), max(16.0, block_rows * fraction)
 
-    blocks = _Blocks(*sample(targets, items.row_count), corners[0])
-    some_queries, per_task = sample(seekers, queries.row_count)
+    blocks = _Blocks(*sample(targets, items.row_count, corners[0]), corners[0])
+    some_queries, per_task = sample(seekers, queries.row_count, position)
     load = np.bincount(blocks.of_queries(some_queries, position, slack)[1], minlength=blocks.count)
     copies = np.ceil(load / per_task).astype(int).clip(1)
     first_copy = copies.cumsum() - copies
+    # The blocks hold about ``_MOST_SAMPLED`` places at most, and both sides share one copy.
+    shared = items.frame.sparkSession.sparkContext.broadcast(blocks)
 
     def route_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, block = blocks.of_queries(batch, position, slack)
+            row, block = shared.value.of_queries(batch, position, slack)
             task = first_copy[block] + batch["_own_hash"].to_numpy()[row] % copies[block]
             yield batch.select(kept).take(row).append_column("_task", task)
 
     def route_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, block = blocks.of_items(batch, corners)
+            row, block = shared.value.of_items(batch, corners)
             pair, task = expand_ranges(first_copy[block], first_copy[block] + copies[block])
             plain = batch.drop_columns(["_group", "_group_hash"])
             yield plain.take(row[pair]).append_column("_task", task)
