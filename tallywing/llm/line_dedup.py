@@ -1,8 +1,10 @@
-"""Removal of repeated runs of lines, cut at places that depend only on the lines around them.
+"""Removal of repeated runs of lines, cut at the places where the repetition begins and ends.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ from tallywing.llm.corpus import (
     working_steps,
 )
 from tallywing.llm.expressions import has_word, let, lines_of, numbers
-from tallywing.plans.staging import stage
+from tallywing.plans.staging import Staged, stage
 
 
 @keeps_other_columns
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Cut each chunk of lines whose very bytes have occurred as a chunk before.
+    """Cut every line of every window of lines whose very bytes have occurred before it.
 
-    The copy in the least ``doc_id``, and there the first, stays. See ``line_chunks`` for the cuts.
-    Only hashes are shuffled to find the suspects, and only the suspects' bytes to compare them.
-    Both steps are aggregates, so each task sends a frequent chunk once.
+    A window rolls over each ``min_lines`` successive lines that hold a word. The copy in the least
+    ``doc_id``, and there the first, is no repeat, and neither is a copy that overlaps it. So a long
+    run of equal lines shrinks to one window. Repeats that touch or overlap form one chunk. Blank
+    lines share the fate of the line before them, or at the start of a text of that after them.
 
     Returns the documents with ``text`` cut, and with ``n_lines`` (before the cut),
     ``n_removed_lines`` and ``n_removed_chunks``. A text with fewer than ``min_lines`` lines that
@@ -35,87 +38,99 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("a chunk has at least one line")
     docs = one_row_per_id(docs)
     with working_steps(docs.sparkSession) as keep:
-        removed = keep(_later_copies(docs, min_lines))
+        later = keep(_later_copies(docs.select("doc_id", "text"), min_lines))
 
-    text = F.col("text")
-    # The chunks of a document that loses none are not worked out again.
-    kept = F.when(F.col("removed").isNull(), F.array_compact(F.array(text))).otherwise(
-        let(line_chunks(text, min_lines), lambda chunks: _without(chunks, F.col("removed")))
+    text, removed = F.col("text"), F.col("removed")
+    # The lines of a document that loses none are not worked out again.
+    kept = F.when(removed.isNull(), F.array_compact(F.array(text))).otherwise(
+        _kept_lines(text, removed, min_lines)
     )
-    cut = attach(docs, removed, "left").select("*", F.explode(F.array(kept)).alias("kept"))
+    cut = attach(docs, later, "left").select("*", F.explode(F.array(kept)).alias("kept"))
     kept_text = F.when(text.isNotNull(), F.array_join("kept", "\n"))
     line_count = F.when(text.isNotNull(), F.size(lines_of(text))).otherwise(0)
     kept_lines = F.when(F.size("kept") > 0, F.size(lines_of(kept_text))).otherwise(0)
+    chunks = F.filter(removed, lambda at, n: (n == 0) | (at > F.get(removed, n - 1) + min_lines))
     return cut.select(
         *(kept_text.alias(name) if name == "text" else name for name in docs.columns),
         line_count.cast("long").alias("n_lines"),
         (line_count - kept_lines).cast("long").alias("n_removed_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_chunks"),
+        F.coalesce(F.array_size(chunks), F.lit(0)).cast("long").alias("n_removed_chunks"),
     )
 
 
-def line_chunks(text: Column, min_lines: int = 2) -> Column:
-    """A text as an array of chunks, which give the text again when joined by line feeds.
+def window_hash(window: Column) -> Column:
+    """The hash by which windows become suspects; it never decides that they are equal."""
+    return F.xxhash64(window)
+
+
+def _later_copies(texts: DataFrame, min_lines: int) -> DataFrame:
+    """Rows of ``doc_id, removed``, the ascending places of the windows that the document loses.
 
-    A hash rolls over the hashes of each two successive lines that hold a word. The text is cut
-    between them where that hash is less than those of the ``min_lines - 1`` gaps on either side.
-    So chunks have at least ``min_lines`` such lines and about twice as many on average, and an
-    inserted line moves only the cuts near it. Blank lines stay with the line before them.
+    The suspects' bytes are compared by an aggregate, so each task sends a frequent window once.
     """
 
-    def chunks(lines: Column) -> Column:
-        def between(edges: Column) -> Column:
-            def chunk(number: Column) -> Column:
-                own = numbers(edges[number], edges[number + 1])
-                return F.array_join(F.transform(own, lambda line: lines[line]), "\n")
+    def describe(lines: Column, worded: Column) -> Column:
+        def suspect(place: Column, window: Column) -> Column:
+            overlapped = numbers(F.greatest(place - min_lines + 1, F.lit(0)), place)
+            equal = F.filter(overlapped, lambda at: _window(lines, worded, at, min_lines) == window)
+            # A window stays if its origin, the first equal one that it overlaps, is the first copy.
+            origin = F.coalesce(F.array_min(equal), place)
+            return F.struct(place.alias("place"), origin.alias("origin"), window.alias("window"))
 
-            return F.transform(numbers(0, F.size(edges) - 1), chunk)
+        def suspect_at(place: Column) -> Column:
+            return let(_window(lines, worded, place, min_lines), lambda own: suspect(place, own))
 
-        def cuts(worded: Column) -> Column:
-            hashes = F.transform(worded, lambda line: F.xxhash64(lines[line]))
-            gaps = let(let(hashes, _rolling_hashes), lambda rolling: _dips(rolling, min_lines - 1))
-            return F.transform(gaps, lambda gap: worded[gap + 1])
+        return F.transform("places", suspect_at)
+
+    suspected = attach(texts, _suspect_places(texts, min_lines))
+    suspects = stage(suspected.select("doc_id", F.inline(_by_line(F.col("text"), describe)))).frame
+    firsts = suspects.groupBy("window").agg(F.expr("min(struct(doc_id, origin)) AS first"))
+    later = suspects.join(firsts.select("first.*"), ["doc_id", "origin"], "left_anti")
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("removed"))
 
-        with_words = F.filter(numbers(0, F.size(lines)), lambda line: has_word(lines[line]))
-        first, beyond = F.array(F.lit(0)), F.array(F.size(lines))
-        return let(F.concat(first, let(with_words, cuts), beyond), between)
 
-    return let(lines_of(text), chunks)
+def _suspect_places(texts: DataFrame, min_lines: int) -> Staged:
+    """Rows of ``doc_id, places`` for the windows whose hash recurs. No text is shuffled."""
 
+    def roll(lines: Column, worded: Column) -> Column:
+        places = numbers(0, F.size(worded) - min_lines + 1)
+        return F.transform(places, lambda at: window_hash(_window(lines, worded, at, min_lines)))
 
-def chunk_hash(chunk: Column) -> Column:
-    """The hash by which chunks become suspects; it never decides that they are equal."""
-    return F.xxhash64(chunk)
+    rolling = F.posexplode(_by_line(F.col("text"), roll)).alias("place", "hash")
+    with working_steps(texts.sparkSession) as keep:
+        hashes = stage(texts.select("doc_id", rolling)).frame
+        repeated = stage(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+        suspects = join_hot(hashes, repeated, "hash", "left_semi")
+        return keep(suspects.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
 
-def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Rows of ``doc_id, removed``, the numbers of the chunks that the document loses."""
-    text = F.col("text")
-    long_enough = docs.where(F.size(F.filter(lines_of(text), has_word)) >= min_lines)
-    chunks = long_enough.select(
-        "doc_id", F.posexplode(line_chunks(text, min_lines)).alias("number", "chunk")
-    ).withColumn("hash", chunk_hash(F.col("chunk")))
-    repeated = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(join_hot(chunks, repeated, "hash", "left_semi")).frame
-    firsts = suspects.groupBy("hash", "chunk").agg(F.expr("min(struct(doc_id, number)) AS first"))
-    later = suspects.join(firsts.select("first.*"), ["doc_id", "number"], "left_anti")
-    return later.groupBy("doc_id").agg(F.collect_list("number").alias("removed"))
+def _kept_lines(text: Column, removed: Column, min_lines: int) -> Column:
+    """The lines that hold a word and lie in no removed window, each with its blank lines."""
 
+    def kept(lines: Column, worded: Column) -> Column:
+        def with_blanks(place: Column) -> Column:
+            first = F.when(place > 0, worded[place]).otherwise(0)
+            return _joined(lines, first, F.coalesce(F.get(worded, place + 1), F.size(lines)))
 
-def _rolling_hashes(hashes: Column) -> Column:
-    gaps = numbers(0, F.size(hashes) - 1)
-    return F.transform(gaps, lambda gap: F.xxhash64(hashes[gap], hashes[gap + 1]))
+        covered = F.flatten(F.transform(removed, lambda place: numbers(place, place + min_lines)))
+        return F.transform(F.array_except(numbers(0, F.size(worded)), covered), with_blanks)
 
+    return _by_line(text, kept)
+
+
+def _by_line(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Hand ``body`` the lines of a text, and the numbers of those that hold a word."""
+
+    def with_lines(lines: Column) -> Column:
+        with_words = F.filter(numbers(0, F.size(lines)), lambda line: has_word(lines[line]))
+        return let(with_words, lambda worded: body(lines, worded))
 
-def _dips(values: Column, reach: int) -> Column:
-    """The places that have ``reach`` greater values on either side."""
+    return let(lines_of(text), with_lines)
 
-    def is_dip(place: Column) -> Column:
-        around = F.sequence(place - reach, place + reach)
-        return F.forall(around, lambda other: (other == place) | (values[other] > values[place]))
 
-    return F.filter(numbers(reach, F.size(values) - reach), is_dip)
+def _window(lines: Column, worded: Column, place: Column, min_lines: int) -> Column:
+    return _joined(lines, worded[place], worded[place + min_lines - 1] + 1)
 
 
-def _without(items: Column, places: Column) -> Column:
-    return F.transform(F.array_except(numbers(0, F.size(items)), places), lambda at: items[at])
+def _joined(lines: Column, first: Column, beyond: Column) -> Column:
+    return F.array_join(F.transform(numbers(first, beyond), lambda line: lines[line]), "\n")

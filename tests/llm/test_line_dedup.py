@@ -1,4 +1,4 @@
-"""Content-defined chunks of lines, and the removal of their later copies."""
+"""The removal of later copies of runs of lines. All texts are made up for the tests."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywing.llm import line_dedup, queries
-from tallywing.llm.line_dedup import line_chunks, remove_repeated_chunks
+from tallywing.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, texts_in, words
 from tests.support import plan_of
 
@@ -21,70 +21,75 @@ def corpus():
     texts = [[*lines(rng, before), *block, *lines(rng, 3), *footer] for before in range(12)]
     texts += [block, block, [*block, *block], ["again"] * 50, footer, footer, lines(rng, 20_000)]
     spaced = "\n\n".join(lines(rng, 9)) + "\n"
+    texts += [rng.choices(["a", "b", "c", "c ", "", " "], k=rng.randrange(14)) for _ in range(80)]
     return numbered([*ODD_TEXTS, *ODD_TEXTS, spaced, spaced, *map("\n".join, texts)])
 
 
-def chunks_of(spark, texts, min_lines=2):
-    chunks = line_chunks(F.col("text"), min_lines)
-    return dict(documents(spark, texts).select("doc_id", chunks).collect())
+def lines_left(spark, texts, min_lines=2):
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    rows = by_id(remove_repeated_chunks(docs, min_lines))
+    return [rows[doc_id]["text"].splitlines() for doc_id in range(len(texts))]
 
 
-def worded_lines(text):
-    return sum(bool(words(line)) for line in text.split("\n"))
-
-
-def assert_later_copies_removed(result, texts, chunks, min_lines=2):
-    seen, expected = set(), {}
-    for doc_id in sorted(texts):
-        kept, removed = [], []
-        for chunk in chunks[doc_id]:
-            (removed if chunk in seen and worded_lines(chunk) >= min_lines else kept).append(chunk)
-            seen.add(chunk)
-        is_null = texts[doc_id] is None
+def assert_later_copies_removed(result, texts, min_lines=2):
+    first_ends, expected = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        own = [] if text is None else text.split("\n")
+        worded, gone = [n for n, line in enumerate(own) if words(line)], set()
+        for place, (start, last) in enumerate(zip(worded, worded[min_lines - 1 :])):
+            window = tuple(own[start : last + 1])
+            if first_ends.setdefault(window, (doc_id, last)) < (doc_id, start):
+                gone.update(range(place, place + min_lines))
+        edges = [0, *worded[1:], len(own)]
+        cut = {n for place in gone for n in range(edges[place], edges[place + 1])}
         expected[doc_id] = {
-            "text": None if is_null else "\n".join(kept),
-            "n_lines": 0 if is_null else texts[doc_id].count("\n") + 1,
-            "n_removed_lines": sum(chunk.count("\n") + 1 for chunk in removed),
-            "n_removed_chunks": len(removed),
+            "text": text and "\n".join(line for n, line in enumerate(own) if n not in cut),
+            "n_lines": len(own),
+            "n_removed_lines": len(cut),
+            "n_removed_chunks": sum(place - 1 not in gone for place in gone),
         }
     assert any(row["n_removed_chunks"] for row in expected.values())
     assert by_id(result) == expected
+    assert distinct_lines(r["text"] for r in expected.values()) == distinct_lines(texts.values())
+
+
+def distinct_lines(texts):
+    return {line for text in texts for line in (text or "").split("\n") if words(line)}
 
 
 @pytest.mark.parametrize("size, min_lines", [("small", 1), ("large", 2), ("small", 3)])
 def test_later_copies_of_chunks_go(spark, at_size, min_lines):
     texts = corpus()
-    chunks = chunks_of(spark, texts, min_lines)
-    for doc_id, own in chunks.items():
-        assert "\n".join(own) == (texts[doc_id] or "")
-        assert len(own) == 1 or min(map(worded_lines, own)) >= min_lines
     result = remove_repeated_chunks(documents(spark, texts), min_lines)
-    assert_later_copies_removed(result, texts, chunks, min_lines)
+    assert_later_copies_removed(result, texts, min_lines)
 
 
 def test_cuts_do_not_shift_with_the_lines_before_them(spark):
     rng = random.Random(0)
-    block = lines(rng, 200)
-    chunks = chunks_of(spark, {n: "\n".join([*lines(rng, n), *block]) for n in range(8)})
-    assert len(chunks[0]) > 50
-    assert all(own[2 - len(chunks[0]) :] == chunks[0][2:] for own in chunks.values())
+    block, openings = lines(rng, 200), [lines(rng, count) for count in range(8)]
+    assert lines_left(spark, [own + block for own in openings]) == [block, *openings[1:]]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_equal_lines_shrinks_to_one_window(spark, min_lines):
+    texts = [["again"] * 50, ["before", *["again"] * 181, "after"], ["x", *["more"] * 7, "y"]]
+    expected = [["again"] * min_lines, ["before", "after"], ["x", *["more"] * min_lines, "y"]]
+    assert lines_left(spark, texts, min_lines) == expected
 
 
 def test_a_copy_vanishes_but_a_single_repeated_line_stays(spark):
-    texts = {1: "a\nb\nc", 2: "a\nb\nc", 3: "a\nb\nc ", 4: "a", 5: "a"}
+    texts = {1: "a\nb\nc", 2: "a\nb\nc", 3: "a\nb\nc ", 4: "a", 5: "a", 6: "a\nb \nc"}
     rows = by_id(remove_repeated_chunks(documents(spark, texts)))
-    assert {doc_id: row["text"] for doc_id, row in rows.items()} == texts | {2: ""}
+    assert {doc_id: row["text"] for doc_id, row in rows.items()} == texts | {2: "", 3: "c "}
 
 
 def test_bytes_decide_where_hashes_collide(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "chunk_hash", lambda chunk: F.length(chunk) % 2)
+    monkeypatch.setattr(line_dedup, "window_hash", lambda window: F.length(window) % 2)
     texts = corpus()
-    result = remove_repeated_chunks(documents(spark, texts))
-    assert_later_copies_removed(result, texts, chunks_of(spark, texts))
+    assert_later_copies_removed(remove_repeated_chunks(documents(spark, texts)), texts)
 
 
 def test_the_query_runs_no_python_and_equals_brute_force(spark, sample_dir):
-    texts = texts_in(sample_dir)
     result = queries.documents_without_repeated_lines(spark, sample_dir)
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Pandas"))
-    assert_later_copies_removed(result, texts, chunks_of(spark, texts))
+    assert_later_copies_removed(result, texts_in(sample_dir))
