@@ -93,3 +93,14 @@ def test_the_query_runs_no_python_and_equals_brute_force(spark, sample_dir):
     result = queries.documents_without_repeated_lines(spark, sample_dir)
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Pandas"))
     assert_later_copies_removed(result, texts_in(sample_dir))
+
+
+def test_a_short_block_goes_wherever_it_stands_among_other_lines(spark):
+    rng = random.Random(1)
+    texts, expected = [], []
+    for block in [lines(rng, length) for length in range(2, 6)]:
+        for copy, counts in enumerate([(3, 3), (0, 1), (1, 0), (0, 6), (6, 0), (1, 1), (4, 5)]):
+            before, after = (lines(rng, count) for count in counts)
+            texts.append(before + block + after)
+            expected.append(before + after if copy else texts[-1])
+    assert lines_left(spark, texts) == expected
