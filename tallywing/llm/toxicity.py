@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tallywing.llm.corpus import (
     Columns,
     as_lists,
+    attach,
+    attaches_in_place,
+    join_hot,
     keeps_other_columns,
     map_batches,
     one_row_per_id,
@@ -34,7 +38,9 @@ class ToxicitySettings:
     """The size of the model, and of what it is fitted on.
 
     The lexicon is counted over all labelled documents. The trees and the calibration see at most
-    ``max_fit_rows`` of them, which are chosen by a hash of their texts.
+    ``max_fit_rows`` of them, which are chosen by a hash of their texts. Of a lexicon that is too
+    large to broadcast, ``max_lexicon_terms`` terms go to every task and the rest are joined to the
+    texts, which gives the same scores.
     """
 
     max_fit_rows: int = 100_000
@@ -46,10 +52,14 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms that mark toxic documents, with how many ``toxic`` and ``clean`` ones use each."""
+    """The terms that mark toxic documents, with how many ``toxic`` and ``clean`` ones use each.
+
+    Of a lexicon too large to broadcast, ``terms`` has the commonest and ``overflow`` all others.
+    """
 
     terms: pa.Table
     toxic_share: float
+    overflow: Staged | None = None
 
     def add_features(self, docs: DataFrame, counted_as: str | None = None) -> DataFrame:
         """Add ``features``. For documents that were counted, name the column of their labels."""
@@ -57,10 +67,15 @@ class Lexicon:
 
         def describe(batch: pa.RecordBatch) -> Columns:
             labels = counted_as and batch[counted_as].to_numpy(zero_copy_only=False)
-            rows = dense_features(batch["text"], shared.value, toxic_share, labels)
+            terms = shared.value
+            if "entries" in batch.column_names:
+                joined = pa.Table.from_struct_array(batch["entries"].flatten())
+                terms = pa.concat_tables([terms, joined.cast(terms.schema)]).combine_chunks()
+            rows = dense_features(batch["text"], terms, toxic_share, labels)
             return {"features": as_lists(rows.ravel(), np.full(len(rows), rows.shape[1]))}
 
-        described = map_batches(docs, describe, "features array<double>", docs.columns)
+        texts = docs if self.overflow is None else _with_entries(docs, self.overflow)
+        described = map_batches(texts, describe, "features array<double>", docs.columns)
         return described.withColumn("features", array_to_vector("features"))
 
 
@@ -82,13 +97,13 @@ def fit_toxicity_model(
     and those without a document are ignored. Without texts of both kinds there is no model.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    with working_steps(docs.sparkSession):
+    with working_steps(docs.sparkSession) as keep:
         examples = _distinct_examples(texts, labels)
         toxic_share = examples.figures["toxic_share"]
         if toxic_share in (None, 0, 1):
             return None
         labelled = with_partners(texts, examples)
-        lexicon = _learn_lexicon(labelled, toxic_share, settings.max_lexicon_terms)
+        lexicon = _learn_lexicon(labelled, toxic_share, settings.max_lexicon_terms, keep)
         sample = stage(examples.frame.orderBy("draw").limit(settings.max_fit_rows))
         rows = stage(lexicon.add_features(with_partners(texts, sample), "is_toxic").drop("text"))
         return ToxicityModel(lexicon, *_fit_calibrated_trees(rows, settings))
@@ -98,9 +113,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Add ``score``, the estimated chance from 0 to 1 that the whole text is toxic.
 
-    Every row is scored on its own and without a shuffle, so repeated rows and null ids stay. A null
-    text or one without words scores 0, as does every text if there is no model. Other columns pass
-    through, unless they are named ``score``, and have no part in it.
+    Every row is scored on its own, so repeated rows and null ids stay, and without a shuffle unless
+    the lexicon overflows. A null text or one without words scores 0, as does every text if there is
+    no model. Other columns pass through, unless they are named ``score``, and have no part in it.
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
@@ -119,7 +134,9 @@ def _distinct_examples(texts: DataFrame, labels: DataFrame) -> Staged:
     return stage(examples, toxic_share=F.avg(F.col("is_toxic").cast("int")))
 
 
-def _learn_lexicon(labelled: DataFrame, toxic_share: float, most_terms: int) -> Lexicon:
+def _learn_lexicon(
+    labelled: DataFrame, toxic_share: float, most_held: int, keep: Callable[..., Staged]
+) -> Lexicon:
     def count(batch: pa.RecordBatch) -> Columns:
         terms = Terms.of(batch["text"])
         toxic, clean = terms.document_counts(batch["is_toxic"].to_numpy(zero_copy_only=False))
@@ -129,8 +146,32 @@ def _learn_lexicon(labelled: DataFrame, toxic_share: float, most_terms: int) ->
     totals = counts.groupBy("term").agg(*(F.sum(kind).alias(kind) for kind in ("toxic", "clean")))
     # A term is kept if it would count for a clean document whose own vote is taken out.
     strength = lift(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), toxic_share)
-    telling = totals.where(strength >= LIFT_LEVELS[0]).orderBy(strength.desc(), "term")
-    return Lexicon(telling.limit(most_terms).toArrow().combine_chunks(), toxic_share)
+    telling = stage(totals.where(strength >= LIFT_LEVELS[0]))
+    if telling.row_count <= most_held or attaches_in_place(telling):
+        return Lexicon(telling.frame.toArrow().combine_chunks(), toxic_share)
+    held = stage(telling.frame.orderBy(F.expr("toxic + clean").desc(), "term").limit(most_held))
+    overflow = keep(attach(telling.frame, held.select("term"), "left_anti", "term"))
+    return Lexicon(held.frame.toArrow().combine_chunks(), toxic_share, overflow)
+
+
+def _with_entries(docs: DataFrame, lexicon: Staged) -> DataFrame:
+    """Add ``entries``, the rows of the lexicon for the terms of each text.
+
+    Texts whose hashes collide share their entries. That does no harm, as lookups go by term.
+    """
+
+    def list_terms(batch: pa.RecordBatch) -> Columns:
+        terms = Terms.of(batch["text"])
+        text, term = terms.uses()
+        return {"text_hash": batch["text_hash"].take(text), "term": terms.terms.take(term)}
+
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    texts = hashed.select("text_hash", "text")
+    uses = map_batches(texts, list_terms, "text_hash long, term string")
+    entries = F.collect_set(F.struct(*lexicon.frame.columns)).alias("entries")
+    with working_steps(docs.sparkSession) as keep:
+        found = keep(join_hot(uses, lexicon, "term").groupBy("text_hash").agg(entries))
+    return join_hot(hashed, found, "text_hash", "left").drop("text_hash")
 
 
 def _fit_calibrated_trees(

@@ -78,9 +78,13 @@ class Terms(NamedTuple):
         both = terms.indices.to_numpy().reshape(2, -1).take(codes, axis=1)
         return cls(owners, written, codes, is_disguised, terms.dictionary, both)
 
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and a term that it uses, by their places."""
+        return _distinct_pairs(self.text_of_word, self.terms_of_word)
+
     def document_counts(self, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each term, the number of toxic texts and of clean texts that use it."""
-        text, term = _distinct_pairs(self.text_of_word, self.terms_of_word)
+        text, term = self.uses()
         kinds = (is_toxic[text], ~is_toxic[text])
         return tuple(np.bincount(term[kind], minlength=len(self.terms)) for kind in kinds)
 

@@ -75,6 +75,23 @@ def test_a_learned_model_scores_new_and_odd_texts(spark, as_if_large):
     assert score_toxicity(clashing, model).drop("text").first()[:3] == (1, "x", "x")
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_terms_beyond_those_held_in_memory_count_all_the_same(spark, at_size):
+    rng = random.Random(3)
+    labels = {doc_id: doc_id % 2 for doc_id in range(120)}
+    texts = {n: f"{prose(rng, 9, 40)} {rng.choice(RUDE) if n % 2 else 'w0'}" for n in labels}
+    known = spark.createDataFrame(list(labels.items()), LABELS)
+    new = documents(spark, [*enumerate([*ODD_TEXTS, *RUDE, *RUDE]), *[(None, texts[1])] * 2])
+
+    def features_and_scores(**limit):
+        settings = ToxicitySettings(tree_count=2, **limit)
+        model = fit_toxicity_model(documents(spark, texts), known, settings)
+        results = model.lexicon.add_features(new), score_toxicity(new, model)
+        return [sorted(result.collect(), key=repr) for result in results]
+
+    assert features_and_scores(max_lexicon_terms=2) == features_and_scores()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (9, 1)]])
 def test_without_both_kinds_of_label_all_scores_are_zero(spark, labels):
     docs = documents(spark, {1: "you idiot", 2: "good morning"})
