merge_observation_changes: merge in one pass over the copy

Symptom: A first merge went over the whole store six times and shuffled and sorted it twice.
Evidence: On 3.9 million sightings it read 26,028,775 rows in 25 scans and 35 stages, and shuffled 519 MB. Two passes only counted rows, and one only looked for the rows being replaced.
Fix: The copy is written unshuffled and counted on the way. One rewrite deals it into buckets and sets the replaced rows aside, and no history of changes is consulted before there is one.
Effect: at 1 GB of input CPU 972 -> 813 s, shuffle 6.06 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 304 -> 306 MB; at 6 GB of input CPU 6338 -> 4278 s, shuffle 80.99 -> 41.35 GB, spill 0.00 -> 0.00 GB, read 26.15 -> 15.12 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 946 -> 859 s, shuffle 6.02 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.20 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 306 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ ROWS_PER_BUCKET_SETTING = "spark.tallywing.rowsPerBucket"
 _DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Bounds the list of paths that a version holds.
 _MOST_BUCKETS = 2**16
+# The column that marks the rows leaving a table, and their folder beside the buckets.
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class BucketedTable:
     name: str
     schema: StructType
     key: Sequence[str]
+    loaded_rows: dict[str, int] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows."""
@@ -42,6 +45,11 @@ class BucketedTable:
         """Let the table consist of these rows, in as many buckets as their number calls for."""
         _write(self, revision, rows, _buckets_for(self, row_count), keep=[])
 
+    def load(self, revision: Revision, rows: DataFrame) -> None:
+        """Append rows without a shuffle, counting them for the change that will deal them out."""
+        written = revision.append(self.name, rows)
+        self.loaded_rows[revision.contents[self.name][-1]] = written.row_count
+
     def select(self, changed: DataFrame) -> Selection:
         """Find the buckets and the rows that have the keys of some other rows."""
         paths = self.versions.contents().get(self.name, [])
@@ -68,29 +76,52 @@ class Selection:
 
     def rows(self) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._matching("left_semi")
+        return self._matching(self.keys, "left_semi")
 
     def replace(self, revision: Revision, rows: Staged) -> None:
         """Put other rows, which have only these keys, in their place."""
+        self._rewrite(revision, self._matching(self.keys, "left_anti"), rows)
+
+    def swap(self, revision: Revision, rows: Staged) -> DataFrame:
+        """Do ``replace`` and return the former ``rows``, in one pass. The keys must be distinct.
+
+        The former rows become a table of their own, which the next swap supersedes.
+        """
+        marks = self.keys.with_numbers({_REPLACED: F.lit(1)})
+        self._rewrite(revision, self._matching(marks, "left"), rows)
+        name, contents = self.table.name, revision.contents
+        former = [path for path in contents[name] if path.endswith(_REPLACED)]
+        contents[name] = [path for path in contents[name] if path not in former]
+        contents[name + _REPLACED] = former
+        return self._read(former)
+
+    def _rewrite(self, revision: Revision, stored: DataFrame, rows: Staged) -> None:
         table = self.table
-        rewritten = self._matching("left_anti").unionByName(rows.frame)
+        rewritten = stored.unionByName(rows.frame, allowMissingColumns=True)
         row_count = rows.row_count + self._count(self.hit)
+        if not any("/bucket=" in path for path in self.hit + self.spare):
+            table.create(revision, rewritten, row_count)
+            return
         if _buckets_for(table, row_count) > 2 * len(self.keys.figures["buckets"]):
             row_count += self._count(self.spare)
             if _buckets_for(table, row_count) > 2 * self.bucket_count:
-                table.create(revision, rewritten.unionByName(self._read(self.spare)), row_count)
+                whole = rewritten.unionByName(self._read(self.spare), allowMissingColumns=True)
+                table.create(revision, whole, row_count)
                 return
         _write(table, revision, rewritten, self.bucket_count, self.spare)
 
-    def _matching(self, how: str) -> DataFrame:
+    def _matching(self, keys: Staged, how: str) -> DataFrame:
         keyed = self._read(self.hit).withColumn("_row_key", F.struct(*self.table.key))
-        return lookup(keyed, self.keys, ["_row_key"], how).drop("_row_key")
+        return lookup(keyed, keys, ["_row_key"], how).drop("_row_key")
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.table.versions.read_paths(paths, self.table.schema)
 
     def _count(self, paths: list[str]) -> int:
-        return self._read(paths).count() if paths else 0
+        loaded = self.table.loaded_rows
+        unknown = [path for path in paths if path not in loaded]
+        counted = self._read(unknown).count() if unknown else 0
+        return counted + sum(loaded.get(path, 0) for path in paths)
 
 
 def _buckets_for(table: BucketedTable, row_count: int) -> int:
@@ -108,5 +139,9 @@ def _write(
 ) -> None:
     dealt = rows.withColumn("bucket", _bucket(F.struct(*table.key), bucket_count))
     # Rebalancing shares out a bucket that a hot key has made large.
-    ordered = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", *table.key)
+    dealt = dealt.hint("rebalance", "bucket")
+    if _REPLACED in rows.columns:
+        folder = F.when(F.col(_REPLACED).isNull(), F.col("bucket")).otherwise(_REPLACED)
+        dealt = dealt.withColumn("bucket", folder).drop(_REPLACED)
+    ordered = dealt.sortWithinPartitions("bucket", *table.key)
     revision.replace_parts(table.name, ordered, "bucket", keep)

@@ -50,15 +50,24 @@ class CurrentStore:
     bucketed by identifier, and all tables of the folder take effect together, as one version.
 
     ``to_rows`` turns the values of upserts into rows that have the columns of ``original``.
+    With ``changes_waiting`` the copy is written as it comes, and the first changes deal it into
+    buckets. A few changes per bucket would rewrite all of them anyway.
     """
 
-    def __init__(self, original: DataFrame, folder: str, to_rows: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        original: DataFrame,
+        folder: str,
+        to_rows: Callable[[DataFrame], DataFrame],
+        changes_waiting: bool = False,
+    ):
         self.versions = VersionedFolder(original.sparkSession, folder)
         self.sightings = BucketedTable(self.versions, SIGHTINGS, original.schema, [IDENTIFIER])
         self._applied = BucketedTable(
             self.versions, "applied", StructType.fromDDL(_APPLIED_SCHEMA), [IDENTIFIER]
         )
         self._to_rows = to_rows
+        self._changes_waiting = changes_waiting
         if self.versions.latest() < 0:
             with staging_scope(), self.versions.revise() as revision:
                 self._begin(revision, original)
@@ -66,42 +75,47 @@ class CurrentStore:
     def apply(self, changes: DataFrame) -> Effect:
         """Replace all rows of each sighting that has a newer change by what that change brings."""
         with staging_scope():
-            incoming = stage(winning_changes(changes)).frame
-            earlier = self._applied.select(incoming).rows()
-            recency = F.struct(*_RECENCY)
-            times = earlier.select(IDENTIFIER, recency.alias("earlier"))
-            is_newer = F.col("earlier").isNull() | (recency > F.col("earlier"))
             is_upsert = F.col("change_kind") == "upsert"
-            news = stage(
-                incoming.join(times, IDENTIFIER, "left").where(is_newer).drop("earlier"),
-                upserts=F.count_if(is_upsert),
-            )
+            news = stage(self._newer(winning_changes(changes)), upserts=F.count_if(is_upsert))
             if not news.row_count:
                 return Effect()
 
-            stored = self.sightings.select(news.frame)
             upserts = self._to_rows(news.frame.where(is_upsert).select(*SIGHTING_COLUMNS))
-            removed, added, noted = side_by_side(
+            stored, added, noted = side_by_side(
                 self.versions.spark,
-                lambda: stage(stored.rows()).frame,
+                lambda: self.sightings.select(news.frame),
                 lambda: stage(upserts.select(*self.sightings.schema.names)),
                 lambda: self._applied.select(news.frame),
             )
             kinds = news.select(IDENTIFIER, "change_kind")
-            known = lookup(removed.select(IDENTIFIER).distinct(), kinds, [IDENTIFIER])
             with self.versions.revise() as revision:
+                removed = stored.swap(revision, added)
+                known = lookup(removed.select(IDENTIFIER).distinct(), kinds, [IDENTIFIER])
                 (replaced, deleted), *_ = side_by_side(
                     self.versions.spark,
                     known.select(F.count_if(is_upsert), F.count_if(~is_upsert)).first,
-                    lambda: stored.replace(revision, added),
                     lambda: noted.replace(revision, news.select(IDENTIFIER, *_RECENCY)),
                     lambda: self._follow(revision, removed, added.frame),
                 )
         inserted = news.figures["upserts"] - replaced
         return Effect(news.row_count, inserted, replaced, deleted, added.row_count, len(stored.hit))
 
+    def _newer(self, winners: DataFrame) -> DataFrame:
+        """The changes that are more recent than any applied to their sighting so far."""
+        if self._applied.name not in self.versions.contents():
+            return winners
+        incoming = stage(winners).frame
+        earlier = self._applied.select(incoming).rows()
+        recency = F.struct(*_RECENCY)
+        times = earlier.select(IDENTIFIER, recency.alias("earlier"))
+        is_newer = F.col("earlier").isNull() | (recency > F.col("earlier"))
+        return incoming.join(times, IDENTIFIER, "left").where(is_newer).drop("earlier")
+
     def _begin(self, revision: Revision, original: DataFrame) -> None:
-        self.sightings.create(revision, original, original.count())
+        if self._changes_waiting:
+            self.sightings.load(revision, original)
+        else:
+            self.sightings.create(revision, original, original.count())
 
     def _follow(self, revision: Revision, removed: DataFrame, added: DataFrame) -> None:
         """Bring any further tables up to date with the rows that leave and enter the store."""

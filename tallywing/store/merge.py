@@ -28,7 +28,8 @@ def merge_changes(
     claim_folder(original.sparkSession, folder, "a merged store")
     with staging_scope():
         index = PolygonIndex.build(areas)
-        store = CurrentStore(original.select(*STORE_COLUMNS), folder, index.join)
+        changes_waiting = not changes.isEmpty()
+        store = CurrentStore(original.select(*STORE_COLUMNS), folder, index.join, changes_waiting)
         details = store.apply(changes)._asdict()
     counts = details.pop("applied"), details.pop("rows_added")
     return JobResult(store.sightings.read(), *counts, details)

@@ -2,8 +2,11 @@
 
 import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -108,3 +111,24 @@ def data_files(folder, suffix):
 def plan_of(result):
     """The text of a DataFrame's physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def work_done(spark):
+    """What the jobs of a block read and shuffled, filled in when the block ends."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = jvm_context.statusStore().lastStageAttempt(number)
+        work.update(
+            rows_read=stage.inputRecords(),
+            rows_shuffled=stage.shuffleWriteRecords(),
+            rows_fetched=stage.shuffleReadRecords(),
+        )

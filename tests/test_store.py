@@ -14,6 +14,7 @@ from tallywing.sources.stores import SIGHTINGS, read_store
 from tallywing.sources.tables import IDENTIFIER, STORE_COLUMNS, read_observations, read_table
 from tallywing.sources.versions import VersionedFolder
 from tallywing.store import sql
+from tallywing.store.changes import CurrentStore, Effect
 from tallywing.store.layout import rewrite_store_by_year, write_by_year
 from tallywing.store.merge import merge_changes
 from tallywing.store.recode import reassign_zip_codes
@@ -27,6 +28,7 @@ from tests.support import (
     plan_of,
     revised_areas_of,
     tuples,
+    work_done,
 )
 
 
@@ -132,6 +134,40 @@ def test_one_change_reads_and_rewrites_one_bucket(merge):
     assert (len(before), len(before - set(result.rows.inputFiles()))) == (10, 1)
 
 
+def test_a_first_merge_reads_the_store_and_its_copy_once_each(spark, inputs, tmp_path):
+    _, changes, areas = inputs
+    size = 200_000
+    blank = frame(spark, "observations", [{}]).drop(IDENTIFIER)
+    names = spark.range(size).select(F.col("id").cast("string").alias(IDENTIFIER))
+    names.crossJoin(blank).write.parquet(str(tmp_path / "observations.parquet"))
+    with work_done(spark) as work:
+        merge_changes(read_observations(spark, tmp_path), changes, areas, str(tmp_path / "store"))
+    assert 2 * size <= work["rows_read"] < 3 * size
+    assert size <= work["rows_shuffled"] < 1.5 * size
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_first_merge_makes_buckets_and_keeps_null_and_repeated_identifiers(
+    spark, tmp_path, configure
+):
+    def withdraw(*names):
+        when = {"change_id": 1, "last_edited_date": datetime(2019, 4, 1), "change_kind": "delete"}
+        rows = [when | {IDENTIFIER: name} for name in names]
+        return store.apply(frame(spark, "observation_changes", rows))
+
+    configure({ROWS_PER_BUCKET_SETTING: "20"})
+    kept = [None, None, "", "b", "b", *map(str, range(30))]
+    stored = frame(spark, "observations", [{IDENTIFIER: name} for name in [*kept, *"aac"]])
+    store = CurrentStore(stored, str(tmp_path), lambda _: stored.limit(0), changes_waiting=True)
+    assert withdraw("a", "unknown").deleted == 1
+    assert store.sightings.read(0).count() == len(kept) + 3
+    assert len(store.versions.contents()[SIGHTINGS]) == 2
+    assert withdraw("c") == Effect(applied=1, deleted=1, buckets_read=1)
+    assert_same_rows(read_store(spark, str(tmp_path)).select(IDENTIFIER).collect(), zip(kept))
+    withdraw(None)
+    assert store.sightings.read().count() == len(kept) - 2
+
+
 def test_changes_are_merged_into_a_store_that_a_loader_grows(spark, merge, tmp_path):
     def load(*names):
         with VersionedFolder(spark, tmp_path).revise() as revision:
