species_cooccurrence: shuffle each visit once, with names as numbers

Symptom: The query shuffled 119 MB for a table of 43 MB.
Evidence: On 3.9 million sightings, 61 MB were the visits' lists of names, 40 MB the same lists regrouped before they were multiplied, and 17 MB pairs of names, all as text.
Fix: Names are numbered first and spelled out at the end; if their list is too large to broadcast they stay text. Only visits long enough to be cut up are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 360 s, shuffle 1.09 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 151 -> 42 MB; at 6 GB of input CPU 1134 -> 928 s, shuffle 5.76 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.58 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 503 -> 101 MB; with hot keys, at 1 GB of input CPU 352 -> 314 s, shuffle 1.00 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 117 -> 38 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.geometry import is_valid_point
 from tallywing.operators.matrix_products import cooccurrence_counts
+from tallywing.plans.codebook import Codebook
 from tallywing.plans.joins import lookup
 from tallywing.plans.staging import stage
 from tallywing.sources.tables import read_observations
@@ -26,17 +27,21 @@ def visit_lists(observations: DataFrame) -> DataFrame:
 def cooccurring_species(observations: DataFrame) -> DataFrame:
     """Every two full species seen on a common visit, with how far that exceeds chance."""
     species = observations.where("category = 'species' AND common_name IS NOT NULL")
-    visits = stage(visit_lists(species).select(F.col("names").alias("items")))
-    counts = stage(cooccurrence_counts(visits.frame.withColumn("weight", F.lit(1))))
-    own = stage(counts.frame.where(F.col("a") == F.col("b")).withColumnRenamed("together", "own"))
+    names = Codebook.of(species, "common_name")
+    lists = visit_lists(names.encode(species)).select(F.col("names").alias("items"))
+    visits = stage(lists, longest=F.max(F.size("items")))
+    weighted = visits.frame.withColumn("weight", F.lit(1))
+    counts = stage(cooccurrence_counts(weighted, longest=visits.figures["longest"]))
+    diagonal = counts.frame.where(F.col("a") == F.col("b")).withColumnRenamed("together", "own")
+    own = stage(names.decode(diagonal.withColumn("common_name", F.col("a"))))
     pairs = counts.frame.where(F.col("a") != F.col("b"))
     for side in "ab":
-        pairs = lookup(pairs, own.select(side, "own"), [side])
-        pairs = pairs.withColumnRenamed("own", f"{side}_own")
+        pairs = lookup(pairs, own.select(side, "own", "common_name"), [side])
+        pairs = pairs.withColumnsRenamed({"own": f"{side}_own", "common_name": f"{side}_name"})
     expected = F.col("a_own").cast("double") * F.col("b_own")
     return pairs.select(
-        F.col("a").alias("name_a"),
-        F.col("b").alias("name_b"),
+        F.least("a_name", "b_name").alias("name_a"),
+        F.greatest("a_name", "b_name").alias("name_b"),
         F.col("together").alias("shared_visits"),
         (F.col("together") * float(visits.row_count) / expected).alias("lift"),
     )

@@ -24,26 +24,33 @@ _SIMILARITY_DECIMALS = 9
 _MATCHES = "key string, other string, similarity double, rounded double"
 
 
-def cooccurrence_counts(sets: DataFrame, leading_items: int = _LEADING_ITEMS) -> DataFrame:
-    """For sets of text ``items`` with a ``weight``: ``a <= b`` and their weight ``together``.
+def cooccurrence_counts(
+    sets: DataFrame, leading_items: int = _LEADING_ITEMS, longest: int | None = None
+) -> DataFrame:
+    """For sets of ``items`` with a ``weight``: ``a <= b`` and their weight ``together``.
 
     This is the upper triangle of the incidence matrix times itself; its diagonal is each item's
     own weight. A long set is cut into tails, each of which answers for its leading items only, so
-    that the work of one huge set is shared among tasks.
+    that the work of one huge set is shared among tasks. Other sets are multiplied where they lie.
+    The size of the ``longest`` set, if known, may save the search for long ones.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _sparse_product(batch["tail"], batch["weight"].to_numpy(), leading_items)
 
-    ordered = sets.where(F.size("items") > 0).withColumn("items", F.sort_array("items"))
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(leading_items))
-    tails = (
-        ordered.withColumn("start", F.explode(starts))
-        .groupBy(F.slice("items", F.col("start"), F.size("items")).alias("tail"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    partial = tails.mapInArrow(multiply, "a string, b string, together bigint")
+    size, ordered = F.size("items"), F.sort_array("items")
+    tails = sets.where(size.between(1, leading_items)).select(ordered.alias("tail"), "weight")
+    if longest is None or longest > leading_items:
+        tails = tails.union(
+            sets.where(size > leading_items)
+            .withColumn("items", ordered)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(leading_items))))
+            .groupBy(F.slice("items", F.col("start"), size).alias("tail"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+    kind = sets.schema["items"].dataType.elementType.simpleString()
+    partial = tails.mapInArrow(multiply, f"a {kind}, b {kind}, together bigint")
     return partial.groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 

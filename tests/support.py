@@ -131,4 +131,5 @@ def work_done(spark):
             rows_read=stage.inputRecords(),
             rows_shuffled=stage.shuffleWriteRecords(),
             rows_fetched=stage.shuffleReadRecords(),
+            bytes_shuffled=stage.shuffleWriteBytes(),
         )
