species_range_hulls: shuffle points only to count them

Symptom: The query wrote 112 MB of shuffle and read 183 MB, for a table of 43 MB.
Evidence: On 3.9 million sightings the distinct points took 71 MB and were fetched twice, for the outlines and for the counts. Their cells took 37 MB more, and every row carried its name as text.
Fix: Outlines are folded from the rows as they are read. The counts shuffle a hash of the name, or the name itself if two names share a hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 328 s, shuffle 0.93 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1272 -> 1114 s, shuffle 5.24 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 3.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 334 -> 356 s, shuffle 0.85 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.52 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -1,6 +1,6 @@
 """Where each species occurs: the size of its range, its pieces, its change and its hot spots."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.counts import is_species
@@ -11,7 +11,7 @@ from tallywing.operators.hulls import convex_hulls
 from tallywing.operators.topology import neighbour_lists
 from tallywing.parameters import DEFAULT_DATES, DEFAULT_SPECIES, DateRange
 from tallywing.plans.joins import lookup
-from tallywing.plans.staging import stage
+from tallywing.plans.staging import Staged, stage
 from tallywing.sources.folders import output_folder
 from tallywing.sources.geojson import outline_feature, write_features
 from tallywing.sources.layers import read_current_layer
@@ -44,17 +44,26 @@ def range_change(observations: DataFrame, dates: DateRange) -> DataFrame:
 
 
 def range_hulls(observations: DataFrame) -> DataFrame:
-    """Each name's distinct points, occupied cells, and convex outline with its measures."""
+    """Each name's distinct points, occupied cells, and convex outline with its measures.
+
+    Repeated points change no outline, so outlines are folded from the rows as they are read. Only
+    the counts need the points shuffled, and for these a short key serves as well as the name.
+    """
     named = observations.where(is_valid_point() & F.col("common_name").isNotNull())
-    points = named.select("common_name", "x", "y").distinct()
+    # Adding zero turns -0.0 into 0.0, so that a corner is always written the same way.
+    sightings = named.select("common_name", *((F.col(axis) + 0.0).alias(axis) for axis in "xy"))
+    hulls = stage(convex_hulls(sightings, "common_name"))
+    key = _name_key(hulls)
+    points = sightings.select(key.alias("key"), "x", "y").distinct()
     occupancy = (
-        points.groupBy("common_name", *(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in "xy"))
+        points.groupBy("key", *(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in "xy"))
         .count()
-        .groupBy("common_name")
+        .groupBy("key")
         .agg(F.sum("count").alias("point_count"), F.count("*").alias("occupied_cells"))
     )
+    ranges = occupancy.join(hulls.frame.withColumn("key", key), "key")
     area = shape_size("array(ring)")
-    return occupancy.join(convex_hulls(points, "common_name"), "common_name").withColumns(
+    return ranges.select("common_name", "point_count", "occupied_cells", "ring").withColumns(
         {
             "hull_area": F.when(area < _NEGLIGIBLE_AREA, 0.0).otherwise(area),
             "hull_perimeter": shape_outline_length("array(ring)"),
@@ -62,6 +71,13 @@ def range_hulls(observations: DataFrame) -> DataFrame:
     )
 
 
+def _name_key(hulls: Staged) -> Column:
+    """The hash of a name, or the name itself if any two names of the hulls share a hash."""
+    hashed = F.xxhash64("common_name")
+    is_unique = hulls.frame.select(hashed).distinct().count() == hulls.row_count
+    return hashed if is_unique else F.col("common_name")
+
+
 def range_patches(observations: DataFrame, areas: DataFrame) -> DataFrame:
     """Each name's areas, labelled by the connected patch that they form.
 

@@ -5,13 +5,26 @@ from datetime import date
 from statistics import fmean
 
 import pytest
-
-from tallywing.ecology.ranges import sighting_clusters, species_range_hulls, species_range_patches
+from pyspark.sql import functions as F
+
+from tallywing.ecology.ranges import (
+    range_hulls,
+    sighting_clusters,
+    species_range_hulls,
+    species_range_patches,
+)
 from tallywing.geography.crosswalk import zip_edition_crosswalk
 from tallywing.geography.neighbourhood import zip_ratio_gap_fill
 from tallywing.parameters import DEFAULT_DATES, DateRange
 from tests import brute_force
-from tests.support import assert_same_rows, features_in, revised_areas_of, shapes_of
+from tests.support import (
+    assert_same_rows,
+    features_in,
+    frame,
+    revised_areas_of,
+    shapes_of,
+    work_done,
+)
 
 
 def test_hulls_measure_each_range_and_are_written_as_a_layer(spark, data_dir, sightings, tmp_path):
@@ -27,6 +40,35 @@ def test_hulls_measure_each_range_and_are_written_as_a_layer(spark, data_dir, si
     assert_same_rows(written, expected)
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_hulls_ignore_repeated_unnamed_and_unplaced_rows(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda _: F.lit(0))
+    places = {
+        "triangle": [(-0.0, -0.0), (0.0, 0.0), (3.0, 0.0), (0.0, 4.0), (0.01, 0.01)] * 2,
+        "": [(1.0, 1.0), (1.0, 1.0), (None, 1.0)],
+        "nowhere": [(math.nan, 0.0), (181.0, 0.0), (0.0, None)],
+        None: [(5.0, 5.0)],
+    }
+    rows = [{"common_name": name, "x": x, "y": y} for name in places for x, y in places[name]]
+    hulls = range_hulls(frame(spark, "observations", rows))
+    expected = [("triangle", 4, 3, 6.0, 12.0), ("", 1, 1, 0.0, 0.0)]
+    assert_same_rows(hulls.drop("ring").collect(), expected)
+    assert "-0.0" not in str(hulls.select("ring").collect())
+    assert range_hulls(frame(spark, "observations", [])).collect() == []
+
+
+def test_points_of_hulls_are_shuffled_without_their_names_and_fetched_once(spark):
+    size, number = 20_000, F.col("id")
+    # Made-up names that do not compress.
+    name = F.sha2((number % 199).cast("string"), 512).alias("common_name")
+    rows = spark.range(size, numPartitions=2).select(name, (number / size).alias("x"))
+    with work_done(spark) as work:
+        range_hulls(rows.withColumn("y", F.col("x"))).collect()
+    assert work["rows_fetched"] == work["rows_shuffled"] > size
+    assert work["bytes_shuffled"] < 60 * size
+
+
 def test_patches_are_the_connected_parts_of_each_range(spark, data_dir, sightings):
     shapes, expected = shapes_of(data_dir), []
     neighbours = brute_force.neighbours(shapes)
